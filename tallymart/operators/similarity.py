@@ -1,0 +1,157 @@
+"""Exact similarity self-joins that do not compare everything within a group."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallymart.operators.joins import lookup, skew_join
+from tallymart.operators.rows import union_all, with_values
+from tallymart.session import materialize
+
+MAX_EDITS = 2
+
+
+def typo_pairs(texts: DataFrame, crowd: int = 64) -> DataFrame:
+    """All pairs of rows in the same ``block`` whose ``text`` is at most two edits apart.
+
+    ``texts`` has a unique ``id``. Returns ``id_a < id_b`` and their Levenshtein ``distance``.
+
+    Two edits leave one of a text's three segments untouched, so only texts that share a segment
+    are compared (Li et al., "Pass-Join", 2011). Where more than ``crowd`` texts share one, it is
+    cut out of them all and the same argument is applied to what remains. Thus no pair is lost,
+    and a common street or town does not make the work quadratic.
+    """
+    entries = materialize(texts).select(
+        "id",
+        "block",
+        "text",
+        F.xxhash64("block").alias("bucket"),
+        F.col("text").alias("rest"),
+        F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))).alias("growth"),
+    ).withColumn("is_base", F.col("growth") == 0)
+    found = []
+    while True:
+        entries = _by_shared_segment(entries)
+        crowded = materialize(
+            entries.where(F.col("is_base") & F.col("shortened"))
+            .groupBy("bucket")
+            .count()
+            .where(F.col("count") > crowd)
+            .select("bucket")
+        )
+        if crowded.isEmpty():
+            return union_all([*found, _compare(entries)]).distinct()
+        found.append(_compare(lookup(entries, crowded, "bucket", "left_anti")))
+        entries = materialize(lookup(entries, crowded, "bucket", "left_semi"))
+
+
+def _by_shared_segment(entries: DataFrame) -> DataFrame:
+    """Bucket each entry by every segment it could share with a text ``growth`` characters shorter.
+
+    The segment is cut out of ``rest``. ``is_base`` stays true where it is one of the text's own
+    three, so that the row can stand for the shorter text of a pair.
+    """
+    rest, growth, segment, shift = map(F.col, ("rest", "growth", "segment", "shift"))
+    start, width = F.col("start"), F.col("width")
+    base_length = F.length(rest) - growth
+
+    def boundary(index: Column) -> Column:
+        return (base_length * index / (MAX_EDITS + 1)).cast("int")
+
+    # Some untouched segment has no more edits before it than segments before it, and likewise
+    # after it. That limits how far it can have moved.
+    later = MAX_EDITS - segment
+    shifts = F.sequence(F.greatest(-segment, growth - later), F.least(segment, growth + later))
+    shared = rest.substr(start + 1, width)
+    return (
+        entries.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))))
+        .withColumn("shift", F.explode(shifts))
+        .withColumn("start", boundary(segment) + shift)
+        .withColumn("width", boundary(segment + 1) - boundary(segment))
+        .where((base_length >= 0) & (start >= 0) & (start + width <= F.length(rest)))
+        .select(
+            "id",
+            "block",
+            "text",
+            "growth",
+            F.xxhash64("bucket", base_length, segment, shared).alias("bucket"),
+            F.overlay(rest, F.lit(""), start + 1, width).alias("rest"),
+            (F.col("is_base") & (shift == 0)).alias("is_base"),
+            (width > 0).alias("shortened"),
+        )
+    )
+
+
+def _compare(entries: DataFrame) -> DataFrame:
+    """The true pairs among the entries, given that each bucket has few base rows."""
+    bases = entries.where("is_base").select("bucket", F.struct("id", "block", "text").alias("base"))
+    return (
+        lookup(entries, bases, "bucket", "inner")
+        .where((F.col("id") != F.col("base.id")) & (F.col("block") == F.col("base.block")))
+        .select(
+            F.least("id", "base.id").alias("id_a"),
+            F.greatest("id", "base.id").alias("id_b"),
+            F.levenshtein("text", "base.text", MAX_EDITS).alias("distance"),
+        )
+        .where(F.col("distance") >= 0)
+    )
+
+
+def overlapping_sets(memberships: DataFrame, min_shared: int, busy: int = 64) -> DataFrame:
+    """All pairs of sets with at least ``min_shared`` members in common.
+
+    ``memberships`` has two columns, a set and a member; repeats and nulls are ignored. Returns
+    ``set_a < set_b``, the number ``shared`` and their Jaccard ``overlap``.
+
+    A member of very many sets would pair them all. So each set holds back its ``min_shared - 1``
+    commonest members among those in more than ``busy`` sets. Every qualifying pair still meets
+    through its rarest common member (the prefix filter of Chaudhuri et al., 2006), and the members
+    held back are then looked up for these pairs alone, which keeps the counts exact.
+    """
+    members = materialize(with_values(memberships.toDF("set", "member"), "set", "member").distinct())
+    reach = members.groupBy("member").agg(F.count("*").alias("reach"))
+    commonest_first = Window.partitionBy("set").orderBy(F.desc("reach"), "member")
+    held_back = materialize(
+        lookup(members, reach.where(F.col("reach") > busy), "member", "inner")
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") < min_shared)
+        .select("set", "member")
+    )
+    if held_back.isEmpty():
+        pairs = _meetings(members)
+    else:
+        pairs = _meetings(materialize(members.join(held_back, ["set", "member"], "left_anti")))
+        pairs = _add_held_back(materialize(pairs), members, held_back)
+
+    pairs = pairs.where(F.col("shared") >= min_shared)
+    sizes = members.groupBy("set").count()
+    for side in "ab":
+        probe = members.select(F.col("set").alias(f"set_{side}"))
+        pairs = lookup(pairs, sizes.toDF(f"set_{side}", f"size_{side}"), f"set_{side}", probe=probe)
+    either = F.col("size_a") + F.col("size_b") - F.col("shared")
+    return pairs.select("set_a", "set_b", "shared", (F.col("shared") / either).alias("overlap"))
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    return (
+        skew_join(members.toDF("set_a", "member"), members.toDF("set_b", "member"), "member")
+        .where(F.col("set_a") < F.col("set_b"))
+        .groupBy("set_a", "set_b")
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def _add_held_back(pairs: DataFrame, members: DataFrame, held_back: DataFrame) -> DataFrame:
+    """Count in the common members that either set of a pair held back."""
+    missed = union_all(
+        lookup(pairs, held_back.toDF(holder, "member"), holder, "inner")
+        .transform(lookup, members.toDF(other, "member"), [other, "member"], "left_semi")
+        .select("set_a", "set_b", "member")
+        for holder, other in (("set_a", "set_b"), ("set_b", "set_a"))
+    )
+    return (
+        pairs.unionByName(missed.distinct().select("set_a", "set_b", F.lit(1).alias("shared")))
+        .groupBy("set_a", "set_b")
+        .agg(F.sum("shared").alias("shared"))
+    )
