@@ -1,0 +1,53 @@
+"""Text and CSV deliveries for readers outside Spark.
+
+The current delivery is always in ``<path>/current``. A new one is written in full beside it and
+then takes its place; the one before is kept under ``<path>/superseded``.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallymart.sources.folders import Folder
+
+# RFC 4180 quoting. Null is an empty field and the empty string a pair of quotes.
+_CSV_FORMAT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
+}
+
+
+def export_text(records: DataFrame, path: str) -> str:
+    """Deliver a column of text, each value followed by a line feed. Returns the folder."""
+    return _deliver(records.sparkSession, path, records.write.text)
+
+
+def export_csv(rows: DataFrame, path: str, folder_by: str) -> str:
+    """Deliver CSV files in one subfolder per value of ``folder_by``. Returns the folder."""
+    writer = rows.hint("rebalance", folder_by).write.partitionBy(folder_by).options(**_CSV_FORMAT)
+    return _deliver(rows.sparkSession, path, writer.csv)
+
+
+def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read the files of a CSV delivery, failing on any record that does not fit ``schema``."""
+    # Spark also reads a quoted field as null if it equals nullValue, so that must match no text.
+    reader = spark.read.options(**_CSV_FORMAT, nullValue=uuid.uuid4().hex)
+    return reader.csv(folder, schema, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+
+
+def _deliver(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    folder = Folder(spark, path)
+    with folder.draft() as draft:
+        write(folder.path(draft))
+    if folder.exists("current"):
+        folder.move("current", f"superseded/{uuid.uuid4().hex}")
+    folder.move(draft, "current")
+    return folder.path("current")

@@ -1,0 +1,71 @@
+"""Small file operations on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, reached through the session's Hadoop configuration. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = str(path).rstrip("/")
+        self._files = self._hadoop_path(self._root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def path(self, name: str) -> str:
+        """The full path of an entry."""
+        return f"{self._root}/{name}"
+
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._files.exists(self._locate(name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._locate(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file, which appears whole or not at all."""
+        with self.draft() as draft:
+            stream = self._files.create(self._locate(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            self.move(draft, name)
+
+    def create_folder(self, name: str) -> None:
+        """Make sure that a subfolder exists."""
+        self._files.mkdirs(self._locate(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry, refusing to replace another."""
+        if self.exists(new_name):
+            raise FileExistsError(self.path(new_name))
+        target = self._locate(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._locate(name), target):
+            raise OSError(f"Cannot move {self.path(name)} to {self.path(new_name)}.")
+
+    @contextmanager
+    def draft(self, parent: str = "drafts") -> Iterator[str]:
+        """A new name under ``parent`` to write to; what is there goes again if the block fails."""
+        name = f"{parent}/{uuid.uuid4().hex}"
+        try:
+            yield name
+        except Exception:
+            self._files.delete(self._locate(name), True)
+            raise
+
+    def _locate(self, name: str) -> JavaObject:
+        return self._hadoop_path(self.path(name))

@@ -1,0 +1,156 @@
+"""Stored Parquet tables whose writes are all or nothing.
+
+Spark's own overwrite deletes the old rows before the new ones exist, and its append can stop half
+way. So every write here goes to a new folder, and becomes visible when a small numbered commit
+file lists it. The commit also holds the job's progress, such as how far a source was read, which
+therefore never disagrees with the rows. Nothing committed is ever changed or deleted, so readers
+are not disturbed by later writes. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallymart.session import scratch_dir
+from tallymart.sources.folders import Folder
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class _Commit:
+    number: int = 0
+    schema: dict[str, Any] | None = None
+    parts: list[str] = field(default_factory=list)
+    progress: dict[str, Any] = field(default_factory=dict)
+
+
+class Table:
+    """The table in the folder ``path``.
+
+    Rows that agree on ``cluster_by`` are written to the same few files, so that an update of some
+    months or days leaves most files alone. Keyword arguments of a write are added to ``progress``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, cluster_by: Sequence[Column] = ()) -> None:
+        self.spark, self.path = spark, path
+        self._folder = Folder(spark, path)
+        self._cluster_by = list(cluster_by)
+        self._known = _Commit()
+
+    def exists(self) -> bool:
+        """Whether any write has been committed."""
+        return self._latest().number > 0
+
+    @property
+    def progress(self) -> dict[str, Any]:
+        """What the writes so far have noted about themselves."""
+        return self._latest().progress
+
+    def read(self) -> DataFrame:
+        """The rows as of now; later writes do not change the result."""
+        commit = self._latest()
+        if not commit.number:
+            raise FileNotFoundError(f"No table has been stored in {self.path}.")
+        return self._scan(commit, commit.parts)
+
+    def read_or_empty(self, like: DataFrame) -> DataFrame:
+        """The stored rows or, before the first write, no rows in the columns of ``like``."""
+        return self.read() if self.exists() else like.limit(0)
+
+    def replace(self, rows: DataFrame, **progress: Any) -> Table:
+        """Make ``rows`` the table's whole content."""
+        return self._write(self._latest(), [], rows, progress)
+
+    def append(self, rows: DataFrame, **progress: Any) -> Table:
+        """Add ``rows``, creating the table if necessary."""
+        base = self._latest()
+        return self._write(base, base.parts, rows, progress)
+
+    def update(self, affected: Transform, change: Transform, **progress: Any) -> Table:
+        """Rewrite only the files that hold rows selected by ``affected``.
+
+        ``affected`` filters the stored rows, keeping their columns. ``change`` gets all rows of
+        those files and returns the rows that take their place, new ones included.
+        """
+        base, stored = self._latest(), self.read()
+        located = stored.withColumn("_file", F.col("_metadata.file_path"))
+        touched = {_part(path) for (path,) in affected(located).select("_file").distinct().collect()}
+        kept = sorted({_part(path) for path in stored.inputFiles()} - touched)
+        return self._write(base, kept, change(self._scan(base, sorted(touched))), progress)
+
+    def note(self, **progress: Any) -> Table:
+        """Add to the progress of an existing table without changing its rows."""
+        base = self._latest()
+        return self._commit(base, self.read().schema, base.parts, progress)
+
+    def _latest(self) -> _Commit:
+        # Commits are numbered without gaps, so doubling steps find the last one without a listing.
+        number, step = self._known.number, 1
+        while step:
+            if self._folder.exists(_commit_name(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._known.number:
+            self._known = _Commit(**json.loads(self._folder.read_text(_commit_name(number))))
+        return self._known
+
+    def _scan(self, commit: _Commit, parts: Sequence[str]) -> DataFrame:
+        paths = [self._folder.path(part) for part in parts]
+        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
+
+    def _write(
+        self, base: _Commit, kept: list[str], rows: DataFrame, progress: dict[str, Any]
+    ) -> Table:
+        if kept:
+            stored = StructType.fromJson(base.schema).simpleString()
+            if rows.schema.simpleString() != stored:
+                raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}.")
+        if self._cluster_by:
+            # Unlike a repartition, a rebalance splits a value that holds too many rows.
+            clustered = rows.withColumn("_cluster", F.xxhash64(*self._cluster_by))
+            rows = clustered.hint("rebalance", "_cluster").drop("_cluster")
+        with self._folder.draft("data") as written:
+            rows.write.parquet(self._folder.path(written))
+        return self._commit(base, rows.schema, [*kept, written], progress)
+
+    def _commit(
+        self, base: _Commit, schema: StructType, parts: list[str], progress: dict[str, Any]
+    ) -> Table:
+        commit = _Commit(base.number + 1, schema.jsonValue(), parts, base.progress | progress)
+        self._folder.create_text(_commit_name(commit.number), json.dumps(asdict(commit)))
+        return self
+
+
+class Warehouse:
+    """The folder that holds a job's tables and exports; by default a new one in scratch space."""
+
+    def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
+        self.spark, self._output_dir = spark, output_dir
+        self._scratch_name = uuid.uuid4().hex
+
+    def path(self, name: str) -> str:
+        """The path of a table or export."""
+        return f"{self._output_dir or scratch_dir(self.spark, self._scratch_name)}/{name}"
+
+    def table(self, name: str, cluster_by: Sequence[Column] = ()) -> Table:
+        """The table of this name, which need not exist yet."""
+        return Table(self.spark, self.path(name), cluster_by)
+
+
+def _commit_name(number: int) -> str:
+    return f"commits/{number:010d}.json"
+
+
+def _part(file_path: str) -> str:
+    """The ``data/<write>/<file>`` end of a data file's path."""
+    return "/".join(file_path.split("/")[-3:])
