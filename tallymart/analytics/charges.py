@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import lookup
+from tallymart.operators.joins import beside_least
 from tallymart.operators.ordered import OrderedGroups
 from tallymart.operators.rows import union_all, with_values
 from tallymart.plans.staging import current_payments, is_settled_charge, stage_payments
@@ -17,14 +17,9 @@ _SAME_CHARGE = ("order_id", "payment_method", "amount", "created_at")
 def find_duplicate_charges(raw_payments: DataFrame) -> DataFrame:
     """Settled charges that repeat a lower id's order, method, amount and date."""
     charges = with_values(current_payments(raw_payments).where(is_settled_charge()), *_SAME_CHARGE)
-    originals = (
-        charges.groupBy(*_SAME_CHARGE)
-        .agg(F.min("payment_id").alias("original_payment_id"), F.count("*").alias("charges"))
-        .where(F.col("charges") > 1)
-    )
+    probe = stage_payments(raw_payments)
     return (
-        lookup(charges, originals, _SAME_CHARGE, "inner", probe=stage_payments(raw_payments))
-        .where(F.col("payment_id") != F.col("original_payment_id"))
+        beside_least(charges, _SAME_CHARGE, "payment_id", "original_payment_id", probe=probe)
         .withColumn("amount", F.col("amount").cast("decimal(24,2)"))
         .select("payment_id", "original_payment_id", "order_id", "created_at", "amount")
     )
@@ -44,7 +39,8 @@ def find_recoveries(raw_payments: DataFrame) -> DataFrame:
         .where(failed | is_settled_charge())
         .select("payment_id", "order_id", "created_at", failed.alias("failed"))
     )
-    by_order = OrderedGroups(stage_payments(raw_payments), ["order_id"], ["created_at", "payment_id"])
+    probe = stage_payments(raw_payments)
+    by_order = OrderedGroups(probe, ["order_id"], ["created_at", "payment_id"])
     success = F.when(~F.col("failed"), F.struct("payment_id", "created_at"))
     followed = by_order.scan(attempts.where(in_sequence), after={"recovery": success})
     return (

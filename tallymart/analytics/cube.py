@@ -1,0 +1,91 @@
+"""The dashboard's totals under every combination of month, order state and payment method.
+
+A plain ``cube`` with two distinct counts copies every row 24 times before it shuffles. Here each
+order and each customer is marked once in every group that it belongs to. Distinct counts are then
+sums of marks, and only the sums of the finest cells are cubed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallymart.functions.dates import month_of
+from tallymart.functions.money import TOTAL_TYPE
+from tallymart.operators.rows import union_all, with_values
+from tallymart.plans.marts import report_totals
+from tallymart.plans.staging import Shop, read_shop
+from tallymart.scratch import materialize
+from tallymart.session import small_frame
+
+DIMENSIONS = ("order_month", "state", "payment_method")
+
+# Every subset of the three dimensions begins one of these sort orders.
+_ROTATIONS = [DIMENSIONS[i:] + DIMENSIONS[:i] for i in range(len(DIMENSIONS))]
+_GRAND_TOTAL = 2 ** len(DIMENSIONS) - 1
+
+_DISTINCT_COUNTS = {"orders": "order_id", "customers": "customer_id"}
+
+
+def build_cube(shop: Shop) -> DataFrame:
+    """Rows, distinct orders and customers, and the amount under every subset of the dimensions.
+
+    ``rolled_up`` adds 4, 2 and 1 for a month, state and method that is left out.
+    """
+    rows = materialize(
+        report_totals(shop, by=["payment_method"])
+        .withColumn("order_month", month_of("order_date"))
+        .select(*_DISTINCT_COUNTS.values(), *DIMENSIONS, "report_rows", "amount")
+    )
+    sums = [F.sum("report_rows").alias("report_rows"), F.sum("amount").alias("amount")]
+    cells = union_all(
+        [
+            rows.groupBy(*DIMENSIONS).agg(*sums),
+            *[_count_firsts(rows, key, name) for name, key in _DISTINCT_COUNTS.items()],
+        ]
+    )
+    rolled_up = F.grouping_id().cast("int")
+    distinct_counts = [
+        F.array(*[F.sum(F.col(name)[n]) for n in range(_GRAND_TOTAL + 1)])[rolled_up].alias(name)
+        for name in _DISTINCT_COUNTS
+    ]
+    cube = cells.cube(*DIMENSIONS).agg(rolled_up.alias("rolled_up"), *sums, *distinct_counts)
+
+    # Spark leaves out the grand total of an empty table.
+    grand_total = small_frame(rows.sparkSession, [(_GRAND_TOTAL,)], "rolled_up int")
+    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("report_rows", *_DISTINCT_COUNTS)]
+    return (
+        union_all([cube, grand_total])
+        .groupBy("rolled_up", *DIMENSIONS)
+        .agg(*counts, F.sum("amount").cast(TOTAL_TYPE).alias("amount"))
+    )
+
+
+def order_metrics_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's totals for every combination of month, order state and payment method."""
+    return build_cube(read_shop(spark, source_dir))
+
+
+def _count_firsts(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Per finest cell, an array by ``rolled_up`` of the keys whose group begins with this cell.
+
+    However many rows a key has, it enters the windows with only one per cell.
+    """
+    cells = with_values(rows, key).select(key, *DIMENSIONS).distinct()
+    is_first: dict[int, Column] = {}
+    for order in _ROTATIONS:
+        in_order = Window.partitionBy(key).orderBy(*order)
+        cells = cells.withColumn(f"_by_{order[0]}", F.lag(F.struct(*order)).over(in_order))
+        previous = F.col(f"_by_{order[0]}")
+        is_first[_GRAND_TOTAL] = differs = previous.isNull()
+        for length, dimension in enumerate(order, start=1):
+            differs = differs | ~previous[dimension].eqNullSafe(F.col(dimension))
+            is_first[_rolled_up(order[:length])] = differs
+    firsts = [F.count_if(is_first[n]) for n in sorted(is_first)]
+    return cells.groupBy(*DIMENSIONS).agg(F.array(*firsts).alias(name))
+
+
+def _rolled_up(kept: Sequence[str]) -> int:
+    return sum(2**i for i, name in enumerate(reversed(DIMENSIONS)) if name not in kept)

@@ -19,7 +19,7 @@ from tallymart.plans.staging import (
     read_customers,
     read_orders,
 )
-from tallymart.session import materialize
+from tallymart.scratch import materialize
 from tallymart.sources.catalog import read_source
 
 _QUINTILES = {f"p{percent}": percent for percent in (20, 40, 60, 80)}

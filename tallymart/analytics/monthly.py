@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_of
 from tallymart.functions.money import TOTAL_TYPE, ratio, total
-from tallymart.operators.rows import union_all, with_values
+from tallymart.operators.rows import with_values
 from tallymart.plans.marts import report_totals
 from tallymart.plans.staging import Shop, read_shop
-from tallymart.session import small_frame
-
-CUBE_DIMENSIONS = ("order_month", "state", "payment_method")
 
 
 def summarize_returns(shop: Shop) -> DataFrame:
@@ -44,45 +41,8 @@ def return_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     return summarize_returns(read_shop(spark, source_dir))
 
 
-def build_cube(shop: Shop) -> DataFrame:
-    """Rows, distinct orders and customers, and the amount under every subset of the dimensions.
-
-    ``rolled_up`` adds 4, 2 and 1 for a month, state and method that is left out. Sums are rolled
-    up from the finest cells. Each distinct count is cubed on its own from its distinct rows, where
-    a single ``cube`` would copy every row 24 times.
-    """
-    rows = report_totals(shop, by=["payment_method"]).withColumn(
-        "order_month", month_of("order_date")
-    )
-    cell = [F.grouping_id().cast("int").alias("rolled_up")]
-    sums = [F.sum("report_rows").alias("report_rows"), F.sum("amount").alias("amount")]
-    parts = [
-        rows.groupBy(*CUBE_DIMENSIONS).agg(*sums).cube(*CUBE_DIMENSIONS).agg(*cell, *sums),
-        *[
-            rows.select(key, *CUBE_DIMENSIONS)
-            .distinct()
-            .cube(*CUBE_DIMENSIONS)
-            .agg(*cell, F.count_distinct(key).alias(name))
-            for name, key in (("orders", "order_id"), ("customers", "customer_id"))
-        ],
-        # Spark leaves out the grand total of an empty table.
-        small_frame(rows.sparkSession, [(2 ** len(CUBE_DIMENSIONS) - 1,)], "rolled_up int"),
-    ]
-    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("report_rows", "orders", "customers")]
-    return (
-        union_all(parts)
-        .groupBy("rolled_up", *CUBE_DIMENSIONS)
-        .agg(*counts, F.sum("amount").cast(TOTAL_TYPE).alias("amount"))
-    )
-
-
-def order_metrics_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The dashboard's totals for every combination of month, order state and payment method."""
-    return build_cube(read_shop(spark, source_dir))
-
-
 def split_new_and_returning(shop: Shop) -> DataFrame:
-    """Known customers and their amounts per month, by whether it is the month of their first order."""
+    """Known customers and their amounts per month, by whether it is that of their first order."""
     month, is_new = F.col("order_month"), F.col("is_new")
     months = (
         _customer_months(shop)

@@ -11,7 +11,7 @@ from tallymart.operators.joins import SaltedJoin, lookup
 from tallymart.operators.ordered import OrderedGroups
 from tallymart.operators.quantiles import exact_quantiles
 from tallymart.operators.rows import latest_rows, with_values
-from tallymart.session import materialize
+from tallymart.scratch import materialize
 from tallymart.sources.catalog import read_source
 
 FENCE_WIDTH = 3
@@ -51,7 +51,7 @@ def find_resubmissions(claims: DataFrame, window: timedelta = RESUBMISSION_WINDO
     placed = alike.scan(
         with_values(current, *_SAME_CLAIM, "loaded_at"),
         before={"previous_load": F.col("loaded_at")},
-        position="place",
+        sums={"place": F.lit(1)},
     )
     continues = (F.col("loaded_at") - F.col("previous_load") <= window).eqNullSafe(True)
     chain_start = F.when(~continues, F.struct("claim_id", "place"))

@@ -9,7 +9,7 @@ from tallymart.operators.ordered import OrderedGroups
 from tallymart.operators.pagerank import pagerank
 from tallymart.operators.rows import with_values
 from tallymart.operators.similarity import overlapping_sets
-from tallymart.session import materialize
+from tallymart.scratch import materialize
 from tallymart.sources.catalog import read_source
 
 
@@ -27,9 +27,9 @@ def rank_by_patient_flow(claims: DataFrame) -> DataFrame:
     visit = ("patient_id", "loaded_at", "provider_id")
     visits = with_values(claims, *visit).select(*visit)
     providers = materialize(visits.select(F.col("provider_id").alias("node")).distinct())
+    patients = OrderedGroups(visits, ["patient_id"], ["loaded_at", "provider_id"])
     moves = materialize(
-        OrderedGroups(visits, ["patient_id"], ["loaded_at", "provider_id"])
-        .scan(visits.distinct(), before={"source": F.col("provider_id")})
+        patients.scan(patients.gather(visits).distinct(), before={"source": F.col("provider_id")})
         .where(F.col("source") != F.col("provider_id"))
         .groupBy("source", F.col("provider_id").alias("target"))
         .agg(F.count("*").alias("weight"))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.claims.statistics import claim_provider_stats
-from tallymart.session import materialize
-from tallymart.sources.exports import export_text
-from tallymart.sources.tables import Warehouse
+from tallymart.scratch import materialize
+from tallymart.sinks.exports import export_text
+from tallymart.sinks.tables import Warehouse
 
 # The record's lines in order, as label and column, and the rule that ends it.
 REPORT_LINES = {

@@ -91,7 +91,8 @@ def claim_totals_narrowing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def roll_up_specialties(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Statistics and distinct patients at the grains 'month', 'specialty' and 'total'."""
-    grain = F.lit(["month", "specialty", "total"])[F.grouping("specialty") + F.grouping("load_month")]
+    left_out = F.grouping("specialty") + F.grouping("load_month")
+    grain = F.lit(["month", "specialty", "total"])[left_out]
     groups = (
         skew_join(claims, providers, "provider_id")
         .withColumn("load_month", month_of("loaded_at"))

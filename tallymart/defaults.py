@@ -16,6 +16,9 @@ FIRST_BUILD_CUTOFF = datetime(2024, 1, 1)
 # The revenue rows loaded from this time to the cutoff reach the ledger after the later ones.
 LATE_LOAD_START = datetime(2023, 7, 1)
 
+# A streaming job that replays history is stopped and restarted at these load times.
+REPLAY_STOPS = (datetime(2023, 7, 1), datetime(2024, 1, 1))
+
 # The first and last order date that a backfill recomputes.
 BACKFILL_FIRST_DAY = date(2023, 12, 1)
 BACKFILL_LAST_DAY = date(2023, 12, 31)

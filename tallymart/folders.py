@@ -26,6 +26,11 @@ class Folder:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._locate(name))
 
+    def names_in(self, name: str) -> list[str]:
+        """The entries of a subfolder."""
+        entries = self._files.listStatus(self._locate(name))
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))
@@ -36,7 +41,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file, which appears whole or not at all."""
-        with self.draft() as draft:
+        with self.new_entry(f"{name}.draft-") as draft:
             stream = self._files.create(self._locate(draft), False)
             try:
                 stream.write(text.encode())
@@ -48,24 +53,30 @@ class Folder:
         """Make sure that a subfolder exists."""
         self._files.mkdirs(self._locate(name))
 
-    def move(self, name: str, new_name: str) -> None:
-        """Rename an entry, refusing to replace another."""
-        if self.exists(new_name):
-            raise FileExistsError(self.path(new_name))
-        target = self._locate(new_name)
+    def move(self, name: str, new_name: str, into: Folder | None = None) -> None:
+        """Rename an entry, or move it ``into`` another folder, refusing to replace anything."""
+        into = into or self
+        if into.exists(new_name):
+            raise FileExistsError(into.path(new_name))
+        target = into._locate(new_name)
         self._files.mkdirs(target.getParent())
         if not self._files.rename(self._locate(name), target):
-            raise OSError(f"Cannot move {self.path(name)} to {self.path(new_name)}.")
+            raise OSError(f"Cannot move {self.path(name)} to {into.path(new_name)}.")
 
     @contextmanager
-    def draft(self, parent: str = "drafts") -> Iterator[str]:
-        """A new name under ``parent`` to write to; what is there goes again if the block fails."""
-        name = f"{parent}/{uuid.uuid4().hex}"
+    def new_entry(self, prefix: str, *, temporary: bool = False) -> Iterator[str]:
+        """A new random name to write to. Nothing is ever removed but what is written under one.
+
+        That happens if the block fails or, for a ``temporary`` entry, when the application ends.
+        """
+        name = f"{prefix}{uuid.uuid4().hex}"
         try:
             yield name
         except Exception:
             self._files.delete(self._locate(name), True)
             raise
+        if temporary:
+            self._files.deleteOnExit(self._locate(name))
 
     def _locate(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path(name))

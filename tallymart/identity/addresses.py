@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from tallymart.functions.addresses import address_stages, standardize_address
 from tallymart.functions.dates import day_of
 from tallymart.operators.components import connected_components
-from tallymart.operators.joins import lookup
+from tallymart.operators.joins import beside_least
 from tallymart.operators.ordered import as_of_join
 from tallymart.operators.rows import with_values
 from tallymart.operators.similarity import typo_pairs
+from tallymart.operators.sizes import spread
 from tallymart.plans.staging import read_orders
-from tallymart.session import materialize
+from tallymart.scratch import materialize
 from tallymart.sources.catalog import read_source
 
 
 def address_standardize(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every address in lower case, with its street type written out."""
-    addresses = read_source(spark, source_dir, "addresses")
-    return addresses.select("id", standardize_address("address").alias("standardized_address_final"))
+    standardized = standardize_address("address").alias("standardized_address_final")
+    return read_source(spark, source_dir, "addresses").select("id", standardized)
 
 
 def address_steps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,19 +52,13 @@ def order_address_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def link_by_value(members: DataFrame, member: str, *value: str) -> DataFrame:
     """Edges that connect all members with the same ``value``: one from each to the smallest."""
-    hubs = (
-        members.groupBy(*value)
-        .agg(F.min(member).alias("hub"), F.max(member).alias("greatest"))
-        .where(F.col("hub") != F.col("greatest"))
-    )
-    spokes = lookup(members, hubs, value, "inner").where(F.col(member) != F.col("hub"))
-    return spokes.select(member, "hub")
+    return beside_least(members, value, member, "hub").select(member, "hub")
 
 
 def residences(addresses: DataFrame) -> DataFrame:
     """The distinct pairs of ``customer_id`` and standardised ``address``, blank ones left out."""
     return (
-        with_values(addresses, "customer_id")
+        with_values(spread(addresses), "customer_id")
         .where(F.trim("address") != "")
         .groupBy("customer_id", standardize_address("address").alias("address"))
         .agg(F.min("id").alias("id"))
@@ -92,15 +87,12 @@ def find_typos(standardized: DataFrame) -> DataFrame:
 
     Each standardised ``address`` is represented by its smallest ``id``.
     """
-    return typo_pairs(
-        standardized.groupBy(F.col("address").alias("text"))
-        .agg(F.min("id").alias("id"))
-        .withColumn("block", F.regexp_extract("text", r"\A[0-9]+", 0))
-        .where(F.col("block") != "")
-    )
+    spellings = standardized.groupBy(F.col("address").alias("text")).agg(F.min("id").alias("id"))
+    numbered = materialize(spellings.withColumn("block", F.regexp_extract("text", r"\A[0-9]+", 0)))
+    return typo_pairs(numbered.where(F.col("block") != ""))
 
 
 def address_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find every pair of addresses that still differ by a typo, as candidates for merging."""
-    addresses = read_source(spark, source_dir, "addresses")
+    addresses = spread(read_source(spark, source_dir, "addresses"))
     return find_typos(addresses.withColumn("address", standardize_address("address")))

@@ -18,7 +18,7 @@ from tallymart.operators.components import connected_components
 from tallymart.operators.joins import lookup
 from tallymart.operators.rows import with_values
 from tallymart.operators.similarity import typo_pairs
-from tallymart.session import materialize
+from tallymart.scratch import materialize
 from tallymart.sources.catalog import read_source
 
 MIN_PROBABILITY = 0.9

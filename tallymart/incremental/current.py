@@ -8,24 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart import defaults
-from tallymart.functions.dates import day_of, moment
-from tallymart.incremental.merge import merge_latest
-from tallymart.incremental.progress import loaded_before
+from tallymart.incremental.merge import merge_latest, not_yet_stored
+from tallymart.incremental.progress import split_at
 from tallymart.plans.staging import stage_orders
-from tallymart.sources.catalog import read_source
-from tallymart.sources.tables import Warehouse
+from tallymart.sinks.tables import Table, Warehouse, by_month
+from tallymart.sources.catalog import SOURCES, read_source
 
 
-def upsert_orders(warehouse: Warehouse, raw_orders: DataFrame) -> DataFrame:
+def upsert_orders(warehouse: Warehouse, raw_orders: DataFrame) -> Table:
     """Merge one load into ``current_orders`` and return that table.
 
-    Rows without an id go to ``current_orders_quarantine``. Files are clustered by load day, since
-    it is mostly recent orders that change.
+    The table is partitioned by load month, since it is mostly recent orders that change. Each
+    distinct row without an id is kept once in ``current_orders_quarantine``.
     """
-    table = warehouse.table("current_orders", cluster_by=[day_of("loaded_at")])
-    quarantine = warehouse.table("current_orders_quarantine")
     load = stage_orders(raw_orders, load_time_as="loaded_at")
-    return merge_latest(table, load, "order_id", "loaded_at", quarantine).read()
+    quarantine = warehouse.table("current_orders_quarantine")
+    quarantine.append(not_yet_stored(quarantine, load.where(F.col("order_id").isNull())))
+    table = warehouse.table("current_orders", by_month("loaded_at"))
+    return merge_latest(table, load, "order_id", "loaded_at")
 
 
 def orders_upsert(
@@ -36,10 +36,10 @@ def orders_upsert(
 ) -> DataFrame:
     """Build the current orders as of ``cutoff``, then merge the rest, which is delivered twice."""
     warehouse, orders = Warehouse(spark, output_dir), read_source(spark, source_dir, "raw_orders")
-    later = orders.where(F.col("_etl_loaded_at") >= moment(cutoff))
-    upsert_orders(warehouse, loaded_before(orders, "_etl_loaded_at", cutoff))
-    upsert_orders(warehouse, later)
-    return upsert_orders(warehouse, later)
+    first, later = split_at(orders, "_etl_loaded_at", cutoff)
+    for load in (first, later, later):
+        table = upsert_orders(warehouse, load)
+    return table.read()
 
 
 def live_entries(entries: DataFrame) -> DataFrame:
@@ -47,13 +47,15 @@ def live_entries(entries: DataFrame) -> DataFrame:
     return entries.where(~F.col("is_deleted").eqNullSafe(True)).drop("is_deleted")
 
 
-def sync_ledger(warehouse: Warehouse, revenue: DataFrame) -> DataFrame:
-    """Apply one load of the revenue feed to ``revenue_ledger`` and return its live entries.
+def sync_ledger(warehouse: Warehouse, revenue: DataFrame) -> Table:
+    """Apply one load of the revenue feed to ``revenue_ledger`` and return that table.
 
-    Deletions stay in the table, so that an older row arriving late cannot revive an entry.
+    Deletions stay in the table, so that an older row arriving late cannot revive an entry. Columns
+    that the feed gains beyond its declared ones are not kept.
     """
-    table = warehouse.table("revenue_ledger", cluster_by=[day_of("load_timestamp")])
-    return live_entries(merge_latest(table, revenue, "revenue_id", "load_timestamp").read())
+    table = warehouse.table("revenue_ledger", by_month("load_timestamp"))
+    declared = revenue.select(*SOURCES["revenue"].columns)
+    return merge_latest(table, declared, "revenue_id", "load_timestamp")
 
 
 def revenue_sync_merge(
@@ -65,8 +67,8 @@ def revenue_sync_merge(
 ) -> DataFrame:
     """Sync the ledger in three loads, with the one from ``late_from`` to ``late_until`` last."""
     warehouse, revenue = Warehouse(spark, output_dir), read_source(spark, source_dir, "revenue")
-    loaded = F.col("load_timestamp")
-    sync_ledger(warehouse, loaded_before(revenue, "load_timestamp", late_from))
-    sync_ledger(warehouse, revenue.where(loaded >= moment(late_until)))
-    late = revenue.where((loaded >= moment(late_from)) & (loaded < moment(late_until)))
-    return sync_ledger(warehouse, late)
+    first, rest = split_at(revenue, "load_timestamp", late_from)
+    late, newest = split_at(rest, "load_timestamp", late_until)
+    for load in (first, newest, late):
+        ledger = sync_ledger(warehouse, load)
+    return live_entries(ledger.read())

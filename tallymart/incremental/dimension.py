@@ -9,33 +9,37 @@ from pyspark.sql import functions as F
 
 from tallymart import defaults
 from tallymart.incremental.merge import merge_totals
-from tallymart.incremental.progress import loaded_before, next_increment
+from tallymart.incremental.progress import next_increment, split_at
 from tallymart.plans.marts import customer_activity, with_activity
 from tallymart.plans.staging import stage_customers, stage_orders
+from tallymart.sinks.tables import Table, Warehouse
 from tallymart.sources.catalog import read_source
-from tallymart.sources.tables import Warehouse
 
 
-def update_dimension(
-    warehouse: Warehouse, raw_customers: DataFrame, raw_orders: DataFrame
-) -> DataFrame:
-    """Count in the orders loaded since the last update, and return the stored dimension.
+def update_activity(warehouse: Warehouse, raw_orders: DataFrame) -> Table:
+    """Count the orders loaded since the last update into ``customer_activity``.
 
-    Dates and counts are kept per customer id in ``customer_activity``, for unknown ids too, so a
-    customer whose own row arrives after their orders still gets them all.
+    Dates and counts are kept for unknown customer ids too, so a customer whose own row arrives
+    after their orders still gets them all.
     """
     activity = warehouse.table("customer_activity")
-    orders = next_increment(activity, raw_orders, "_etl_loaded_at")
-    if orders.mark or not activity.exists():
-        merge_totals(
-            activity,
-            customer_activity(stage_orders(orders.new)),
-            ["customer_id"],
-            combine={"first_order_date": F.min, "most_recent_order_date": F.max},
-            **orders.mark,
-        )
+    orders, mark = next_increment(activity, raw_orders, "_etl_loaded_at")
+    if activity.exists() and not mark:
+        return activity
+    return merge_totals(
+        activity,
+        customer_activity(stage_orders(orders.new)),
+        ["customer_id"],
+        combine={"first_order_date": F.min, "most_recent_order_date": F.max},
+        **mark,
+    )
+
+
+def update_dimension(warehouse: Warehouse, raw_customers: DataFrame, raw_orders: DataFrame) -> Table:
+    """Update the activity, and store it beside the present customers as ``dim_customers``."""
+    activity = update_activity(warehouse, raw_orders)
     dimension = with_activity(stage_customers(raw_customers), activity.read())
-    return warehouse.table("dim_customers").replace(dimension).read()
+    return warehouse.table("dim_customers").replace(dimension)
 
 
 def dim_customers_incremental(
@@ -44,10 +48,10 @@ def dim_customers_incremental(
     output_dir: str | None = None,
     cutoff: datetime = defaults.FIRST_BUILD_CUTOFF,
 ) -> DataFrame:
-    """Build the dimension as of ``cutoff``, then offer it the later orders twice; they count once."""
+    """Build the dimension as of ``cutoff``, then count in the later orders, offered twice."""
     warehouse = Warehouse(spark, output_dir)
     customers = read_source(spark, source_dir, "raw_customers")
     orders = read_source(spark, source_dir, "raw_orders")
-    update_dimension(warehouse, customers, loaded_before(orders, "_etl_loaded_at", cutoff))
-    update_dimension(warehouse, customers, orders)
-    return update_dimension(warehouse, customers, orders)
+    update_dimension(warehouse, customers, split_at(orders, "_etl_loaded_at", cutoff).old)
+    update_activity(warehouse, orders)
+    return update_dimension(warehouse, customers, orders).read()

@@ -9,59 +9,59 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart import defaults
-from tallymart.functions.dates import month_of
-from tallymart.incremental.progress import loaded_before, next_increment
+from tallymart.incremental.progress import Increment, next_increment, split_at
 from tallymart.operators.joins import lookup
+from tallymart.operators.prefilter import prefilter
 from tallymart.operators.rows import row_differences, union_all
-from tallymart.plans.marts import order_facts
+from tallymart.plans.marts import FACT_COLUMNS, order_facts, with_payments
 from tallymart.plans.staging import stage_orders, stage_payments
+from tallymart.sinks.tables import Partitioning, Table, Warehouse, by_month
 from tallymart.sources.catalog import read_source
-from tallymart.sources.tables import Table, Warehouse
 
 
-def fact_table(warehouse: Warehouse, name: str) -> Table:
-    """A fact table whose files are clustered by order month, with the unpaid orders apart."""
-    return warehouse.table(name, cluster_by=[month_of("order_date"), _is_unpaid()])
+def growing_fact_table(warehouse: Warehouse, name: str) -> Table:
+    """A fact table that keeps apart the only rows that can go again: those awaiting a payment."""
+    return warehouse.table(name, Partitioning("awaiting_payment", _is_waiting(), rebalance=False))
 
 
-def extend_facts(
-    table: Table,
-    old_orders: DataFrame,
-    new_orders: DataFrame,
-    old_payments: DataFrame,
-    new_payments: DataFrame,
-    **progress: Any,
-) -> Table:
+def extend_facts(table: Table, orders: Increment, payments: Increment, **progress: Any) -> Table:
     """Turn the stored facts of the old raw rows into those of the old and new together.
 
-    Rows with a payment are only ever added. The only rows to go are the payment-less ones of
-    orders that have now been paid, so only the files holding those are rewritten.
+    A fact row is added wherever its order row or its payment is new. Of the stored rows, only those
+    awaiting a payment are rewritten, and of the old raw rows only those of touched orders are joined.
     """
-    added = _facts(new_orders, old_payments.unionByName(new_payments))
+    new_orders, new_payments = stage_orders(orders.new), stage_payments(payments.new)
     if not table.exists():
-        return table.replace(added, **progress)
+        return table.replace(order_facts(new_orders, new_payments), **progress)
 
-    added = added.unionByName(_facts(old_orders, new_payments, "inner"))
-    paid_now = new_payments.select("order_id").distinct()
+    def with_age(old: DataFrame, new: DataFrame, is_new: str) -> DataFrame:
+        return union_all([old, new.withColumn(is_new, F.lit(True))])
 
-    def outdated(stored: DataFrame) -> DataFrame:
-        return lookup(stored.where(_is_unpaid()), paid_now, "order_id", "left_semi")
+    paid_now = new_payments.select("order_id")
+    old_orders, old_payments = prefilter(
+        paid_now.union(new_orders.select("order_id")),
+        stage_orders(orders.old),
+        stage_payments(payments.old),
+    )
+    added = with_payments(
+        with_age(old_orders, new_orders, "new_order"),
+        with_age(old_payments, new_payments, "new_payment"),
+    ).where(F.col("new_order") | F.col("new_payment"))
 
     def brought_up_to_date(stored: DataFrame) -> DataFrame:
-        still_unpaid = lookup(stored.where(_is_unpaid()), paid_now, "order_id", "left_anti")
-        return union_all([stored.where(~_is_unpaid()), still_unpaid, added])
+        waiting = lookup(stored.where(_is_waiting()), paid_now.distinct(), "order_id", "left_anti")
+        return union_all([stored.where(~_is_waiting()), waiting, added.select(*FACT_COLUMNS)])
 
-    return table.update(outdated, brought_up_to_date, **progress)
+    return table.update({"true"}, brought_up_to_date, **progress)
 
 
 def update_facts(table: Table, raw_orders: DataFrame, raw_payments: DataFrame) -> Table:
-    """Take in the rows of both sources that were loaded since the last update, if any."""
-    orders = next_increment(table, raw_orders, "_etl_loaded_at")
-    payments = next_increment(table, raw_payments, "_batched_at")
-    marks = orders.mark | payments.mark
-    if table.exists() and not marks:
+    """Take into a growing fact table the rows that were loaded since its last update, if any."""
+    orders, order_mark = next_increment(table, raw_orders, "_etl_loaded_at")
+    payments, payment_mark = next_increment(table, raw_payments, "_batched_at")
+    if table.exists() and not (order_mark or payment_mark):
         return table
-    return extend_facts(table, orders.old, orders.new, payments.old, payments.new, **marks)
+    return extend_facts(table, orders, payments, **order_mark, **payment_mark)
 
 
 def backfill_facts(
@@ -73,13 +73,31 @@ def backfill_facts(
     its next update, which would otherwise add them a second time.
     """
     if table.progress:
-        raw_orders = next_increment(table, raw_orders, "_etl_loaded_at").old
-        raw_payments = next_increment(table, raw_payments, "_batched_at").old
+        raw_orders = next_increment(table, raw_orders, "_etl_loaded_at")[0].old
+        raw_payments = next_increment(table, raw_payments, "_batched_at")[0].old
     in_range = F.col("order_date").isNotNull() & F.col("order_date").between(first, last)
-    recomputed = _facts(raw_orders.where(in_range), raw_payments)
+    orders = stage_orders(raw_orders).where(in_range)
+    [payments] = prefilter(orders.select("order_id"), stage_payments(raw_payments))
     return table.update(
-        lambda stored: stored.where(in_range),
-        lambda stored: stored.where(~in_range).unionByName(recomputed),
+        table.partitions_of(table.read().where(in_range)),
+        lambda stored: stored.where(~in_range).unionByName(order_facts(orders, payments)),
+    )
+
+
+def compare_builds(orders: Increment, payments: Increment) -> DataFrame:
+    """The fact rows that the old raw rows, and the old and new together, give unequally often.
+
+    An order that no new row touches has the same facts in both builds, so it is left out of both.
+    """
+    new_orders, new_payments = stage_orders(orders.new), stage_payments(payments.new)
+    old_orders, old_payments = prefilter(
+        new_orders.select("order_id").union(new_payments.select("order_id")),
+        stage_orders(orders.old),
+        stage_payments(payments.old),
+    )
+    return row_differences(
+        order_facts(old_orders, old_payments),
+        order_facts(old_orders.union(new_orders), old_payments.union(new_payments)),
     )
 
 
@@ -90,10 +108,12 @@ def fct_orders_incremental(
     cutoff: datetime = defaults.FIRST_BUILD_CUTOFF,
 ) -> DataFrame:
     """Bring the stored facts up to date; if there are none, first build them as of ``cutoff``."""
-    table = fact_table(Warehouse(spark, output_dir), "fct_orders_incremental")
+    table = growing_fact_table(Warehouse(spark, output_dir), "fct_orders_incremental")
+    sources = _read_sources(spark, source_dir)
     if not table.exists():
-        update_facts(table, *_sources(spark, source_dir, cutoff))
-    return update_facts(table, *_sources(spark, source_dir)).read()
+        orders, payments = _split_sources(*sources, cutoff)
+        update_facts(table, orders.old, payments.old)
+    return update_facts(table, *sources).read()
 
 
 def fct_orders_backfill(
@@ -105,35 +125,34 @@ def fct_orders_backfill(
     cutoff: datetime = defaults.FIRST_BUILD_CUTOFF,
 ) -> DataFrame:
     """Backfill a date range of ``fct_orders``, which is first built as of ``cutoff`` if missing."""
-    table = fact_table(Warehouse(spark, output_dir), "fct_orders")
+    table = Warehouse(spark, output_dir).table("fct_orders", by_month("order_date"))
+    sources = _read_sources(spark, source_dir)
     if not table.exists():
-        table.replace(_facts(*_sources(spark, source_dir, cutoff)))
-    return backfill_facts(table, *_sources(spark, source_dir), first, last).read()
+        orders, payments = _split_sources(*sources, cutoff)
+        table.replace(order_facts(stage_orders(orders.old), stage_payments(payments.old)))
+    return backfill_facts(table, *sources, first, last).read()
 
 
 def fct_orders_build_diff(
     spark: SparkSession, source_dir: str, cutoff: datetime = defaults.FIRST_BUILD_CUTOFF
 ) -> DataFrame:
     """List the fact rows that a build as of ``cutoff`` and a build now hold unequally often."""
-    old, new = _sources(spark, source_dir, cutoff), _sources(spark, source_dir)
-    return row_differences(_facts(*old), _facts(*new))
+    return compare_builds(*_split_sources(*_read_sources(spark, source_dir), cutoff))
 
 
-def _sources(
-    spark: SparkSession, source_dir: str, before: datetime | None = None
-) -> tuple[DataFrame, DataFrame]:
-    orders = read_source(spark, source_dir, "raw_orders")
-    payments = read_source(spark, source_dir, "raw_payment")
-    if before:
-        orders = loaded_before(orders, "_etl_loaded_at", before)
-        payments = loaded_before(payments, "_batched_at", before)
-    return orders, payments
+def _read_sources(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    return [read_source(spark, source_dir, name) for name in ("raw_orders", "raw_payment")]
 
 
-def _facts(raw_orders: DataFrame, raw_payments: DataFrame, how: str = "left") -> DataFrame:
-    return order_facts(stage_orders(raw_orders), stage_payments(raw_payments), how)
+def _split_sources(
+    raw_orders: DataFrame, raw_payments: DataFrame, cutoff: datetime
+) -> tuple[Increment, Increment]:
+    return (
+        split_at(raw_orders, "_etl_loaded_at", cutoff),
+        split_at(raw_payments, "_batched_at", cutoff),
+    )
 
 
-def _is_unpaid() -> Column:
-    # The discount is the one column that no payment leaves null.
-    return F.col("discount_percent").isNull()
+def _is_waiting() -> Column:
+    # The discount is the one column that no payment leaves null, and a null id is never paid.
+    return F.col("discount_percent").isNull() & F.col("order_id").isNotNull()

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart import defaults
-from tallymart.functions.dates import day_of
-from tallymart.incremental.progress import loaded_before, next_increment
+from tallymart.incremental.merge import partitions_with_keys
+from tallymart.incremental.progress import next_increment, split_at
 from tallymart.operators.ordered import OrderedGroups
-from tallymart.operators.rows import latest_rows, union_all
+from tallymart.operators.rows import latest_rows, union_all, with_values
 from tallymart.plans.staging import stage_orders
+from tallymart.sinks.tables import Table, Warehouse, by_month
 from tallymart.sources.catalog import read_source
-from tallymart.sources.tables import Table, Warehouse
 
 
 def versions(observations: DataFrame, key: str) -> DataFrame:
@@ -24,8 +24,9 @@ def versions(observations: DataFrame, key: str) -> DataFrame:
     observations, the one with the smallest values counts.
     """
     tracked = observations.drop(key, "valid_from").columns
-    groups = OrderedGroups(observations, [key], ["valid_from"])
-    distinct = latest_rows(observations, [key, "valid_from"], "valid_from")
+    placed = with_values(observations, key, "valid_from")
+    groups = OrderedGroups(placed, [key], ["valid_from"])
+    distinct = latest_rows(groups.gather(placed), [key, "valid_from"], "valid_from")
     changes = (
         groups.scan(distinct, before={"previous": F.struct(*tracked)})
         .where(~F.struct(*tracked).eqNullSafe(F.col("previous")))
@@ -41,22 +42,19 @@ def update_history(table: Table, observations: DataFrame, key: str) -> Table:
     Closed versions never change. The open version of each key that was seen again is taken as
     that key's first observation, and is closed if a later one differs.
     """
-    _, new, mark = next_increment(table, observations, "valid_from")
+    (_, new), mark = next_increment(table, observations, "valid_from")
     if not table.exists():
         return table.replace(versions(new, key), **mark)
     if not mark:
         return table
 
-    is_open, seen_again = F.col("valid_to").isNull(), new.select(key).distinct()
-
-    def continued(stored: DataFrame) -> DataFrame:
-        return stored.where(is_open).join(seen_again, key, "left_semi")
+    is_open = F.col("valid_to").isNull()
 
     def extended(stored: DataFrame) -> DataFrame:
         observed = stored.where(is_open).select(*new.columns).unionByName(new)
         return union_all([stored.where(~is_open), versions(observed, key)])
 
-    return table.update(continued, extended, **mark)
+    return table.update(partitions_with_keys(table, new.select(key), is_open), extended, **mark)
 
 
 def order_state_snapshot(
@@ -65,9 +63,9 @@ def order_state_snapshot(
     output_dir: str | None = None,
     cutoff: datetime = defaults.FIRST_BUILD_CUTOFF,
 ) -> DataFrame:
-    """Extend ``order_history`` to the present; if it is missing, first build it as of ``cutoff``."""
-    table = Warehouse(spark, output_dir).table("order_history", cluster_by=[day_of("valid_from")])
+    """Extend ``order_history`` to the present, first building it as of ``cutoff`` if missing."""
+    table = Warehouse(spark, output_dir).table("order_history", by_month("valid_from"))
     orders = stage_orders(read_source(spark, source_dir, "raw_orders"), load_time_as="valid_from")
     if not table.exists():
-        update_history(table, loaded_before(orders, "valid_from", cutoff), "order_id")
+        update_history(table, split_at(orders, "valid_from", cutoff).old, "order_id")
     return update_history(table, orders, "order_id").read()

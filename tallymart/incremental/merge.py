@@ -1,4 +1,4 @@
-"""Merging new rows into a stored table, rewriting only the files that hold their keys."""
+"""Merging new rows into a stored table, rewriting only the partitions that hold their keys."""
 
 from __future__ import annotations
 
@@ -8,8 +8,24 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.prefilter import prefilter
 from tallymart.operators.rows import latest_rows, matching_rows, unseen_rows
-from tallymart.sources.tables import Table, Transform
+from tallymart.sinks.tables import Table, Transform
+
+
+def partitions_with_keys(table: Table, keys: DataFrame, among: Column | None = None) -> set[str]:
+    """The partitions that hold one of ``keys``, in any row or only ``among`` some."""
+    if not table.partitioning:
+        return set()
+    [stored] = prefilter(keys, table.read() if among is None else table.read().where(among))
+    return table.partitions_of(matching_rows(stored, keys.distinct()))
+
+
+def not_yet_stored(table: Table, rows: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``table`` lacks. Only their own partitions of it are read."""
+    if not table.exists():
+        return rows.distinct()
+    return unseen_rows(rows, table.read(table.partitions_of(rows)))
 
 
 def merge(
@@ -23,22 +39,17 @@ def merge(
     if not table.exists():
         return table.replace(resolve(rows), **progress)
     return table.update(
-        lambda stored: matching_rows(stored, rows.select(*keys).distinct()),
+        partitions_with_keys(table, rows.select(*keys)),
         lambda stored: resolve(stored.unionByName(rows)),
         **progress,
     )
 
 
-def merge_latest(
-    table: Table, rows: DataFrame, key: str, load_time: str, quarantine: Table | None = None
-) -> Table:
-    """Keep the latest row of each key, and the distinct rows without a key in ``quarantine``.
+def merge_latest(table: Table, rows: DataFrame, key: str, load_time: str) -> Table:
+    """Keep the latest row of each non-null key.
 
     The order of loads does not matter, and merging a load again changes nothing.
     """
-    if quarantine:
-        keyless = rows.where(F.col(key).isNull())
-        quarantine.append(unseen_rows(keyless, quarantine.read_or_empty(like=keyless)))
     return merge(table, rows, [key], lambda both: latest_rows(both, key, load_time))
 
 

@@ -1,7 +1,8 @@
 """Splitting a source by load time into what a job has read and what it has not.
 
 Load times are taken to grow from one load to the next. Rows without one cannot be placed, so they
-belong to the first build.
+belong to the first build. For a feed that breaks this rule, use the streaming jobs, which go by
+file.
 """
 
 from __future__ import annotations
@@ -9,38 +10,45 @@ from __future__ import annotations
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import moment
-from tallymart.sources.tables import Table
+from tallymart.sinks.tables import Table
 
 
 class Increment(NamedTuple):
-    """A source's rows on either side of a table's read mark.
-
-    ``mark`` is the progress to commit along with the new rows. It is empty if there are none.
-    """
+    """The rows that a table has already taken in, and those that it has not."""
 
     old: DataFrame
     new: DataFrame
-    mark: dict[str, str]
 
 
-def loaded_before(rows: DataFrame, load_time: str, cutoff: datetime) -> DataFrame:
-    """A source as it was just before ``cutoff``."""
-    return rows.where(F.col(load_time).isNull() | (F.col(load_time) < moment(cutoff)))
+def split_at(rows: DataFrame, load_time: str, cutoff: datetime) -> Increment:
+    """A source as it was just before ``cutoff``, and the rows loaded since."""
+    is_new = F.col(load_time).isNotNull() & (F.col(load_time) >= moment(cutoff))
+    return Increment(rows.where(~is_new), rows.where(is_new))
+
 
+def next_increment(
+    table: Table, rows: DataFrame, load_time: str
+) -> tuple[Increment, dict[str, str]]:
+    """Split ``rows`` at the newest ``load_time`` that ``table`` has taken in.
 
-def next_increment(table: Table, rows: DataFrame, load_time: str) -> Increment:
-    """Split ``rows`` at the newest ``load_time`` that ``table`` has taken in."""
-    name, loaded = f"{load_time} read through", F.col(load_time)
+    Also returns the progress to commit along with the new rows, which is empty if there are none.
+    """
+    mark, loaded = f"{load_time} read through", F.col(load_time)
     if not table.exists():
         is_new = F.lit(True)
-    elif name in table.progress:
-        is_new = loaded.isNotNull() & (loaded > moment(datetime.fromisoformat(table.progress[name])))
+    elif mark in table.progress:
+        is_new = loaded.isNotNull() & (loaded > _time(table.progress[mark]))
     else:
         is_new = loaded.isNotNull()
-    new = rows.where(is_new)
-    newest = new.agg(F.max(loaded)).first()[0]
-    return Increment(rows.where(~is_new), new, {name: newest.isoformat()} if newest else {})
+    newest = rows.where(is_new).agg(F.max(loaded).cast("string")).first()[0]
+    # Rows that reach the source while the job runs are left for the next increment.
+    new = rows.where(is_new & (loaded.isNull() | (loaded <= _time(newest))))
+    return Increment(rows.where(~is_new), new), {mark: newest} if newest else {}
+
+
+def _time(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")

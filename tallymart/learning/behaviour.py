@@ -14,8 +14,8 @@ from tallymart.learning.clustering import fit_clusters, standardize
 from tallymart.learning.scores import store_scores
 from tallymart.operators.rows import with_values
 from tallymart.plans.staging import read_orders
-from tallymart.session import materialize
-from tallymart.sources.tables import Warehouse
+from tallymart.scratch import materialize
+from tallymart.sinks.tables import Warehouse
 
 HORIZON_DAYS = 90
 SEGMENTS = 5

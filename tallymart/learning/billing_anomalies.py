@@ -16,7 +16,7 @@ from tallymart.claims.providers import with_specialty
 from tallymart.functions.dates import day_of
 from tallymart.operators.joins import lookup
 from tallymart.operators.rows import latest_rows, with_values
-from tallymart.session import materialize
+from tallymart.scratch import materialize
 from tallymart.sources.catalog import read_source
 
 SIGNALS = {

@@ -13,9 +13,9 @@ from tallymart.functions.dates import day_of
 from tallymart.learning.scores import Quality, store_scores
 from tallymart.operators.joins import lookup
 from tallymart.operators.rows import with_values
-from tallymart.session import materialize
+from tallymart.scratch import materialize
+from tallymart.sinks.tables import Warehouse
 from tallymart.sources.catalog import read_source
-from tallymart.sources.tables import Warehouse
 
 # From the broadest to the narrowest; each explains what those before it leave over.
 _LEVELS = ("specialty", "provider_id", "patient_id")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.learning.scores import Quality, linear_score
-from tallymart.session import materialize
+from tallymart.scratch import materialize
 
 _FEATURE_DECIMALS = 1
 _SCORE_DECIMALS = 4

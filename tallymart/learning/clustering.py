@@ -10,7 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.session import in_parallel, materialize
+from tallymart.scratch import materialize
+from tallymart.session import in_parallel
 
 _RESTARTS = 3
 _GRID_DECIMALS = 1

@@ -14,8 +14,8 @@ from tallymart import defaults
 from tallymart.learning.scores import Quality, linear_score, store_scores
 from tallymart.operators.calendar import on_calendar
 from tallymart.plans.staging import read_orders
-from tallymart.session import materialize
-from tallymart.sources.tables import Warehouse
+from tallymart.scratch import materialize
+from tallymart.sinks.tables import Warehouse
 
 HORIZON_DAYS = 28
 

@@ -20,9 +20,9 @@ from tallymart.plans.staging import (
     current_payments,
     read_payments,
 )
-from tallymart.session import materialize
+from tallymart.scratch import materialize
+from tallymart.sinks.tables import Warehouse
 from tallymart.sources.catalog import read_source
-from tallymart.sources.tables import Warehouse
 
 # Larger amounts are treated as this one, so that a few absurd values cannot bend the fit.
 _LARGEST_DOLLARS = 10_000.0

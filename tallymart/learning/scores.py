@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.sources.tables import Table
+from tallymart.sinks.tables import Table
 
 log = logging.getLogger(__name__)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import lookup
-from tallymart.session import materialize
+from tallymart.scratch import materialize
 
 CHUNK_EDGES = 1_000_000
 

@@ -5,25 +5,22 @@ The sample only decides how work is spread. Results are the same whatever it fin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.session import shuffle_partitions
+
 # A hot key is split into slices of at least this many rows.
-SLICE_ROWS_SETTING = "spark.tallymart.skew.sliceRows"
+SLICE_ROWS_SETTING = "spark.tallymart.hotKeySliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# An input up to this size is less than one task's work, so it is not even sampled.
-MIN_INPUT_SETTING = "spark.tallymart.skew.minInputBytes"
-DEFAULT_MIN_INPUT_BYTES = 16 * 1024 * 1024
-
+_SLICES_PER_PARTITION = 4
 _SEED = 7
 
 
-def may_be_skewed(rows: DataFrame) -> bool:
-    """Whether ``rows`` reads enough data for a key to overload a task. Runs no job."""
-    limit = int(rows.sparkSession.conf.get(MIN_INPUT_SETTING, str(DEFAULT_MIN_INPUT_BYTES)))
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) > limit
+def max_slices(spark: SparkSession) -> int:
+    """How many slices are enough to spread one key evenly over a shuffle."""
+    return _SLICES_PER_PARTITION * shuffle_partitions(spark)
 
 
 def draw(rows: DataFrame, draws_per_slice: int) -> DataFrame:

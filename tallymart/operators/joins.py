@@ -2,20 +2,22 @@
 
 Adaptive execution cannot split the right side of a left join, nor a join that reuses an
 aggregate's partitioning, and these are the usual shapes in a warehouse. So hot keys are salted:
-a key's left rows are dealt into ``a`` slices and its right rows into ``b``, and each of the
-``a * b`` pairs of slices meets under a salt of its own. Other keys are not copied, and without
-hot keys the join is a plain one, which Spark may broadcast under its own size limit.
+the side on which a key is hot deals its rows into slices, and the other side repeats its rows of
+that key once per slice. Other keys are not copied. A right side within the session's broadcast
+limit needs no shuffle, and so no salt.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.operators.hot_keys import draw, may_be_skewed, pin
+from tallymart.operators.hot_keys import draw, max_slices, pin
 from tallymart.operators.rows import union_all, with_values
+from tallymart.operators.sizes import fits_broadcast, is_large
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 0.01% of the rows and is
 # joined unsalted.
@@ -28,79 +30,79 @@ _LEFT_SLICES, _RIGHT_SLICES = "_left_slices", "_right_slices"
 class SaltedJoin:
     """The hot keys of a join, found once and usable for any number of joins on the same keys.
 
-    A probe is a DataFrame with the key distribution of one side, ideally a plain scan. Without a
-    right probe, that side is taken to have few rows per key. The right probe must hold no key
-    that the right side lacks.
+    A probe stands in for one side, ideally as a plain scan with the same keys equally often.
+    Without a right probe, that side is taken to have few rows per key. A right probe must not
+    match a left row that the right side itself leaves unmatched.
     """
 
     def __init__(
         self, on: str | Sequence[str], left_probe: DataFrame, right_probe: DataFrame | None = None
     ) -> None:
         self._keys = [on] if isinstance(on, str) else list(on)
-        self._join_types = ["inner", "left"]
-        probes = {_LEFT_SLICES: left_probe}
-        if right_probe is None:
-            self._join_types += ["left_semi", "left_anti"]
-        else:
-            probes[_RIGHT_SLICES] = with_values(right_probe, *self._keys)
-        self._hot = self._find_hot_keys(probes)
+        self._left_probe, self._right_probe = left_probe, right_probe
+
+    @property
+    def has_hot_keys(self) -> bool:
+        """Whether any key holds more than a slice's worth of rows on either side."""
+        return self._hot_keys is not None
 
     def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         """The rows of ``left.join(right, on, how)``."""
-        if how not in self._join_types:
-            raise ValueError(f"The join type must be one of {self._join_types}, not {how!r}.")
-        if self._hot is None:
+        filtering = ("left_semi", "left_anti") if self._right_probe is None else ()
+        if how not in ("inner", "left", *filtering):
+            raise ValueError(f"A salted join cannot be of the type {how!r} here.")
+        if fits_broadcast(right if self._right_probe is None else self._right_probe):
+            return left.join(F.broadcast(right), self._keys, how)
+        if not self.has_hot_keys:
             return left.join(right, self._keys, how)
 
-        # Rows are dealt by input partition. Unlike a hash of the row this also spreads identical
-        # copies, and unlike a random number it is the same when a lost task runs again.
-        a, b = F.col(_LEFT_SLICES), F.col(_RIGHT_SLICES)
-        left_slice, right_slice = F.spark_partition_id() % a, F.spark_partition_id() % b
-        left = self._with_slice_counts(left).withColumn(
-            "_salt", F.explode(F.sequence(left_slice * b, left_slice * b + b - 1))
-        )
-        right = (
-            self._with_slice_counts(with_values(right, *self._keys))
-            .withColumn("_salt", F.explode(F.sequence(right_slice, a * b - 1, b)))
-            .withColumn("_matched", F.lit(True))
-            .drop(_LEFT_SLICES, _RIGHT_SLICES)
-        )
-        joined = left.join(right, [*self._keys, "_salt"], how)
+        left = self._salted(left, dealt=_LEFT_SLICES, repeated=_RIGHT_SLICES)
+        right = with_values(right, *self._keys).withColumn("_matched", F.lit(True))
+        right = self._salted(right, dealt=_RIGHT_SLICES, repeated=_LEFT_SLICES)
+        salts = [f"{side}_salt" for side in (_LEFT_SLICES, _RIGHT_SLICES)]
+        joined = left.join(right.drop(_LEFT_SLICES, _RIGHT_SLICES), self._keys + salts, how)
         if how == "left":
             # A key that is hot on the right has partners, even if one of its slices is empty.
-            joined = joined.where((b == 1) | F.col("_matched"))
-        return joined.drop("_salt", "_matched", _LEFT_SLICES, _RIGHT_SLICES)
-
-    def _find_hot_keys(self, probes: dict[str, DataFrame]) -> DataFrame | None:
-        samples = [
-            draw(probe.select(*self._keys, F.lit(side).alias("_side")), _DRAWS_PER_SLICE)
-            for side, probe in probes.items()
-            if may_be_skewed(probe)
-        ]
-        if not samples:
+            joined = joined.where((F.col(_RIGHT_SLICES) == 1) | F.col("_matched"))
+        return joined.drop(*salts, "_matched", _LEFT_SLICES, _RIGHT_SLICES)
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame | None:
+        probes = {_LEFT_SLICES: self._left_probe}
+        if self._right_probe is not None:
+            probes[_RIGHT_SLICES] = with_values(self._right_probe, *self._keys)
+        # Even a small side's hot key matters if a large side has partners for it.
+        if not any(map(is_large, probes.values())):
             return None
-        partitions = int(samples[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slice_counts = []
-        for side in (_LEFT_SLICES, _RIGHT_SLICES):
+
+        def slices(side: str) -> Column:
             filled = F.floor(F.sum(F.when(F.col("_side") == side, F.col("_slices")).otherwise(0)))
-            slice_counts.append(
-                F.greatest(F.lit(1), F.least(filled, F.lit(4 * partitions))).alias(side)
-            )
+            enough = F.lit(max_slices(self._left_probe.sparkSession))
+            return F.greatest(F.lit(1), F.least(filled, enough)).cast("int").alias(side)
+
         return pin(
-            union_all(samples)
+            union_all(
+                draw(probe.select(*self._keys, F.lit(side).alias("_side")), _DRAWS_PER_SLICE)
+                for side, probe in probes.items()
+            )
             .groupBy(*[F.col(key).alias(f"_hot_{key}") for key in self._keys])
-            .agg(*slice_counts)
-            .where(F.col(_LEFT_SLICES) * F.col(_RIGHT_SLICES) > 1)
-            .orderBy(F.desc(F.col(_LEFT_SLICES) + F.col(_RIGHT_SLICES)))
+            .agg(slices(_LEFT_SLICES), slices(_RIGHT_SLICES), F.count("*").alias("_draws"))
+            .where(F.greatest(_LEFT_SLICES, _RIGHT_SLICES) > 1)
+            .orderBy(F.desc("_draws"))
             .limit(MAX_HOT_KEYS)
+            .drop("_draws")
         )
 
-    def _with_slice_counts(self, rows: DataFrame) -> DataFrame:
+    def _salted(self, rows: DataFrame, dealt: str, repeated: str) -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self._keys]
-        return (
-            rows.join(F.broadcast(self._hot), same_key, "left")
-            .drop(*[f"_hot_{key}" for key in self._keys])
-            .fillna(1, [_LEFT_SLICES, _RIGHT_SLICES])
+        slices = {side: F.coalesce(side, F.lit(1)) for side in (dealt, repeated)}
+        # Rows are dealt by input partition. Unlike a hash of the row this also spreads identical
+        # copies, and unlike a random number it is the same when a lost task runs again.
+        return rows.join(F.broadcast(self._hot_keys), same_key, "left").select(
+            *rows.columns,
+            *[count.alias(side) for side, count in slices.items()],
+            (F.spark_partition_id() % slices[dealt]).alias(f"{dealt}_salt"),
+            F.explode(F.sequence(F.lit(0), slices[repeated] - 1)).alias(f"{repeated}_salt"),
         )
 
 
@@ -132,3 +134,16 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key."""
     return SaltedJoin(on, rows if probe is None else probe).join(rows, table, how)
+
+
+def beside_least(
+    rows: DataFrame, keys: Sequence[str], value: str, least: str, *, probe: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose ``value`` exceeds the smallest of their non-null ``keys``, named ``least``."""
+    by_group = SaltedJoin(keys, rows if probe is None else probe)
+    if by_group.has_hot_keys:
+        minima = rows.groupBy(*keys).agg(F.min(value).alias(least), F.count("*").alias("_rows"))
+        rows = by_group.join(rows, minima.where(F.col("_rows") > 1).drop("_rows"), "inner")
+    else:
+        rows = rows.withColumn(least, F.min(value).over(Window.partitionBy(*keys)))
+    return rows.where(F.col(value) > F.col(least))

@@ -12,26 +12,32 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymart.operators.hot_keys import draw, may_be_skewed, pin
+from tallymart.operators.hot_keys import draw, max_slices, pin
 from tallymart.operators.rows import union_all, with_values
-from tallymart.session import materialize
+from tallymart.operators.sizes import is_large
+from tallymart.scratch import materialize
 
-# There are fewer than 2**16 cuts in all, which bounds the two broadcasts below.
-_CUT_BITS = 16
-MAX_CUTS = 2**_CUT_BITS - 1
+# The number of cuts in all groups together, which bounds the two broadcasts below.
+MAX_CUTS = 65_535
 
-_MIN_CUTS_PER_GROUP = 3
+_MIN_DRAWS_PER_GROUP = 3
 
 
 class OrderedGroups:
     """Rows grouped by non-null ``keys`` and sorted ascending by ``order``.
 
-    ``probe`` has these columns, distributed roughly as in the rows that will be scanned.
+    ``probe`` is cheap to read and has these columns, distributed roughly as in the rows that will
+    be scanned. Rows that agree on all of them cannot be cut apart, so drop such copies first.
     """
 
     def __init__(self, probe: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        self._keys, self._order = list(keys), list(order)
-        self._cuts = self._find_cuts(probe) if may_be_skewed(probe) else None
+        self._probe, self._keys, self._order = probe, list(keys), list(order)
+        self._cuts_per_group = max_slices(probe.sparkSession) - 1
+        self._cuts = self._find_cuts() if is_large(probe) else None
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by group early if none is hot, so that dropping copies needs no second shuffle."""
+        return rows.repartition(*self._keys) if self._cuts is None else rows
 
     def scan(
         self,
@@ -39,58 +45,58 @@ class OrderedGroups:
         *,
         before: Mapping[str, Column] | None = None,
         after: Mapping[str, Column] | None = None,
-        position: str | None = None,
+        sums: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """Add columns that depend on the other rows of each row's group.
 
         ``before`` and ``after`` name expressions whose nearest non-null value is taken from the
-        strictly earlier or later rows. ``position`` names a column that counts the earlier rows.
+        strictly earlier or later rows, and ``sums`` those that are added up over the earlier rows.
         """
-        before, after = before or {}, after or {}
-        counted = {position: F.lit(1)} if position else {}
+        before, after, sums = before or {}, after or {}, sums or {}
         if self._cuts is None:
-            return rows.withColumns(_windows(self._keys, self._order, before, after, counted))
+            return rows.withColumns(_windows(self._keys, self._order, before, after, sums))
 
         slice_keys = [*self._keys, "_slice"]
-        sliced = materialize(self._with_slice(rows))
+        sliced = self._with_slice(rows if rows is self._probe else materialize(rows))
         summary = (
             with_values(sliced, "_slice")
             .groupBy(*slice_keys)
             .agg(
                 *[F.max_by(v, self._place_of(v)).alias(name) for name, v in before.items()],
                 *[F.min_by(v, self._place_of(v)).alias(name) for name, v in after.items()],
-                *[F.sum(v).alias(name) for name, v in counted.items()],
+                *[F.sum(v).alias(name) for name, v in sums.items()],
             )
         )
-        summarized = [{name: F.col(name) for name in kind} for kind in (before, after, counted)]
+        summarized = [{name: F.col(name) for name in kind} for kind in (before, after, sums)]
         across = _windows(self._keys, ["_slice"], *summarized)
-        carried = summary.withColumns(across).select(
-            *slice_keys, F.struct(*across).alias("_carried")
-        )
-        carry = F.col("_carried")
+        carried = summary.withColumns(across).select(*slice_keys, F.struct(*across).alias("_carry"))
+        carry = F.col("_carry")
         return (
-            sliced.withColumns(_windows(slice_keys, self._order, before, after, counted))
+            sliced.withColumns(_windows(slice_keys, self._order, before, after, sums))
             .join(F.broadcast(carried), slice_keys, "left")
             .select(
                 *rows.columns,
                 *[F.coalesce(name, carry[name]).alias(name) for name in (*before, *after)],
-                *[(F.col(name) + F.zeroifnull(carry[name])).alias(name) for name in counted],
+                *[(F.col(name) + F.zeroifnull(carry[name])).alias(name) for name in sums],
             )
         )
 
     def _place_of(self, value: Column) -> Column:
         return F.when(value.isNotNull(), F.struct(*self._order))
 
-    def _find_cuts(self, probe: DataFrame) -> DataFrame | None:
-        places = with_values(probe, *self._keys).select(*self._keys, *self._order)
+    def _find_cuts(self) -> DataFrame | None:
+        places = with_values(self._probe, *self._keys).select(*self._keys, *self._order)
+        at_random = F.xxhash64(*places.columns, F.monotonically_increasing_id())
+        drawn = draw(places, draws_per_slice=1).withColumn("_lot", at_random)
+        lots = Window.partitionBy(*self._keys).orderBy("_lot")
         return pin(
-            draw(places, draws_per_slice=1)
-            .distinct()
-            .orderBy(F.xxhash64(*places.columns))
+            drawn.orderBy("_lot")
             .limit(MAX_CUTS)
+            .withColumn("_turn", F.row_number().over(lots))
+            .where(F.col("_turn") <= self._cuts_per_group)
             .groupBy(*self._keys)
             .agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts"))
-            .where(F.size("_cuts") >= _MIN_CUTS_PER_GROUP)
+            .where(F.size("_cuts") >= _MIN_DRAWS_PER_GROUP)
         )
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
@@ -98,7 +104,7 @@ class OrderedGroups:
         found = F.col("_slice")
         rows = rows.join(F.broadcast(self._cuts), self._keys, "left")
         rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-        for bit in reversed(range(_CUT_BITS)):
+        for bit in reversed(range(self._cuts_per_group.bit_length())):
             passed = F.get("_cuts", found + (2**bit - 1)) <= F.struct(*self._order)
             rows = rows.withColumn("_slice", found + F.when(passed, 2**bit).otherwise(0))
         return rows.drop("_cuts")
@@ -109,7 +115,7 @@ def _windows(
     order: Sequence[str],
     before: Mapping[str, Column],
     after: Mapping[str, Column],
-    counted: Mapping[str, Column],
+    sums: Mapping[str, Column],
 ) -> dict[str, Column]:
     def passed_rows(ordering: Sequence[Column | str]) -> WindowSpec:
         window = Window.partitionBy(*keys).orderBy(*ordering)
@@ -121,7 +127,7 @@ def _windows(
     return {
         **{name: F.last(v, ignorenulls=True).over(earlier) for name, v in before.items()},
         **{name: F.last(v, ignorenulls=True).over(later) for name, v in after.items()},
-        **{name: F.coalesce(F.sum(v).over(earlier), F.lit(0)) for name, v in counted.items()},
+        **{name: F.coalesce(F.sum(v).over(earlier), F.lit(0)) for name, v in sums.items()},
     }
 
 
@@ -137,7 +143,10 @@ def as_of_join(
     attached = [column for column in versions.columns if column not in (key, time)]
     timeline = union_all(
         [
-            with_values(events, key, time).withColumn("_is_event", F.lit(True)),
+            # The input partition, last in the order, lets a crowd of simultaneous events be cut.
+            with_values(events, key, time).withColumns(
+                {"_is_event": F.lit(True), "_part": F.spark_partition_id()}
+            ),
             with_values(versions, key, time).select(
                 key,
                 time,
@@ -147,8 +156,6 @@ def as_of_join(
             ),
         ]
     )
-    # The input partition, last in the order, lets a crowd of simultaneous events be cut too.
-    timeline = timeline.withColumn("_part", F.spark_partition_id())
     groups = OrderedGroups(timeline, [key], [time, "_is_event", *tie_breakers, "_part"])
     matched = (
         groups.scan(timeline, before={"_current": F.col("_version")})

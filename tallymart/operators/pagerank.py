@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import SaltedJoin, lookup
-from tallymart.session import materialize
+from tallymart.scratch import materialize
+from tallymart.session import shuffle_partitions, side_session
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 10
+_LINKS_PER_TASK = 100_000
+
+# All steps are alike, so planning each anew, or compiling its code anew, would gain nothing.
+_FIXED_PLAN = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.codegen.useIdInClassName": False,
+}
 
 
 def pagerank(
@@ -41,7 +50,10 @@ def pagerank(
         .groupBy("source", "from_pool")
         .agg(F.sum("share").alias("share"), F.lit(0).alias("target"), F.lit(True).alias("to_pool"))
     )
-    links = materialize(to_nodes.unionByName(to_pool))
+    spark = edges.sparkSession
+    tasks = min(shuffle_partitions(spark), (edges.count() + node_count) // _LINKS_PER_TASK + 2)
+    stepper = side_session(spark, {**_FIXED_PLAN, "spark.sql.shuffle.partitions": tasks})
+    links = materialize(to_nodes.unionByName(to_pool), reader=stepper)
     by_source = SaltedJoin(["source", "from_pool"], links)
 
     even_share = F.when(F.col("to_pool"), dead_end_count).otherwise(1) / node_count
@@ -55,4 +67,5 @@ def pagerank(
             .groupBy("target", "to_pool")
             .agg(((1 - damping) * even_share + damping * received).alias("rank"))
         )
-    return ranks.where(~F.col("to_pool")).select(F.col("target").alias("node"), "rank")
+    ranks = ranks.where(~F.col("to_pool")).select(F.col("target").alias("node"), "rank")
+    return materialize(ranks, reader=spark)

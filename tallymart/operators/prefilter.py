@@ -1,0 +1,51 @@
+"""Dropping the rows that cannot match a set of keys before they are shuffled.
+
+An increment touches few of a table's keys, but too many to broadcast as they are. A Bloom filter
+of them takes two bytes a key, whatever their type. It is built as a table of 64-bit words, with all
+bits of a key in one word, so testing a row is one broadcast join.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallymart.operators.sizes import is_large
+from tallymart.scratch import materialize
+
+# Bounds the broadcast, at two numbers per word.
+MAX_WORDS = 2**21
+
+# With 4 keys to a word, 1 in 200 other keys passes. With more than 16, too many would.
+_KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 4, 16
+_BITS_PER_KEY = 4
+
+
+def prefilter(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Cut ``tables`` down to a superset of the rows that equal one of ``keys`` in its columns.
+
+    Nulls are equal, and every table keeps the same keys with all their rows. Tables that are small,
+    or keys that are too many, leave the tables as they are.
+    """
+    if not any(map(is_large, tables)):
+        return list(tables)
+    key_count = keys.count()
+    if key_count > MAX_WORDS * _MAX_KEYS_PER_WORD:
+        return list(tables)
+
+    # Six bits of the hash choose each of the key's bits, and the others choose its word.
+    code = F.xxhash64(*keys.columns)
+    words = min(MAX_WORDS, key_count // _KEYS_PER_WORD + 1)
+    word = F.pmod(F.shiftright(code, 6 * _BITS_PER_KEY), F.lit(words))
+    bits = [_bit(F.shiftright(code, 6 * i).bitwiseAND(63)) for i in range(_BITS_PER_KEY)]
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    bloom = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = [word == F.col("_word"), mask.bitwiseAND(F.bitwise_not("_bits")) == 0]
+    return [table.join(F.broadcast(bloom), passes, "left_semi") for table in tables]
+
+
+def _bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))

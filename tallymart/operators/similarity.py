@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.joins import lookup, skew_join
 from tallymart.operators.rows import union_all, with_values
-from tallymart.session import materialize
+from tallymart.scratch import materialize
 
 MAX_EDITS = 2
 
@@ -15,14 +15,15 @@ MAX_EDITS = 2
 def typo_pairs(texts: DataFrame, crowd: int = 64) -> DataFrame:
     """All pairs of rows in the same ``block`` whose ``text`` is at most two edits apart.
 
-    ``texts`` has a unique ``id``. Returns ``id_a < id_b`` and their Levenshtein ``distance``.
+    ``texts`` has a unique ``id``, and should be stored, since it is read several times. Returns
+    ``id_a < id_b`` and their Levenshtein ``distance``.
 
     Two edits leave one of a text's three segments untouched, so only texts that share a segment
     are compared (Li et al., "Pass-Join", 2011). Where more than ``crowd`` texts share one, it is
     cut out of them all and the same argument is applied to what remains. Thus no pair is lost,
     and a common street or town does not make the work quadratic.
     """
-    entries = materialize(texts).select(
+    entries = texts.select(
         "id",
         "block",
         "text",
@@ -109,7 +110,8 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, busy: int = 64) ->
     through its rarest common member (the prefix filter of Chaudhuri et al., 2006), and the members
     held back are then looked up for these pairs alone, which keeps the counts exact.
     """
-    members = materialize(with_values(memberships.toDF("set", "member"), "set", "member").distinct())
+    members = with_values(memberships.toDF("set", "member"), "set", "member")
+    members = materialize(members.distinct())
     reach = members.groupBy("member").agg(F.count("*").alias("reach"))
     commonest_first = Window.partitionBy("set").orderBy(F.desc("reach"), "member")
     held_back = materialize(

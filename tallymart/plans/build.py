@@ -16,6 +16,8 @@ from tallymart.quality.contracts import ContractError
 from tallymart.session import in_parallel, small_frame
 from tallymart.sources.catalog import SOURCES, read_source
 
+_MARKS_SCHEMA = "source_name string, newest_load timestamp_ntz"
+
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Provide the view of staged customers, with their name-based surrogate key."""
@@ -73,11 +75,12 @@ def build_all_models(
     outcomes = Project(spark, source_dir, output_dir).build(models)
     built = {name: o.relation for name, o in outcomes.items() if o.status == "success"}
     counts = dict(zip(built, in_parallel(spark, [rows.count for rows in built.values()])))
-    return small_frame(
-        spark,
-        [(name, MODELS[name].materialized, o.status, counts.get(name)) for name, o in outcomes.items()],
-        "model string, materialized string, status string, row_count bigint",
-    )
+    report = [
+        (name, MODELS[name].materialized, outcome.status, counts.get(name))
+        for name, outcome in outcomes.items()
+    ]
+    schema = "model string, materialized string, status string, row_count bigint"
+    return small_frame(spark, report, schema)
 
 
 def rebuild_fresher_sources(
@@ -114,7 +117,7 @@ def rebuild_fresher_sources(
     # The same rows would break a contract again, but any other failure is worth another try.
     if all(isinstance(o.error, ContractError) for o in outcomes.values() if o.error):
         newest_loads = [(source, load.newest_load) for source, load in loads.items()]
-        marks.replace(small_frame(spark, newest_loads, "source_name string, newest_load timestamp_ntz"))
+        marks.replace(small_frame(spark, newest_loads, _MARKS_SCHEMA))
     schema = "model string, selected boolean, new_source_rows bigint, newest_load timestamp_ntz"
     return small_frame(spark, report, schema)
 

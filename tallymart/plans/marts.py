@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.money import REPORTING_FACTOR, reported_amount
 from tallymart.operators.joins import lookup, skew_join
+from tallymart.operators.sizes import measured
 from tallymart.plans.staging import Shop
 from tallymart.quality.contracts import Contract
 
@@ -66,9 +67,16 @@ def customer_dimension(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return with_activity(customers, customer_activity(orders))
 
 
-def order_facts(orders: DataFrame, payments: DataFrame, how: str = "left") -> DataFrame:
+def with_payments(
+    orders: DataFrame, payments: DataFrame, probe: DataFrame | None = None
+) -> DataFrame:
     """Each order row with each of its payments, whatever their state; once if it has none."""
-    return _with_payments(orders, payments, how).select(*FACT_COLUMNS)
+    return skew_join(orders, payments.drop("state"), "order_id", "left", left_probe=probe)
+
+
+def order_facts(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The fact table: one row per order row and payment, unpaid orders included."""
+    return with_payments(orders, payments).select(*FACT_COLUMNS)
 
 
 def report_from_marts(facts: DataFrame, dimension: DataFrame, customers: DataFrame) -> DataFrame:
@@ -83,7 +91,7 @@ def report_rows(shop: Shop) -> DataFrame:
     """
     dimension = customer_dimension(shop.customers, shop.orders)
     orders = _with_customers(shop.orders, dimension, shop.customers)
-    return _as_report(_with_payments(orders, shop.payments, "left", probe=shop.orders))
+    return _as_report(with_payments(orders, shop.payments, probe=shop.orders))
 
 
 def report_totals(shop: Shop, by: Sequence[str] = ()) -> DataFrame:
@@ -101,21 +109,16 @@ def report_totals(shop: Shop, by: Sequence[str] = ()) -> DataFrame:
     )
     repeated = shop.customers.groupBy("customer_id").count().where(F.col("count") > 1)
     copies = F.coalesce("count", F.lit(1))
-    orders = lookup(shop.orders, repeated, "customer_id")
+    reported = copies * REPORTING_FACTOR
+    orders = lookup(shop.orders, measured(repeated), "customer_id")
     return lookup(orders, paid, "order_id", probe=shop.orders).select(
         *shop.orders.columns,
         *by,
         (copies * F.coalesce("payments", F.lit(1))).alias("report_rows"),
-        *[(F.col(name) * (copies * REPORTING_FACTOR)).alias(name) for name in ("amount", "charged")],
+        *[(F.col(name) * reported).alias(name) for name in ("amount", "charged")],
     )
 
 
-def _with_payments(
-    orders: DataFrame, payments: DataFrame, how: str, probe: DataFrame | None = None
-) -> DataFrame:
-    return skew_join(orders, payments.drop("state"), "order_id", how, left_probe=probe)
-
-
 def _with_customers(orders: DataFrame, dimension: DataFrame, customers: DataFrame) -> DataFrame:
     return skew_join(orders, dimension, "customer_id", "left", right_probe=customers)
 

@@ -14,8 +14,8 @@ from tallymart.operators.calendar import date_spine
 from tallymart.plans import marts, staging
 from tallymart.quality.contracts import Contract, ContractError
 from tallymart.session import SPARK_ERRORS
-from tallymart.sources.catalog import read_source
-from tallymart.sources.tables import Warehouse
+from tallymart.sinks.tables import Warehouse
+from tallymart.sources.catalog import SOURCES, read_source
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,8 @@ log = logging.getLogger(__name__)
 class Model:
     """A 'table' or 'view' that ``define`` makes from its ``sources`` and ``models``, in that order.
 
-    A model without inputs is given the session instead.
+    A model without inputs is given the session instead. ``keys_from`` names the table whose values
+    fill the contract's required columns, so that a null is found there before any join is paid for.
     """
 
     materialized: str
@@ -32,6 +33,7 @@ class Model:
     sources: tuple[str, ...] = ()
     models: tuple[str, ...] = ()
     contract: Contract | None = None
+    keys_from: str | None = None
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,9 @@ MODELS = {
     "stg_customers": Model("view", staging.stage_customers, sources=("raw_customers",)),
     "stg_orders": Model("view", staging.stage_orders, sources=("raw_orders",)),
     "stg_payments": Model("view", staging.stage_payments, sources=("raw_payment",)),
-    "dim_customers": Model("view", marts.customer_dimension, models=("stg_customers", "stg_orders")),
+    "dim_customers": Model(
+        "view", marts.customer_dimension, models=("stg_customers", "stg_orders")
+    ),
     "descendent": Model("view", unchanged, sources=("revenue",)),
     "downstream_orders": Model("view", unchanged, sources=("trigger_new_orders",)),
     "time_spine": Model("table", date_spine),
@@ -69,6 +73,7 @@ MODELS = {
         marts.report_from_marts,
         models=("fct_orders", "dim_customers", "stg_customers"),
         contract=marts.REPORT_CONTRACT,
+        keys_from="fct_orders",
     ),
 }
 
@@ -105,13 +110,22 @@ class Project:
         return self.define(name)
 
     def build_model(self, name: str) -> DataFrame:
-        """Register a view or replace a table, and return it. A failure leaves the old table."""
-        model, rows = MODELS[name], self.define(name)
-        if model.materialized == "view":
+        """Build a model, make it available to SQL by name and return it.
+
+        A table is replaced in full, and a failure leaves the old one. A model that shares its name
+        with a source is not registered, since it would hide that source.
+        """
+        model = MODELS[name]
+        if model.keys_from:
+            model.contract.require_filled(self.read(model.keys_from))
+        if model.contract:
+            model.contract.publish(self.define(name), self.warehouse.table(name))
+        elif model.materialized == "table":
+            self.warehouse.table(name).replace(self.define(name))
+        rows = self.read(name)
+        if name not in SOURCES:
             rows.createOrReplaceTempView(name)
-            return self.spark.table(name)
-        table = self.warehouse.table(name)
-        return (model.contract.publish(rows, table) if model.contract else table.replace(rows)).read()
+        return rows
 
     def build_upstream(self, name: str) -> Project:
         """Build everything that a model reads, raising the first error."""

@@ -6,86 +6,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_of
-from tallymart.plans.marts import REPORT_CONTRACT, report_rows
-from tallymart.plans.staging import ORDER_STATES, PAYMENT_METHODS, read_shop
-from tallymart.session import materialize
-from tallymart.sources.exports import export_csv, read_csv
-from tallymart.sources.tables import Table, Warehouse
+from tallymart.operators.joins import lookup
+from tallymart.plans.marts import REPORT_CONTRACT, report_rows, report_totals
+from tallymart.plans.staging import Shop, has_unlisted_method, has_unlisted_state, read_shop
+from tallymart.scratch import materialize
+from tallymart.sinks.exports import export_csv, read_csv
+from tallymart.sinks.tables import Table, Warehouse
 
 MAX_BAD_PERCENT = 10
 
 
-def publish_with_quarantine(report: DataFrame, published: Table, quarantine: Table) -> Table:
-    """Publish the rows that meet the contract, after setting the others aside."""
-    report = materialize(REPORT_CONTRACT.conform(report))
-    quarantine.replace(report.where(~REPORT_CONTRACT.is_met()))
-    return REPORT_CONTRACT.publish(report.where(REPORT_CONTRACT.is_met()), published)
-
-
 def publish_order_analytics(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace the table ``order_analytics`` and return what its readers see.
+    """Replace the table ``order_analytics`` under its contract, and return what readers see.
 
     Rows with a null order or customer id go to ``order_analytics_quarantine``.
     """
     warehouse = Warehouse(spark, output_dir)
-    return publish_with_quarantine(
-        report_rows(read_shop(spark, source_dir)),
+    return REPORT_CONTRACT.publish_apart(
+        report_rows(read_shop(spark, source_dir)).withColumn("fit", REPORT_CONTRACT.is_met()),
         warehouse.table("order_analytics"),
         warehouse.table("order_analytics_quarantine"),
     ).read()
 
 
-def audit_days(report: DataFrame, max_bad_percent: int = MAX_BAD_PERCENT) -> DataFrame:
-    """Count each day's bad rows, and hold back undated rows and days with too many.
+def audit_days(shop: Shop, max_bad_percent: int = MAX_BAD_PERCENT) -> DataFrame:
+    """Count each day's bad report rows, and hold back undated rows and days with too many.
 
     A row is bad if it breaks the contract or has an unlisted state or payment method.
     """
-    is_bad = (
-        ~REPORT_CONTRACT.is_met()
-        | ~F.col("state").isin(*ORDER_STATES)
-        | ~F.col("payment_method").isin(*PAYMENT_METHODS)
-    )
+    is_bad = ~REPORT_CONTRACT.is_met() | has_unlisted_state() | has_unlisted_method()
     spoilt = F.col("bad_rows") * 100 > F.col("total_rows") * max_bad_percent
     status = F.when(F.col("order_date").isNull() | spoilt, "held").otherwise("published")
     return (
-        report.groupBy("order_date")
-        .agg(F.count("*").alias("total_rows"), F.count_if(is_bad).alias("bad_rows"))
+        report_totals(shop, by=["payment_method"])
+        .groupBy("order_date")
+        .agg(
+            F.sum("report_rows").alias("total_rows"),
+            F.sum(F.when(is_bad, F.col("report_rows")).otherwise(0)).alias("bad_rows"),
+        )
         .withColumn("status", status)
     )
 
 
 def publish_audited_days(
-    report: DataFrame, published: Table, review: Table, max_bad_percent: int = MAX_BAD_PERCENT
+    shop: Shop, published: Table, withheld: Table, max_bad_percent: int = MAX_BAD_PERCENT
 ) -> DataFrame:
-    """Stage the rows out of sight, audit them, and publish the days that pass.
+    """Audit the report, then publish the days that pass and store every other row in ``withheld``.
 
-    Every row that is not published goes to ``review``. Returns the audit, with each day's number
-    of rows read back from the published table.
+    Returns the audit, with each day's number of rows read back from the published table.
     """
-    staged = materialize(REPORT_CONTRACT.conform(report))
-    audit = materialize(audit_days(staged, max_bad_percent))
-    # One row per day: the calendar bounds this broadcast, however many orders there are.
-    passed = F.broadcast(audit.where(F.col("status") == "published").select("order_date", "status"))
-    judged = staged.join(passed, "order_date", "left")
-    fit = F.col("status").isNotNull() & REPORT_CONTRACT.is_met()
-    review.replace(judged.where(~fit).select(*staged.columns))
-    REPORT_CONTRACT.publish(judged.where(fit).drop("status"), published)
+    audit = materialize(audit_days(shop, max_bad_percent))
+    judged = lookup(report_rows(shop), audit.select("order_date", "status"), "order_date")
+    fit = (F.col("status") == "published") & REPORT_CONTRACT.is_met()
+    REPORT_CONTRACT.publish_apart(judged.withColumn("fit", fit).drop("status"), published, withheld)
 
     visible = published.read().groupBy("order_date").agg(F.count("*").alias("published_rows"))
     return audit.join(visible, "order_date", "left").fillna(0, ["published_rows"])
 
 
 def audited_daily_publish(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    max_bad_percent: int = MAX_BAD_PERCENT,
 ) -> DataFrame:
-    """Publish the sound days as ``order_analytics`` and the rest as ``order_analytics_review``."""
+    """Publish the sound days as ``order_analytics``; keep the rest in ``order_analytics_held``."""
     warehouse = Warehouse(spark, output_dir)
     return publish_audited_days(
-        report_rows(read_shop(spark, source_dir)),
+        read_shop(spark, source_dir),
         warehouse.table("order_analytics"),
-        warehouse.table("order_analytics_review"),
+        warehouse.table("order_analytics_held"),
+        max_bad_percent,
     )
 
 

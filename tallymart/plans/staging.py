@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.keys import surrogate_key
 from tallymart.functions.money import cents_to_dollars
-from tallymart.operators.rows import latest_rows
+from tallymart.operators.prefilter import prefilter
+from tallymart.operators.rows import latest_rows, union_all
 from tallymart.sources.catalog import read_source
 
 # The values that order states and payment methods are meant to take.
@@ -31,6 +32,11 @@ class Shop(NamedTuple):
     orders: DataFrame
     payments: DataFrame
 
+    def around(self, *suspects: DataFrame) -> Shop:
+        """A part of the shop that holds every ``order_id`` of ``suspects``, and only whole orders."""
+        order_ids = union_all(rows.select("order_id") for rows in suspects)
+        return Shop(self.customers, *prefilter(order_ids, self.orders, self.payments))
+
 
 def stage_customers(raw_customers: DataFrame) -> DataFrame:
     """Customers with ``surr_col``, a key made from both names, which namesakes share."""
@@ -97,6 +103,16 @@ def current_payments(raw_payments: DataFrame) -> DataFrame:
     return stage_payments(latest_rows(raw_payments, "id", "_batched_at"))
 
 
+def has_unlisted_state() -> Column:
+    """Whether an order's state is none of the accepted ones; null for a null state."""
+    return ~F.col("state").isin(*ORDER_STATES)
+
+
+def has_unlisted_method() -> Column:
+    """Whether a payment's method is none of the accepted ones; null for a null method."""
+    return ~F.col("payment_method").isin(*PAYMENT_METHODS)
+
+
 def is_settled() -> Column:
     """Whether a raw or staged payment went through, as a charge or a refund."""
     return F.col("state") == "completed"

@@ -13,10 +13,14 @@ from tallymart.functions.money import TOTAL_TYPE
 from tallymart.operators.rows import with_values
 
 
-def value_counts(rows: DataFrame, column: str) -> DataFrame:
-    """Each non-null ``value`` of a column with its number of rows, ``n_records``."""
-    values = with_values(rows, column).groupBy(F.col(column).alias("value"))
-    return values.agg(F.count("*").alias("n_records"))
+def value_counts(rows: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    """Each non-null ``value`` of a column with its number of rows, ``n_records``.
+
+    In a table that is already summed up, ``weight`` says how many rows each one stands for.
+    """
+    weighed = rows.select(F.col(column).alias("value"), *([weight] if weight else []))
+    records = F.sum(weight) if weight else F.count("*")
+    return with_values(weighed, "value").groupBy("value").agg(records.alias("n_records"))
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -24,9 +28,11 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return value_counts(rows, column).where(F.col("n_records") > 1)
 
 
-def unlisted_values(rows: DataFrame, column: str, accepted: Sequence[object]) -> DataFrame:
+def unlisted_values(
+    rows: DataFrame, column: str, accepted: Sequence[object], weight: str | None = None
+) -> DataFrame:
     """The non-null values outside ``accepted``, compared exactly."""
-    return value_counts(rows.where(~F.col(column).isin(*accepted)), column)
+    return value_counts(rows.where(~F.col(column).isin(*accepted)), column, weight)
 
 
 def dangling_values(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:

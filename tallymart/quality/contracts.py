@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.session import SPARK_ERRORS
-from tallymart.sources.tables import Table
+from tallymart.sinks.tables import Table
 
 _NULL_MESSAGE = "null in required column: "
 
@@ -55,18 +56,41 @@ class Contract:
             raise SchemaMismatch("; ".join(problems))
         return rows.select(*self.columns)
 
+    def require_filled(self, rows: DataFrame) -> None:
+        """Raise if a required column of ``rows`` holds a null, reading only up to the first."""
+        for row in rows.where(~self.is_met()).select(self._null_complaint()).take(1):
+            raise NullViolation(row[0])
+
     def publish(self, rows: DataFrame, table: Table) -> Table:
         """Replace ``table`` with ``rows``, or raise a ``ContractError`` and leave it as it was.
 
         Nulls are caught by the write itself, so the rows are computed only once.
         """
-        rows = self.conform(rows)
-        nulls = F.concat_ws(", ", *[F.when(F.col(name).isNull(), name) for name in self.not_null])
-        refusal = F.raise_error(F.concat(F.lit(_NULL_MESSAGE), nulls))
-        guarded = rows.withColumns({name: F.coalesce(name, refusal) for name in self.not_null})
-        try:
-            return table.replace(guarded)
-        except SPARK_ERRORS as error:
-            if violation := re.search(rf"{_NULL_MESSAGE}\w+(, \w+)*", str(error)):
-                raise NullViolation(violation.group()) from error
-            raise
+        with _nulls_as_violations():
+            return table.replace(self._guarded(self.conform(rows), F.lit(True)))
+
+    def publish_apart(self, rows: DataFrame, table: Table, rejects: Table) -> Table:
+        """Publish the rows whose extra column ``fit`` is true; the others replace ``rejects``."""
+        rows = rows.select(*self.conform(rows.drop("fit")).columns, "fit")
+        with _nulls_as_violations():
+            published, rejected = table.write_apart(self._guarded(rows, F.col("fit")), rejects)
+        rejects.replace(rejected)
+        return table.replace(published)
+
+    def _guarded(self, rows: DataFrame, applies: Column) -> DataFrame:
+        refusal = F.when(applies, F.raise_error(self._null_complaint()))
+        return rows.withColumns({name: F.coalesce(name, refusal) for name in self.not_null})
+
+    def _null_complaint(self) -> Column:
+        nulls = [F.when(F.col(name).isNull(), name) for name in self.not_null]
+        return F.concat(F.lit(_NULL_MESSAGE), F.concat_ws(", ", *nulls))
+
+
+@contextmanager
+def _nulls_as_violations() -> Iterator[None]:
+    try:
+        yield
+    except SPARK_ERRORS as error:
+        if violation := re.search(rf"{_NULL_MESSAGE}\w+(, \w+)*", str(error)):
+            raise NullViolation(violation.group()) from error
+        raise

@@ -2,67 +2,45 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.rows import union_all
-from tallymart.plans.marts import customer_dimension, report_rows, report_totals
-from tallymart.plans.staging import ORDER_STATES, PAYMENT_METHODS, read_payments, read_shop
+from tallymart.plans.marts import customer_dimension, report_totals
+from tallymart.plans.staging import (
+    ORDER_STATES,
+    PAYMENT_METHODS,
+    Shop,
+    has_unlisted_method,
+    has_unlisted_state,
+    read_payments,
+    read_shop,
+)
 from tallymart.quality import checks
-from tallymart.session import SPARK_ERRORS, cached, in_parallel, small_frame
+from tallymart.quality.declared import (
+    Check,
+    accepted_values,
+    not_null,
+    positive_amount,
+    run_checks,
+    unique,
+)
+from tallymart.scratch import materialize
+from tallymart.session import in_parallel
+from tallymart.sinks.tables import Warehouse
 from tallymart.sources.catalog import read_source
-from tallymart.sources.tables import Table, Warehouse
-
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Check:
-    """A named rule on a column. ``find`` takes the rows and the column and returns failures."""
-
-    relation: str
-    name: str
-    column: str
-    find: Callable[[DataFrame, str], DataFrame]
-    store_failures: bool = False
-
-    def failures(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """The failures. If they are to be stored, their table is replaced and read back."""
-        found = self.find(rows, self.column)
-        return self.failure_table(warehouse).replace(found).read() if self.store_failures else found
-
-    def failure_table(self, warehouse: Warehouse) -> Table:
-        """Where stored failures are kept."""
-        return warehouse.table(f"failures/{self.relation}_{self.column}_{self.name}")
-
-
-def unique(relation: str, *columns: str) -> list[Check]:
-    """Checks that no value of each column occurs twice."""
-    return [Check(relation, "unique", column, checks.repeated_values) for column in columns]
-
-
-def not_null(relation: str, *columns: str) -> list[Check]:
-    """Checks that each column is always filled."""
-    return [Check(relation, "not_null", column, checks.null_rows) for column in columns]
-
-
-def accepted_values(
-    relation: str, column: str, accepted: Sequence[object], store_failures: bool = False
-) -> Check:
-    """A check that a column holds only the listed values, or null."""
-    find = partial(checks.unlisted_values, accepted=accepted)
-    return Check(relation, "accepted_values", column, find, store_failures)
-
-
-def positive_amount(relation: str, column: str, per: str) -> Check:
-    """A check that no group's amounts sum below zero."""
-    return Check(relation, "positive_amount", column, partial(checks.negative_totals, per=per))
 
+# The reporting table is checked in its summed form, where a row stands for several.
+STATE_CHECK = accepted_values(
+    "order_analytics", "state", ORDER_STATES, weight="report_rows", store_failures=True
+)
+METHOD_CHECK = accepted_values(
+    "order_analytics", "payment_method", PAYMENT_METHODS, weight="report_rows"
+)
+AMOUNT_CHECK = positive_amount("order_analytics", "amount", per="order_id")
 
 CHECKS = (
     *unique("raw_customers", "id"),
@@ -78,9 +56,9 @@ CHECKS = (
     *not_null("stg_payments", "created_at", "amount", "discount_percent"),
     *unique("dim_customers", "customer_id"),
     *not_null("dim_customers", "customer_id", "first_name", "last_name", "number_of_orders"),
-    accepted_values("order_analytics", "state", ORDER_STATES, store_failures=True),
-    accepted_values("order_analytics", "payment_method", PAYMENT_METHODS),
-    positive_amount("order_analytics", "amount", per="order_id"),
+    STATE_CHECK,
+    METHOD_CHECK,
+    AMOUNT_CHECK,
 )
 
 # Referring table and column, then the table and key that they refer to.
@@ -92,43 +70,20 @@ RELATIONSHIPS = (
 )
 
 
-def run_checks(
-    relations: Mapping[str, DataFrame], suite: Sequence[Check], warehouse: Warehouse
-) -> DataFrame:
-    """Run the checks side by side and report each one's number of failures.
-
-    All null checks of a relation share one scan. A check that cannot be run has the status
-    'error', and does not stop the others.
-    """
+def dq_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run every declared check on the sources and on the models as they would be built now."""
+    return run_checks(_checked_relations(spark, source_dir), CHECKS, Warehouse(spark, output_dir))
 
-    def count_failures(group: list[Check]) -> Sequence[int | None]:
-        rows = relations[group[0].relation]
-        try:
-            if group[0].find is checks.null_rows:
-                return rows.agg(*[F.count_if(F.col(c.column).isNull()) for c in group]).first()
-            return [check.failures(rows, warehouse).count() for check in group]
-        except SPARK_ERRORS as error:
-            log.error("Could not run %s on %s: %s", group[0].name, group[0].relation, error)
-            return [None] * len(group)
-
-    groups: dict[tuple, list[Check]] = {}
-    for check in suite:
-        groups.setdefault((check.relation, check.find), []).append(check)
-    counts = in_parallel(warehouse.spark, [partial(count_failures, g) for g in groups.values()])
-    report = [
-        (check.relation, check.name, check.column, n, {None: "error", 0: "pass"}.get(n, "fail"))
-        for group, group_counts in zip(groups.values(), counts)
-        for check, n in zip(group, group_counts)
-    ]
-    schema = "relation string, check_name string, column_name string, failures bigint, status string"
-    return small_frame(warehouse.spark, report, schema)
 
+def dq_store_failures(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run every check, and keep each one's failures in a table of its own under ``failures``.
 
-def dq_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run every declared check on the sources and on the models as they would be built now."""
-    with cached(_checked_report(spark, source_dir)) as report:
-        relations = _checked_views(spark, source_dir) | {"order_analytics": report}
-        return run_checks(relations, CHECKS, Warehouse(spark, output_dir))
+    Every run replaces these tables. The counts that are returned are read back from them.
+    """
+    stored = [replace(check, store_failures=True) for check in CHECKS]
+    return run_checks(_checked_relations(spark, source_dir), stored, Warehouse(spark, output_dir))
 
 
 def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,17 +111,25 @@ def dq_accepted_values(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """List the reporting table's unlisted states and payment methods, storing the former."""
-    report, warehouse = _checked_report(spark, source_dir), Warehouse(spark, output_dir)
-    return union_all(
-        check.failures(report, warehouse).select(F.lit(check.column).alias("column_name"), "*")
-        for check in CHECKS
-        if check.name == "accepted_values"
-    )
+    shop, warehouse = read_shop(spark, source_dir), Warehouse(spark, output_dir)
+    # Only the offending orders or payments need to go into the report.
+    offending = {
+        STATE_CHECK: shop._replace(orders=shop.orders.where(has_unlisted_state())),
+        METHOD_CHECK: shop._replace(payments=shop.payments.where(has_unlisted_method())),
+    }
+
+    def failures(check: Check, part: Shop) -> DataFrame:
+        offenders = part.orders if check is STATE_CHECK else part.payments
+        found = check.failures(_summed_report(part.around(offenders)), warehouse)
+        return found.select(F.lit(check.column).alias("column_name"), "*")
+
+    return union_all(in_parallel(spark, [partial(failures, *case) for case in offending.items()]))
 
 
 def dq_negative_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the orders whose reported amounts sum below zero."""
-    return checks.negative_totals(report_totals(read_shop(spark, source_dir)), "amount", "order_id")
+    shop = read_shop(spark, source_dir)
+    return checks.negative_totals(report_totals(shop.around(_refunds(shop))), "amount", "order_id")
 
 
 def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,6 +158,22 @@ def _checked_views(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
     }
 
 
-def _checked_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    report = report_rows(read_shop(spark, source_dir))
-    return report.select("order_id", "state", "payment_method", "amount")
+def _checked_relations(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The views, and as much of the reporting table as can fail one of its three checks."""
+    shop = read_shop(spark, source_dir)
+    suspect = shop.around(
+        shop.orders.where(has_unlisted_state()),
+        shop.payments.where(has_unlisted_method()),
+        _refunds(shop),
+    )
+    report = materialize(_summed_report(suspect))
+    return _checked_views(spark, source_dir) | {"order_analytics": report}
+
+
+def _summed_report(shop: Shop) -> DataFrame:
+    report = report_totals(shop, by=["payment_method"])
+    return report.select("order_id", "state", "payment_method", "amount", "report_rows")
+
+
+def _refunds(shop: Shop) -> DataFrame:
+    return shop.payments.where(F.col("amount") < 0)

@@ -1,12 +1,9 @@
-"""The Spark session, its shared scratch space and small helpers around both."""
+"""The Spark session, and small helpers around it."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -30,58 +27,33 @@ SESSION_DEFAULTS = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides skew from adaptive
     # execution unless outsized blocks are reported exactly.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
-    master: str | None = None, settings: dict[str, str] | None = None
+    master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tallymart")
-    builder = builder.config(map=SESSION_DEFAULTS | (settings or {}))
+    builder = builder.config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder that the cluster names in ``spark.checkpoint.dir``.
+def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that tuning one query disturbs no other."""
+    session = spark.newSession()
+    changed_at_runtime = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in [*changed_at_runtime, *settings.items()]:
+        session.conf.set(name, str(value))
+    return session
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tallymart-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
 
-
-def scratch_dir(spark: SparkSession, name: str | None = None) -> str:
-    """The path of a folder in the shared scratch space; without a name, of a new one."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/tallymart-{name or uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space and return a scan of the result.
-
-    This cuts lineage in a way that survives lost executors, and tells Spark the real size.
-    """
-    spark = rows.sparkSession
-    path = scratch_dir(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymart.sources.folders import Folder
+from tallymart.folders import Folder
 
 # RFC 4180 quoting. Null is an empty field and the empty string a pair of quotes.
 _CSV_FORMAT = {
@@ -45,7 +45,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 def _deliver(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     folder = Folder(spark, path)
-    with folder.draft() as draft:
+    with folder.new_entry("draft-") as draft:
         write(folder.path(draft))
     if folder.exists("current"):
         folder.move("current", f"superseded/{uuid.uuid4().hex}")

@@ -1 +1 @@
-"""Reading the declared sources, and storing, loading and exporting tables."""
+"""The declared raw sources, and the loaders that bring rows into the warehouse."""

@@ -8,15 +8,19 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import chain, repeat
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymart.operators.rows import union_all
 from tallymart.session import SPARK_ERRORS, small_frame
+from tallymart.sinks.tables import Draft, Table, Warehouse
 from tallymart.sources.catalog import read_source
-from tallymart.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +37,11 @@ LOADABLE_SOURCES = (
 # Every control row is a Spark job of its own, so a longer table is surely the wrong table.
 MAX_CONTROL_ROWS = 100_000
 
+# So many sources are copied at a time, since most tables are too small to fill a cluster.
+CONCURRENT_COPIES = 4
+
+_LOAD_ERRORS = (LookupError, ValueError, OSError, *SPARK_ERRORS)
+
 # Takes a schema and a table name, and returns the rows or raises LookupError.
 SourceResolver = Callable[[str, str], DataFrame]
 
@@ -56,6 +65,11 @@ class Load:
         """``schema.table``, or None if either half is missing."""
         return None if None in self.target else ".".join(self.target)
 
+    @property
+    def label(self) -> str:
+        """What the target records the load as. It outlasts the repair of other control rows."""
+        return f"{self.source_name} #{self.occurrence}"
+
 
 def plan_loads(control: DataFrame) -> list[Load]:
     """The control rows in lower case, ordered by target and then source, with nulls last."""
@@ -104,18 +118,16 @@ def run_loads(
         plan = [(load.step, load.source_name, load.target_name, False) for load in loads]
         return small_frame(warehouse.spark, plan, f"{names}, executed boolean")
 
-    run_id = run_id or uuid.uuid4().hex
-    report, stopped = [], False
-    for load in loads:
-        outcome = ("not_run", None, None)
-        if not stopped:
-            try:
-                outcome = ("loaded", *_apply(load, resolve, warehouse, run_id))
-                log.info("Step %d: %s, %d rows appended, %d in the target.", load.step, *outcome)
-            except (LookupError, ValueError, OSError, *SPARK_ERRORS) as error:
-                outcome, stopped = ("failed", None, None), True
-                log.error("Step %d failed, so the run stops: %s", load.step, error)
-        report.append((load.step, load.source_name, load.target_name, *outcome))
+    loaded = _Run(resolve, warehouse, run_id or uuid.uuid4().hex).carry_out(loads)
+    outcomes = chain(
+        [("loaded", *counts) for counts in loaded],
+        [("failed", None, None)],
+        repeat(("not_run", None, None)),
+    )
+    report = [
+        (load.step, load.source_name, load.target_name, *outcome)
+        for load, outcome in zip(loads, outcomes)
+    ]
     schema = f"{names}, status string, rows_appended bigint, target_rows bigint"
     return small_frame(warehouse.spark, report, schema)
 
@@ -175,26 +187,60 @@ def bulk_load(
     return run_loads(control, sources, warehouse, dry_run=False, run_id=run_id)
 
 
-def _apply(load: Load, resolve: SourceResolver, warehouse: Warehouse, run_id: str) -> list[int]:
-    """Carry out a load unless the run already has. Returns the rows added and the new size."""
-    if load.source_name is None or load.target_name is None:
-        raise LookupError("A schema or table name is missing.")
-    table = target_table(warehouse, *load.target)
-    finished = table.progress.get(_progress_key(run_id), {})
-    name = f"{load.source_name} #{load.occurrence}"
-    if name in finished:
-        return finished[name]
-
-    rows = resolve(*load.source)
-    stored = table.read_or_empty(like=rows)
-    source_types, target_types = ([kind for _, kind in frame.dtypes] for frame in (rows, stored))
-    if source_types != target_types:
-        raise ValueError(f"The source has the types {source_types}, the target {target_types}.")
-    added = rows.count()
-    size = table.progress.get("row_count", 0) + added
-    record = {_progress_key(run_id): finished | {name: [added, size]}}
-    table.append(rows.toDF(*stored.columns), row_count=size, **record)
-    return [added, size]
+class _Run:
+    """Copies several sources at a time, but makes them visible strictly in order."""
+
+    def __init__(self, resolve: SourceResolver, warehouse: Warehouse, run_id: str) -> None:
+        log.info("Loading as run %s.", run_id)
+        self._resolve, self._warehouse, self._key = resolve, warehouse, _progress_key(run_id)
+        self._layouts: dict[str, StructType] = {}
+
+    def carry_out(self, loads: list[Load]) -> list[list[int]]:
+        """The rows added, and the target's new size, for each load before the first failure."""
+        copy = inheritable_thread_target(self._warehouse.spark)(Table.write_draft)
+        started, loaded, failure = [], [], None
+        with ThreadPoolExecutor(CONCURRENT_COPIES) as pool:
+            try:
+                for load in loads:
+                    table, rows = self._prepare(load)
+                    copying = None if rows is None else pool.submit(copy, table, rows)
+                    started.append((load, table, copying))
+            except _LOAD_ERRORS as error:
+                failure = error
+            try:
+                for load, table, copying in started:
+                    if copying:
+                        self._commit(load, table, copying.result())
+                    loaded.append(table.progress[self._key][load.label])
+                    log.info("Step %d: %d rows appended, %d in the target.", load.step, *loaded[-1])
+            except _LOAD_ERRORS as error:
+                failure = error
+            finally:
+                pool.shutdown(cancel_futures=True)
+        if failure:
+            log.error("Step %d failed, so the run stops: %s", len(loaded) + 1, failure)
+        return loaded
+
+    def _prepare(self, load: Load) -> tuple[Table, DataFrame | None]:
+        """The target, and the source under its column names unless the run has loaded it."""
+        if load.source_name is None or load.target_name is None:
+            raise LookupError("A schema or table name is missing.")
+        table = target_table(self._warehouse, *load.target)
+        if load.label in table.progress.get(self._key, {}):
+            return table, None
+        rows = self._resolve(*load.source)
+        first_seen = table.schema if table.exists() else rows.schema
+        layout = self._layouts.setdefault(table.path, first_seen)
+        offered, needed = ([f.dataType.simpleString() for f in s] for s in (rows.schema, layout))
+        if offered != needed:
+            raise ValueError(f"The source has the types {offered}, the target {needed}.")
+        return table, rows.toDF(*layout.names)
+
+    def _commit(self, load: Load, table: Table, copied: Draft) -> None:
+        added = table.read_draft(copied).count()
+        size = table.progress.get("row_count", 0) + added
+        finished = table.progress.get(self._key, {}) | {load.label: [added, size]}
+        table.append(copied, row_count=size, **{self._key: finished})
 
 
 def _progress_key(run_id: str) -> str:

@@ -22,6 +22,11 @@ class Source:
     business_date: str | None = None
     open_ended: bool = False
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the declared columns."""
+        return StructType.fromDDL(self.schema).names
+
 
 SOURCES = {
     "raw_customers": Source("id bigint, first_name string, last_name string"),
@@ -71,7 +76,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a source by its logical name, with its declared schema.
 
     It lies in ``<source_dir>/<name>.parquet``, unless the session names a catalog table in
-    ``spark.tallymart.source.<name>.table`` or another path in ``spark.tallymart.source.<name>.path``.
+    ``spark.tallymart.source.<name>.table``, or other files in the like setting ending in ``.path``.
     """
     source = SOURCES[name]
     setting = f"spark.tallymart.source.{name}"
@@ -83,7 +88,14 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def stream_source(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """Read a source as a stream of the Parquet files that arrive under ``<inbox>/<name>``."""
-    reader = spark.readStream.schema(SOURCES[name].schema).option("recursiveFileLookup", True)
-    # By default Spark skips files that are a week older than the newest it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(f"{inbox}/{name}")
+    """Read a source as a stream of the Parquet files that arrive under ``<inbox>/<name>``.
+
+    A backlog is taken in batches of at most ``spark.tallymart.streamBatchBytes``.
+    """
+    reader = spark.readStream.schema(SOURCES[name].schema).options(
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=spark.conf.get("spark.tallymart.streamBatchBytes", str(2**40)),
+        # By default Spark skips files that are a week older than the newest it has seen.
+        maxFileAge="36500d",
+    )
+    return reader.parquet(f"{inbox}/{name}")

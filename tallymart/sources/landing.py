@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from tallymart.operators.joins import lookup
 from tallymart.operators.rows import union_all
-from tallymart.session import materialize
+from tallymart.operators.sizes import spread
+from tallymart.scratch import materialize
+from tallymart.sinks.tables import Table, Warehouse
 from tallymart.sources.catalog import SOURCES, read_source
-from tallymart.sources.tables import Table, Warehouse
 
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TEXT_FORMATS = {
@@ -34,9 +35,8 @@ def parse_lines(lines: DataFrame, schema: str, required: Sequence[str] = ()) ->
     # own hash, such text is an error.
     end_mark = F.xxhash64("payload")
     wrapped = F.concat(F.lit("["), "payload", F.lit(","), end_mark.cast("string"), F.lit("]"))
-    is_object = (F.try_variant_get("_json", "$[1]", "bigint") == end_mark) & F.col("payload").rlike(
-        r"\A\s*\{"
-    )
+    is_one_value = F.try_variant_get("_json", "$[1]", "bigint") == end_mark
+    is_object = is_one_value & F.col("payload").rlike(r"\A\s*\{")
     fields = {name: F.try_variant_get("_json", f"$[0].{name}", "variant") for name in kinds}
     typed = (
         lines.withColumn("_json", F.try_parse_json(wrapped))
@@ -49,23 +49,30 @@ def parse_lines(lines: DataFrame, schema: str, required: Sequence[str] = ()) ->
     for name, kind in kinds.items():
         is_null = F.col(name).isNull()
         problem = F.when(is_null & (F.col(f"_type_{name}") != "VOID"), f"{name} is not a {kind}")
-        problems.append(problem.when(is_null, f"{name} is missing") if name in required else problem)
-    reason = F.when(F.col("_is_object"), F.nullif(F.concat_ws("; ", *problems), F.lit("")))
-    return typed.select(*lines.columns, *kinds, reason.otherwise("not a JSON object").alias("reason"))
+        if name in required:
+            problem = problem.when(is_null, f"{name} is missing")
+        problems.append(problem)
+    of_fields = F.nullif(F.concat_ws("; ", *problems), F.lit(""))
+    reason = F.when(F.col("_is_object"), of_fields).otherwise("not a JSON object")
+    return typed.select(*lines.columns, *kinds, reason.alias("reason"))
 
 
 def ingest_payment_lines(lines: DataFrame, payments: Table, quarantine: Table) -> None:
     """Append the good lines of new files to ``payments``, and the others to ``quarantine``.
 
     Each table passes over the files it already has rows of. So no file is loaded twice, even if
-    the job stopped between the two writes.
+    the job stopped between the two commits.
     """
-    schema = SOURCES["raw_payment"].schema
-    # The payments are written last, so a file that they have is finished.
-    parsed = materialize(parse_lines(_unloaded(lines, payments), schema, required=["id"]))
-    refused = parsed.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
-    quarantine.append(_unloaded(refused, quarantine))
-    payments.append(parsed.where(F.col("reason").isNull()).drop("payload", "reason"))
+    source, is_good = SOURCES["raw_payment"], F.col("reason").isNull()
+    # The payments are committed last, so a file that they have is finished.
+    parsed = parse_lines(spread(_unloaded(lines, payments)), source.schema, required=["id"])
+    judged = parsed.withColumns({"fit": is_good, "payload": F.when(~is_good, F.col("payload"))})
+    good, bad = payments.write_apart(judged, quarantine)
+    refused = bad.select(*lines.columns, "reason")
+    if quarantine.exists():
+        refused = _unloaded(quarantine.read_draft(refused), quarantine)
+    quarantine.append(refused)
+    payments.append(good.select("line_id", "file_name", *source.columns))
 
 
 def payment_landing_ingest(

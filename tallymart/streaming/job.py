@@ -1,4 +1,4 @@
-"""The frame that all streaming jobs share, and the replay of stored history through one.
+"""The frame that all streaming jobs share.
 
 Spark's checkpoint fixes which files make up each batch, and offers a batch again after a stop.
 Every table notes the last batch that it took in, in the commit that adds its rows, so a batch
@@ -7,27 +7,28 @@ counts exactly once even if it is written to several tables. No job drops rows f
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallymart.incremental.progress import Increment
 from tallymart.operators.rows import union_all
-from tallymart.session import in_parallel
-from tallymart.sources.catalog import read_source, stream_source
-from tallymart.sources.folders import Folder
-from tallymart.sources.tables import Table, Warehouse
-
-DELIVERIES = 3
+from tallymart.session import side_session
+from tallymart.sinks.tables import Draft, Table, Warehouse
+from tallymart.sources.catalog import stream_source
 
 
 class StreamJob:
-    """Keeps the table ``name`` of a warehouse up to date from arriving files of its ``sources``."""
+    """Keeps the table ``name`` of a warehouse up to date from arriving files of its ``sources``.
+
+    A job whose stream state is small names its ``state_partitions``, since Spark writes a state
+    file for every shuffle partition in every batch.
+    """
 
     name: str
     sources: tuple[str, ...]
     output_mode = "append"
+    state_partitions: int | None = None
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark, self.warehouse = warehouse.spark, warehouse
@@ -42,10 +43,7 @@ class StreamJob:
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Write a batch. After a stop, this is called again for the batch that was under way."""
-        if self.output_mode == "complete":
-            self.table.replace(batch)
-        elif is_due(self.table, batch_id):
-            self.table.append(batch, batch_id=batch_id)
+        append_once(self.table, batch, batch_id)
 
     def result(self) -> DataFrame:
         """What the job has stored so far."""
@@ -53,7 +51,10 @@ class StreamJob:
 
     def writer(self, inbox: str) -> DataStreamWriter:
         """The job over the files in ``<inbox>/<source>``, to be started with any trigger."""
-        streams = {name: stream_source(self.spark, inbox, name) for name in self.sources}
+        spark = self.spark
+        if self.state_partitions:
+            spark = side_session(spark, {"spark.sql.shuffle.partitions": self.state_partitions})
+        streams = {name: stream_source(spark, inbox, name) for name in self.sources}
         if len(streams) > 1:
             streams = {name: s.select(F.struct("*").alias(name)) for name, s in streams.items()}
         return (
@@ -73,31 +74,22 @@ def is_due(table: Table, batch_id: int) -> bool:
     return table.progress.get("batch_id", -1) < batch_id
 
 
-def rows_of(batch: DataFrame, source: str) -> DataFrame:
-    """One source's rows in a batch from several."""
-    return batch.where(F.col(source).isNotNull()).select(f"{source}.*")
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's rows, unless the table already has them."""
+    if is_due(table, batch_id):
+        table.append(rows, batch_id=batch_id)
 
 
-def replay(job: StreamJob, source_dir: str, delivery: Column | None = None) -> DataFrame:
-    """Feed stored sources to a job in three deliveries, stopping it after each; return its result.
+def remember(table: Table, rows: DataFrame, batch_id: int) -> Increment:
+    """Append a batch's rows once, and read back those of earlier batches and of this one."""
+    if is_due(table, batch_id):
+        draft = table.write_draft(rows)
+        table.append(draft, batch_id=batch_id, batch_folders=draft.folders)
+    latest = table.progress["batch_folders"]
+    earlier = [folder for folder in table.folders if folder not in latest]
+    return Increment(*[table.read_draft(Draft(table.schema, part)) for part in (earlier, latest)])
 
-    ``delivery`` assigns each row to 0, 1 or 2. By default rows are dealt in turn, so that they
-    arrive far out of order. A replay that was stopped goes on where it was.
-    """
-    if delivery is None:
-        delivery = F.monotonically_increasing_id() % DELIVERIES
-    folder = Folder(job.spark, job.warehouse.path(f"replays/{job.name}"))
-
-    def deliver(source: str, number: int) -> None:
-        arrived = f"inbox/{source}/{number}"
-        if not folder.exists(arrived):
-            rows = read_source(job.spark, source_dir, source).withColumn("_delivery", delivery)
-            share = rows.where(F.col("_delivery") == number).drop("_delivery")
-            with folder.draft() as draft:
-                share.write.parquet(folder.path(draft))
-            folder.move(draft, arrived)
-
-    for number in range(DELIVERIES):
-        in_parallel(job.spark, [partial(deliver, source, number) for source in job.sources])
-        job.catch_up(folder.path("inbox"))
-    return job.result()
+
+def rows_of(batch: DataFrame, source: str) -> DataFrame:
+    """One source's rows in a batch from several."""
+    return batch.where(F.col(source).isNotNull()).select(f"{source}.*")

@@ -13,30 +13,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import seconds_between
-from tallymart.plans.staging import PAYMENT_METHODS
+from tallymart.plans.staging import has_unlisted_method
+from tallymart.sinks.tables import Warehouse
 from tallymart.sources.catalog import SOURCES
-from tallymart.sources.tables import Warehouse
-from tallymart.streaming.job import StreamJob, replay
+from tallymart.streaming.job import StreamJob
+from tallymart.streaming.replay import replay
 
 
 class PaymentChecks(StreamJob):
-    """Counts payments with nulls or unlisted methods in 24-hour windows, one every six hours."""
+    """Counts payments with nulls or unlisted methods in 24-hour windows, one every six hours.
+
+    A row is counted once, in its six-hour slot, and the overlapping windows are sums of slots.
+    """
 
     name = "live_payment_checks"
     sources = ("raw_payment",)
     output_mode = "complete"
+    state_partitions = 2
+    length, step = "24 hours", "6 hours"
 
     def transform(self, rows: DataFrame) -> DataFrame:
         has_null = reduce(or_, [F.col(name).isNull() for name in rows.columns])
-        return (
-            rows.groupBy(F.window("_batched_at", "24 hours", "6 hours").start.alias("window_start"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(has_null).alias("null_rows"),
-                F.count_if(~F.col("payment_method").isin(*PAYMENT_METHODS)).alias("bad_method_rows"),
-            )
+        return rows.groupBy(F.window("_batched_at", self.step).start.alias("slot")).agg(
+            F.count("*").alias("row_count"),
+            F.count_if(has_null).alias("null_rows"),
+            F.count_if(has_unlisted_method()).alias("bad_method_rows"),
         )
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        window_start = F.window("slot", self.length, self.step).start.alias("window_start")
+        sums = [F.sum(name).alias(name) for name in batch.drop("slot").columns]
+        self.table.replace(batch.groupBy(window_start).agg(*sums))
+
 
 class LoadSessions(StreamJob):
     """Records each unbroken run of revenue loads, and the gap beyond the age limit that ends it.
@@ -48,6 +56,7 @@ class LoadSessions(StreamJob):
     name = "live_load_sessions"
     sources = ("revenue",)
     output_mode = "complete"
+    state_partitions = 2
     limit = SOURCES["revenue"].warn_after
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -61,6 +70,7 @@ class LoadSessions(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         in_order = Window.orderBy("first_load")
         after_gap = F.col("first_load") - F.lag("last_load").over(in_order) > self.limit
+        gap = seconds_between("last_load", F.lead("first_load").over(in_order))
         self.table.replace(
             batch.withColumn("after_gap", after_gap)
             .withColumn("session", F.count_if("after_gap").over(in_order))
@@ -70,7 +80,7 @@ class LoadSessions(StreamJob):
                 F.max("last_load").alias("last_load"),
                 F.sum("row_count").alias("row_count"),
             )
-            .withColumn("gap_seconds", seconds_between("last_load", F.lead("first_load").over(in_order)))
+            .withColumn("gap_seconds", gap)
             .drop("session")
         )
 

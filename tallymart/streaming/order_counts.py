@@ -7,12 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart import defaults
 from tallymart.functions.dates import day_of, moment
-from tallymart.incremental.merge import merge_totals
-from tallymart.operators.rows import union_all, unseen_rows, with_values
-from tallymart.sources.tables import Warehouse
-from tallymart.streaming.job import StreamJob, is_due, replay
+from tallymart.incremental.merge import merge_totals, not_yet_stored
+from tallymart.operators.rows import union_all, with_values
+from tallymart.sinks.tables import Warehouse, by_month
+from tallymart.streaming.job import StreamJob, append_once, is_due, remember
+from tallymart.streaming.replay import replay
 
 GRACE_DAYS = 7
 
@@ -22,32 +22,30 @@ _NOTHING_CLOSED = date(1600, 1, 1)
 class DailyOrderCounts(StreamJob):
     """Counts rows and distinct orders per order date and state; late rows correct past days.
 
-    A second table remembers in which batch each order was first seen under a date and state, which
-    makes the distinct count a sum over batches.
+    A second table remembers each order under every date and state that it was seen with. A batch
+    counts only what it adds there, which makes the distinct count a sum over batches.
     """
 
     name = "live_daily_orders"
     sources = ("raw_orders",)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        if not is_due(self.table, batch_id):
+            return
         dated, keys = with_values(batch, "order_date"), ["order_date", "state"]
-        seen = self.warehouse.table(f"{self.name}_seen")
-        if is_due(seen, batch_id):
-            orders = with_values(dated, "id").select(*keys, "id")
-            new = unseen_rows(orders, seen.read_or_empty(like=orders).drop("batch_id"))
-            seen.append(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id=batch_id)
-        if is_due(self.table, batch_id):
-            first_seen = seen.read().where(F.col("batch_id") == batch_id)
-            counts = (
-                union_all([dated, first_seen])
-                .groupBy(*keys)
-                .agg(
-                    F.count_if(F.col("batch_id").isNull()).alias("row_count"),
-                    F.count("batch_id").alias("orders"),
-                    F.max("_etl_loaded_at").alias("last_loaded_at"),
-                )
+        seen = self.warehouse.table(f"{self.name}_seen", by_month("order_date"))
+        sightings = not_yet_stored(seen, with_values(dated, "id").select(*keys, "id"))
+        first_seen = remember(seen, sightings, batch_id).new.withColumn("first", F.lit(True))
+        counts = (
+            union_all([dated, first_seen])
+            .groupBy(*keys)
+            .agg(
+                F.count_if(F.col("first").isNull()).alias("row_count"),
+                F.count("first").alias("orders"),
+                F.max("_etl_loaded_at").alias("last_loaded_at"),
             )
-            merge_totals(self.table, counts, keys, {"last_loaded_at": F.max}, batch_id=batch_id)
+        )
+        merge_totals(self.table, counts, keys, {"last_loaded_at": F.max}, batch_id=batch_id)
 
 
 class DailyClose(StreamJob):
@@ -72,19 +70,18 @@ class DailyClose(StreamJob):
         if not is_due(self.open_orders, batch_id):
             return
         day = F.col("order_date")
-        was_open_from = date.fromisoformat(self.open_orders.progress.get("open_from", str(_NOTHING_CLOSED)))
+        noted = self.open_orders.progress.get("open_from")
+        was_open_from = date.fromisoformat(noted) if noted else _NOTHING_CLOSED
         open_from = max(was_open_from, self._first_open_day(batch))
 
-        if is_due(self.late_rows, batch_id):
-            self.late_rows.append(batch.where(day.isNull() | (day < was_open_from)), batch_id=batch_id)
+        append_once(self.late_rows, batch.where(day.isNull() | (day < was_open_from)), batch_id)
         arrived = batch.where(day >= was_open_from).select(day, "id", F.lit(1).alias("row_count"))
         pending = (
             arrived.unionByName(self.open_orders.read_or_empty(like=arrived))
             .groupBy(day, "id")
             .agg(F.sum("row_count").alias("row_count"))
         )
-        if is_due(self.table, batch_id):
-            self.table.append(_count_days(pending.where(day < open_from)), batch_id=batch_id)
+        append_once(self.table, _count_days(pending.where(day < open_from)), batch_id)
         still_open = pending.where(day >= open_from)
         self.open_orders.replace(still_open, batch_id=batch_id, open_from=str(open_from))
 
@@ -98,10 +95,8 @@ class DailyClose(StreamJob):
             ]
         )
         status = F.when(F.col("order_date").isNull(), "undated").when(F.max("is_open"), "open")
-        return days.groupBy("order_date").agg(
-            status.otherwise("closed").alias("status"),
-            *[F.zeroifnull(F.sum(name)).alias(name) for name in ("orders", "row_count", "late_rows")],
-        )
+        counts = [F.zeroifnull(F.sum(n)).alias(n) for n in ("orders", "row_count", "late_rows")]
+        return days.groupBy("order_date").agg(status.otherwise("closed").alias("status"), *counts)
 
     def _first_open_day(self, batch: DataFrame) -> date:
         loaded = F.col("_etl_loaded_at")
@@ -117,16 +112,13 @@ def stream_daily_orders(
 
 
 def stream_daily_close(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, grace_days: int = GRACE_DAYS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    grace_days: int = GRACE_DAYS,
 ) -> DataFrame:
-    """Replay the orders in load order through the daily close, and return every day's figures."""
-    loaded = F.col("_etl_loaded_at")
-    delivery = (
-        F.when(loaded >= moment(defaults.FIRST_BUILD_CUTOFF), 2)
-        .when(loaded >= moment(defaults.LATE_LOAD_START), 1)
-        .otherwise(0)
-    )
-    return replay(DailyClose(Warehouse(spark, output_dir), grace_days), source_dir, delivery)
+    """Replay the orders through the daily close, and return every day's figures."""
+    return replay(DailyClose(Warehouse(spark, output_dir), grace_days), source_dir)
 
 
 def _count_days(orders: DataFrame) -> DataFrame:

@@ -7,17 +7,22 @@ come any time before or after its order, so these jobs keep what has arrived in
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart import defaults
 from tallymart.functions.dates import day_of, moment
-from tallymart.incremental.facts import extend_facts, fact_table
+from tallymart.incremental.facts import extend_facts, growing_fact_table
+from tallymart.incremental.progress import Increment
+from tallymart.operators.prefilter import prefilter
 from tallymart.operators.rows import with_values
 from tallymart.plans.staging import is_settled_charge
-from tallymart.sources.tables import Warehouse
-from tallymart.streaming.job import StreamJob, is_due, replay, rows_of
+from tallymart.session import in_parallel
+from tallymart.sinks.tables import Warehouse
+from tallymart.streaming.job import StreamJob, is_due, remember, rows_of
+from tallymart.streaming.replay import replay
 
 DAYS_TO_PAY = 7
 
@@ -30,28 +35,24 @@ class LiveOrderFacts(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = fact_table(warehouse, self.name)
+        self.table = growing_fact_table(warehouse, self.name)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        orders, payments = (self._keep(batch, batch_id, source) for source in self.sources)
-        if is_due(self.table, batch_id):
-            extend_facts(self.table, *orders, *payments, batch_id=batch_id)
+        def keep(source: str) -> Increment:
+            arrived = self.warehouse.table(f"{self.name}_{source}")
+            return remember(arrived, rows_of(batch, source), batch_id)
 
-    def _keep(self, batch: DataFrame, batch_id: int, source: str) -> tuple[DataFrame, DataFrame]:
-        """Add a source's new rows to those kept; return the earlier rows and the new ones."""
-        kept, arrival = self.warehouse.table(f"{self.name}_{source}"), F.col("batch_id")
-        if is_due(kept, batch_id):
-            rows = rows_of(batch, source).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            kept.append(rows, batch_id=batch_id)
-        rows = kept.read()
-        return rows.where(arrival < batch_id).drop(arrival), rows.where(arrival == batch_id).drop(arrival)
+        if is_due(self.table, batch_id):
+            orders, payments = in_parallel(self.spark, [partial(keep, s) for s in self.sources])
+            extend_facts(self.table, orders, payments, batch_id=batch_id)
 
 
 class UnpaidOrders(StreamJob):
     """Keeps the orders that have no settled charge within seven days of their date.
 
     Orders that are not yet due are stored too, so they become alerts by the passing of time alone.
-    A timely payment that arrives late takes its order out again.
+    A timely payment that arrives late takes its order out again. Both sides are reduced to their
+    distinct days before they meet, so an order with very many payments costs no more than others.
     """
 
     name = "live_unpaid_orders"
@@ -63,34 +64,25 @@ class UnpaidOrders(StreamJob):
         self.charge_days = warehouse.table(f"{self.name}_charge_days")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        charges = rows_of(batch, "raw_payment").where(is_settled_charge())
-        new_charges = charges.select(F.col("order_id").alias("paid_order"), "created").distinct()
-        if is_due(self.charge_days, batch_id):
-            self.charge_days.append(new_charges, batch_id=batch_id)
         if not is_due(self.table, batch_id):
             return
-
+        charged = rows_of(batch, "raw_payment").where(is_settled_charge())
+        charge_days = with_values(charged, "order_id", "created").select("order_id", "created")
+        charges = remember(self.charge_days, charge_days.distinct(), batch_id)
+        orders = with_values(rows_of(batch, "raw_orders"), "id", "order_date").select(
+            F.col("id").alias("order_id"),
+            "order_date",
+            F.date_add("order_date", DAYS_TO_PAY).alias("due_date"),
+        )
+        # The stored orders have already been compared with the earlier charges.
+        [earlier] = prefilter(orders.select("order_id"), charges.old)
+        paid = earlier.union(charges.new).toDF("paid_order", "created")
         in_time = [
             F.col("order_id") == F.col("paid_order"),
             F.col("created").between(F.col("order_date"), F.col("due_date")),
         ]
-        new_unpaid = (
-            with_values(rows_of(batch, "raw_orders"), "id", "order_date")
-            .select(F.col("id").alias("order_id"), "order_date")
-            .distinct()
-            .withColumn("due_date", F.date_add("order_date", DAYS_TO_PAY))
-            .join(self.charge_days.read(), in_time, "left_anti")
-        )
-        if not self.table.exists():
-            self.table.replace(new_unpaid, batch_id=batch_id)
-            return
-        self.table.update(
-            lambda stored: stored.join(new_charges, in_time, "left_semi"),
-            lambda stored: stored.join(new_charges, in_time, "left_anti").unionByName(
-                new_unpaid.join(self.table.read(), ["order_id", "order_date"], "left_anti")
-            ),
-            batch_id=batch_id,
-        )
+        waiting = self.table.read_or_empty(like=orders).union(orders).distinct()
+        self.table.replace(waiting.join(paid, in_time, "left_anti"), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """The open alerts: unpaid orders that fell due before ``today``, by default the present."""
@@ -106,7 +98,10 @@ def stream_fct_orders(
 
 
 def stream_unpaid_orders(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, today: date = defaults.TODAY
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    today: date = defaults.TODAY,
 ) -> DataFrame:
     """Replay orders and payments as two streams, and return the alerts standing on ``today``."""
     return replay(UnpaidOrders(Warehouse(spark, output_dir), today), source_dir)

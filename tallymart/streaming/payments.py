@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import day_of, moment
-from tallymart.incremental.merge import merge_latest
-from tallymart.operators.rows import unseen_rows
+from tallymart.incremental.merge import merge_latest, not_yet_stored
 from tallymart.plans.staging import stage_payments
-from tallymart.sources.tables import Warehouse
-from tallymart.streaming.job import StreamJob, is_due, replay
+from tallymart.sinks.tables import Warehouse, by_month
+from tallymart.streaming.job import StreamJob, append_once
+from tallymart.streaming.replay import replay
 
 
 class StagedPayments(StreamJob):
@@ -27,23 +26,18 @@ class FirstDeliveries(StreamJob):
     """Appends each distinct payment row once, however far apart its copies arrive.
 
     The table itself is the memory of what has been seen, so there is no ever-growing stream state.
-    Copies share their load time, so only the stored rows in a batch's span of load times are read.
+    Copies share their load time, so a batch is compared with its own load months only.
     """
 
     name = "live_distinct_payments"
     sources = ("raw_payment",)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        if not is_due(self.table, batch_id):
-            return
-        new = unseen_rows(batch, self._stored_around(batch)) if self.table.exists() else batch.distinct()
-        self.table.append(new, batch_id=batch_id)
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        self.table = warehouse.table(self.name, by_month("_batched_at"))
 
-    def _stored_around(self, batch: DataFrame) -> DataFrame:
-        loaded = F.col("_batched_at")
-        first, last = batch.agg(F.min(loaded), F.max(loaded)).first()
-        in_span = loaded.between(moment(first), moment(last)) if first else F.lit(False)
-        return self.table.read().where(loaded.isNull() | in_span)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        append_once(self.table, not_yet_stored(self.table, batch), batch_id)
 
 
 class CurrentPayments(StreamJob):
@@ -54,11 +48,12 @@ class CurrentPayments(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = warehouse.table(self.name, cluster_by=[day_of("_batched_at")])
+        self.table = warehouse.table(self.name, by_month("_batched_at"))
         self.quarantine = warehouse.table(f"{self.name}_quarantine")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        merge_latest(self.table, batch, "id", "_batched_at", self.quarantine)
+        append_once(self.quarantine, batch.where(F.col("id").isNull()), batch_id)
+        merge_latest(self.table, batch, "id", "_batched_at")
 
 
 def stream_stg_payments(

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.claims.statistics import finish_statistics, provider_name_sums
 from tallymart.incremental.merge import merge_totals
+from tallymart.sinks.tables import Warehouse
 from tallymart.sources.catalog import read_source
-from tallymart.sources.tables import Warehouse
-from tallymart.streaming.job import StreamJob, is_due, replay
+from tallymart.streaming.job import StreamJob, is_due
+from tallymart.streaming.replay import replay
 
 
 class ProviderTotals(StreamJob):
