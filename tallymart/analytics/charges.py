@@ -1,14 +1,15 @@
-"""Charges that went wrong: those made twice, and those that failed."""
+"""Payments that went wrong: charges made twice, charges that failed, and refunds too large."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.functions.money import TOTAL_TYPE
 from tallymart.operators.joins import beside_least
 from tallymart.operators.ordered import OrderedGroups
 from tallymart.operators.rows import union_all, with_values
-from tallymart.plans.staging import current_payments, is_settled_charge, stage_payments
+from tallymart.plans.staging import current_payments, is_settled, is_settled_charge, stage_payments
 from tallymart.sources.catalog import read_source
 
 _SAME_CHARGE = ("order_id", "payment_method", "amount", "created_at")
@@ -59,3 +60,31 @@ def find_recoveries(raw_payments: DataFrame) -> DataFrame:
 def failed_payment_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each failed payment, find the charge that made up for it and how long that took."""
     return find_recoveries(read_source(spark, source_dir, "raw_payment"))
+
+
+def find_refund_overruns(raw_payments: DataFrame) -> DataFrame:
+    """The settled refunds that leave their order's running ``balance`` below zero.
+
+    Current settled payments count by date, a day's charges before its refunds, and then by id.
+    Those without an order, date or amount cannot be placed, and are left out.
+    """
+
+    def in_sequence(payments: DataFrame) -> DataFrame:
+        settled = with_values(payments.where(is_settled()), "order_id", "created_at", "amount")
+        is_refund = (F.col("amount") < 0).alias("is_refund")
+        return settled.select("payment_id", "order_id", "created_at", "amount", is_refund)
+
+    probe = in_sequence(stage_payments(raw_payments))
+    balance = (F.col("earlier") + F.col("amount")).cast(TOTAL_TYPE)
+    return (
+        OrderedGroups(probe, ["order_id"], ["created_at", "is_refund", "payment_id"])
+        .scan(in_sequence(current_payments(raw_payments)), sums={"earlier": F.col("amount")})
+        .where(F.col("is_refund") & (balance < 0))
+        .withColumns({"amount": F.col("amount").cast("decimal(24,2)"), "balance": balance})
+        .drop("is_refund", "earlier")
+    )
+
+
+def refund_overruns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find refunds that paid out more than had come in, even if a later charge hid that."""
+    return find_refund_overruns(read_source(spark, source_dir, "raw_payment"))

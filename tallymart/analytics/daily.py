@@ -77,7 +77,9 @@ def cumulative_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return accumulate_revenue(read_shop(spark, source_dir))
 
 
-def count_active_customers(orders: DataFrame, windows: Sequence[int] = ACTIVITY_WINDOWS) -> DataFrame:
+def count_active_customers(
+    orders: DataFrame, windows: Sequence[int] = ACTIVITY_WINDOWS
+) -> DataFrame:
     """Exact distinct customers with an order in each trailing window of days.
 
     A customer is counted through their most recent order day only, from that day until their next
@@ -85,6 +87,7 @@ def count_active_customers(orders: DataFrame, windows: Sequence[int] = ACTIVITY_
     """
     longest, day = max(windows), F.col("order_date")
     next_day = F.lead(day).over(Window.partitionBy("customer_id").orderBy(day))
+    active = [F.sum(F.when(F.col("age") < n, F.col("count"))).alias(f"active_{n}") for n in windows]
     return on_calendar(
         with_values(orders, "customer_id")
         .where(day.between(FIRST_DAY - timedelta(longest), LAST_DAY))
@@ -95,7 +98,7 @@ def count_active_customers(orders: DataFrame, windows: Sequence[int] = ACTIVITY_
         .count()
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
         .groupBy(F.date_add(day, F.col("age")).alias("date_day"))
-        .agg(*[F.sum(F.when(F.col("age") < n, F.col("count"))).alias(f"active_{n}") for n in windows])
+        .agg(*active)
     )
 
 

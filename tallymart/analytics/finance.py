@@ -1,4 +1,4 @@
-"""Finance's views of the payments: amounts by order and method, discounts and reconciliation."""
+"""Finance's views of the payments: reported amounts, amounts by method, and discounts."""
 
 from __future__ import annotations
 
@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_of
-from tallymart.functions.money import TOTAL_TYPE, or_zero, reported_amount, total
-from tallymart.incremental.current import live_entries
+from tallymart.functions.money import or_zero, reported_amount, total
 from tallymart.operators.joins import lookup
-from tallymart.operators.rows import latest_rows, union_all, with_values
 from tallymart.plans.staging import (
     COUPON_DISCOUNT,
     PAYMENT_METHODS,
@@ -24,11 +22,9 @@ from tallymart.sources.catalog import read_source
 
 def scaled_amount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every payment's dollars with its reported amount at two, one and no decimals."""
-    return read_payments(spark, source_dir).select(
-        "payment_id",
-        F.col("amount").alias("dollars"),
-        *[reported_amount("amount", decimals).alias(f"amount_{decimals}") for decimals in (2, 1, 0)],
-    )
+    amounts = [reported_amount("amount", decimals=n).alias(f"amount_{n}") for n in (2, 1, 0)]
+    payments = read_payments(spark, source_dir)
+    return payments.select("payment_id", F.col("amount").alias("dollars"), *amounts)
 
 
 def pivot_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -83,38 +79,3 @@ def cost_discounts(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def coupon_discount_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the staged coupon discount costs each month once it is applied."""
     return cost_discounts(read_orders(spark, source_dir), read_payments(spark, source_dir))
-
-
-def reconcile(payments: DataFrame, entries: DataFrame) -> DataFrame:
-    """The orders whose settled payments and ledger entries disagree, or that only one side has."""
-    paid, booked = F.col("paid_amount"), F.col("booked_amount")
-    sides = union_all(
-        [
-            payments.where(is_settled()).select("order_id", or_zero("amount").alias("paid_amount")),
-            entries.select("order_id", or_zero("amount").alias("booked_amount")),
-        ]
-    )
-    status = F.when(booked.isNull(), "only_paid").when(paid.isNull(), "only_booked")
-    return (
-        with_values(sides, "order_id")
-        .groupBy("order_id")
-        .agg(
-            F.sum(paid).cast(TOTAL_TYPE).alias("paid_amount"),
-            F.sum(booked).cast(TOTAL_TYPE).alias("booked_amount"),
-        )
-        .where(~paid.eqNullSafe(booked))
-        .select(
-            "order_id",
-            status.otherwise("differs").alias("status"),
-            paid,
-            booked,
-            (or_zero(paid) - or_zero(booked)).cast(TOTAL_TYPE).alias("difference"),
-        )
-    )
-
-
-def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reconcile the current payments with the live revenue ledger, order by order."""
-    payments = current_payments(read_source(spark, source_dir, "raw_payment"))
-    ledger = latest_rows(read_source(spark, source_dir, "revenue"), "revenue_id", "load_timestamp")
-    return reconcile(payments, live_entries(ledger))

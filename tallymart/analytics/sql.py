@@ -216,3 +216,49 @@ LEFT JOIN (FROM payments WHERE state = 'completed' AND amount > 0) s
   ON s.order_id = f.order_id AND (s.created > f.created OR (s.created = f.created AND s.id > f.id))
 ORDER BY f.id, s.created, s.id
 """
+
+REFUND_OVERRUNS_SQL = f"""
+SELECT id AS payment_id, order_id, created AS created_at,
+       CAST(amount * 0.01 AS DECIMAL(24, 2)) AS amount,
+       CAST(sum(p.amount * 0.01) OVER (PARTITION BY order_id ORDER BY created, p.amount < 0, id)
+            AS DECIMAL(26, 2)) AS balance
+FROM ({CURRENT_PAYMENTS_SQL}) p
+WHERE state = 'completed' AND order_id IS NOT NULL AND created IS NOT NULL
+QUALIFY p.amount < 0 AND balance < 0
+"""
+
+RECEIVABLES_SQL = f"""
+WITH ages AS (
+    SELECT order_id, DATE '2024-01-31' - min(revenue_date) AS age
+    FROM ({CURRENT_REVENUE_SQL}) WHERE is_deleted IS NOT TRUE GROUP BY order_id
+)
+SELECT CASE WHEN age IS NULL THEN 'undated' WHEN age < 0 THEN 'future' WHEN age <= 30 THEN '0-30'
+            WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90' ELSE 'older' END AS age_band,
+       count(*) AS orders, count(*) FILTER (status = 'only_booked') AS never_paid,
+       CAST(-sum(difference) AS DECIMAL(26, 2)) AS open_amount
+FROM ({RECONCILIATION_SQL}) JOIN ages USING (order_id) WHERE difference < 0 GROUP BY age_band
+"""
+
+RESTATEMENTS_SQL = """
+WITH loads AS (
+    SELECT *, coalesce(CAST(date_trunc('month', load_timestamp) AS DATE), DATE '-infinity') AS month
+    FROM revenue
+), ledgers AS (
+    SELECT DISTINCT ON (closed, revenue_id) *
+    FROM (SELECT DISTINCT month AS closed FROM loads) JOIN loads ON month <= closed
+    ORDER BY closed, revenue_id, load_timestamp DESC NULLS LAST,
+             order_id, revenue_date, channel, amount, is_deleted
+), booked AS (
+    SELECT revenue_month, closed,
+           (SELECT CAST(coalesce(sum(amount), 0) AS DECIMAL(26, 2)) FROM ledgers l
+            WHERE l.closed = m.closed AND is_deleted IS NOT TRUE
+              AND date_trunc('month', revenue_date) IS NOT DISTINCT FROM revenue_month) AS amount
+    FROM (SELECT DISTINCT CAST(date_trunc('month', revenue_date) AS DATE) AS revenue_month, closed
+          FROM (SELECT DISTINCT month AS closed FROM loads) JOIN loads ON month <= closed) m
+)
+SELECT revenue_month, nullif(closed, DATE '-infinity') AS load_month,
+       CAST(amount - lag(amount, 1, 0) OVER (PARTITION BY revenue_month ORDER BY closed)
+            AS DECIMAL(26, 2)) AS change,
+       amount AS booked_amount
+FROM booked QUALIFY change <> 0
+"""

@@ -9,7 +9,7 @@ from tallymart.operators.joins import lookup
 
 
 def with_specialty(rows: DataFrame, providers: DataFrame) -> DataFrame:
-    """Add the lower-cased ``specialty`` of each row's provider, or 'unknown'; no row is repeated."""
+    """Add the lower-cased ``specialty`` of each row's provider, or 'unknown', repeating no row."""
     specialty = F.nullif(F.lower(F.trim("specialty")), F.lit(""))
     specialties = providers.groupBy("provider_id").agg(F.min(specialty).alias("specialty"))
     return lookup(rows, specialties, "provider_id").fillna("unknown", ["specialty"])

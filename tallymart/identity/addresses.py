@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.addresses import address_stages, standardize_address
 from tallymart.functions.dates import day_of
+from tallymart.incremental.history import periods
 from tallymart.operators.components import connected_components
 from tallymart.operators.joins import beside_least
-from tallymart.operators.ordered import as_of_join
-from tallymart.operators.rows import with_values
+from tallymart.operators.ordered import OrderedGroups, as_of_join
+from tallymart.operators.rows import latest_rows, with_values
 from tallymart.operators.similarity import typo_pairs
 from tallymart.operators.sizes import spread
 from tallymart.plans.staging import read_orders
@@ -31,7 +32,7 @@ def address_steps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def attach_addresses(orders: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each order row with the latest address that its customer had entered by the end of its day."""
+    """Each order row with the latest address that its customer had by the end of its day."""
     entries = with_values(addresses, "address").select(
         "customer_id",
         day_of("updated_at").alias("order_date"),
@@ -50,6 +51,28 @@ def order_address_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return attach_addresses(read_orders(spark, source_dir), addresses)
 
 
+def trace_moves(addresses: DataFrame) -> DataFrame:
+    """Each customer's standardised addresses, with the period in which each one held.
+
+    An entry that only spells the address before it differently starts no new period. Of entries
+    with the same time, the one with the greatest id counts.
+    """
+    entries = with_values(spread(addresses), "address").select(
+        "customer_id",
+        F.col("updated_at").alias("valid_from"),
+        "id",
+        standardize_address("address").alias("address"),
+    )
+    deciding = latest_rows(entries, ["customer_id", "valid_from"], "id").drop("id")
+    probe = addresses.withColumnRenamed("updated_at", "valid_from")
+    return periods(deciding, "customer_id", OrderedGroups(probe, ["customer_id"], ["valid_from"]))
+
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Turn the address entries into periods of residence, to which any dated fact can be joined."""
+    return trace_moves(read_source(spark, source_dir, "addresses"))
+
+
 def link_by_value(members: DataFrame, member: str, *value: str) -> DataFrame:
     """Edges that connect all members with the same ``value``: one from each to the smallest."""
     return beside_least(members, value, member, "hub").select(member, "hub")

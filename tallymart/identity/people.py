@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.keys import surrogate_key
 from tallymart.identity.addresses import find_typos, link_by_value, residences
 from tallymart.operators.components import connected_components
-from tallymart.operators.joins import lookup
+from tallymart.operators.joins import lookup, skew_join
 from tallymart.operators.rows import with_values
 from tallymart.operators.similarity import typo_pairs
 from tallymart.scratch import materialize
@@ -42,16 +42,22 @@ def resolve_customers(
     best candidate, merged or not, and null without one.
     """
     names = materialize(_names(raw_customers))
-    residents = materialize(lookup(_places(addresses), names, "customer_id", "inner"))
-    households = residents.groupBy("place").agg(F.count_distinct("customer_id").alias("accounts"))
-    candidates = materialize(_with_coincidence(_candidates(residents), names, households))
+    residents = materialize(skew_join(_places(addresses), names, "customer_id"))
+    households = materialize(
+        residents.groupBy("place")
+        .agg(F.count_distinct("customer_id").alias("accounts"))
+        .where(F.col("accounts") > 1)
+    )
+    sharing = lookup(residents, households, "place", "left_semi")
+    candidates = materialize(_with_coincidence(_candidates(sharing), names, households))
     housemates = households.agg(F.sum(F.col("accounts") - 1)).first()[0] or 0
     pairs = candidates.withColumn("probability", _learn_probability(candidates, housemates))
 
-    matches = pairs.where(F.col("probability") >= min_probability).select("customer_a", "customer_b")
+    both = ("customer_a", "customer_b")
+    matches = pairs.where(F.col("probability") >= min_probability).select(*both)
     people = connected_components(matches).withColumnRenamed("node", "customer_id")
     best = (
-        pairs.select(F.explode(F.array("customer_a", "customer_b")).alias("customer_id"), "probability")
+        pairs.select(F.explode(F.array(*both)).alias("customer_id"), "probability")
         .groupBy("customer_id")
         .agg(F.max("probability").alias("match_probability"))
     )
@@ -96,9 +102,9 @@ def _places(addresses: DataFrame) -> DataFrame:
     """The places of each account. Addresses that differ only by typos are one place."""
     lived = materialize(residences(addresses))
     spellings = lived.groupBy("address").agg(F.min("id").alias("node"))
-    places = spellings.join(connected_components(find_typos(lived).drop("distance")), "node", "left")
-    return (
-        lookup(lived, places, "address")
+    alike = connected_components(find_typos(lived).drop("distance"))
+    return materialize(
+        lookup(lived, spellings.join(alike, "node", "left"), "address")
         .select("customer_id", F.coalesce("component", "node").alias("place"))
         .distinct()
     )
@@ -111,15 +117,16 @@ def _candidates(residents: DataFrame) -> DataFrame:
     them all.
     """
     residents = residents.withColumn("id", F.struct("customer_id", "place", "first", "last"))
-    identical = link_by_value(residents, "id", "place", "first", "last").withColumn("edits", F.lit(0))
-    similar = typo_pairs(
+    identical = link_by_value(residents, "id", "place", "first", "last")
+    spellings = materialize(
         residents.groupBy("place", F.col("first").alias("text"), "last")
         .agg(F.min("id").alias("id"))
         .withColumn("block", F.concat_ws(" ", "place", F.substring("last", 1, 1)))
     )
     shorter_last = F.least(F.length("a.last"), F.length("b.last"))
     return materialize(
-        identical.union(similar)
+        identical.withColumn("edits", F.lit(0))
+        .union(typo_pairs(spellings))
         .toDF("a", "b", "edits")
         .where(F.col("a.customer_id") != F.col("b.customer_id"))
         .where((shorter_last == 1) | (F.levenshtein("a.last", "b.last", 1) >= 0))
@@ -141,8 +148,9 @@ def _with_coincidence(pairs: DataFrame, names: DataFrame, households: DataFrame)
         "a.place",
         "edits",
     )
+    frequencies = {"first_a": firsts, "first_b": firsts, "last": lasts, "place": households}
     counted = pairs
-    for key, counts in {"first_a": firsts, "first_b": firsts, "last": lasts, "place": households}.items():
+    for key, counts in frequencies.items():
         counted = lookup(counted, counts.toDF(key, f"with_{key}"), key, probe=pairs)
 
     edits = F.col("edits")
@@ -157,7 +165,8 @@ def _learn_probability(candidates: DataFrame, housemates: int) -> Column:
 
     The fit needs only a histogram of the candidates, of a few hundred bins.
     """
-    histogram = candidates.groupBy("edits", F.exp(F.round(F.log("coincidence"), 1))).count().collect()
+    binned = F.exp(F.round(F.log("coincidence"), 1))
+    histogram = candidates.groupBy("edits", binned).count().collect()
     shares = [_PRIOR_MATCHES / _PRIOR_PAIRS] * len(_SPELLINGS)
     for _ in range(_EM_STEPS):
         matches = [_PRIOR_MATCHES] * len(_SPELLINGS)

@@ -20,7 +20,7 @@ replace({2}, '{long}.', '{long}') AS {3}
 """
 
 _EXPANSIONS = ",".join(
-    _EXPANSION.format(*[f"standardized_address{suffix}" for suffix in stages], short=short, long=long)
+    _EXPANSION.format(*[f"standardized_address{end}" for end in stages], short=short, long=long)
     for short, long, *stages in [
         ("st", "street", "", "_st", "_st_dot", "_st_dot_no_period"),
         ("ave", "avenue", "_st_dot_no_period", "_ave", "_ave_dot", "_ave_final"),
@@ -44,3 +44,18 @@ FROM orders o
 LEFT JOIN entries e ON e.customer_id = user_id AND CAST(updated_at AS DATE) <= order_date
 ORDER BY order_row, updated_at DESC, e.id DESC
 """
+
+ADDRESS_HISTORY_SQL = f"""
+WITH entries AS (
+    SELECT customer_id, updated_at AS valid_from, arg_max(standardized_address_final, id) AS address
+    FROM addresses a JOIN ({STANDARD_ADDRESSES_SQL}) USING (id)
+    WHERE customer_id IS NOT NULL AND updated_at IS NOT NULL AND a.address IS NOT NULL
+    GROUP BY customer_id, updated_at
+), moves AS (
+    FROM entries
+    QUALIFY (address = lag(address) OVER (PARTITION BY customer_id ORDER BY valid_from)) IS NOT TRUE
+)
+SELECT customer_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to, address
+FROM moves
+"""

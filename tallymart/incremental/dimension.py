@@ -35,7 +35,9 @@ def update_activity(warehouse: Warehouse, raw_orders: DataFrame) -> Table:
     )
 
 
-def update_dimension(warehouse: Warehouse, raw_customers: DataFrame, raw_orders: DataFrame) -> Table:
+def update_dimension(
+    warehouse: Warehouse, raw_customers: DataFrame, raw_orders: DataFrame
+) -> Table:
     """Update the activity, and store it beside the present customers as ``dim_customers``."""
     activity = update_activity(warehouse, raw_orders)
     dimension = with_activity(stage_customers(raw_customers), activity.read())

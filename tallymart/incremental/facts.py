@@ -28,7 +28,7 @@ def extend_facts(table: Table, orders: Increment, payments: Increment, **progres
     """Turn the stored facts of the old raw rows into those of the old and new together.
 
     A fact row is added wherever its order row or its payment is new. Of the stored rows, only those
-    awaiting a payment are rewritten, and of the old raw rows only those of touched orders are joined.
+    awaiting a payment are rewritten, and of the old rows only those of touched orders are joined.
     """
     new_orders, new_payments = stage_orders(orders.new), stage_payments(payments.new)
     if not table.exists():

@@ -17,23 +17,30 @@ from tallymart.sinks.tables import Table, Warehouse, by_month
 from tallymart.sources.catalog import read_source
 
 
+def changes(observations: DataFrame, key: str, groups: OrderedGroups) -> DataFrame:
+    """The observations that differ from their key's previous one; no two may be simultaneous."""
+    tracked = F.struct(*observations.drop(key, "valid_from").columns)
+    compared = groups.scan(observations, before={"previous": tracked})
+    return compared.where(~tracked.eqNullSafe(F.col("previous"))).drop("previous")
+
+
+def periods(observations: DataFrame, key: str, groups: OrderedGroups) -> DataFrame:
+    """The changes among the observations, each with the next one's time as ``valid_to``."""
+    changed = changes(observations, key, groups)
+    closed = groups.scan(changed, after={"valid_to": F.col("valid_from")})
+    return closed.select(key, "valid_from", "valid_to", *changed.drop(key, "valid_from").columns)
+
+
 def versions(observations: DataFrame, key: str) -> DataFrame:
-    """The observations that differ from their key's previous one, each valid until the next.
+    """Every version of each key, valid until the next.
 
     ``observations`` has ``key``, the time ``valid_from`` and the tracked columns. Of simultaneous
     observations, the one with the smallest values counts.
     """
-    tracked = observations.drop(key, "valid_from").columns
     placed = with_values(observations, key, "valid_from")
     groups = OrderedGroups(placed, [key], ["valid_from"])
-    distinct = latest_rows(groups.gather(placed), [key, "valid_from"], "valid_from")
-    changes = (
-        groups.scan(distinct, before={"previous": F.struct(*tracked)})
-        .where(~F.struct(*tracked).eqNullSafe(F.col("previous")))
-        .drop("previous")
-    )
-    closed = groups.scan(changes, after={"valid_to": F.col("valid_from")})
-    return closed.select(key, "valid_from", "valid_to", *tracked)
+    deciding = latest_rows(groups.gather(placed), [key, "valid_from"], "valid_from")
+    return periods(deciding, key, groups)
 
 
 def update_history(table: Table, observations: DataFrame, key: str) -> Table:

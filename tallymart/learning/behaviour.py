@@ -24,7 +24,7 @@ _RECENT_DAYS = (30, 90, 365)
 
 
 def histories_on(orders: DataFrame, day: date, horizon_days: int) -> DataFrame:
-    """Each customer's history before ``day``, and whether they ordered within the horizon from it."""
+    """Each customer's history before ``day``, and whether they ordered within the horizon."""
     age = F.datediff(F.lit(day), "order_date")
     past_age = F.when(age > 0, age)
     return (
@@ -92,5 +92,5 @@ def segment_customers(orders: DataFrame, today: date, segments: int = SEGMENTS)
 def customer_segments(
     spark: SparkSession, source_dir: str, today: date = defaults.TODAY
 ) -> DataFrame:
-    """Put customers into five segments by how recently, how long and how often they have ordered."""
+    """Put customers into five segments by how recently, how long and how often they ordered."""
     return segment_customers(read_orders(spark, source_dir), today)

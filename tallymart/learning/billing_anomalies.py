@@ -78,7 +78,8 @@ def score_providers(claims: DataFrame, providers: DataFrame, patients: DataFrame
     The amount, timing and patient mix scores are each the largest deviation among their signals.
     ``anomaly_score`` is their root mean square, and ``main_signal`` names the largest of all.
     """
-    profiles = materialize(with_specialty(materialize(measure_providers(claims, patients)), providers))
+    signals = materialize(measure_providers(claims, patients))
+    profiles = with_specialty(signals, providers)
     provider = ["provider_id", "specialty", "claims"]
     names = [name for family in SIGNALS.values() for name in family]
     n, value, usual = F.col("claims"), F.col("value"), F.col("usual")
@@ -106,12 +107,13 @@ def score_providers(claims: DataFrame, providers: DataFrame, patients: DataFrame
         score: F.max(F.when(F.col("signal").isin(*family), deviation))
         for score, family in SIGNALS.items()
     }
+    mean_square = sum(figure**2 for figure in families.values()) / len(families)
     return (
         lookup(readings, norms, ["specialty", "signal"])
         .groupBy(*provider)
         .agg(
             *[figure.alias(score) for score, figure in families.items()],
-            F.sqrt(sum(figure**2 for figure in families.values()) / len(families)).alias("anomaly_score"),
+            F.sqrt(mean_square).alias("anomaly_score"),
             F.max_by("signal", F.struct(deviation, "signal")).alias("main_signal"),
         )
     )

@@ -1,4 +1,9 @@
-"""What a claim should cost."""
+"""What a claim should cost.
+
+The logarithm of an amount is an overall mean plus the effects of the claim's specialty, provider
+and patient, each of which explains what those before it leave over. The first two are learned from
+one summary row per provider, so the claims themselves are aggregated only twice.
+"""
 
 from __future__ import annotations
 
@@ -11,28 +16,33 @@ from tallymart import defaults
 from tallymart.claims.providers import with_specialty
 from tallymart.functions.dates import day_of
 from tallymart.learning.scores import Quality, store_scores
-from tallymart.operators.joins import lookup
+from tallymart.operators.joins import SaltedJoin, lookup
 from tallymart.operators.rows import with_values
 from tallymart.scratch import materialize
 from tallymart.sinks.tables import Warehouse
 from tallymart.sources.catalog import read_source
 
-# From the broadest to the narrowest; each explains what those before it leave over.
-_LEVELS = ("specialty", "provider_id", "patient_id")
 
+def pool(cells: DataFrame, *keys: str) -> DataFrame:
+    """Combine summaries with a count ``n``, a ``mean`` and a variance ``var`` into one per key."""
+    n, mean = F.col("n"), F.col("mean")
+    pooled_mean = F.sum(n * mean) / F.sum(n)
+    pooled_var = F.sum(n * (F.col("var") + mean * mean)) / F.sum(n) - pooled_mean * pooled_mean
+    return cells.groupBy(*keys).agg(
+        F.sum(n).alias("n"),
+        pooled_mean.alias("mean"),
+        F.greatest(pooled_var, F.lit(0.0)).alias("var"),
+    )
 
-def group_effects(rows: DataFrame, key: str, residual: Column) -> DataFrame:
-    """Each ``key``'s ``effect``: its mean residual, shrunk as far as that mean is mere noise.
 
-    The variances within and between groups are estimated from the rows, so a level that explains
+def group_effects(cells: DataFrame, key: str, expected: Column) -> DataFrame:
+    """Each ``key``'s ``effect``: its mean beyond ``expected``, shrunk as far as that is noise.
+
+    The variances within and between groups are estimated from the cells, so a level that explains
     nothing gets effects of 0, and a group with few rows stays near 0.
     """
     n, mean = F.col("n"), F.col("mean")
-    groups = materialize(
-        with_values(rows, key)
-        .groupBy(key)
-        .agg(F.count("*").alias("n"), F.avg(residual).alias("mean"), F.var_pop(residual).alias("var"))
-    )
+    groups = materialize(pool(with_values(cells, key).withColumn("mean", mean - expected), key))
     within = F.zeroifnull(F.try_divide(F.sum(n * F.col("var")), F.sum(n - 1)))
     between = F.try_divide(F.sum(n * mean * mean) - F.count("*") * within, F.sum(n))
     noise, signal = groups.agg(within, between).first()
@@ -43,24 +53,31 @@ def group_effects(rows: DataFrame, key: str, residual: Column) -> DataFrame:
 def expect_amounts(claims: DataFrame, providers: DataFrame, holdout_start: date) -> DataFrame:
     """Learn from the claims loaded before ``holdout_start`` what the later ones should cost.
 
-    The logarithm of an amount is an overall mean plus the effects of the claim's specialty,
-    provider and patient. One that was not seen in training has no effect.
+    A specialty, provider or patient that was not seen in training has no effect.
     """
-    billed = with_values(claims, "loaded_at").where(F.col("claim_amount") > 0)
-    is_training = day_of("loaded_at") < holdout_start
-    size, expected = F.log("claim_amount"), F.col("expected")
-    overall = billed.where(is_training).agg(F.avg(size)).first()[0] or 0.0
-
-    rows = with_specialty(billed, providers).withColumn("expected", F.lit(overall))
-    for level in _LEVELS:
-        rows = materialize(rows)
-        effects = group_effects(rows.where(is_training), level, size - expected)
-        if level == _LEVELS[-1]:
-            rows = rows.where(~is_training)
-        rows = lookup(rows, effects, level)
-        rows = rows.withColumn("expected", expected + F.zeroifnull("effect")).drop("effect")
+    billed, expected = claims.where(F.col("claim_amount") > 0), F.col("expected")
+    held_out = billed.where(day_of("loaded_at") >= holdout_start)
+    training = billed.where(day_of("loaded_at") < holdout_start).withColumns(
+        {"n": F.lit(1), "mean": F.log("claim_amount"), "var": F.lit(0.0)}
+    )
+    seen = materialize(pool(training, "provider_id"))
+    overall = pool(seen).first()["mean"] or 0.0
+
+    every_provider = seen.join(providers.select("provider_id").distinct(), "provider_id", "full")
+    usual = with_specialty(with_values(every_provider, "provider_id"), providers)
+    usual = materialize(usual.withColumn("expected", F.lit(overall)))
+    for level in ("specialty", "provider_id"):
+        usual = _add_effects(usual, group_effects(with_values(usual, "n"), level, expected))
+    usual = materialize(usual.select("provider_id", expected))
+
+    by_provider = SaltedJoin("provider_id", billed)
+    training, held_out = (
+        by_provider.join(rows, usual, "left").fillna(overall, ["expected"])
+        for rows in (training, held_out)
+    )
+    scored = _add_effects(held_out, group_effects(training, "patient_id", expected), probe=billed)
     amount = F.exp(expected).alias("expected_amount")
-    return rows.select("claim_id", "provider_id", "claim_amount", amount)
+    return scored.select("claim_id", "provider_id", "claim_amount", amount)
 
 
 def amount_quality(expected: DataFrame) -> Quality:
@@ -80,3 +97,8 @@ def claim_amount_model(
     claims, providers = (read_source(spark, source_dir, name) for name in ("claims", "providers"))
     table = Warehouse(spark, output_dir).table("expected_claim_amounts")
     return store_scores(table, expect_amounts(claims, providers, holdout_start), amount_quality)
+
+
+def _add_effects(rows: DataFrame, effects: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    joined = lookup(rows, effects, effects.columns[0], probe=probe)
+    return joined.withColumn("expected", F.col("expected") + F.zeroifnull("effect")).drop("effect")

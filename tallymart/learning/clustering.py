@@ -48,8 +48,7 @@ def fit_clusters(rows: DataFrame, point: Sequence[Column], clusters: int) -> Col
     ]
     models = in_parallel(rows.sparkSession, [partial(start.fit, cells) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    distances = [
-        F.struct(sum((x - c) * (x - c) for x, c in zip(point, centre)), F.lit(number).alias("number"))
-        for number, centre in enumerate(sorted(centre.tolist() for centre in best.clusterCenters()))
-    ]
-    return F.array_min(F.array(*distances))["number"]
+    centres = sorted(centre.tolist() for centre in best.clusterCenters())
+    distances = [sum((x - c) * (x - c) for x, c in zip(point, centre)) for centre in centres]
+    numbered = [F.struct(far, F.lit(n).alias("number")) for n, far in enumerate(distances)]
+    return F.array_min(F.array(*numbered))["number"]

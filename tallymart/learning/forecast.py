@@ -81,6 +81,7 @@ def daily_orders_forecast(
 
 
 def _fit(history: DataFrame, features: list[Column], weight: Column) -> Column:
-    examples = history.withColumns({"features": array_to_vector(F.array(*features)), "weight": weight})
+    vector = array_to_vector(F.array(*features))
+    examples = history.withColumns({"features": vector, "weight": weight})
     model = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4).fit(examples)
     return linear_score(features, model.coefficients, model.intercept)

@@ -32,7 +32,7 @@ _PRIOR_ORDERS = 10
 
 
 def score_charges(payments: DataFrame, holdout_start: date) -> DataFrame:
-    """Learn failure from the method and amount of earlier current payments; score the later ones."""
+    """Learn failure from the method and amount of earlier current payments; score later ones."""
     charges = materialize(
         with_values(payments, "created_at")
         .where((F.col("amount") > 0) & F.col("state").isin("completed", "failed"))

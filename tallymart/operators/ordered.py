@@ -36,7 +36,7 @@ class OrderedGroups:
         self._cuts = self._find_cuts() if is_large(probe) else None
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by group early if none is hot, so that dropping copies needs no second shuffle."""
+        """Shuffle by group early if none is hot, so that dropping copies shares that shuffle."""
         return rows.repartition(*self._keys) if self._cuts is None else rows
 
     def scan(

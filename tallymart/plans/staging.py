@@ -17,8 +17,8 @@ from tallymart.operators.prefilter import prefilter
 from tallymart.operators.rows import latest_rows, union_all
 from tallymart.sources.catalog import read_source
 
-# The values that order states and payment methods are meant to take.
-ORDER_STATES = ("placed", "shipped", "completed", "returned", "return_pending")
+# The accepted order states, in the order in which they are reached, and payment methods.
+ORDER_STATES = ("placed", "shipped", "completed", "return_pending", "returned")
 PAYMENT_METHODS = ("credit_card", "coupon", "bank_transfer", "gift_card")
 
 RETURN_STATES = ("returned", "return_pending")
@@ -33,7 +33,7 @@ class Shop(NamedTuple):
     payments: DataFrame
 
     def around(self, *suspects: DataFrame) -> Shop:
-        """A part of the shop that holds every ``order_id`` of ``suspects``, and only whole orders."""
+        """Whole orders of the shop, among which is every ``order_id`` of ``suspects``."""
         order_ids = union_all(rows.select("order_id") for rows in suspects)
         return Shop(self.customers, *prefilter(order_ids, self.orders, self.payments))
 

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.rows import union_all, with_values
-from tallymart.session import small_frame
 from tallymart.sources.catalog import read_source
 
 PROFILED_SOURCES = ("raw_customers", "raw_orders", "raw_payment", "claims")
@@ -31,38 +26,37 @@ _TRACKED_KEYS = 10_000
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column, with exact counts of rows, nulls and values, and its extremes as text.
 
-    One scan counts the rows of every value of every column; the rest is read off those counts.
+    Each column is read and counted on its own, and the rest is read off its value counts.
     """
-    names = rows.columns
-    column_name = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in names])
-    values = rows.groupingSets([[name] for name in names], *names).agg(
-        column_name.alias("_column"), F.count("*").alias("_rows")
-    )
-    # In each of these rows, all columns but the one counted are null.
-    filled_rows = F.when(reduce(or_, [F.col(name).isNotNull() for name in names]), F.col("_rows"))
-
-    def extreme(pick: Callable[[str], Column]) -> Column:
-        return F.coalesce(*[_as_text(pick(name), kind) for name, kind in rows.dtypes])
-
-    return values.groupBy(F.col("_column").alias("column_name")).agg(
-        F.sum("_rows").alias("row_count"),
-        (F.sum("_rows") - F.zeroifnull(F.sum(filled_rows))).alias("null_count"),
-        F.count(filled_rows).alias("distinct_count"),
-        F.zeroifnull(F.max(filled_rows)).alias("top_count"),
-        extreme(F.min).alias("min_value"),
-        extreme(F.max).alias("max_value"),
+    value, count = F.col("value"), F.col("count")
+    filled = F.when(value.isNotNull(), count)
+    counts = [
+        F.zeroifnull(F.sum(count)).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(value.isNull(), count))).alias("null_count"),
+        F.count(filled).alias("distinct_count"),
+        F.zeroifnull(F.max(filled)).alias("top_count"),
+    ]
+    return union_all(
+        rows.groupBy(rows[name].alias("value"))
+        .count()
+        .agg(
+            F.lit(name).alias("column_name"),
+            *counts,
+            _as_text(F.min(value), kind).alias("min_value"),
+            _as_text(F.max(value), kind).alias("max_value"),
+        )
+        for name, kind in rows.dtypes
     )
 
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every column of the main sources; an empty source has counts of 0."""
-    tables = {name: read_source(spark, source_dir, name) for name in PROFILED_SOURCES}
-    columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
-    profiles = union_all(
-        profile_columns(rows).withColumn("relation", F.lit(name)) for name, rows in tables.items()
+    return union_all(
+        profile_columns(read_source(spark, source_dir, name)).select(
+            F.lit(name).alias("relation"), "*"
+        )
+        for name in PROFILED_SOURCES
     )
-    expected = small_frame(spark, columns, "relation string, column_name string")
-    return expected.join(profiles, ["relation", "column_name"], "left").fillna(0)
 
 
 def heavy_values(rows: DataFrame, column: str, share: float = HEAVY_SHARE) -> DataFrame:

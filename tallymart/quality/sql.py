@@ -176,3 +176,53 @@ COLUMN_PROFILES_SQL = " UNION ALL ".join(
     for column in columns.split()
     for text in [_TIME_TEXT if column.endswith("_at") else _PLAIN_TEXT]
 )
+
+NOTICE_GAPS_SQL = """
+SELECT n.id AS order_id,
+       CASE WHEN count(o.id) = 0 THEN 'missing'
+            WHEN NOT bool_or(CAST(n.order_date AS DATE) = o.order_date) THEN 'other_date'
+            ELSE 'loaded' END AS status,
+       min(n.order_date) AS noticed_at, min(_etl_loaded_at) AS loaded_at,
+       (epoch_us(loaded_at) - epoch_us(noticed_at)) // 1000000 AS lag_seconds
+FROM trigger_new_orders n LEFT JOIN raw_orders o ON o.id = n.id
+WHERE n.id IS NOT NULL GROUP BY n.id
+"""
+
+STATE_TRANSITIONS_SQL = """
+WITH entries AS (
+    SELECT id, _etl_loaded_at AS loaded, min(state) AS to_state FROM raw_orders
+    WHERE id IS NOT NULL AND _etl_loaded_at IS NOT NULL GROUP BY id, _etl_loaded_at
+    WINDOW loads AS (PARTITION BY id ORDER BY loaded)
+    QUALIFY row_number() OVER loads = 1 OR to_state IS DISTINCT FROM lag(to_state) OVER loads
+), moves AS (
+    SELECT lag(to_state) OVER loads AS from_state, to_state,
+           (epoch_us(loaded) - epoch_us(lag(loaded) OVER loads)) // 1000000 AS seconds,
+           ['placed', 'shipped', 'completed', 'return_pending', 'returned'] AS course
+    FROM entries WINDOW loads AS (PARTITION BY id ORDER BY loaded) QUALIFY seconds IS NOT NULL
+)
+SELECT from_state, to_state, count(*) AS moves, avg(seconds) AS mean_seconds,
+       max(seconds) AS max_seconds,
+       CASE sign(list_position(course, to_state) - list_position(course, from_state))
+            WHEN 1 THEN 'forward' WHEN -1 THEN 'backward' ELSE 'unlisted' END AS direction
+FROM moves GROUP BY from_state, to_state, course
+"""
+
+VALUE_DRIFT_SQL = """
+WITH cells(source_name, column_name, loaded, value) AS (
+    SELECT 'raw_orders', 'state', _etl_loaded_at, state FROM raw_orders
+    UNION ALL SELECT 'raw_payment', 'payment_method', _batched_at, payment_method FROM raw_payment
+    UNION ALL SELECT 'raw_payment', 'state', _batched_at, state FROM raw_payment
+    UNION ALL SELECT 'revenue', 'channel', load_timestamp, channel FROM revenue
+), shares AS (
+    SELECT source_name, column_name, CAST(loaded AS DATE) AS load_date, value, count(*) AS n,
+           n / sum(n) OVER (PARTITION BY source_name, column_name, load_date)
+           - sum(n) OVER (PARTITION BY source_name, column_name, value)
+             / sum(n) OVER (PARTITION BY source_name, column_name) AS excess
+    FROM cells WHERE loaded IS NOT NULL GROUP BY source_name, column_name, load_date, value
+)
+SELECT source_name, column_name, load_date, CAST(sum(n) AS BIGINT) AS row_count,
+       sum(greatest(excess, 0)) AS drift,
+       first(value ORDER BY excess DESC, value NULLS FIRST) AS top_value,
+       if(drift > 0.1 + 1 / sqrt(row_count), 'drifted', 'normal') AS status
+FROM shares GROUP BY source_name, column_name, load_date
+"""

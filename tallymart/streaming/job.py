@@ -21,12 +21,14 @@ from tallymart.sources.catalog import stream_source
 class StreamJob:
     """Keeps the table ``name`` of a warehouse up to date from arriving files of its ``sources``.
 
-    A job whose stream state is small names its ``state_partitions``, since Spark writes a state
-    file for every shuffle partition in every batch.
+    The DataFrames of any ``static_sources`` follow the warehouse as arguments. A job whose stream
+    state is small names its ``state_partitions``, since Spark writes a state file for every shuffle
+    partition in every batch.
     """
 
     name: str
     sources: tuple[str, ...]
+    static_sources: tuple[str, ...] = ()
     output_mode = "append"
     state_partitions: int | None = None
 

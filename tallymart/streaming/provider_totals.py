@@ -20,6 +20,7 @@ class ProviderTotals(StreamJob):
 
     name = "live_provider_totals"
     sources = ("claims",)
+    static_sources = ("providers",)
 
     def __init__(self, warehouse: Warehouse, providers: DataFrame) -> None:
         super().__init__(warehouse)
