@@ -1,7 +1,7 @@
 """The command line: ``tallymart <job> --source-dir ...`` and ``tallymart follow <table> ...``.
 
-Every public function of ``(spark, source_dir, ...)`` other than a reader is a job. Its name is the
-command, its docstring the help, and its further parameters are the options.
+Every public function from ``(spark, source_dir, ...)`` to a DataFrame is a job, unless it is a
+reader. Its name is the command, its docstring the help, and its parameters are the options.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ def jobs() -> dict[str, Job]:
         name: member
         for name, member in sorted(_public_members(inspect.isfunction), key=lambda item: item[0])
         if list(inspect.signature(member).parameters)[:2] == ["spark", "source_dir"]
+        and typing.get_type_hints(member)["return"] is DataFrame
         and not name.startswith("read_")
     }
 

@@ -17,7 +17,8 @@ STAGE_SUFFIXES = (
     "_ln", "_ln_dot", "_final",
 )
 
-_WORD_CHARACTER = r"[\p{L}\p{N}_]"
+# Java looks behind by whole code points only if the pattern itself holds a letter beyond U+FFFF.
+_WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010000]"
 
 
 def _expand(text: Column, short: str, long: str) -> list[Column]:

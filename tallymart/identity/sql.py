@@ -59,3 +59,20 @@ SELECT customer_id, valid_from,
        lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to, address
 FROM moves
 """
+
+# DuckDB counts edits in bytes, so each pair's characters are first renamed to single bytes.
+NEAR_DUPLICATES_SQL = f"""
+WITH texts AS (
+    SELECT min(id) AS id, string_split(standardized_address_final, '') AS letters,
+           regexp_extract(standardized_address_final, '^[0-9]+') AS house
+    FROM ({STANDARD_ADDRESSES_SQL}) GROUP BY standardized_address_final HAVING house <> ''
+), pairs AS (
+    SELECT a.id AS id_a, b.id AS id_b, list_distinct(a.letters || b.letters) AS alphabet,
+           array_to_string([chr(list_position(alphabet, c)) FOR c IN a.letters], '') AS bytes_a,
+           array_to_string([chr(list_position(alphabet, c)) FOR c IN b.letters], '') AS bytes_b
+    FROM texts a JOIN texts b
+      ON a.house = b.house AND a.id < b.id AND abs(len(a.letters) - len(b.letters)) <= 2
+)
+SELECT id_a, id_b, CAST(levenshtein(bytes_a, bytes_b) AS INTEGER) AS distance
+FROM pairs WHERE distance <= 2
+"""

@@ -45,6 +45,8 @@ def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     """A session like ``spark`` but for ``settings``, so that tuning one query disturbs no other."""
     session = spark.newSession()
     changed_at_runtime = spark.conf.getAll.items() - session.conf.getAll.items()
+    # A builder can put core settings, such as the checkpoint folder, into a running session.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     for name, value in [*changed_at_runtime, *settings.items()]:
         session.conf.set(name, str(value))
     return session

@@ -1,0 +1,95 @@
+"""Windows over hot groups, as-of joins, current rows and exact quantiles, against brute force."""
+
+import math
+import random
+
+from pyspark.sql import functions as F
+
+from tallymart.operators.hot_keys import SLICE_ROWS_SETTING
+from tallymart.operators.ordered import OrderedGroups, as_of_join
+from tallymart.operators.quantiles import exact_quantiles
+from tallymart.operators.rows import latest_rows, row_differences
+from tallymart.session import small_frame
+from tests.support import bag, largest_task_share, settings
+
+
+def test_values_are_carried_across_the_slices_of_a_hot_group(spark, at_either_size):
+    chance = random.Random(2)
+    rows = [
+        (chance.choice([1, 1, 1, 2, n]), n, n if chance.random() < 0.04 else None)
+        for n in range(400)
+    ]
+    frame, value = small_frame(spark, rows, "key int, at int, value int"), F.col("value")
+    found = OrderedGroups(frame, ["key"], ["at"]).scan(
+        frame, before={"last": value}, after={"next": value}, sums={"so_far": value}
+    )
+
+    expected = []
+    for key, at, own in rows:
+        earlier = [v for k, t, v in rows if k == key and t < at and v is not None]
+        later = [v for k, t, v in rows if k == key and t > at and v is not None]
+        nearest = (max(earlier, default=None), min(later, default=None))
+        expected.append((key, at, own, *nearest, sum(earlier)))
+    assert bag(found) == bag(expected)
+
+
+def test_a_hot_group_is_scanned_by_many_tasks(spark, as_if_large):
+    rows = spark.range(40_000).withColumn("key", F.col("id") * (F.col("id") % 2))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", SLICE_ROWS_SETTING: "200"}):
+        numbered = OrderedGroups(rows, ["key"], ["id"]).scan(rows, sums={"place": F.lit(1)})
+        assert largest_task_share(numbered.where(F.col("place") >= 0)) < 0.3
+
+
+def test_as_of_join_takes_the_latest_version_up_to_each_event(spark, at_either_size):
+    chance = random.Random(3)
+    keys, times = [1, 1, 1, 2, 3, None], [*range(10), 5, 5, 5, 5, None]
+    events = [(chance.choice([*keys, 4]), chance.choice(times)) for _ in range(300)]
+    versions = [(chance.choice(keys), chance.choice(times), n) for n in range(25)]
+    found = as_of_join(
+        small_frame(spark, events, "key int, at int"),
+        small_frame(spark, versions, "key int, at int, version int"),
+        "key",
+        "at",
+        ["version"],
+    )
+
+    def current(key, at):
+        known = [(t, n) for k, t, n in versions if None not in (k, t, at) and k == key and t <= at]
+        return max(known, default=(None, None))[1]
+
+    assert bag(found) == bag([(key, at, current(key, at)) for key, at in events])
+
+
+def test_the_latest_row_wins_then_the_smallest_and_nulls_lose(spark):
+    rows = [
+        (1, "b", 2), (1, "a", 1), (1, "a", None),
+        (2, None, 5), (2, "é", 5), (2, "z", 5), (2, "z", 5),
+        (3, None, None),
+        (None, "a", 9),
+    ]
+    found = latest_rows(small_frame(spark, rows, "id int, state string, at int"), "id", "at")
+    assert bag(found) == bag([(1, "b", 2), (2, "z", 5), (3, None, None)])
+
+
+def test_row_differences_count_copies_and_equate_nulls(spark):
+    old = small_frame(spark, [(None,), (1,), (1,), (2,)], "a int")
+    new = small_frame(spark, [(None,), (1,), (3,)], "a int")
+    assert bag(row_differences(old, new)) == bag([(1, 2, 1), (2, 1, 0), (3, 0, 1)])
+
+
+def test_quantiles_are_exact(spark):
+    chance = random.Random(4)
+    groups = {
+        "single": [7],
+        "tied": [0] * 50 + [1] * 50,
+        "close": [10**15 + n for n in range(99)],
+        "signed": [chance.randint(-(10**6), 10**6) for _ in range(501)],
+    }
+    rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
+    percents = {"p1": 1, "p50": 50, "p75": 75, "p100": 100}
+    frame = small_frame(spark, rows, "name string, value bigint")
+    expected = [
+        (name, *[sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in percents.values()])
+        for name, values in groups.items()
+    ]
+    assert bag(exact_quantiles(frame, ["name"], "value", percents)) == bag(expected)
