@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.money import TOTAL_TYPE
 from tallymart.operators.joins import beside_least
 from tallymart.operators.ordered import OrderedGroups
-from tallymart.operators.rows import union_all, with_values
+from tallymart.operators.rows import with_values
 from tallymart.plans.staging import current_payments, is_settled, is_settled_charge, stage_payments
 from tallymart.sources.catalog import read_source
 
@@ -34,25 +34,23 @@ def duplicate_charges(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_recoveries(raw_payments: DataFrame) -> DataFrame:
     """Each failed payment with the next settled charge of its order, by date and then id."""
     failed = F.col("state") == "failed"
-    in_sequence = F.col("order_id").isNotNull() & F.col("created_at").isNotNull()
     attempts = (
         current_payments(raw_payments)
         .where(failed | is_settled_charge())
         .select("payment_id", "order_id", "created_at", failed.alias("failed"))
     )
-    probe = stage_payments(raw_payments)
-    by_order = OrderedGroups(probe, ["order_id"], ["created_at", "payment_id"])
     success = F.when(~F.col("failed"), F.struct("payment_id", "created_at"))
-    followed = by_order.scan(attempts.where(in_sequence), after={"recovery": success})
+    recovery = F.when(F.isnotnull("order_id") & F.isnotnull("created_at"), F.col("next_success"))
     return (
-        union_all([followed, attempts.where(~in_sequence)])
+        OrderedGroups(raw_payments, ["order_id"], ["created_at", "payment_id"])
+        .scan(attempts, after={"next_success": success})
         .where("failed")
         .select(
             "payment_id",
             "order_id",
             F.col("created_at").alias("failed_on"),
-            F.col("recovery.payment_id").alias("recovery_payment_id"),
-            F.datediff("recovery.created_at", "created_at").alias("days_to_recover"),
+            recovery["payment_id"].alias("recovery_payment_id"),
+            F.datediff(recovery["created_at"], "created_at").alias("days_to_recover"),
         )
     )
 
@@ -68,20 +66,16 @@ def find_refund_overruns(raw_payments: DataFrame) -> DataFrame:
     Current settled payments count by date, a day's charges before its refunds, and then by id.
     Those without an order, date or amount cannot be placed, and are left out.
     """
-
-    def in_sequence(payments: DataFrame) -> DataFrame:
-        settled = with_values(payments.where(is_settled()), "order_id", "created_at", "amount")
-        is_refund = (F.col("amount") < 0).alias("is_refund")
-        return settled.select("payment_id", "order_id", "created_at", "amount", is_refund)
-
-    probe = in_sequence(stage_payments(raw_payments))
+    columns = ("payment_id", "order_id", "created_at", "amount")
+    settled = with_values(current_payments(raw_payments).where(is_settled()), *columns)
+    movements = settled.select(*columns, (F.col("amount") < 0).alias("is_refund"))
     balance = (F.col("earlier") + F.col("amount")).cast(TOTAL_TYPE)
     return (
-        OrderedGroups(probe, ["order_id"], ["created_at", "is_refund", "payment_id"])
-        .scan(in_sequence(current_payments(raw_payments)), sums={"earlier": F.col("amount")})
+        OrderedGroups(raw_payments, ["order_id"], ["created_at", "is_refund", "payment_id"])
+        .scan(movements, sums={"earlier": F.col("amount")})
         .where(F.col("is_refund") & (balance < 0))
         .withColumns({"amount": F.col("amount").cast("decimal(24,2)"), "balance": balance})
-        .drop("is_refund", "earlier")
+        .select(*columns, "balance")
     )
 
 

@@ -13,7 +13,7 @@ from tallymart.functions.money import TOTAL_TYPE, or_zero, total
 from tallymart.incremental.current import live_entries
 from tallymart.operators.rows import latest_rows, union_all, with_values
 from tallymart.plans.staging import current_payments, is_settled
-from tallymart.sources.catalog import SOURCES, read_source
+from tallymart.sources.catalog import read_source
 
 # Each band of an open amount's age, with the greatest age in days that it takes.
 AGE_BANDS = {"0-30": 30, "31-60": 60, "61-90": 90}
@@ -92,9 +92,7 @@ def trace_restatements(revenue: DataFrame) -> DataFrame:
     back in that of the next version. Rows without a load time form a null month, which comes first.
     """
     earliest = F.lit(date.min.isoformat()).cast("date")
-    loads = revenue.select(*SOURCES["revenue"].columns).withColumn(
-        "load_month", F.coalesce(month_of("load_timestamp"), earliest)
-    )
+    loads = revenue.withColumn("load_month", F.coalesce(month_of("load_timestamp"), earliest))
     load_month, amount = F.col("load_month"), or_zero("amount")
     superseded_in = F.lead(load_month).over(Window.partitionBy("revenue_id").orderBy(load_month))
     versions = latest_rows(loads, ["revenue_id", "load_month"], "load_timestamp")

@@ -47,7 +47,7 @@ def find_resubmissions(claims: DataFrame, window: timedelta = RESUBMISSION_WINDO
     Such claims form chains. Each is traced to its chain's first claim and numbered from 2.
     """
     current = latest_rows(claims, "claim_id", "loaded_at").where(F.col("claim_amount") > 0)
-    alike = OrderedGroups(claims, _SAME_CLAIM, ["loaded_at", "claim_id"])
+    alike = OrderedGroups(with_values(claims, *_SAME_CLAIM), _SAME_CLAIM, ["loaded_at", "claim_id"])
     placed = alike.scan(
         with_values(current, *_SAME_CLAIM, "loaded_at"),
         before={"previous_load": F.col("loaded_at")},

@@ -64,7 +64,7 @@ def trace_moves(addresses: DataFrame) -> DataFrame:
         standardize_address("address").alias("address"),
     )
     deciding = latest_rows(entries, ["customer_id", "valid_from"], "id").drop("id")
-    probe = addresses.withColumnRenamed("updated_at", "valid_from")
+    probe = with_values(addresses, "customer_id")
     return periods(deciding, "customer_id", OrderedGroups(probe, ["customer_id"], ["valid_from"]))
 
 

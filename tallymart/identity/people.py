@@ -18,6 +18,7 @@ from tallymart.operators.components import connected_components
 from tallymart.operators.joins import lookup, skew_join
 from tallymart.operators.rows import with_values
 from tallymart.operators.similarity import typo_pairs
+from tallymart.operators.sizes import spread
 from tallymart.scratch import materialize
 from tallymart.sources.catalog import read_source
 
@@ -41,7 +42,7 @@ def resolve_customers(
     and ``entity_size`` the number of their accounts. ``match_probability`` is that of the account's
     best candidate, merged or not, and null without one.
     """
-    names = materialize(_names(raw_customers))
+    names = _names(raw_customers)
     residents = materialize(skew_join(_places(addresses), names, "customer_id"))
     households = materialize(
         residents.groupBy("place")
@@ -88,14 +89,14 @@ def _names(raw_customers: DataFrame) -> DataFrame:
     """Each account's names, reduced to their lower-case letters."""
 
     def letters(name: str) -> Column:
-        return F.nullif(F.regexp_replace(F.lower(name), r"\P{L}", ""), F.lit(""))
+        return F.regexp_replace(F.lower(name), r"\P{L}", "")
 
-    names = raw_customers.select(
+    names = with_values(spread(raw_customers), "id").select(
         F.col("id").alias("customer_id"),
         letters("first_name").alias("first"),
         letters("last_name").alias("last"),
     )
-    return with_values(names, *names.columns).distinct()
+    return materialize(names.distinct()).where((F.col("first") != "") & (F.col("last") != ""))
 
 
 def _places(addresses: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tallymart.incremental.merge import merge_latest, not_yet_stored
 from tallymart.incremental.progress import split_at
 from tallymart.plans.staging import stage_orders
 from tallymart.sinks.tables import Table, Warehouse, by_month
-from tallymart.sources.catalog import SOURCES, read_source
+from tallymart.sources.catalog import read_source
 
 
 def upsert_orders(warehouse: Warehouse, raw_orders: DataFrame) -> Table:
@@ -50,12 +50,10 @@ def live_entries(entries: DataFrame) -> DataFrame:
 def sync_ledger(warehouse: Warehouse, revenue: DataFrame) -> Table:
     """Apply one load of the revenue feed to ``revenue_ledger`` and return that table.
 
-    Deletions stay in the table, so that an older row arriving late cannot revive an entry. Columns
-    that the feed gains beyond its declared ones are not kept.
+    Deletions stay in the table, so that an older row arriving late cannot revive an entry.
     """
     table = warehouse.table("revenue_ledger", by_month("load_timestamp"))
-    declared = revenue.select(*SOURCES["revenue"].columns)
-    return merge_latest(table, declared, "revenue_id", "load_timestamp")
+    return merge_latest(table, revenue, "revenue_id", "load_timestamp")
 
 
 def revenue_sync_merge(

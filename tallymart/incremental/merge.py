@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.prefilter import prefilter
-from tallymart.operators.rows import latest_rows, matching_rows, unseen_rows
+from tallymart.operators.rows import join_with_nulls, latest_rows, unseen_rows
 from tallymart.sinks.tables import Table, Transform
 
 
@@ -18,7 +18,7 @@ def partitions_with_keys(table: Table, keys: DataFrame, among: Column | None = N
     if not table.partitioning:
         return set()
     [stored] = prefilter(keys, table.read() if among is None else table.read().where(among))
-    return table.partitions_of(matching_rows(stored, keys.distinct()))
+    return table.partitions_of(join_with_nulls(stored, keys.distinct(), keys.columns, "left_semi"))
 
 
 def not_yet_stored(table: Table, rows: DataFrame) -> DataFrame:

@@ -5,38 +5,60 @@ The sample only decides how work is spread. Results are the same whatever it fin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.operators.rows import union_all
+from tallymart.operators.sizes import is_large
 from tallymart.session import shuffle_partitions
 
 # A hot key is split into slices of at least this many rows.
 SLICE_ROWS_SETTING = "spark.tallymart.hotKeySliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
+# Bounds the list of hot keys, which is collected and broadcast. A key beyond it holds under 0.01%
+# of the rows, and is processed whole like any other.
+MAX_HOT_KEYS = 10_000
+
+_DRAWS_PER_SLICE = 20
 _SLICES_PER_PARTITION = 4
 _SEED = 7
 
 
 def max_slices(spark: SparkSession) -> int:
-    """How many slices are enough to spread one key evenly over a shuffle."""
+    """How many slices are enough to spread rows evenly over a shuffle."""
     return _SLICES_PER_PARTITION * shuffle_partitions(spark)
 
 
-def draw(rows: DataFrame, draws_per_slice: int) -> DataFrame:
-    """Sample ``draws_per_slice`` rows of every slice's worth, on average.
+def find_hot_keys(keys: Sequence[str], probes: Mapping[str, DataFrame]) -> DataFrame | None:
+    """The keys, null included, that fill two slices or more in some probe; None if there are none.
 
-    The added column ``_slices`` is the part of a slice that each drawn row stands for.
+    Each key comes with its number of slices under each probe's name. The list is evaluated once,
+    so that all its users see the same rows, and is marked for broadcast.
     """
-    size = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    draws = min(draws_per_slice, size)
-    return rows.sample(draws / size, _SEED).withColumn("_slices", F.lit(1 / draws))
+    if not any(map(is_large, probes.values())):
+        return None
+    spark = next(iter(probes.values())).sparkSession
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    draws = min(_DRAWS_PER_SLICE, slice_rows)
 
+    def slices(name: str) -> Column:
+        filled = F.floor(F.count_if(F.col("_probe") == name) / draws)
+        return F.greatest(F.lit(1), F.least(filled, F.lit(max_slices(spark)))).cast("int")
 
-def pin(bounded: DataFrame) -> DataFrame | None:
-    """Evaluate a result of bounded size once, so that all its users see the same rows.
-
-    Returns None if it is empty.
-    """
-    rows = bounded.toArrow()
-    return bounded.sparkSession.createDataFrame(rows, bounded.schema) if rows.num_rows else None
+    hot = (
+        union_all(
+            probe.select(*keys, F.lit(name).alias("_probe")).sample(draws / slice_rows, _SEED)
+            for name, probe in probes.items()
+        )
+        .groupBy(*keys)
+        .agg(*[slices(name).alias(name) for name in probes], F.count("*").alias("_draws"))
+        .where(sum(map(F.col, probes)) > len(probes))
+        .orderBy(F.desc("_draws"))
+        .limit(MAX_HOT_KEYS)
+        .drop("_draws")
+    )
+    found = hot.toArrow()
+    return F.broadcast(spark.createDataFrame(found, hot.schema)) if found.num_rows else None

@@ -12,19 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.operators.hot_keys import draw, max_slices, pin
-from tallymart.operators.rows import union_all, with_values
-from tallymart.operators.sizes import fits_broadcast, is_large
+from tallymart.operators.hot_keys import find_hot_keys
+from tallymart.operators.rows import join_with_nulls, with_values
+from tallymart.operators.sizes import fits_broadcast
 
-# Bounds the broadcast list of hot keys. A key beyond it holds under 0.01% of the rows and is
-# joined unsalted.
-MAX_HOT_KEYS = 10_000
-
-_DRAWS_PER_SLICE = 20
-_LEFT_SLICES, _RIGHT_SLICES = "_left_slices", "_right_slices"
+_LEFT, _RIGHT = "_left_slices", "_right_slices"
 
 
 class SaltedJoin:
@@ -39,7 +34,9 @@ class SaltedJoin:
         self, on: str | Sequence[str], left_probe: DataFrame, right_probe: DataFrame | None = None
     ) -> None:
         self._keys = [on] if isinstance(on, str) else list(on)
-        self._left_probe, self._right_probe = left_probe, right_probe
+        self._probes = {_LEFT: left_probe}
+        if right_probe is not None:
+            self._probes[_RIGHT] = with_values(right_probe, *self._keys)
 
     @property
     def has_hot_keys(self) -> bool:
@@ -48,62 +45,38 @@ class SaltedJoin:
 
     def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         """The rows of ``left.join(right, on, how)``."""
-        filtering = ("left_semi", "left_anti") if self._right_probe is None else ()
+        filtering = () if _RIGHT in self._probes else ("left_semi", "left_anti")
         if how not in ("inner", "left", *filtering):
             raise ValueError(f"A salted join cannot be of the type {how!r} here.")
-        if fits_broadcast(right if self._right_probe is None else self._right_probe):
+        if fits_broadcast(self._probes.get(_RIGHT, right)):
             return left.join(F.broadcast(right), self._keys, how)
         if not self.has_hot_keys:
             return left.join(right, self._keys, how)
 
-        left = self._salted(left, dealt=_LEFT_SLICES, repeated=_RIGHT_SLICES)
         right = with_values(right, *self._keys).withColumn("_matched", F.lit(True))
-        right = self._salted(right, dealt=_RIGHT_SLICES, repeated=_LEFT_SLICES)
-        salts = [f"{side}_salt" for side in (_LEFT_SLICES, _RIGHT_SLICES)]
-        joined = left.join(right.drop(_LEFT_SLICES, _RIGHT_SLICES), self._keys + salts, how)
-        if how == "left":
+        salts = [f"{side}_salt" for side in self._probes]
+        joined = self._salted(left, _LEFT).join(
+            self._salted(right, _RIGHT).drop(*self._probes), self._keys + salts, how
+        )
+        if how == "left" and _RIGHT in self._probes:
             # A key that is hot on the right has partners, even if one of its slices is empty.
-            joined = joined.where((F.col(_RIGHT_SLICES) == 1) | F.col("_matched"))
-        return joined.drop(*salts, "_matched", _LEFT_SLICES, _RIGHT_SLICES)
+            joined = joined.where((F.col(_RIGHT) == 1) | F.col("_matched"))
+        return joined.drop(*salts, *self._probes, "_matched")
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
-        probes = {_LEFT_SLICES: self._left_probe}
-        if self._right_probe is not None:
-            probes[_RIGHT_SLICES] = with_values(self._right_probe, *self._keys)
-        # Even a small side's hot key matters if a large side has partners for it.
-        if not any(map(is_large, probes.values())):
-            return None
-
-        def slices(side: str) -> Column:
-            filled = F.floor(F.sum(F.when(F.col("_side") == side, F.col("_slices")).otherwise(0)))
-            enough = F.lit(max_slices(self._left_probe.sparkSession))
-            return F.greatest(F.lit(1), F.least(filled, enough)).cast("int").alias(side)
-
-        return pin(
-            union_all(
-                draw(probe.select(*self._keys, F.lit(side).alias("_side")), _DRAWS_PER_SLICE)
-                for side, probe in probes.items()
-            )
-            .groupBy(*[F.col(key).alias(f"_hot_{key}") for key in self._keys])
-            .agg(slices(_LEFT_SLICES), slices(_RIGHT_SLICES), F.count("*").alias("_draws"))
-            .where(F.greatest(_LEFT_SLICES, _RIGHT_SLICES) > 1)
-            .orderBy(F.desc("_draws"))
-            .limit(MAX_HOT_KEYS)
-            .drop("_draws")
-        )
-
-    def _salted(self, rows: DataFrame, dealt: str, repeated: str) -> DataFrame:
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self._keys]
-        slices = {side: F.coalesce(side, F.lit(1)) for side in (dealt, repeated)}
-        # Rows are dealt by input partition. Unlike a hash of the row this also spreads identical
-        # copies, and unlike a random number it is the same when a lost task runs again.
-        return rows.join(F.broadcast(self._hot_keys), same_key, "left").select(
-            *rows.columns,
-            *[count.alias(side) for side, count in slices.items()],
-            (F.spark_partition_id() % slices[dealt]).alias(f"{dealt}_salt"),
-            F.explode(F.sequence(F.lit(0), slices[repeated] - 1)).alias(f"{repeated}_salt"),
-        )
+        return find_hot_keys(self._keys, self._probes)
+
+    def _salted(self, rows: DataFrame, own_side: str) -> DataFrame:
+        """Add each probed side's number of slices, and a salt that names one of them."""
+        rows = join_with_nulls(rows, self._hot_keys, self._keys, "left").fillna(1, [*self._probes])
+        for side in self._probes:
+            # Rows are dealt by input partition. Unlike a hash of the row this also spreads
+            # identical copies, and unlike a random number it is the same when a task runs again.
+            dealt = F.spark_partition_id() % F.col(side)
+            repeated = F.explode(F.sequence(F.lit(0), F.col(side) - 1))
+            rows = rows.withColumn(f"{side}_salt", dealt if side == own_side else repeated)
+        return rows
 
 
 def skew_join(

@@ -1,8 +1,8 @@
 """Looking backward and forward within ordered groups of any size.
 
-A window function sends each group to one task. Here a hot group is cut into slices at sampled
-positions. The window runs within each slice, and one summary row per slice carries values across
-the cuts. Without hot groups, this is the plain window.
+A window function sends each group to one task. Here the hot groups are cut into slices by a range
+partitioning. The window runs within each slice, and one summary row per slice carries values across
+the cuts. All other groups take the plain window.
 """
 
 from __future__ import annotations
@@ -12,110 +12,97 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymart.operators.hot_keys import draw, max_slices, pin
-from tallymart.operators.rows import union_all, with_values
-from tallymart.operators.sizes import is_large
+from tallymart.operators.hot_keys import find_hot_keys, max_slices
+from tallymart.operators.rows import join_with_nulls, union_all, with_values
 from tallymart.scratch import materialize
 
-# The number of cuts in all groups together, which bounds the two broadcasts below.
-MAX_CUTS = 65_535
-
-_MIN_DRAWS_PER_GROUP = 3
+Expressions = Mapping[str, Column]
 
 
 class OrderedGroups:
-    """Rows grouped by non-null ``keys`` and sorted ascending by ``order``.
+    """Rows grouped by ``keys``, null being a group too, and sorted by ``order``, nulls first.
 
-    ``probe`` is cheap to read and has these columns, distributed roughly as in the rows that will
-    be scanned. Rows that agree on all of them cannot be cut apart, so drop such copies first.
+    ``probe`` is cheap to read, and has the keys about as often as the rows that will be scanned.
     """
 
     def __init__(self, probe: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._probe, self._keys, self._order = probe, list(keys), list(order)
-        self._cuts_per_group = max_slices(probe.sparkSession) - 1
-        self._cuts = self._find_cuts() if is_large(probe) else None
+        self._hot = find_hot_keys(keys, {"_slices": probe})
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle by group early if none is hot, so that dropping copies shares that shuffle."""
-        return rows.repartition(*self._keys) if self._cuts is None else rows
+        return rows.repartition(*self._keys) if self._hot is None else rows
 
     def scan(
         self,
         rows: DataFrame,
         *,
-        before: Mapping[str, Column] | None = None,
-        after: Mapping[str, Column] | None = None,
-        sums: Mapping[str, Column] | None = None,
+        before: Expressions | None = None,
+        after: Expressions | None = None,
+        sums: Expressions | None = None,
     ) -> DataFrame:
         """Add columns that depend on the other rows of each row's group.
 
         ``before`` and ``after`` name expressions whose nearest non-null value is taken from the
         strictly earlier or later rows, and ``sums`` those that are added up over the earlier rows.
         """
-        before, after, sums = before or {}, after or {}, sums or {}
-        if self._cuts is None:
-            return rows.withColumns(_windows(self._keys, self._order, before, after, sums))
-
-        slice_keys = [*self._keys, "_slice"]
-        sliced = self._with_slice(rows if rows is self._probe else materialize(rows))
-        summary = (
-            with_values(sliced, "_slice")
-            .groupBy(*slice_keys)
-            .agg(
-                *[F.max_by(v, self._place_of(v)).alias(name) for name, v in before.items()],
-                *[F.min_by(v, self._place_of(v)).alias(name) for name, v in after.items()],
-                *[F.sum(v).alias(name) for name, v in sums.items()],
-            )
+        wanted = before or {}, after or {}, sums or {}
+        plain = _windows(self._keys, self._order, *wanted)
+        if self._hot is None:
+            return rows.withColumns(plain)
+        # The rows are read more than once, and only the probe is known to be cheap.
+        rows = rows if rows is self._probe else materialize(rows)
+        hot, others = (
+            join_with_nulls(rows, self._hot, self._keys, how) for how in ("left_semi", "left_anti")
+        )
+        return others.withColumns(plain).unionByName(self._scan_in_slices(hot, *wanted))
+
+    def _scan_in_slices(
+        self, rows: DataFrame, before: Expressions, after: Expressions, sums: Expressions
+    ) -> DataFrame:
+        filled = sum(row["_slices"] for row in self._hot.collect())
+        slices = min(filled, max_slices(rows.sparkSession))
+        sliced, slice_keys = self._cut(rows, slices), [*self._keys, "_slice"]
+        summary = sliced.groupBy(*slice_keys).agg(
+            *[F.max_by(v, self._place_of(v)).alias(name) for name, v in before.items()],
+            *[F.min_by(v, self._place_of(v)).alias(name) for name, v in after.items()],
+            *[F.sum(v).alias(name) for name, v in sums.items()],
         )
         summarized = [{name: F.col(name) for name in kind} for kind in (before, after, sums)]
         across = _windows(self._keys, ["_slice"], *summarized)
+        # At most one row per slice and one more per hot key, which bounds the broadcast.
         carried = summary.withColumns(across).select(*slice_keys, F.struct(*across).alias("_carry"))
         carry = F.col("_carry")
         return (
-            sliced.withColumns(_windows(slice_keys, self._order, before, after, sums))
-            .join(F.broadcast(carried), slice_keys, "left")
+            sliced.repartition(slices, *slice_keys)
+            .withColumns(_windows(slice_keys, self._order, before, after, sums))
+            .transform(join_with_nulls, F.broadcast(carried), slice_keys, "inner")
             .select(
                 *rows.columns,
                 *[F.coalesce(name, carry[name]).alias(name) for name in (*before, *after)],
-                *[(F.col(name) + F.zeroifnull(carry[name])).alias(name) for name in sums],
+                *[(F.col(name) + carry[name]).alias(name) for name in sums],
             )
         )
 
-    def _place_of(self, value: Column) -> Column:
-        return F.when(value.isNotNull(), F.struct(*self._order))
-
-    def _find_cuts(self) -> DataFrame | None:
-        places = with_values(self._probe, *self._keys).select(*self._keys, *self._order)
-        at_random = F.xxhash64(*places.columns, F.monotonically_increasing_id())
-        drawn = draw(places, draws_per_slice=1).withColumn("_lot", at_random)
-        lots = Window.partitionBy(*self._keys).orderBy("_lot")
-        return pin(
-            drawn.orderBy("_lot")
-            .limit(MAX_CUTS)
-            .withColumn("_turn", F.row_number().over(lots))
-            .where(F.col("_turn") <= self._cuts_per_group)
-            .groupBy(*self._keys)
-            .agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts"))
-            .where(F.size("_cuts") >= _MIN_DRAWS_PER_GROUP)
+    def _cut(self, rows: DataFrame, slices: int) -> DataFrame:
+        """Add ``_slice``, which grows along the order. It is stored, as the cuts are sampled."""
+        # The input partition, last in the order, lets a crowd of tied rows be cut too.
+        return materialize(
+            rows.withColumn("_slice", F.spark_partition_id())
+            .repartitionByRange(slices, *self._keys, *self._order, "_slice")
+            .withColumn("_slice", F.spark_partition_id())
         )
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, the number of cuts up to the row by binary search; null if uncut."""
-        found = F.col("_slice")
-        rows = rows.join(F.broadcast(self._cuts), self._keys, "left")
-        rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-        for bit in reversed(range(self._cuts_per_group.bit_length())):
-            passed = F.get("_cuts", found + (2**bit - 1)) <= F.struct(*self._order)
-            rows = rows.withColumn("_slice", found + F.when(passed, 2**bit).otherwise(0))
-        return rows.drop("_cuts")
+    def _place_of(self, value: Column) -> Column:
+        return F.when(value.isNotNull(), F.struct(*self._order))
 
 
 def _windows(
     keys: Sequence[str],
     order: Sequence[str],
-    before: Mapping[str, Column],
-    after: Mapping[str, Column],
-    sums: Mapping[str, Column],
+    before: Expressions,
+    after: Expressions,
+    sums: Expressions,
 ) -> dict[str, Column]:
     def passed_rows(ordering: Sequence[Column | str]) -> WindowSpec:
         window = Window.partitionBy(*keys).orderBy(*ordering)
@@ -143,10 +130,7 @@ def as_of_join(
     attached = [column for column in versions.columns if column not in (key, time)]
     timeline = union_all(
         [
-            # The input partition, last in the order, lets a crowd of simultaneous events be cut.
-            with_values(events, key, time).withColumns(
-                {"_is_event": F.lit(True), "_part": F.spark_partition_id()}
-            ),
+            events.withColumn("_is_event", F.lit(True)),
             with_values(versions, key, time).select(
                 key,
                 time,
@@ -156,10 +140,6 @@ def as_of_join(
             ),
         ]
     )
-    groups = OrderedGroups(timeline, [key], [time, "_is_event", *tie_breakers, "_part"])
-    matched = (
-        groups.scan(timeline, before={"_current": F.col("_version")})
-        .where("_is_event")
-        .select(*events.columns, "_current.*")
-    )
-    return union_all([matched, events.where(F.col(key).isNull() | F.col(time).isNull())])
+    groups = OrderedGroups(timeline, [key], [time, "_is_event", *tie_breakers])
+    matched = groups.scan(timeline, before={"_current": F.col("_version")})
+    return matched.where("_is_event").select(*events.columns, "_current.*")

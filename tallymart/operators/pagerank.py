@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import SaltedJoin, lookup
+from tallymart.operators.rows import union_all
 from tallymart.scratch import materialize
 from tallymart.session import shuffle_partitions, side_session
 
 _STEPS_PER_CHECKPOINT = 10
-_LINKS_PER_TASK = 100_000
+_FEWEST_LINKS_PER_TASK, _MOST_LINKS_PER_TASK = 100_000, 2_000_000
 
 # All steps are alike, so planning each anew, or compiling its code anew, would gain nothing.
 _FIXED_PLAN = {
@@ -33,39 +34,58 @@ def pagerank(
     reaches a dead end and links to every node. A step is then one join and one sum, with no total
     to fetch in between, and consecutive steps share one shuffle of the links.
     """
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    dead_ends = nodes.join(outgoing, F.col("node") == F.col("source"), "left_anti")
-    node_count, dead_end_count = max(1, nodes.count()), dead_ends.count()
+    spark = edges.sparkSession
+    outgoing = materialize(
+        union_all([nodes, edges.select(F.col("source").alias("node"), "weight")])
+        .groupBy("node")
+        .agg(F.sum("weight").alias("out_weight"), F.count("*").alias("links"))
+    )
+    node_count, dead_end_count, link_count = outgoing.agg(
+        F.count("*"), F.count_if(F.isnull("out_weight")), F.sum("links")
+    ).first()
+    if not node_count:
+        return nodes.withColumn("rank", F.lit(0.0))
+
+    tasks = {"spark.sql.shuffle.partitions": _task_count(spark, link_count)}
+    stepper = side_session(spark, _FIXED_PLAN | tasks)
+    links = materialize(_links(edges, outgoing, node_count), reader=stepper)
+    by_source = SaltedJoin(["source", "from_pool"], links)
+
+    even_share = F.when(F.col("to_pool"), dead_end_count).otherwise(1) / node_count
+    received = F.zeroifnull(F.sum(F.col("share") * F.col("rank")))
+    new_rank = ((1 - damping) * even_share + damping * received).alias("rank")
+    ranks = links.select("target", "to_pool").distinct().withColumn("rank", even_share)
+    for step in range(steps):
+        if step and step % _STEPS_PER_CHECKPOINT == 0:
+            ranks = materialize(ranks)
+        # A task's share of the ranks is bounded, so it can be hashed instead of sorting the links.
+        sources = ranks.toDF("source", "from_pool", "rank").hint("shuffle_hash")
+        ranks = by_source.join(links, sources, "left").groupBy("target", "to_pool").agg(new_rank)
+    ranks = ranks.where(~F.col("to_pool")).select(F.col("target").alias("node"), "rank")
+    return materialize(ranks, reader=spark)
 
-    between_nodes = lookup(edges, outgoing, "source", "inner").select(
+
+def _links(edges: DataFrame, outgoing: DataFrame, node_count: int) -> DataFrame:
+    """The ``share`` of its rank that each node, and the pool, hands to each node and the pool."""
+    out_weights = outgoing.select(F.col("node").alias("source"), "out_weight")
+    between_nodes = lookup(edges, out_weights, "source", "inner").select(
         "source",
         F.lit(False).alias("from_pool"),
         "target",
         (F.col("weight") / F.col("out_weight")).alias("share"),
     )
-    from_pool = nodes.select(F.lit(0), F.lit(True), "node", F.lit(1 / node_count))
+    from_pool = outgoing.select(F.lit(0), F.lit(True), "node", F.lit(1 / node_count))
     to_nodes = between_nodes.union(from_pool).withColumn("to_pool", F.lit(False))
+    dead_ends = outgoing.where(F.isnull("out_weight")).select(F.col("node").alias("target"))
     to_pool = (
-        lookup(to_nodes, dead_ends.toDF("target"), "target", "left_semi", probe=edges)
+        lookup(to_nodes, dead_ends, "target", "left_semi", probe=edges)
         .groupBy("source", "from_pool")
         .agg(F.sum("share").alias("share"), F.lit(0).alias("target"), F.lit(True).alias("to_pool"))
     )
-    spark = edges.sparkSession
-    tasks = min(shuffle_partitions(spark), (edges.count() + node_count) // _LINKS_PER_TASK + 2)
-    stepper = side_session(spark, {**_FIXED_PLAN, "spark.sql.shuffle.partitions": tasks})
-    links = materialize(to_nodes.unionByName(to_pool), reader=stepper)
-    by_source = SaltedJoin(["source", "from_pool"], links)
+    return to_nodes.unionByName(to_pool)
 
-    even_share = F.when(F.col("to_pool"), dead_end_count).otherwise(1) / node_count
-    ranks = links.select("target", "to_pool").distinct().withColumn("rank", even_share)
-    received = F.zeroifnull(F.sum(F.col("share") * F.col("rank")))
-    for step in range(steps):
-        if step and step % _STEPS_PER_CHECKPOINT == 0:
-            ranks = materialize(ranks)
-        ranks = (
-            by_source.join(links, ranks.toDF("source", "from_pool", "rank"), "left")
-            .groupBy("target", "to_pool")
-            .agg(((1 - damping) * even_share + damping * received).alias("rank"))
-        )
-    ranks = ranks.where(~F.col("to_pool")).select(F.col("target").alias("node"), "rank")
-    return materialize(ranks, reader=spark)
+
+def _task_count(spark: SparkSession, links: int) -> int:
+    """The session's number of shuffle tasks, unless they would be tiny or huge."""
+    worthwhile = min(shuffle_partitions(spark), links // _FEWEST_LINKS_PER_TASK + 2)
+    return max(worthwhile, links // _MOST_LINKS_PER_TASK + 1)

@@ -20,9 +20,11 @@ def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(and_, [F.col(column).isNotNull() for column in columns]))
 
 
-def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``keys`` in its columns, with nulls equal."""
-    return _filter_by(rows, keys, "left_semi")
+def join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join in which null keys equal each other."""
+    renamed = {key: f"_other_{key}" for key in on}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
 
     Unlike ``subtract``, this drops copies before the join, so that they are not shuffled.
     """
-    return _filter_by(rows.distinct(), seen, "left_anti")
+    return join_with_nulls(rows.distinct(), seen, seen.columns, "left_anti")
 
 
 def latest_rows(rows: DataFrame, keys: str | Sequence[str], load_time: str) -> DataFrame:
@@ -64,8 +66,3 @@ def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
         )
         .where(F.col("old_count") != F.col("new_count"))
     )
-
-
-def _filter_by(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    same = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in others.columns]
-    return rows.join(others.toDF(*[f"_other_{name}" for name in others.columns]), same, how)

@@ -31,8 +31,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate for ``rows`` is within the session's broadcast limit."""
     limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", limit.lower()).groups()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    most = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return most >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= most
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.money import REPORTING_FACTOR, reported_amount
-from tallymart.operators.joins import lookup, skew_join
+from tallymart.operators.joins import SaltedJoin, lookup, skew_join
 from tallymart.operators.sizes import measured
 from tallymart.plans.staging import Shop
 from tallymart.quality.contracts import Contract
@@ -67,11 +67,13 @@ def customer_dimension(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return with_activity(customers, customer_activity(orders))
 
 
-def with_payments(
-    orders: DataFrame, payments: DataFrame, probe: DataFrame | None = None
-) -> DataFrame:
-    """Each order row with each of its payments, whatever their state; once if it has none."""
-    return skew_join(orders, payments.drop("state"), "order_id", "left", left_probe=probe)
+def with_payments(orders: DataFrame, payments: DataFrame, *probes: DataFrame) -> DataFrame:
+    """Each order row with each of its payments, whatever their state; once if it has none.
+
+    Two ``probes`` may stand in for the two sides in the search for hot orders.
+    """
+    by_order = SaltedJoin("order_id", *(probes or (orders, payments)))
+    return by_order.join(orders, payments.drop("state"), "left")
 
 
 def order_facts(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def report_rows(shop: Shop) -> DataFrame:
     """
     dimension = customer_dimension(shop.customers, shop.orders)
     orders = _with_customers(shop.orders, dimension, shop.customers)
-    return _as_report(with_payments(orders, shop.payments, probe=shop.orders))
+    return _as_report(with_payments(orders, shop.payments, shop.orders, shop.payments))
 
 
 def report_totals(shop: Shop, by: Sequence[str] = ()) -> DataFrame:

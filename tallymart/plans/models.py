@@ -99,7 +99,10 @@ class Project:
     def define(self, name: str) -> DataFrame:
         """A model's query over its sources, the views it reads and the tables as stored."""
         model = MODELS[name]
-        inputs = [read_source(self.spark, self.source_dir, source) for source in model.sources]
+        inputs = [
+            read_source(self.spark, self.source_dir, source, with_extras=SOURCES[source].open_ended)
+            for source in model.sources
+        ]
         inputs += [self.read(parent) for parent in model.models]
         return model.define(*(inputs or [self.spark]))
 

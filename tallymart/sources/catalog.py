@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 class Source:
     """A raw table. No column is assumed to be unique or filled.
 
-    An ``open_ended`` source may gain columns, which its readers then see.
+    An ``open_ended`` source may gain columns, which the models that copy it then pass on.
     """
 
     schema: str
@@ -72,19 +72,25 @@ SOURCES = {
 }
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read a source by its logical name, with its declared schema.
+def read_source(
+    spark: SparkSession, source_dir: str, name: str, *, with_extras: bool = False
+) -> DataFrame:
+    """Read a source by its logical name, with its declared schema and perhaps any further columns.
 
     It lies in ``<source_dir>/<name>.parquet``, unless the session names a catalog table in
     ``spark.tallymart.source.<name>.table``, or other files in the like setting ending in ``.path``.
     """
-    source = SOURCES[name]
-    setting = f"spark.tallymart.source.{name}"
+    schema, setting = SOURCES[name].schema, f"spark.tallymart.source.{name}"
+    path = spark.conf.get(f"{setting}.path", f"{source_dir}/{name}.parquet")
     if table := spark.conf.get(f"{setting}.table", None):
         rows = spark.table(table)
-        return rows if source.open_ended else rows.to(StructType.fromDDL(source.schema))
-    reader = spark.read if source.open_ended else spark.read.schema(source.schema)
-    return reader.parquet(spark.conf.get(f"{setting}.path", f"{source_dir}/{name}.parquet"))
+    elif with_extras:
+        rows = spark.read.parquet(path, mergeSchema=True)
+    else:
+        return spark.read.schema(schema).parquet(path)
+    fields = {field.name.lower(): field for field in rows.schema} if with_extras else {}
+    fields |= {field.name: field for field in StructType.fromDDL(schema)}
+    return rows.to(StructType(list(fields.values())))
 
 
 def stream_source(spark: SparkSession, inbox: str, name: str) -> DataFrame:

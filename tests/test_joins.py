@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallymart.operators import joins
+from tallymart.operators import hot_keys
 from tallymart.operators import prefilter as prefilters
 from tallymart.operators.hot_keys import SLICE_ROWS_SETTING
 from tallymart.operators.joins import beside_least, lookup, skew_join
@@ -43,7 +43,7 @@ def test_lookups_equal_plain_joins(spark, at_either_size, how):
 
 
 def test_hot_keys_beyond_the_broadcast_bound_lose_no_rows(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 1)
     left, right = keyed(spark, "a", {1: 60, 2: 50, 3: 1}), keyed(spark, "b", {1: 1, 2: 2, 3: 55})
     assert bag(skew_join(left, right, "key", "left")) == bag(left.join(right, "key", "left"))
 

@@ -17,6 +17,7 @@ from tallymart.quality.declared import not_null, run_checks, unique
 from tallymart.quality.freshness import freshness
 from tallymart.session import small_frame
 from tallymart.sinks.tables import Warehouse
+from tallymart.sources.catalog import SOURCES, read_source
 from tests.support import Stopped, bag, run_sql, settings, stopping_at_commit, tuples, write_sources
 
 LOADED = datetime(2018, 4, 1)
@@ -96,10 +97,20 @@ def test_models_behind_a_missing_source_are_skipped(spark, shop_dir, tmp_path):
     assert failed == {"fct_orders": "skipped", "order_analytics": "skipped"}
 
 
-def test_a_source_may_lie_in_the_catalog_and_gain_columns(spark, shop_dir):
-    spark.range(2).withColumn("region", F.lit("west")).createOrReplaceTempView("synced")
-    with settings(spark, {"spark.tallymart.source.revenue.table": "synced"}):
-        assert tuples(build.revenue_passthrough(spark, shop_dir)) == [(0, "west"), (1, "west")]
+def test_a_source_may_lie_in_the_catalog(spark, shop_dir):
+    customers = read_source(spark, shop_dir, "raw_customers")
+    customers.select(F.lit("west").alias("region"), "*").createOrReplaceTempView("synced")
+    with settings(spark, {"spark.tallymart.source.raw_customers.table": "synced"}):
+        assert bag(read_source(spark, "elsewhere", "raw_customers")) == bag(CUSTOMERS)
+
+
+def test_a_column_that_only_newer_files_have_is_passed_through(spark, tmp_path):
+    source_dir = write_sources(tmp_path, trigger_new_orders=[(1, LOADED)])
+    wider = SOURCES["trigger_new_orders"].schema + ", region string"
+    newer = small_frame(spark, [(2, LOADED, "west")], wider)
+    newer.write.parquet(f"{source_dir}/trigger_new_orders.parquet", mode="append")
+    copied = build.downstream_orders(spark, source_dir)
+    assert bag(copied) == bag([(1, LOADED, None), (2, LOADED, "west")])
 
 
 def test_only_models_with_fresher_sources_are_rebuilt(spark, tmp_path, shop_dir, output_dir):
