@@ -1,25 +1,29 @@
-"""Deciding which customer accounts belong to the same person.
+"""Deciding which customer records belong to the same person.
 
-Accounts are candidates if they have lived at the same place, typos aside, and have compatible
-names. Whether that is more than coincidence depends on how common the name is and how many accounts
-the place has: two 'Ann B.' in one flat are one person, two at a pickup depot are not. Name
-frequencies are counted, and the rate of second accounts is learned without labels by expectation
-maximisation, as in the model of Fellegi and Sunter (1969).
+Records with one customer id are one account. Accounts are candidates if they have lived at the
+same place, typos aside, and have compatible names. Whether that is more than coincidence depends
+on how common the name is and how many accounts the place has: two 'Ann B.' in one flat are one
+person, two at a pickup depot are not. Name frequencies are counted, and the rate of second accounts
+is learned without labels by expectation maximisation, as in the model of Fellegi and Sunter (1969).
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.keys import surrogate_key
 from tallymart.identity.addresses import find_typos, link_by_value, residences
 from tallymart.operators.components import connected_components
-from tallymart.operators.joins import lookup, skew_join
+from tallymart.operators.joins import lookup
 from tallymart.operators.rows import with_values
 from tallymart.operators.similarity import typo_pairs
-from tallymart.operators.sizes import spread
+from tallymart.operators.sizes import measured, spread
+from tallymart.plans.staging import stage_customers
 from tallymart.scratch import materialize
+from tallymart.session import in_parallel
 from tallymart.sources.catalog import read_source
 
 MIN_PROBABILITY = 0.9
@@ -33,70 +37,69 @@ _PRIOR_MATCHES, _PRIOR_PAIRS = 1, 10
 _EM_STEPS = 100
 
 
+def score_account_pairs(raw_customers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The candidates ``customer_a`` and ``customer_b``, with the ``probability`` of a match."""
+    preparations = [partial(_names, raw_customers), partial(_places, addresses)]
+    names, places = in_parallel(addresses.sparkSession, preparations)
+    residents = materialize(lookup(places, names, "customer_id", "inner"))
+    households = materialize(residents.groupBy("place").count().where(F.col("count") > 1))
+    sharing = lookup(residents, households, "place", "left_semi")
+    candidates = materialize(_with_coincidence(_candidates(sharing), names, households))
+    housemates = households.agg(F.sum(F.col("count") - 1)).first()[0] or 0
+    probability = _learn_probability(candidates, housemates)
+    return candidates.select("customer_a", "customer_b", probability.alias("probability"))
+
+
 def resolve_customers(
     raw_customers: DataFrame, addresses: DataFrame, min_probability: float = MIN_PROBABILITY
 ) -> DataFrame:
-    """One row per customer id, with the person it belongs to.
+    """Each distinct staged customer record, with an ``entity_key`` to use instead of ``surr_col``.
 
-    ``entity_id`` is that person's smallest customer id, ``entity_key`` a surrogate key made from it
-    and ``entity_size`` the number of their accounts. ``match_probability`` is that of the account's
-    best candidate, merged or not, and null without one.
+    ``entity_id`` is the person's smallest customer id and ``accounts`` the number of their ids.
+    ``match_probability`` is that of the account's best candidate, merged or not, and null without
+    one. A record without an id has no addresses to go by, so it stays a person of its own.
     """
-    names = _names(raw_customers)
-    residents = materialize(skew_join(_places(addresses), names, "customer_id"))
-    households = materialize(
-        residents.groupBy("place")
-        .agg(F.count_distinct("customer_id").alias("accounts"))
-        .where(F.col("accounts") > 1)
-    )
-    sharing = lookup(residents, households, "place", "left_semi")
-    candidates = materialize(_with_coincidence(_candidates(sharing), names, households))
-    housemates = households.agg(F.sum(F.col("accounts") - 1)).first()[0] or 0
-    pairs = candidates.withColumn("probability", _learn_probability(candidates, housemates))
-
-    both = ("customer_a", "customer_b")
+    pairs, both = score_account_pairs(raw_customers, addresses), ("customer_a", "customer_b")
     matches = pairs.where(F.col("probability") >= min_probability).select(*both)
     people = connected_components(matches).withColumnRenamed("node", "customer_id")
-    best = (
+    judged = (
         pairs.select(F.explode(F.array(*both)).alias("customer_id"), "probability")
         .groupBy("customer_id")
         .agg(F.max("probability").alias("match_probability"))
+        .join(people, "customer_id", "left")
     )
+    records = stage_customers(raw_customers)
     entity = F.coalesce("component", "customer_id")
-    return (
-        with_values(raw_customers, "id")
-        .select(F.col("id").alias("customer_id"))
-        .distinct()
-        .join(people, "customer_id", "left")
-        .join(best, "customer_id", "left")
-        .select(
-            "customer_id",
-            entity.alias("entity_id"),
-            surrogate_key(entity).alias("entity_key"),
-            F.coalesce("size", F.lit(1)).alias("entity_size"),
-            "match_probability",
-        )
+    identity = F.coalesce(entity.cast("string"), F.to_json(F.array("first_name", "last_name")))
+    return lookup(records.distinct(), measured(judged), "customer_id", probe=records).select(
+        *records.columns,
+        surrogate_key(identity).alias("entity_key"),
+        entity.alias("entity_id"),
+        F.coalesce("size", entity.isNotNull().cast("bigint")).alias("accounts"),
+        "match_probability",
     )
 
 
-def customer_entity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each customer a key that tells namesakes apart and unites one person's accounts."""
+def customer_entity_resolution(
+    spark: SparkSession, source_dir: str, min_probability: float = MIN_PROBABILITY
+) -> DataFrame:
+    """Give each customer record a key that tells namesakes apart and unites a person's records."""
     customers = read_source(spark, source_dir, "raw_customers")
-    return resolve_customers(customers, read_source(spark, source_dir, "addresses"))
+    addresses = read_source(spark, source_dir, "addresses")
+    return resolve_customers(customers, addresses, min_probability)
 
 
 def _names(raw_customers: DataFrame) -> DataFrame:
-    """Each account's names, reduced to their lower-case letters."""
-
-    def letters(name: str) -> Column:
-        return F.regexp_replace(F.lower(name), r"\P{L}", "")
-
-    names = with_values(spread(raw_customers), "id").select(
+    """Each account's fullest name, reduced to its lower-case letters."""
+    first, last = F.col("first"), F.col("last")
+    letters = with_values(spread(raw_customers), *raw_customers.columns).select(
         F.col("id").alias("customer_id"),
-        letters("first_name").alias("first"),
-        letters("last_name").alias("last"),
+        *[F.regexp_replace(F.lower(f"{n}_name"), r"\P{L}", "").alias(n) for n in ("first", "last")],
     )
-    return materialize(names.distinct()).where((F.col("first") != "") & (F.col("last") != ""))
+    fullest = F.max(F.struct(F.length(first) * F.length(last), first, last)).alias("name")
+    names = letters.groupBy("customer_id").agg(fullest)
+    stored = materialize(names.select("customer_id", "name.first", "name.last"))
+    return stored.where((first != "") & (last != ""))
 
 
 def _places(addresses: DataFrame) -> DataFrame:
@@ -129,7 +132,6 @@ def _candidates(residents: DataFrame) -> DataFrame:
         identical.withColumn("edits", F.lit(0))
         .union(typo_pairs(spellings))
         .toDF("a", "b", "edits")
-        .where(F.col("a.customer_id") != F.col("b.customer_id"))
         .where((shorter_last == 1) | (F.levenshtein("a.last", "b.last", 1) >= 0))
     )
 

@@ -9,11 +9,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.learning.scores import Quality, linear_score
+from tallymart.learning.scores import Quality, linear_score, on_grid
 from tallymart.scratch import materialize
 
-_FEATURE_DECIMALS = 1
-_SCORE_DECIMALS = 4
+_FEATURE_STEP = 0.1
+_SCORE_STEP = 0.0001
 
 
 def fit_probability(training: DataFrame, features: Mapping[str, Column], label: str) -> Column:
@@ -23,9 +23,9 @@ def fit_probability(training: DataFrame, features: Mapping[str, Column], label:
     equal at that precision are merged into one weighted example, so the optimiser's many passes
     read a small table instead of the history.
     """
-    rounded = [F.round(x.cast("double"), _FEATURE_DECIMALS).alias(n) for n, x in features.items()]
+    snapped = [on_grid(value, _FEATURE_STEP).alias(name) for name, value in features.items()]
     examples = materialize(
-        training.groupBy(*rounded, F.col(label).cast("double").alias("label")).count()
+        training.groupBy(*snapped, F.col(label).cast("double").alias("label")).count()
     )
     rows, positives = examples.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
     if not rows or positives in (0, rows):
@@ -42,7 +42,7 @@ def classifier_quality(scored: DataFrame, label: str, probability: str) -> Quali
     Scores are counted in 10,001 bins, which is all that leaves the executors.
     """
     bins = sorted(
-        scored.groupBy(F.round(probability, _SCORE_DECIMALS))
+        scored.groupBy(on_grid(F.col(probability), _SCORE_STEP))
         .agg(F.count_if(label), F.count_if(~F.col(label)))
         .collect()
     )

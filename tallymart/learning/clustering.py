@@ -10,11 +10,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.learning.scores import on_grid
 from tallymart.scratch import materialize
 from tallymart.session import in_parallel
 
 _RESTARTS = 3
-_GRID_DECIMALS = 1
+_GRID_STEP = 0.1
 _NO_SPREAD = 1e-12
 
 
@@ -35,7 +36,7 @@ def fit_clusters(rows: DataFrame, point: Sequence[Column], clusters: int) -> Col
     is kept.
     """
     cells = materialize(
-        rows.groupBy(*[F.round(x, _GRID_DECIMALS).alias(f"x{i}") for i, x in enumerate(point)]).agg(
+        rows.groupBy(*[on_grid(x, _GRID_STEP).alias(f"x{i}") for i, x in enumerate(point)]).agg(
             F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight")
         )
     ).select(array_to_vector(F.col("mean")).alias("features"), "weight")

@@ -15,6 +15,11 @@ log = logging.getLogger(__name__)
 Quality = dict[str, float | None]
 
 
+def on_grid(value: Column, step: float) -> Column:
+    """The nearest multiple of ``step``, in floating point, which is far cheaper than decimals."""
+    return F.rint(value / step) * step
+
+
 def linear_score(features: Iterable[Column], weights: Iterable[float], intercept: float) -> Column:
     """A fitted linear model as a plain expression, which Spark compiles into the query."""
     return sum((x * float(w) for x, w in zip(features, weights, strict=True)), F.lit(intercept))

@@ -31,12 +31,12 @@ def prefilter(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     """
     if not any(map(is_large, tables)):
         return list(tables)
-    key_count = keys.count()
+    code = F.xxhash64(*keys.columns)
+    key_count = keys.agg(F.approx_count_distinct(code, rsd=0.1)).first()[0]
     if key_count > MAX_WORDS * _MAX_KEYS_PER_WORD:
         return list(tables)
 
     # Six bits of the hash choose each of the key's bits, and the others choose its word.
-    code = F.xxhash64(*keys.columns)
     words = min(MAX_WORDS, key_count // _KEYS_PER_WORD + 1)
     word = F.pmod(F.shiftright(code, 6 * _BITS_PER_KEY), F.lit(words))
     bits = [_bit(F.shiftright(code, 6 * i).bitwiseAND(63)) for i in range(_BITS_PER_KEY)]

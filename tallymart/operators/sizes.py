@@ -10,7 +10,7 @@ from tallymart.scratch import materialize
 
 # An input up to this size is less than one task's work, so no care is taken over how it is spread.
 LARGE_INPUT_SETTING = "spark.tallymart.largeInputBytes"
-DEFAULT_LARGE_INPUT_BYTES = 16 * 1024 * 1024
+DEFAULT_LARGE_INPUT_BYTES = 8 * 1024 * 1024
 
 _COSTLY_BYTES_PER_TASK = 128 * 1024
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.money import REPORTING_FACTOR, reported_amount
-from tallymart.operators.joins import SaltedJoin, lookup, skew_join
-from tallymart.operators.sizes import measured
+from tallymart.operators.joins import lookup, skew_join
+from tallymart.operators.sizes import fits_broadcast, measured
 from tallymart.plans.staging import Shop
 from tallymart.quality.contracts import Contract
 
@@ -67,13 +67,11 @@ def customer_dimension(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return with_activity(customers, customer_activity(orders))
 
 
-def with_payments(orders: DataFrame, payments: DataFrame, *probes: DataFrame) -> DataFrame:
-    """Each order row with each of its payments, whatever their state; once if it has none.
-
-    Two ``probes`` may stand in for the two sides in the search for hot orders.
-    """
-    by_order = SaltedJoin("order_id", *(probes or (orders, payments)))
-    return by_order.join(orders, payments.drop("state"), "left")
+def with_payments(
+    orders: DataFrame, payments: DataFrame, order_probe: DataFrame | None = None
+) -> DataFrame:
+    """Each order row with each of its payments, whatever their state; once if it has none."""
+    return skew_join(orders, payments.drop("state"), "order_id", "left", left_probe=order_probe)
 
 
 def order_facts(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -89,11 +87,15 @@ def report_from_marts(facts: DataFrame, dimension: DataFrame, customers: DataFra
 def report_rows(shop: Shop) -> DataFrame:
     """The reporting table straight from staging.
 
-    Customers are attached first, while there is still only one row per order to shuffle.
+    Customers that can be broadcast are attached last, so that their names are never shuffled.
+    Otherwise they come first, while there is still only one row per order to shuffle.
     """
-    dimension = customer_dimension(shop.customers, shop.orders)
-    orders = _with_customers(shop.orders, dimension, shop.customers)
-    return _as_report(with_payments(orders, shop.payments, shop.orders, shop.payments))
+    customers, orders, payments = shop
+    dimension = customer_dimension(customers, orders)
+    if fits_broadcast(customers):
+        return report_from_marts(order_facts(orders, payments), dimension, customers)
+    named = _with_customers(orders, dimension, customers)
+    return _as_report(with_payments(named, payments, order_probe=orders))
 
 
 def report_totals(shop: Shop, by: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_of
-from tallymart.operators.joins import lookup
 from tallymart.plans.marts import REPORT_CONTRACT, report_rows, report_totals
 from tallymart.plans.staging import Shop, has_unlisted_method, has_unlisted_state, read_shop
 from tallymart.scratch import materialize
@@ -58,7 +57,9 @@ def publish_audited_days(
     Returns the audit, with each day's number of rows read back from the published table.
     """
     audit = materialize(audit_days(shop, max_bad_percent))
-    judged = lookup(report_rows(shop), audit.select("order_date", "status"), "order_date")
+    # One row per day: the calendar bounds this broadcast, however many orders there are.
+    days = F.broadcast(audit.select("order_date", "status"))
+    judged = report_rows(shop).join(days, "order_date", "left")
     fit = (F.col("status") == "published") & REPORT_CONTRACT.is_met()
     REPORT_CONTRACT.publish_apart(judged.withColumn("fit", fit).drop("status"), published, withheld)
 

@@ -27,6 +27,8 @@ Transform = Callable[[DataFrame], DataFrame]
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_COMPACTED = "data/compacted-"
+
 
 class Partitioning(NamedTuple):
     """Subfolders ``<name>=<value>`` by a date or boolean that is computed from each row.
@@ -131,6 +133,14 @@ class Table:
         kept = [folder for folder in base.folders if not self._may_hold(folder, partitions)]
         return self._commit(base, kept, change(stored), progress)
 
+    def compact(self) -> Table:
+        """Rewrite, in well-sized files, what has been added since the last compaction."""
+        schema, base = self.schema, self._known
+        kept = [folder for folder in base.folders if folder.startswith(_COMPACTED)]
+        recent = self.read_draft(Draft(schema, [f for f in base.folders if f not in kept]))
+        rewritten = self._write(recent.hint("rebalance"), self.partitioning, _COMPACTED)
+        return self._commit(base, kept, Draft(schema, rewritten), {})
+
     def note(self, **progress: Any) -> Table:
         """Add to the progress of an existing table without changing its rows."""
         return self.append(Draft(self.schema, []), **progress)
@@ -173,8 +183,10 @@ class Table:
             self._known = _Commit(**json.loads(self._folder.read_text(_commit_name(number))))
         return self._known
 
-    def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> list[str]:
-        with self._folder.new_entry("data/") as written:
+    def _write(
+        self, rows: DataFrame, partitioning: Partitioning | None, prefix: str = "data/"
+    ) -> list[str]:
+        with self._folder.new_entry(prefix) as written:
             if not partitioning:
                 rows.write.parquet(self._folder.path(written))
                 return [written]
@@ -204,12 +216,12 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark, self._output_dir = spark, output_dir
+        self._default_name = f"tallymart-output-{uuid.uuid4().hex}"
 
     def path(self, name: str) -> str:
         """The path of a table or export."""
-        if not self._output_dir:
-            self._output_dir = f"{checkpoint_dir(self.spark)}/tallymart-output-{uuid.uuid4().hex}"
-        return f"{self._output_dir}/{name}"
+        root = self._output_dir or f"{checkpoint_dir(self.spark)}/{self._default_name}"
+        return f"{root}/{name}"
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         """The table of this name, which need not exist yet."""

@@ -8,7 +8,7 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import CancelledError, ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import chain, repeat
 
@@ -74,7 +74,8 @@ class Load:
 def plan_loads(control: DataFrame) -> list[Load]:
     """The control rows in lower case, ordered by target and then source, with nulls last."""
     columns = ("target_schema", "target_table", "source_schema", "source_table")
-    rows = control.select(*[F.lower(name) for name in columns]).take(MAX_CONTROL_ROWS + 1)
+    given = control.select(*columns).take(MAX_CONTROL_ROWS + 1)
+    rows = [tuple(name and name.lower() for name in row) for row in given]
     if len(rows) > MAX_CONTROL_ROWS:
         raise ValueError(f"The control table has more than {MAX_CONTROL_ROWS} rows.")
     log.info("The control table has %d rows.", len(rows))
@@ -194,16 +195,17 @@ class _Run:
         log.info("Loading as run %s.", run_id)
         self._resolve, self._warehouse, self._key = resolve, warehouse, _progress_key(run_id)
         self._layouts: dict[str, StructType] = {}
+        self._failed_steps: list[int] = []
 
     def carry_out(self, loads: list[Load]) -> list[list[int]]:
         """The rows added, and the target's new size, for each load before the first failure."""
-        copy = inheritable_thread_target(self._warehouse.spark)(Table.write_draft)
+        copy = inheritable_thread_target(self._warehouse.spark)(self._copy)
         started, loaded, failure = [], [], None
         with ThreadPoolExecutor(CONCURRENT_COPIES) as pool:
             try:
                 for load in loads:
                     table, rows = self._prepare(load)
-                    copying = None if rows is None else pool.submit(copy, table, rows)
+                    copying = None if rows is None else pool.submit(copy, load, table, rows)
                     started.append((load, table, copying))
             except _LOAD_ERRORS as error:
                 failure = error
@@ -236,6 +238,15 @@ class _Run:
             raise ValueError(f"The source has the types {offered}, the target {needed}.")
         return table, rows.toDF(*layout.names)
 
+    def _copy(self, load: Load, table: Table, rows: DataFrame) -> Draft:
+        if any(step < load.step for step in self._failed_steps):
+            raise CancelledError
+        try:
+            return table.write_draft(rows)
+        except _LOAD_ERRORS:
+            self._failed_steps.append(load.step)
+            raise
+
     def _commit(self, load: Load, table: Table, copied: Draft) -> None:
         added = table.read_draft(copied).count()
         size = table.progress.get("row_count", 0) + added

@@ -8,7 +8,6 @@ counts exactly once even if it is written to several tables. No job drops rows f
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymart.incremental.progress import Increment
@@ -17,6 +16,9 @@ from tallymart.session import side_session
 from tallymart.sinks.tables import Draft, Table, Warehouse
 from tallymart.sources.catalog import stream_source
 
+# A table that grows by a folder per batch has its small files merged this often.
+BATCHES_PER_COMPACTION = 200
+
 
 class StreamJob:
     """Keeps the table ``name`` of a warehouse up to date from arriving files of its ``sources``.
@@ -36,12 +38,9 @@ class StreamJob:
         self.spark, self.warehouse = warehouse.spark, warehouse
         self.table = warehouse.table(self.name)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """The streaming query whose batches ``store`` gets; by default the arriving rows.
-
-        With several sources, ``rows`` has a struct column for each, of which one is filled.
-        """
-        return rows
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        """The streaming query, over one stream per source, whose batches ``store`` gets."""
+        return union_all(streams)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Write a batch. After a stop, this is called again for the batch that was under way."""
@@ -56,11 +55,8 @@ class StreamJob:
         spark = self.spark
         if self.state_partitions:
             spark = side_session(spark, {"spark.sql.shuffle.partitions": self.state_partitions})
-        streams = {name: stream_source(spark, inbox, name) for name in self.sources}
-        if len(streams) > 1:
-            streams = {name: s.select(F.struct("*").alias(name)) for name, s in streams.items()}
         return (
-            self.transform(union_all(streams.values()))
+            self.transform(*[stream_source(spark, inbox, name) for name in self.sources])
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
             .foreachBatch(self.store)
@@ -79,19 +75,17 @@ def is_due(table: Table, batch_id: int) -> bool:
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows, unless the table already has them."""
     if is_due(table, batch_id):
-        table.append(rows, batch_id=batch_id)
+        _tidied(table, batch_id).append(rows, batch_id=batch_id)
 
 
 def remember(table: Table, rows: DataFrame, batch_id: int) -> Increment:
     """Append a batch's rows once, and read back those of earlier batches and of this one."""
     if is_due(table, batch_id):
-        draft = table.write_draft(rows)
-        table.append(draft, batch_id=batch_id, batch_folders=draft.folders)
-    latest = table.progress["batch_folders"]
-    earlier = [folder for folder in table.folders if folder not in latest]
-    return Increment(*[table.read_draft(Draft(table.schema, part)) for part in (earlier, latest)])
+        earlier, draft = _tidied(table, batch_id).folders, table.write_draft(rows)
+        table.append(draft, batch_id=batch_id, old_and_new=[earlier, draft.folders])
+    parts = [Draft(table.schema, folders) for folders in table.progress["old_and_new"]]
+    return Increment(*map(table.read_draft, parts))
 
 
-def rows_of(batch: DataFrame, source: str) -> DataFrame:
-    """One source's rows in a batch from several."""
-    return batch.where(F.col(source).isNotNull()).select(f"{source}.*")
+def _tidied(table: Table, batch_id: int) -> Table:
+    return table.compact() if batch_id and batch_id % BATCHES_PER_COMPACTION == 0 else table

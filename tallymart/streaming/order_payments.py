@@ -17,11 +17,11 @@ from tallymart.functions.dates import day_of, moment
 from tallymart.incremental.facts import extend_facts, growing_fact_table
 from tallymart.incremental.progress import Increment
 from tallymart.operators.prefilter import prefilter
-from tallymart.operators.rows import with_values
-from tallymart.plans.staging import is_settled_charge
+from tallymart.operators.rows import union_all, with_values
+from tallymart.plans.staging import is_settled_charge, stage_orders
 from tallymart.session import in_parallel
 from tallymart.sinks.tables import Warehouse
-from tallymart.streaming.job import StreamJob, is_due, remember, rows_of
+from tallymart.streaming.job import StreamJob, is_due, remember
 from tallymart.streaming.replay import replay
 
 DAYS_TO_PAY = 7
@@ -37,10 +37,14 @@ class LiveOrderFacts(StreamJob):
         super().__init__(warehouse)
         self.table = growing_fact_table(warehouse, self.name)
 
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        wrapped = [F.struct("*").alias(source) for source in self.sources]
+        return union_all(rows.select(row) for rows, row in zip(streams, wrapped, strict=True))
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         def keep(source: str) -> Increment:
-            arrived = self.warehouse.table(f"{self.name}_{source}")
-            return remember(arrived, rows_of(batch, source), batch_id)
+            rows = with_values(batch, source).select(f"{source}.*")
+            return remember(self.warehouse.table(f"{self.name}_{source}"), rows, batch_id)
 
         if is_due(self.table, batch_id):
             orders, payments = in_parallel(self.spark, [partial(keep, s) for s in self.sources])
@@ -63,17 +67,18 @@ class UnpaidOrders(StreamJob):
         self.today = today
         self.charge_days = warehouse.table(f"{self.name}_charge_days")
 
+    def transform(self, raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
+        orders = stage_orders(raw_orders).select("order_id", "order_date")
+        charges = raw_payments.where(is_settled_charge()).select("order_id", "created")
+        return with_values(union_all([orders, charges]), "order_id")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not is_due(self.table, batch_id):
             return
-        charged = rows_of(batch, "raw_payment").where(is_settled_charge())
-        charge_days = with_values(charged, "order_id", "created").select("order_id", "created")
-        charges = remember(self.charge_days, charge_days.distinct(), batch_id)
-        orders = with_values(rows_of(batch, "raw_orders"), "id", "order_date").select(
-            F.col("id").alias("order_id"),
-            "order_date",
-            F.date_add("order_date", DAYS_TO_PAY).alias("due_date"),
-        )
+        charged = with_values(batch, "created").select("order_id", "created")
+        charges = remember(self.charge_days, charged.distinct(), batch_id)
+        due_date = F.date_add("order_date", DAYS_TO_PAY).alias("due_date")
+        orders = with_values(batch, "order_date").select("order_id", "order_date", due_date)
         # The stored orders have already been compared with the earlier charges.
         [earlier] = prefilter(orders.select("order_id"), charges.old)
         paid = earlier.union(charges.new).toDF("paid_order", "created")

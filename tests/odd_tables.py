@@ -81,9 +81,10 @@ def odd_tables(seed=1):
     def key(count):
         return 1 if chance.random() < 1 / 3 else pick([*range(2, count), 2**40])
 
-    def table(count, row):
+    def table(count, row, blank_id=None):
         rows = [row() for _ in range(count)]
-        return rows + chance.sample(rows, count // 8)
+        blanks = [(blank_id, *rows[0][1:]), (blank_id, *[None] * len(rows[0][1:]))]
+        return rows + chance.sample(rows, count // 8) + blanks * 2
 
     def payment():
         return (
@@ -110,7 +111,7 @@ def odd_tables(seed=1):
             110, lambda: (key(60), key(30), pick(DAYS), pick(STATES), pick(order_times))
         ),
         "raw_payment": table(260, payment),
-        "revenue": table(120, entry),
+        "revenue": table(120, entry, blank_id=99),
         "trigger_new_orders": table(30, lambda: (key(70), pick(TIMES))),
         "payment_landing": [(n, f"day-{n % 4}.jsonl", line()) for n in range(60)],
         "addresses": [(n, key(30), pick(ADDRESSES), pick(order_times)) for n in range(90)],

@@ -7,6 +7,7 @@ import pytest
 from tallymart.identity.addresses import address_near_duplicates, customer_address_clusters
 from tallymart.identity.people import customer_entity_resolution
 from tallymart.identity.sql import NEAR_DUPLICATES_SQL, STANDARD_ADDRESSES_SQL
+from tallymart.plans.sql import STAGED_CUSTOMERS_SQL
 from tests.brute_force import components_of
 from tests.support import assert_matches_sql, bag, run_sql, tuples, write_sources
 
@@ -61,3 +62,13 @@ def test_accounts_are_merged_only_beyond_coincidence(spark, tmp_path):
     )
     people = customer_entity_resolution(spark, source_dir).select("customer_id", "entity_id")
     assert bag(people) == bag([(n, {2: 1, 6: 5}.get(n, n)) for n in accounts])
+
+
+def test_every_record_gets_a_key_and_an_account_only_one(spark, odd_dir, as_if_large):
+    resolved = tuples(customer_entity_resolution(spark, odd_dir))
+    records = run_sql(odd_dir, f"SELECT DISTINCT * FROM ({STAGED_CUSTOMERS_SQL})")
+    assert bag([row[:4] for row in resolved]) == bag(records)
+    keyed = {(row[0], row[4]) for row in resolved if row[0] is not None}
+    assert len(keyed) == len({customer for customer, _ in keyed})
+    loose_keys = [row[4] for row in resolved if row[0] is None]
+    assert len(set(loose_keys) - {key for _, key in keyed}) == len(loose_keys) > 0

@@ -81,6 +81,18 @@ def test_an_update_also_reaches_rows_that_were_stored_unpartitioned(spark, wareh
     assert tuples(table.read()) == [(1, JANUARY)]
 
 
+def test_compaction_merges_only_what_is_new_since_the_last(spark, warehouse):
+    table = warehouse.table("t")
+    for step in range(3):
+        table.append(dated(spark, (step, None)), step=step)
+    [first] = table.compact().folders
+    for step in range(3, 5):
+        table.append(dated(spark, (step, None)), step=step)
+    kept, _ = table.compact().folders
+    assert (kept, table.progress, len(table.read().inputFiles())) == (first, {"step": 4}, 2)
+    assert bag(table.read()) == bag([(step, None) for step in range(5)])
+
+
 @pytest.mark.parametrize("flags", [[True, False, None], [True], [False], []])
 def test_one_write_can_fill_two_tables(spark, warehouse, flags):
     table, rejects = warehouse.table("t"), warehouse.table("rejects")

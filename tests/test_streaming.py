@@ -63,6 +63,7 @@ def test_shuffled_arrivals_with_stops(spark, odd_dir, warehouse, tmp_path, monke
         store(job, batch, batch_id)
         raise Stopped()
 
+    monkeypatch.setattr("tallymart.streaming.job.BATCHES_PER_COMPACTION", 1)
     expected, table_endings = JOBS[kind]
     tables = {source: odd_tables()[source] for source in kind.sources}
     for rows in tables.values():
