@@ -34,17 +34,20 @@ def typo_pairs(texts: DataFrame, crowd: int = 64) -> DataFrame:
     found = []
     while True:
         entries = _by_shared_segment(entries)
-        crowded = materialize(
-            entries.where(F.col("is_base") & F.col("shortened"))
-            .groupBy("bucket")
-            .count()
-            .where(F.col("count") > crowd)
-            .select("bucket")
+        # Most segments are a text's own, which the bucket numbers alone reveal.
+        shared = materialize(
+            entries.groupBy("bucket")
+            .agg(
+                (F.bool_or("is_base") & (F.count("*") > 1)).alias("is_shared"),
+                (F.count_if(F.col("is_base") & F.col("shortened")) > crowd).alias("is_crowded"),
+            )
+            .where("is_shared")
         )
-        if crowded.isEmpty():
-            return union_all([*found, _compare(entries)]).distinct()
-        found.append(_compare(lookup(entries, crowded, "bucket", "left_anti")))
-        entries = materialize(lookup(entries, crowded, "bucket", "left_semi"))
+        entries = materialize(lookup(entries, shared, "bucket", "inner"))
+        found.append(_compare(entries.where(~F.col("is_crowded"))))
+        if shared.where("is_crowded").isEmpty():
+            return union_all(found).distinct()
+        entries = entries.where("is_crowded")
 
 
 def _by_shared_segment(entries: DataFrame) -> DataFrame:
@@ -86,14 +89,21 @@ def _by_shared_segment(entries: DataFrame) -> DataFrame:
 
 def _compare(entries: DataFrame) -> DataFrame:
     """The true pairs among the entries, given that each bucket has few base rows."""
-    bases = entries.where("is_base").select("bucket", F.struct("id", "block", "text").alias("base"))
+    base = F.struct("id", "block", "text", "rest").alias("base")
+    # Two bases meet in both directions, and one is enough.
+    is_new_pair = (F.col("id") > F.col("base.id")) | (
+        (F.col("id") < F.col("base.id")) & ~F.col("is_base")
+    )
+    # What remains of a true pair is as close as the pair itself, and much cheaper to compare.
+    rests_are_close = F.levenshtein("rest", "base.rest", MAX_EDITS) >= 0
+    distance = F.when(rests_are_close, F.levenshtein("text", "base.text", MAX_EDITS))
     return (
-        lookup(entries, bases, "bucket", "inner")
-        .where((F.col("id") != F.col("base.id")) & (F.col("block") == F.col("base.block")))
+        lookup(entries, entries.where("is_base").select("bucket", base), "bucket", "inner")
+        .where(is_new_pair & (F.col("block") == F.col("base.block")))
         .select(
             F.least("id", "base.id").alias("id_a"),
             F.greatest("id", "base.id").alias("id_b"),
-            F.levenshtein("text", "base.text", MAX_EDITS).alias("distance"),
+            distance.alias("distance"),
         )
         .where(F.col("distance") >= 0)
     )
