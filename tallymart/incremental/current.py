@@ -11,20 +11,20 @@ from tallymart import defaults
 from tallymart.incremental.merge import merge_latest, not_yet_stored
 from tallymart.incremental.progress import split_at
 from tallymart.plans.staging import stage_orders
-from tallymart.sinks.tables import Table, Warehouse, by_month
+from tallymart.sinks.tables import Table, Warehouse
 from tallymart.sources.catalog import read_source
 
 
 def upsert_orders(warehouse: Warehouse, raw_orders: DataFrame) -> Table:
     """Merge one load into ``current_orders`` and return that table.
 
-    The table is partitioned by load month, since it is mostly recent orders that change. Each
+    The table is partitioned by load time, since it is mostly recent orders that change. Each
     distinct row without an id is kept once in ``current_orders_quarantine``.
     """
     load = stage_orders(raw_orders, load_time_as="loaded_at")
     quarantine = warehouse.table("current_orders_quarantine")
     quarantine.append(not_yet_stored(quarantine, load.where(F.col("order_id").isNull())))
-    table = warehouse.table("current_orders", by_month("loaded_at"))
+    table = warehouse.dated_table("current_orders", "loaded_at")
     return merge_latest(table, load, "order_id", "loaded_at")
 
 
@@ -52,7 +52,7 @@ def sync_ledger(warehouse: Warehouse, revenue: DataFrame) -> Table:
 
     Deletions stay in the table, so that an older row arriving late cannot revive an entry.
     """
-    table = warehouse.table("revenue_ledger", by_month("load_timestamp"))
+    table = warehouse.dated_table("revenue_ledger", "load_timestamp")
     return merge_latest(table, revenue, "revenue_id", "load_timestamp")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,8 @@ from tallymart.operators.prefilter import prefilter
 from tallymart.operators.rows import row_differences, union_all
 from tallymart.plans.marts import FACT_COLUMNS, order_facts, with_payments
 from tallymart.plans.staging import stage_orders, stage_payments
-from tallymart.sinks.tables import Partitioning, Table, Warehouse, by_month
+from tallymart.session import in_parallel
+from tallymart.sinks.tables import Partitioning, Table, Warehouse
 from tallymart.sources.catalog import read_source
 
 
@@ -27,8 +29,9 @@ def growing_fact_table(warehouse: Warehouse, name: str) -> Table:
 def extend_facts(table: Table, orders: Increment, payments: Increment, **progress: Any) -> Table:
     """Turn the stored facts of the old raw rows into those of the old and new together.
 
-    A fact row is added wherever its order row or its payment is new. Of the stored rows, only those
-    awaiting a payment are rewritten, and of the old rows only those of touched orders are joined.
+    A fact row is added wherever its order row or its payment is new, so an old row is joined only
+    if the other source has a new row for its order. Of the stored rows, only those awaiting a
+    payment are rewritten.
     """
     new_orders, new_payments = stage_orders(orders.new), stage_payments(payments.new)
     if not table.exists():
@@ -38,10 +41,12 @@ def extend_facts(table: Table, orders: Increment, payments: Increment, **progres
         return union_all([old, new.withColumn(is_new, F.lit(True))])
 
     paid_now = new_payments.select("order_id")
-    old_orders, old_payments = prefilter(
-        paid_now.union(new_orders.select("order_id")),
-        stage_orders(orders.old),
-        stage_payments(payments.old),
+    [old_orders], [old_payments] = in_parallel(
+        table.spark,
+        [
+            partial(prefilter, paid_now, stage_orders(orders.old)),
+            partial(prefilter, new_orders.select("order_id"), stage_payments(payments.old)),
+        ],
     )
     added = with_payments(
         with_age(old_orders, new_orders, "new_order"),
@@ -125,7 +130,7 @@ def fct_orders_backfill(
     cutoff: datetime = defaults.FIRST_BUILD_CUTOFF,
 ) -> DataFrame:
     """Backfill a date range of ``fct_orders``, which is first built as of ``cutoff`` if missing."""
-    table = Warehouse(spark, output_dir).table("fct_orders", by_month("order_date"))
+    table = Warehouse(spark, output_dir).dated_table("fct_orders", "order_date")
     sources = _read_sources(spark, source_dir)
     if not table.exists():
         orders, payments = _split_sources(*sources, cutoff)

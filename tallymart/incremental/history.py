@@ -13,7 +13,7 @@ from tallymart.incremental.progress import next_increment, split_at
 from tallymart.operators.ordered import OrderedGroups
 from tallymart.operators.rows import latest_rows, union_all, with_values
 from tallymart.plans.staging import stage_orders
-from tallymart.sinks.tables import Table, Warehouse, by_month
+from tallymart.sinks.tables import Table, Warehouse
 from tallymart.sources.catalog import read_source
 
 
@@ -71,7 +71,7 @@ def order_state_snapshot(
     cutoff: datetime = defaults.FIRST_BUILD_CUTOFF,
 ) -> DataFrame:
     """Extend ``order_history`` to the present, first building it as of ``cutoff`` if missing."""
-    table = Warehouse(spark, output_dir).table("order_history", by_month("valid_from"))
+    table = Warehouse(spark, output_dir).dated_table("order_history", "valid_from")
     orders = stage_orders(read_source(spark, source_dir, "raw_orders"), load_time_as="valid_from")
     if not table.exists():
         update_history(table, split_at(orders, "valid_from", cutoff).old, "order_id")

@@ -1,26 +1,27 @@
 """Dropping the rows that cannot match a set of keys before they are shuffled.
 
 An increment touches few of a table's keys, but too many to broadcast as they are. A Bloom filter
-of them takes two bytes a key, whatever their type. It is built as a table of 64-bit words, with all
-bits of a key in one word, so testing a row is one broadcast join.
+of them takes two bytes a key, whatever their type. It is built as a table of blocks, in which a key
+sets one bit in each word of one block, so testing a row is one broadcast join.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.sizes import is_large
 from tallymart.scratch import materialize
 
-# Bounds the broadcast, at two numbers per word.
-MAX_WORDS = 2**21
+# Bounds the filter, and so the broadcast.
+FILTER_BYTES_SETTING = "spark.tallymart.prefilterBytes"
+DEFAULT_FILTER_BYTES = 64 * 1024 * 1024
+
+_WORDS_PER_BLOCK = 6
+_BLOCK_BYTES = 8 * _WORDS_PER_BLOCK
 
-# With 4 keys to a word, 1 in 200 other keys passes. With more than 16, too many would.
-_KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 4, 16
-_BITS_PER_KEY = 4
+# With 24 keys to a block about 1 in 700 other keys passes, and with 90 about 1 in 5.
+_KEYS_PER_BLOCK, _MOST_KEYS_PER_BLOCK = 24, 90
 
 
 def prefilter(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
@@ -31,21 +32,21 @@ def prefilter(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     """
     if not any(map(is_large, tables)):
         return list(tables)
-    code = F.xxhash64(*keys.columns)
+    most_bytes = keys.sparkSession.conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES))
+    code = F.xxhash64(*[F.col(name).try_cast(kind) for name, kind in keys.dtypes])
     key_count = keys.agg(F.approx_count_distinct(code, rsd=0.1)).first()[0]
-    if key_count > MAX_WORDS * _MAX_KEYS_PER_WORD:
+    blocks = min(int(most_bytes) // _BLOCK_BYTES, key_count // _KEYS_PER_BLOCK + 1)
+    if key_count >= blocks * _MOST_KEYS_PER_BLOCK:
         return list(tables)
 
-    # Six bits of the hash choose each of the key's bits, and the others choose its word.
-    words = min(MAX_WORDS, key_count // _KEYS_PER_WORD + 1)
-    word = F.pmod(F.shiftright(code, 6 * _BITS_PER_KEY), F.lit(words))
-    bits = [_bit(F.shiftright(code, 6 * i).bitwiseAND(63)) for i in range(_BITS_PER_KEY)]
-    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
-
-    bloom = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    passes = [word == F.col("_word"), mask.bitwiseAND(F.bitwise_not("_bits")) == 0]
+    # Six bits of the hash choose the key's bit in each word, and the others choose its block.
+    block = F.pmod(F.shiftright(code, 6 * _WORDS_PER_BLOCK), F.lit(blocks))
+    bits = {f"_word_{n}": _bit(F.shiftright(code, 6 * n)) for n in range(_WORDS_PER_BLOCK)}
+    words = [F.bit_or(bit).alias(word) for word, bit in bits.items()]
+    bloom = materialize(keys.groupBy(block.alias("_block")).agg(*words))
+    passes = [block == F.col("_block"), *[bit.bitwiseAND(F.col(w)) != 0 for w, bit in bits.items()]]
     return [table.join(F.broadcast(bloom), passes, "left_semi") for table in tables]
 
 
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+def _bit(code: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.money import REPORTING_FACTOR, reported_amount
 from tallymart.operators.joins import lookup, skew_join
-from tallymart.operators.sizes import fits_broadcast, measured
+from tallymart.operators.sizes import fits_broadcast, measured, spread
 from tallymart.plans.staging import Shop
 from tallymart.quality.contracts import Contract
 
@@ -76,7 +76,7 @@ def with_payments(
 
 def order_facts(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The fact table: one row per order row and payment, unpaid orders included."""
-    return with_payments(orders, payments).select(*FACT_COLUMNS)
+    return with_payments(spread(orders), payments, order_probe=orders).select(*FACT_COLUMNS)
 
 
 def report_from_marts(facts: DataFrame, dimension: DataFrame, customers: DataFrame) -> DataFrame:

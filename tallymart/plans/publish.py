@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_of
+from tallymart.functions.money import TOTAL_TYPE, or_zero
+from tallymart.operators.rows import union_all
 from tallymart.plans.marts import REPORT_CONTRACT, report_rows, report_totals
 from tallymart.plans.staging import Shop, has_unlisted_method, has_unlisted_state, read_shop
+from tallymart.quality.contracts import ContractError, SchemaMismatch
 from tallymart.scratch import materialize
 from tallymart.sinks.exports import export_csv, read_csv
 from tallymart.sinks.tables import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 MAX_BAD_PERCENT = 10
 
 
@@ -30,6 +38,32 @@ def publish_order_analytics(
     ).read()
 
 
+def offer_builds(builds: Mapping[str, DataFrame], target: Table) -> DataFrame:
+    """Try to publish each named build in turn, and report what ``target`` holds after each.
+
+    The ``outcome`` is 'published', 'schema_refused' or 'null_refused'.
+    """
+    attempts = []
+    for attempt, (name, rows) in enumerate(builds.items(), start=1):
+        try:
+            REPORT_CONTRACT.publish(rows, target)
+            outcome = "published"
+        except ContractError as refusal:
+            outcome = "schema_refused" if isinstance(refusal, SchemaMismatch) else "null_refused"
+            log.warning("The build %r was refused: %s", name, refusal)
+        stored = target.read_or_empty(like=rows.select(or_zero(F.lit(0)).alias("amount")))
+        attempts.append(
+            stored.agg(
+                F.lit(attempt).alias("attempt"),
+                F.lit(name).alias("candidate"),
+                F.lit(outcome).alias("outcome"),
+                F.count("*").alias("target_rows"),
+                F.sum("amount").cast(TOTAL_TYPE).alias("target_amount"),
+            )
+        )
+    return union_all(attempts)
+
+
 def audit_days(shop: Shop, max_bad_percent: int = MAX_BAD_PERCENT) -> DataFrame:
     """Count each day's bad report rows, and hold back undated rows and days with too many.
 

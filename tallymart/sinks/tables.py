@@ -16,14 +16,19 @@ from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.folders import Folder
-from tallymart.functions.dates import month_of
+from tallymart.functions.dates import day_of
 from tallymart.scratch import checkpoint_dir
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# An update rewrites whole partitions, so the larger the tables, the shorter the period should be.
+PERIOD_SETTING = "spark.tallymart.partitionPeriod"
+_PERIODS = ("day", "week", "month")
+
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -41,11 +46,6 @@ class Partitioning(NamedTuple):
     rebalance: bool = True
 
 
-def by_month(column: str) -> Partitioning:
-    """One partition per month of a date or time column, and one for null."""
-    return Partitioning(f"month_of_{column}", month_of(column))
-
-
 class Draft(NamedTuple):
     """Rows that lie in a table's folder, but that no reader sees yet."""
 
@@ -227,6 +227,14 @@ class Warehouse:
         """The table of this name, which need not exist yet."""
         return Table(self.spark, self.path(name), partitioning)
 
+    def dated_table(self, name: str, column: str) -> Table:
+        """A table with one partition per period of a date or time column, and one for null."""
+        period = self.spark.conf.get(PERIOD_SETTING, "month")
+        if period not in _PERIODS:
+            raise ValueError(f"{PERIOD_SETTING} must be one of {', '.join(_PERIODS)}.")
+        start = day_of(column) if period == "day" else F.trunc(day_of(column), period)
+        return self.table(name, Partitioning(f"{period}_of_{column}", start))
+
 
 def _commit_name(number: int) -> str:
     return f"commits/{number:010d}.json"

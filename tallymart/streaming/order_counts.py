@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import day_of, moment
 from tallymart.incremental.merge import merge_totals, not_yet_stored
 from tallymart.operators.rows import union_all, with_values
-from tallymart.sinks.tables import Warehouse, by_month
+from tallymart.sinks.tables import Warehouse
 from tallymart.streaming.job import StreamJob, append_once, is_due, remember
 from tallymart.streaming.replay import replay
 
@@ -33,7 +33,7 @@ class DailyOrderCounts(StreamJob):
         if not is_due(self.table, batch_id):
             return
         dated, keys = with_values(batch, "order_date"), ["order_date", "state"]
-        seen = self.warehouse.table(f"{self.name}_seen", by_month("order_date"))
+        seen = self.warehouse.dated_table(f"{self.name}_seen", "order_date")
         sightings = not_yet_stored(seen, with_values(dated, "id").select(*keys, "id"))
         first_seen = remember(seen, sightings, batch_id).new.withColumn("first", F.lit(True))
         counts = (

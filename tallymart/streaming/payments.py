@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymart.incremental.merge import merge_latest, not_yet_stored
 from tallymart.plans.staging import stage_payments
-from tallymart.sinks.tables import Warehouse, by_month
+from tallymart.sinks.tables import Warehouse
 from tallymart.streaming.job import StreamJob, append_once
 from tallymart.streaming.replay import replay
 
@@ -26,7 +26,7 @@ class FirstDeliveries(StreamJob):
     """Appends each distinct payment row once, however far apart its copies arrive.
 
     The table itself is the memory of what has been seen, so there is no ever-growing stream state.
-    Copies share their load time, so a batch is compared with its own load months only.
+    Copies share their load time, so a batch is compared with its own load periods only.
     """
 
     name = "live_distinct_payments"
@@ -34,7 +34,7 @@ class FirstDeliveries(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = warehouse.table(self.name, by_month("_batched_at"))
+        self.table = warehouse.dated_table(self.name, "_batched_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         append_once(self.table, not_yet_stored(self.table, batch), batch_id)
@@ -48,7 +48,7 @@ class CurrentPayments(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = warehouse.table(self.name, by_month("_batched_at"))
+        self.table = warehouse.dated_table(self.name, "_batched_at")
         self.quarantine = warehouse.table(f"{self.name}_quarantine")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -20,7 +20,7 @@ from tallymart.incremental.sql import BACKFILLED_FACTS_SQL, ORDER_HISTORY_SQL, U
 from tallymart.plans.sql import CUSTOMER_DIMENSION_SQL, ORDER_FACTS_SQL
 from tallymart.plans.staging import stage_orders
 from tallymart.session import small_frame
-from tallymart.sinks.tables import Warehouse, by_month
+from tallymart.sinks.tables import Warehouse
 from tallymart.sources.catalog import SOURCES, read_source
 from tests.odd_tables import odd_tables
 from tests.support import Stopped, assert_matches_sql, bag, stopping_at_commit, tuples
@@ -102,7 +102,7 @@ def test_the_dimension_counts_each_order_once(spark, odd_dir, warehouse, monkeyp
 
 
 def test_history_does_not_depend_on_where_it_is_split(spark, odd_dir, warehouse):
-    table = warehouse.table("history", by_month("valid_from"))
+    table = warehouse.dated_table("history", "valid_from")
     for cutoff in [*CUTOFFS, CUTOFFS[-1]]:
         orders = stage_orders(as_of(spark, odd_dir, "raw_orders", cutoff), "valid_from")
         update_history(table, orders, "order_id")

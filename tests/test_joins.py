@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.operators import hot_keys
-from tallymart.operators import prefilter as prefilters
 from tallymart.operators.hot_keys import SLICE_ROWS_SETTING
 from tallymart.operators.joins import beside_least, lookup, skew_join
-from tallymart.operators.prefilter import prefilter
+from tallymart.operators.prefilter import FILTER_BYTES_SETTING, prefilter
 from tallymart.operators.sizes import fits_broadcast
 from tallymart.session import small_frame
 from tests.support import bag, largest_task_share, settings
@@ -83,10 +82,10 @@ def test_a_prefilter_keeps_every_match_and_little_else(spark, as_if_large):
     assert twice == once + once
 
 
-def test_too_many_keys_leave_the_table_unfiltered(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(prefilters, "MAX_WORDS", 2)
+def test_too_many_keys_leave_the_table_unfiltered(spark, as_if_large):
     table = spark.range(1000)
-    assert prefilter(spark.range(100), table) == [table]
+    with settings(spark, {FILTER_BYTES_SETTING: "100"}):
+        assert prefilter(spark.range(500), table) == [table]
 
 
 @pytest.mark.parametrize(("limit", "fits"), [("-1", False), ("7999b", False), ("8KB", True)])

@@ -176,6 +176,17 @@ def test_a_refusal_names_the_column_and_keeps_the_table(
     assert bag(table.read()) == bag(report)
 
 
+def test_offered_builds_are_reported_with_what_the_target_then_holds(spark, shop_dir, warehouse):
+    report = report_rows(read_shop(spark, shop_dir))
+    keyless = report.withColumn("customer_id", F.col("payment_id"))
+    builds = {"narrow": report.drop("amount"), "sound": report, "keyless": keyless}
+    assert sorted(tuples(publish.offer_builds(builds, warehouse.table("report")))) == [
+        (1, "narrow", "schema_refused", 0, None),
+        (2, "sound", "published", 6, Decimal("54.00")),
+        (3, "keyless", "null_refused", 6, Decimal("54.00")),
+    ]
+
+
 @pytest.mark.parametrize(
     ("job", "set_aside"),
     [

@@ -16,7 +16,7 @@ from tallymart.session import (
     small_frame,
 )
 from tallymart.sinks.exports import export_csv, export_text, read_csv
-from tallymart.sinks.tables import Table, by_month
+from tallymart.sinks.tables import PERIOD_SETTING, Table
 from tests.support import bag, failing, settings, tuples
 
 JANUARY, FEBRUARY = date(2024, 1, 9), date(2024, 2, 9)
@@ -65,7 +65,7 @@ def test_rows_of_another_schema_cannot_be_appended(spark, warehouse):
 
 
 def test_an_update_rewrites_only_its_partitions(spark, warehouse):
-    table = warehouse.table("t", by_month("day"))
+    table = warehouse.dated_table("t", "day")
     table.replace(dated(spark, (1, JANUARY), (2, FEBRUARY), (3, None)))
     before = set(table.folders)
     touched = table.partitions_of(dated(spark, (0, FEBRUARY), (0, None)))
@@ -74,11 +74,14 @@ def test_an_update_rewrites_only_its_partitions(spark, warehouse):
     assert [Path(kept).name for kept in before & set(table.folders)] == ["month_of_day=2024-01-01"]
 
 
-def test_an_update_also_reaches_rows_that_were_stored_unpartitioned(spark, warehouse):
-    warehouse.table("t").replace(dated(spark, (1, JANUARY), (2, FEBRUARY)))
-    table = warehouse.table("t", by_month("day"))
-    table.update({"2024-02-01"}, lambda stored: stored.where(F.col("day") != FEBRUARY))
-    assert tuples(table.read()) == [(1, JANUARY)]
+def test_an_update_also_reaches_rows_that_were_partitioned_otherwise(spark, warehouse):
+    rows = dated(spark, (1, JANUARY), (2, FEBRUARY))
+    warehouse.table("t").replace(rows)
+    warehouse.dated_table("t", "day").append(rows)
+    with settings(spark, {PERIOD_SETTING: "day"}):
+        table = warehouse.dated_table("t", "day").append(rows)
+    table.update({str(FEBRUARY)}, lambda stored: stored.where(F.col("day") != FEBRUARY))
+    assert bag(table.read()) == {(1, JANUARY): 3}
 
 
 def test_compaction_merges_only_what_is_new_since_the_last(spark, warehouse):
