@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_of
 from tallymart.functions.money import TOTAL_TYPE, ratio, total
 from tallymart.operators.rows import with_values
+from tallymart.operators.subtotals import subtotals
 from tallymart.plans.marts import report_totals
 from tallymart.plans.staging import Shop, read_shop
+from tallymart.scratch import materialize
+
+CUBE_DIMENSIONS = ("order_month", "state", "payment_method")
 
 
 def summarize_returns(shop: Shop) -> DataFrame:
@@ -41,6 +47,32 @@ def return_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     return summarize_returns(read_shop(spark, source_dir))
 
 
+def build_cube(shop: Shop) -> DataFrame:
+    """Rows, distinct orders and customers, and the amount under every subset of the dimensions.
+
+    ``rolled_up`` adds 4, 2 and 1 for a month, state and method that is left out.
+    """
+    rows = materialize(
+        report_totals(shop, by=["payment_method"])
+        .withColumn("order_month", month_of("order_date"))
+        .drop("order_date", "charged")
+    )
+    cube = subtotals(
+        rows,
+        groupings=[kept for size in (3, 2, 1, 0) for kept in combinations(CUBE_DIMENSIONS, size)],
+        sums={"report_rows": F.sum("report_rows"), "amount": F.sum("amount")},
+        distinct_ids={"orders": "order_id", "customers": "customer_id"},
+    )
+    return cube.withColumns(
+        {"report_rows": F.zeroifnull("report_rows"), "amount": F.col("amount").cast(TOTAL_TYPE)}
+    ).select("rolled_up", *CUBE_DIMENSIONS, "report_rows", "orders", "customers", "amount")
+
+
+def order_metrics_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's totals for every combination of month, order state and payment method."""
+    return build_cube(read_shop(spark, source_dir))
+
+
 def split_new_and_returning(shop: Shop) -> DataFrame:
     """Known customers and their amounts per month, by whether it is that of their first order."""
     month, is_new = F.col("order_month"), F.col("is_new")

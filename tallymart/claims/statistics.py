@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import month_of
 from tallymart.functions.money import mean_in_cents
 from tallymart.operators.joins import lookup, skew_join
-from tallymart.operators.rows import union_all, with_values
-from tallymart.session import small_frame
+from tallymart.operators.rows import with_values
+from tallymart.operators.subtotals import subtotals
 from tallymart.sources.catalog import read_source
 
 # The type of the legacy report's totals, which holds less than 100,000,000.
@@ -28,7 +28,8 @@ def provider_name_sums(claims: DataFrame, providers: DataFrame, how: str = "inne
 
     With ``how="left"``, names without claims are included.
     """
-    per_id = claims.groupBy("provider_id").agg(*_sum_claims())
+    sums = [figure.alias(part) for part, figure in _claim_sums().items()]
+    per_id = claims.groupBy("provider_id").agg(*sums)
     return (
         lookup(with_values(providers, "provider_name"), per_id, "provider_id", how)
         .groupBy("provider_name")
@@ -91,25 +92,15 @@ def claim_totals_narrowing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def roll_up_specialties(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Statistics and distinct patients at the grains 'month', 'specialty' and 'total'."""
-    left_out = F.grouping("specialty") + F.grouping("load_month")
-    grain = F.lit(["month", "specialty", "total"])[left_out]
-    groups = (
-        skew_join(claims, providers, "provider_id")
-        .withColumn("load_month", month_of("loaded_at"))
-        .rollup("specialty", "load_month")
-        .agg(grain.alias("grain"), F.count_distinct("patient_id").alias("patients"), *_sum_claims())
+    groups = subtotals(
+        skew_join(claims, providers, "provider_id").withColumn("load_month", month_of("loaded_at")),
+        groupings=[("specialty", "load_month"), ("specialty",), ()],
+        sums=_claim_sums(),
+        distinct_ids={"patient_count": "patient_id"},
     )
-    # Spark leaves out the grand total of an empty table.
-    grand_total = small_frame(claims.sparkSession, [("total",)], "grain string")
-    keys = ("grain", "specialty", "load_month")
-    return finish_statistics(
-        union_all([groups, grand_total])
-        .groupBy(*keys)
-        .agg(
-            F.zeroifnull(F.max("patients")).alias("patient_count"),
-            *[F.max(part).alias(part) for part in _PARTS],
-        )
-    ).select(*keys, "claim_count", "patient_count", "total_claim_amount", "avg_claim_amount")
+    grain = F.lit(["month", "specialty", "total"])[F.bit_count("rolled_up")].alias("grain")
+    figures = ("claim_count", "patient_count", "total_claim_amount", "avg_claim_amount")
+    return finish_statistics(groups).select(grain, "specialty", "load_month", *figures)
 
 
 def claim_specialty_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,6 +109,6 @@ def claim_specialty_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return roll_up_specialties(claims, read_source(spark, source_dir, "providers"))
 
 
-def _sum_claims() -> list[Column]:
+def _claim_sums() -> dict[str, Column]:
     sums = (F.sum("claim_amount"), F.count("claim_amount"), F.count("claim_id"))
-    return [figure.alias(part) for figure, part in zip(sums, _PARTS, strict=True)]
+    return dict(zip(_PARTS, sums, strict=True))

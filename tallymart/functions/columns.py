@@ -1,4 +1,4 @@
-"""Accepting a column or its name, as the built-in functions do."""
+"""Small building blocks for column expressions."""
 
 from __future__ import annotations
 
@@ -9,3 +9,9 @@ from pyspark.sql import functions as F
 def as_column(column: Column | str) -> Column:
     """``column`` itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def bit_at(number: Column | str) -> Column:
+    """A bigint with one bit set, at the place that the lowest six bits of ``number`` name."""
+    place = as_column(number).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

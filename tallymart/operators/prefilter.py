@@ -7,9 +7,10 @@ sets one bit in each word of one block, so testing a row is one broadcast join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.functions.columns import bit_at
 from tallymart.operators.sizes import is_large
 from tallymart.scratch import materialize
 
@@ -41,12 +42,8 @@ def prefilter(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
 
     # Six bits of the hash choose the key's bit in each word, and the others choose its block.
     block = F.pmod(F.shiftright(code, 6 * _WORDS_PER_BLOCK), F.lit(blocks))
-    bits = {f"_word_{n}": _bit(F.shiftright(code, 6 * n)) for n in range(_WORDS_PER_BLOCK)}
+    bits = {f"_word_{n}": bit_at(F.shiftright(code, 6 * n)) for n in range(_WORDS_PER_BLOCK)}
     words = [F.bit_or(bit).alias(word) for word, bit in bits.items()]
     bloom = materialize(keys.groupBy(block.alias("_block")).agg(*words))
     passes = [block == F.col("_block"), *[bit.bitwiseAND(F.col(w)) != 0 for w, bit in bits.items()]]
     return [table.join(F.broadcast(bloom), passes, "left_semi") for table in tables]
-
-
-def _bit(code: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))

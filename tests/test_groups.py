@@ -1,4 +1,4 @@
-"""Windows over hot groups, as-of joins, current rows and exact quantiles, against brute force."""
+"""Windows, as-of joins, current rows, quantiles and subtotals, against brute force."""
 
 import math
 import random
@@ -9,6 +9,7 @@ from tallymart.operators.hot_keys import SLICE_ROWS_SETTING
 from tallymart.operators.ordered import OrderedGroups, as_of_join
 from tallymart.operators.quantiles import exact_quantiles
 from tallymart.operators.rows import latest_rows, row_differences
+from tallymart.operators.subtotals import subtotals
 from tallymart.session import small_frame
 from tests.support import bag, largest_task_share, settings
 
@@ -93,3 +94,14 @@ def test_quantiles_are_exact(spark):
         for name, values in groups.items()
     ]
     assert bag(exact_quantiles(frame, ["name"], "value", percents)) == bag(expected)
+
+
+def test_subtotals_count_negative_and_extreme_ids_exactly(spark):
+    ids = [*range(-70, 70, 3), 63, 64, -1, -(2**63), 2**63 - 1, None]
+    chance = random.Random(12)
+    rows = [(chance.choice(["a", None]), n % 3, chance.choice(ids)) for n in range(300)]
+    frame = small_frame(spark, rows, "kind string, day int, id bigint")
+    groupings = [("kind", "day"), ("kind",), ("day",), ()]
+    found = subtotals(frame, groupings, {"rows": F.count("*")}, {"ids": "id"})
+    plain = frame.cube("kind", "day").agg(F.grouping_id(), F.count("*"), F.count_distinct("id"))
+    assert bag(found.select("kind", "day", "rolled_up", "rows", "ids")) == bag(plain)

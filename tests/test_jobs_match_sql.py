@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallymart.analytics import charges, cube, customers, daily, finance, ledger, monthly
+from tallymart.analytics import charges, customers, daily, finance, ledger, monthly
 from tallymart.analytics import sql as analytics_sql
 from tallymart.claims import audits, network, report, statistics
 from tallymart.claims import sql as claims_sql
@@ -63,7 +63,7 @@ EXPECTED = {
     daily.active_customers_rolling: analytics_sql.ACTIVE_CUSTOMERS_SQL,
     daily.orders_by_state_daily: analytics_sql.STANDING_ORDERS_SQL,
     monthly.return_analysis: analytics_sql.RETURNS_SQL,
-    cube.order_metrics_cube: analytics_sql.METRICS_CUBE_SQL,
+    monthly.order_metrics_cube: analytics_sql.METRICS_CUBE_SQL,
     monthly.new_vs_returning_monthly: analytics_sql.NEW_AND_RETURNING_SQL,
     monthly.top_customers_monthly: analytics_sql.TOP_CUSTOMERS_SQL,
     customers.customer_cohort_retention: analytics_sql.COHORT_RETENTION_SQL,

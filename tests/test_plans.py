@@ -6,11 +6,10 @@ import pytest
 
 from tallymart import defaults
 from tallymart.analytics.charges import duplicate_charges, failed_payment_recovery
-from tallymart.analytics.cube import order_metrics_cube
 from tallymart.analytics.customers import customer_cohort_retention
 from tallymart.analytics.daily import active_customers_rolling, daily_orders, orders_by_state_daily
 from tallymart.analytics.ledger import revenue_reconciliation
-from tallymart.analytics.monthly import top_customers_monthly
+from tallymart.analytics.monthly import order_metrics_cube, top_customers_monthly
 from tallymart.claims.audits import claim_resubmissions
 from tallymart.claims.network import provider_shared_patients
 from tallymart.claims.statistics import claim_provider_stats
