@@ -100,11 +100,7 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> int:
         raise SystemExit(f"{kind.name} needs --source-dir for {', '.join(kind.static_sources)}.")
     static = [read_source(spark, arguments.source_dir, name) for name in kind.static_sources]
     job = kind(Warehouse(spark, arguments.output_dir), *static)
-    if arguments.every:
-        writer = job.writer(arguments.inbox).trigger(processingTime=arguments.every)
-        writer.start().awaitTermination()
-    else:
-        job.catch_up(arguments.inbox)
+    job.start(arguments.inbox, arguments.every).awaitTermination()
     return 0
 
 

@@ -49,10 +49,6 @@ class Folder:
                 stream.close()
             self.move(draft, name)
 
-    def create_folder(self, name: str) -> None:
-        """Make sure that a subfolder exists."""
-        self._files.mkdirs(self._locate(name))
-
     def move(self, name: str, new_name: str, into: Folder | None = None) -> None:
         """Rename an entry, or move it ``into`` another folder, refusing to replace anything."""
         into = into or self

@@ -34,12 +34,16 @@ def orders_upsert(
     output_dir: str | None = None,
     cutoff: datetime = defaults.FIRST_BUILD_CUTOFF,
 ) -> DataFrame:
-    """Build the current orders as of ``cutoff``, then merge the rest, which is delivered twice."""
+    """Merge the orders loaded since ``cutoff``; if there is no table, first build it up to then.
+
+    The load is merged twice, as after a redelivery, which changes nothing.
+    """
     warehouse, orders = Warehouse(spark, output_dir), read_source(spark, source_dir, "raw_orders")
     first, later = split_at(orders, "_etl_loaded_at", cutoff)
-    for load in (first, later, later):
-        table = upsert_orders(warehouse, load)
-    return table.read()
+    if not warehouse.table("current_orders").exists():
+        upsert_orders(warehouse, first)
+    upsert_orders(warehouse, later)
+    return upsert_orders(warehouse, later).read()
 
 
 def live_entries(entries: DataFrame) -> DataFrame:

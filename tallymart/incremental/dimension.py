@@ -50,10 +50,14 @@ def dim_customers_incremental(
     output_dir: str | None = None,
     cutoff: datetime = defaults.FIRST_BUILD_CUTOFF,
 ) -> DataFrame:
-    """Build the dimension as of ``cutoff``, then count in the later orders, offered twice."""
+    """Bring the stored dimension up to date; if there is none, first build it as of ``cutoff``.
+
+    The new orders are offered twice, as after a retry, and count once.
+    """
     warehouse = Warehouse(spark, output_dir)
     customers = read_source(spark, source_dir, "raw_customers")
     orders = read_source(spark, source_dir, "raw_orders")
-    update_dimension(warehouse, customers, split_at(orders, "_etl_loaded_at", cutoff).old)
+    if not warehouse.table("dim_customers").exists():
+        update_dimension(warehouse, customers, split_at(orders, "_etl_loaded_at", cutoff).old)
     update_activity(warehouse, orders)
     return update_dimension(warehouse, customers, orders).read()

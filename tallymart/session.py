@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -32,22 +33,36 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tallymart")
-    builder = builder.config(map={**SESSION_DEFAULTS, **(settings or {})})
+    builder = builder.config(map={**SESSION_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
-    """A session like ``spark`` but for ``settings``, so that tuning one query disturbs no other."""
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def side_session(spark: SparkSession, changed: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for ``changed``, so that tuning one query disturbs no other."""
     session = spark.newSession()
     changed_at_runtime = spark.conf.getAll.items() - session.conf.getAll.items()
     # A builder can put core settings, such as the checkpoint folder, into a running session.
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    for name, value in [*changed_at_runtime, *settings.items()]:
+    for name, value in [*changed_at_runtime, *changed.items()]:
         session.conf.set(name, str(value))
     return session
 

@@ -7,12 +7,14 @@ counts exactly once even if it is written to several tables. No job drops rows f
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.incremental.progress import Increment
 from tallymart.operators.rows import union_all
-from tallymart.session import side_session
+from tallymart.session import settings
 from tallymart.sinks.tables import Draft, Table, Warehouse
 from tallymart.sources.catalog import stream_source
 
@@ -23,16 +25,14 @@ BATCHES_PER_COMPACTION = 200
 class StreamJob:
     """Keeps the table ``name`` of a warehouse up to date from arriving files of its ``sources``.
 
-    The DataFrames of any ``static_sources`` follow the warehouse as arguments. A job whose stream
-    state is small names its ``state_partitions``, since Spark writes a state file for every shuffle
-    partition in every batch.
+    The DataFrames of any ``static_sources`` follow the warehouse as arguments.
     """
 
     name: str
     sources: tuple[str, ...]
     static_sources: tuple[str, ...] = ()
     output_mode = "append"
-    state_partitions: int | None = None
+    stream_settings: Mapping[str, str] = {}
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark, self.warehouse = warehouse.spark, warehouse
@@ -50,21 +50,25 @@ class StreamJob:
         """What the job has stored so far."""
         return self.table.read()
 
-    def writer(self, inbox: str) -> DataStreamWriter:
-        """The job over the files in ``<inbox>/<source>``, to be started with any trigger."""
-        spark = self.spark
-        if self.state_partitions:
-            spark = side_session(spark, {"spark.sql.shuffle.partitions": self.state_partitions})
-        return (
-            self.transform(*[stream_source(spark, inbox, name) for name in self.sources])
+    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
+        """Start on the files in ``<inbox>/<source>``, from where the last run stopped.
+
+        With an interval such as '1 minute' the job keeps running; without, until it has caught up.
+        """
+        writer = (
+            self.transform(*[stream_source(self.spark, inbox, name) for name in self.sources])
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.store)
         )
+        # A stream keeps the settings that its session has at the start.
+        with settings(self.spark, self.stream_settings):
+            return writer.start()
 
     def catch_up(self, inbox: str) -> None:
-        """Start where the last run stopped, take in all files that have arrived, and stop."""
-        self.writer(inbox).trigger(availableNow=True).start().awaitTermination()
+        """Take in all files that have arrived, and stop."""
+        self.start(inbox).awaitTermination()
 
 
 def is_due(table: Table, batch_id: int) -> bool:

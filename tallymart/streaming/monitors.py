@@ -19,6 +19,9 @@ from tallymart.sources.catalog import SOURCES
 from tallymart.streaming.job import StreamJob
 from tallymart.streaming.replay import replay
 
+# Spark writes a state file for every shuffle partition in every batch.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+
 
 class PaymentChecks(StreamJob):
     """Counts payments with nulls or unlisted methods in 24-hour windows, one every six hours.
@@ -29,7 +32,7 @@ class PaymentChecks(StreamJob):
     name = "live_payment_checks"
     sources = ("raw_payment",)
     output_mode = "complete"
-    state_partitions = 2
+    stream_settings = _SMALL_STATE
     length, step = "24 hours", "6 hours"
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ class LoadSessions(StreamJob):
     name = "live_load_sessions"
     sources = ("revenue",)
     output_mode = "complete"
-    state_partitions = 2
+    stream_settings = _SMALL_STATE
     limit = SOURCES["revenue"].warn_after
 
     def transform(self, rows: DataFrame) -> DataFrame:

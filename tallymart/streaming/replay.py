@@ -1,4 +1,7 @@
-"""Running a streaming job over history that lies in stored tables instead of in arriving files."""
+"""Running a streaming job over history that lies in stored tables instead of in arriving files.
+
+This seeds a live table: afterwards the job can follow an inbox of the files that come later.
+"""
 
 from __future__ import annotations
 

@@ -6,10 +6,10 @@ import pytest
 
 from tallymart.operators.hot_keys import SLICE_ROWS_SETTING
 from tallymart.operators.sizes import LARGE_INPUT_SETTING
-from tallymart.session import build_session
+from tallymart.session import build_session, settings
 from tallymart.sinks.tables import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import settings, write_sources
+from tests.support import write_sources
 
 
 @pytest.fixture(scope="session")

@@ -79,22 +79,6 @@ def largest_task_share(rows):
     return max(sizes.values()) / sizes.total()
 
 
-@contextmanager
-def settings(spark, changed):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def stopping_at_commit(monkeypatch, table_name):
     """Stop the job when it has written a table's files and is about to commit them."""

@@ -12,8 +12,8 @@ from tallymart.functions.dates import moment, seconds_between
 from tallymart.functions.keys import surrogate_key
 from tallymart.functions.money import cents_to_dollars, mean_in_cents, reported_amount
 from tallymart.operators.calendar import date_spine
-from tallymart.session import SPARK_ERRORS, small_frame
-from tests.support import settings, tuples
+from tallymart.session import SPARK_ERRORS, settings, small_frame
+from tests.support import tuples
 
 STANDARD_FORMS = {
     "12 Main St": "12 main street",

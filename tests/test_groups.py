@@ -10,8 +10,8 @@ from tallymart.operators.ordered import OrderedGroups, as_of_join
 from tallymart.operators.quantiles import exact_quantiles
 from tallymart.operators.rows import latest_rows, row_differences
 from tallymart.operators.subtotals import subtotals
-from tallymart.session import small_frame
-from tests.support import bag, largest_task_share, settings
+from tallymart.session import settings, small_frame
+from tests.support import bag, largest_task_share
 
 
 def test_values_are_carried_across_the_slices_of_a_hot_group(spark, at_either_size):

@@ -14,11 +14,12 @@ from tallymart.plans import build, publish
 from tallymart.plans import sql as plans_sql
 from tallymart.quality import feeds, freshness, loads, profile, suite
 from tallymart.quality import sql as quality_sql
+from tallymart.session import settings
 from tallymart.sources import bulk_load, landing
 from tallymart.sources import sql as sources_sql
 from tallymart.streaming import monitors, order_counts, order_payments, payments, provider_totals
 from tallymart.streaming import sql as streaming_sql
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 
 EXPECTED = {
     build.build_all_models: plans_sql.BUILD_OUTCOMES_SQL,

@@ -10,8 +10,8 @@ from tallymart.operators.hot_keys import SLICE_ROWS_SETTING
 from tallymart.operators.joins import beside_least, lookup, skew_join
 from tallymart.operators.prefilter import FILTER_BYTES_SETTING, prefilter
 from tallymart.operators.sizes import fits_broadcast
-from tallymart.session import small_frame
-from tests.support import bag, largest_task_share, settings
+from tallymart.session import settings, small_frame
+from tests.support import bag, largest_task_share
 
 UNMERGED_TASKS = {"spark.sql.adaptive.enabled": "false", SLICE_ROWS_SETTING: "500"}
 

@@ -15,10 +15,10 @@ from tallymart.quality import suite
 from tallymart.quality.contracts import NullViolation, SchemaMismatch
 from tallymart.quality.declared import not_null, run_checks, unique
 from tallymart.quality.freshness import freshness
-from tallymart.session import small_frame
+from tallymart.session import settings, small_frame
 from tallymart.sinks.tables import Warehouse
 from tallymart.sources.catalog import SOURCES, read_source
-from tests.support import Stopped, bag, run_sql, settings, stopping_at_commit, tuples, write_sources
+from tests.support import Stopped, bag, run_sql, stopping_at_commit, tuples, write_sources
 
 LOADED = datetime(2018, 4, 1)
 JAN_1, JAN_15, FEB_3, MAR_1 = (date(2018, *day) for day in [(1, 1), (1, 15), (2, 3), (3, 1)])

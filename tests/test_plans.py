@@ -20,8 +20,8 @@ from tallymart.incremental.progress import split_at
 from tallymart.plans.build import dim_customers, order_analytics
 from tallymart.plans.marts import report_rows
 from tallymart.plans.staging import current_payments, read_shop, stage_orders
+from tallymart.session import settings
 from tallymart.sources.catalog import read_source
-from tests.support import settings
 
 # Jobs that do their main work in the DataFrame that they return.
 LAZY_JOBS = [

@@ -11,13 +11,14 @@ from tallymart.scratch import checkpoint_dir, materialize
 from tallymart.session import (
     SPARK_ERRORS,
     build_session,
+    settings,
     shuffle_partitions,
     side_session,
     small_frame,
 )
 from tallymart.sinks.exports import export_csv, export_text, read_csv
 from tallymart.sinks.tables import PERIOD_SETTING, Table
-from tests.support import bag, failing, settings, tuples
+from tests.support import bag, failing, tuples
 
 JANUARY, FEBRUARY = date(2024, 1, 9), date(2024, 2, 9)
 
@@ -139,7 +140,7 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
 
 
 def test_a_side_session_inherits_settings_and_keeps_its_own_to_itself(spark, tmp_path):
-    build_session(settings={"spark.checkpoint.dir": str(tmp_path)})
+    build_session(conf={"spark.checkpoint.dir": str(tmp_path)})
     with settings(spark, {SLICE_ROWS_SETTING: "5"}):
         side = side_session(spark, {"spark.sql.shuffle.partitions": 3})
     assert (side.conf.get(SLICE_ROWS_SETTING), checkpoint_dir(side)) == ("5", str(tmp_path))

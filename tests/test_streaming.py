@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tallymart import defaults
 from tallymart.claims.sql import PROVIDER_TOTALS_SQL
 from tallymart.plans.sql import ORDER_FACTS_SQL, STAGED_PAYMENTS_SQL
+from tallymart.session import settings, shuffle_partitions
 from tallymart.sources.catalog import read_source
 from tallymart.sources.sql import CURRENT_PAYMENTS_SQL
 from tallymart.streaming import sql
@@ -17,16 +18,9 @@ from tallymart.streaming.order_counts import DailyClose, DailyOrderCounts
 from tallymart.streaming.order_payments import LiveOrderFacts, UnpaidOrders
 from tallymart.streaming.payments import CurrentPayments, FirstDeliveries, StagedPayments
 from tallymart.streaming.provider_totals import ProviderTotals
+from tallymart.streaming.replay import replay
 from tests.odd_tables import odd_tables
-from tests.support import (
-    Stopped,
-    assert_matches_sql,
-    bag,
-    settings,
-    stopping_at_commit,
-    tuples,
-    write_file,
-)
+from tests.support import Stopped, assert_matches_sql, bag, stopping_at_commit, tuples, write_file
 
 # Each job with its expected result, and the endings of the tables that it writes in a batch.
 JOBS = {
@@ -89,6 +83,24 @@ def test_payments_without_an_id_are_quarantined_with_their_copies(warehouse, tmp
     assert job.result().isEmpty() and bag(job.quarantine.read()) == {keyless: 2}
 
 
+def test_a_replay_seeds_a_table_that_then_follows_an_inbox(spark, odd_dir, warehouse, tmp_path):
+    history = bag(replay(StagedPayments(warehouse), odd_dir))
+    job = StagedPayments(warehouse)
+    assert bag(replay(job, odd_dir)) == history
+    query = job.start(deliver(tmp_path, 0, raw_payment=[(-1, *[None] * 6)]), every="1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert bag(job.result()) == history + bag([(-1, *[None] * 5, 0)])
+
+
+def test_a_monitor_keeps_little_state_and_leaves_the_session_as_it_was(spark, warehouse, tmp_path):
+    payments = [(n, 1, "coupon", "pending", 5, None, datetime(2024, 1, 1, n)) for n in range(24)]
+    query = PaymentChecks(warehouse).start(deliver(tmp_path, 0, raw_payment=payments))
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numShufflePartitions, shuffle_partitions(spark)) == (4, 2, 8)
+
+
 def test_a_backlog_is_taken_in_bounded_batches(spark, warehouse, tmp_path):
     for number in range(3):
         inbox = deliver(tmp_path, number, raw_payment=[(number, 1, "", "", 5, None, None)])
