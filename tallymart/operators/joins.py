@@ -40,7 +40,7 @@ class SaltedJoin:
 
     @property
     def has_hot_keys(self) -> bool:
-        """Whether any key holds more than a slice's worth of rows on either side."""
+        """Whether any key fills several slices on either side."""
         return self._hot_keys is not None
 
     def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -69,11 +69,13 @@ class SaltedJoin:
 
     def _salted(self, rows: DataFrame, own_side: str) -> DataFrame:
         """Add each probed side's number of slices, and a salt that names one of them."""
+        # Rows are dealt by their first other id, and identical copies by their input partition.
+        # Unlike a random number, both are the same when a lost task runs again.
+        ids = [name for name, kind in rows.dtypes if kind == "bigint" and name not in self._keys]
+        lot = F.spark_partition_id().cast("bigint") + (F.hash(ids[0]) if ids else 0)
         rows = join_with_nulls(rows, self._hot_keys, self._keys, "left").fillna(1, [*self._probes])
         for side in self._probes:
-            # Rows are dealt by input partition. Unlike a hash of the row this also spreads
-            # identical copies, and unlike a random number it is the same when a task runs again.
-            dealt = F.spark_partition_id() % F.col(side)
+            dealt = F.pmod(lot, F.col(side)).cast("int")
             repeated = F.explode(F.sequence(F.lit(0), F.col(side) - 1))
             rows = rows.withColumn(f"{side}_salt", dealt if side == own_side else repeated)
         return rows

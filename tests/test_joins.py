@@ -67,6 +67,22 @@ def test_identical_rows_of_a_hot_left_side_are_spread(spark, as_if_large, hot_ke
         assert largest_task_share(joined) < 0.25
 
 
+def test_a_hot_key_that_lies_in_one_file_is_spread(spark, as_if_large):
+    rows = spark.range(0, 40_000, numPartitions=1).withColumn("key", F.col("id") % 2 * F.col("id"))
+    with settings(spark, UNMERGED_TASKS):
+        assert largest_task_share(lookup(rows, spark.range(40_000).toDF("key"), "key")) < 0.25
+
+
+def test_tasks_that_run_again_send_each_row_where_it_went_before(spark, as_if_large):
+    # Each evaluation sees the rows in a new order, as a task does after a lost shuffle.
+    new_order = F.udf(lambda: random.SystemRandom().random(), "double").asNondeterministic()
+    rows = spark.range(4000).withColumn("key", F.col("id") % 2).sortWithinPartitions(new_order())
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows, spark.range(2).toDF("key"), "key")
+        first, second = (bag(joined.select("id", F.spark_partition_id())) for _ in range(2))
+    assert first == second and len({task for _, task in first}) > 2
+
+
 def test_rows_beside_the_least_of_their_group(spark, at_either_size):
     rows = [(1, n) for n in range(5, 60)] + [(2, 7), (2, 3), (3, 1)]
     found = beside_least(small_frame(spark, rows, "key int, id int"), ["key"], "id", "first")
