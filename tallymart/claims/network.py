@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.ordered import OrderedGroups
+from tallymart.operators.overlaps import overlapping_sets
 from tallymart.operators.pagerank import pagerank
 from tallymart.operators.rows import with_values
-from tallymart.operators.similarity import overlapping_sets
 from tallymart.scratch import materialize
 from tallymart.sources.catalog import read_source
 

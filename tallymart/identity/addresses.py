@@ -12,8 +12,8 @@ from tallymart.operators.components import connected_components
 from tallymart.operators.joins import beside_least
 from tallymart.operators.ordered import OrderedGroups, as_of_join
 from tallymart.operators.rows import latest_rows, with_values
-from tallymart.operators.similarity import typo_pairs
 from tallymart.operators.sizes import spread
+from tallymart.operators.typos import typo_pairs
 from tallymart.plans.staging import read_orders
 from tallymart.scratch import materialize
 from tallymart.sources.catalog import read_source

@@ -19,8 +19,8 @@ from tallymart.identity.addresses import find_typos, link_by_value, residences
 from tallymart.operators.components import connected_components
 from tallymart.operators.joins import lookup
 from tallymart.operators.rows import with_values
-from tallymart.operators.similarity import typo_pairs
 from tallymart.operators.sizes import measured, spread
+from tallymart.operators.typos import typo_pairs
 from tallymart.plans.staging import stage_customers
 from tallymart.scratch import materialize
 from tallymart.session import in_parallel

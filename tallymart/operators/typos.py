@@ -1,12 +1,12 @@
-"""Exact similarity self-joins that do not compare everything within a group."""
+"""The pairs of texts that are a typo apart, exactly, without comparing all texts of a block."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import lookup, skew_join
-from tallymart.operators.rows import union_all, with_values
+from tallymart.operators.joins import lookup
+from tallymart.operators.rows import union_all
 from tallymart.scratch import materialize
 
 MAX_EDITS = 2
@@ -107,63 +107,3 @@ def _compare(entries: DataFrame) -> DataFrame:
         )
         .where(F.col("distance") >= 0)
     )
-
-
-def overlapping_sets(memberships: DataFrame, min_shared: int, busy: int = 64) -> DataFrame:
-    """All pairs of sets with at least ``min_shared`` members in common.
-
-    ``memberships`` has two columns, a set and a member; repeats and nulls are ignored. Returns
-    ``set_a < set_b``, the number ``shared`` and their Jaccard ``overlap``.
-
-    A member of very many sets would pair them all. So each set holds back its ``min_shared - 1``
-    commonest members among those in more than ``busy`` sets. Every qualifying pair still meets
-    through its rarest common member (the prefix filter of Chaudhuri et al., 2006), and the members
-    held back are then looked up for these pairs alone, which keeps the counts exact.
-    """
-    members = with_values(memberships.toDF("set", "member"), "set", "member")
-    members = materialize(members.distinct())
-    reach = members.groupBy("member").agg(F.count("*").alias("reach"))
-    commonest_first = Window.partitionBy("set").orderBy(F.desc("reach"), "member")
-    held_back = materialize(
-        lookup(members, reach.where(F.col("reach") > busy), "member", "inner")
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") < min_shared)
-        .select("set", "member")
-    )
-    if held_back.isEmpty():
-        pairs = _meetings(members)
-    else:
-        pairs = _meetings(materialize(members.join(held_back, ["set", "member"], "left_anti")))
-        pairs = _add_held_back(materialize(pairs), members, held_back)
-
-    pairs = pairs.where(F.col("shared") >= min_shared)
-    sizes = members.groupBy("set").count()
-    for side in "ab":
-        probe = members.select(F.col("set").alias(f"set_{side}"))
-        pairs = lookup(pairs, sizes.toDF(f"set_{side}", f"size_{side}"), f"set_{side}", probe=probe)
-    either = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return pairs.select("set_a", "set_b", "shared", (F.col("shared") / either).alias("overlap"))
-
-
-def _meetings(members: DataFrame) -> DataFrame:
-    return (
-        skew_join(members.toDF("set_a", "member"), members.toDF("set_b", "member"), "member")
-        .where(F.col("set_a") < F.col("set_b"))
-        .groupBy("set_a", "set_b")
-        .agg(F.count("*").alias("shared"))
-    )
-
-
-def _add_held_back(pairs: DataFrame, members: DataFrame, held_back: DataFrame) -> DataFrame:
-    """Count in the common members that either set of a pair held back."""
-    missed = union_all(
-        lookup(pairs, held_back.toDF(holder, "member"), holder, "inner")
-        .transform(lookup, members.toDF(other, "member"), [other, "member"], "left_semi")
-        .select("set_a", "set_b", "member")
-        for holder, other in (("set_a", "set_b"), ("set_b", "set_a"))
-    )
-    return (
-        pairs.unionByName(missed.distinct().select("set_a", "set_b", F.lit(1).alias("shared")))
-        .groupBy("set_a", "set_b")
-        .agg(F.sum("shared").alias("shared"))
-    )

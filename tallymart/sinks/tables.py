@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tallymart.folders import Folder
 from tallymart.functions.dates import day_of
 from tallymart.scratch import checkpoint_dir
+from tallymart.session import small_frame
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -164,6 +165,8 @@ class Table:
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows of one of this table's drafts."""
+        if not draft.folders:
+            return small_frame(self.spark, [], draft.schema.toDDL())
         return self.spark.read.schema(draft.schema).parquet(*map(self._folder.path, draft.folders))
 
     def _may_hold(self, folder: str, partitions: Collection[str]) -> bool:

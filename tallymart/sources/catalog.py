@@ -80,17 +80,14 @@ def read_source(
     It lies in ``<source_dir>/<name>.parquet``, unless the session names a catalog table in
     ``spark.tallymart.source.<name>.table``, or other files in the like setting ending in ``.path``.
     """
-    schema, setting = SOURCES[name].schema, f"spark.tallymart.source.{name}"
-    path = spark.conf.get(f"{setting}.path", f"{source_dir}/{name}.parquet")
-    if table := spark.conf.get(f"{setting}.table", None):
-        rows = spark.table(table)
-    elif with_extras:
-        rows = spark.read.parquet(path, mergeSchema=True)
-    else:
-        return spark.read.schema(schema).parquet(path)
-    fields = {field.name.lower(): field for field in rows.schema} if with_extras else {}
-    fields |= {field.name: field for field in StructType.fromDDL(schema)}
-    return rows.to(StructType(list(fields.values())))
+    table = spark.conf.get(f"spark.tallymart.source.{name}.table", None)
+    path = spark.conf.get(f"spark.tallymart.source.{name}.path", f"{source_dir}/{name}.parquet")
+    schema = StructType.fromDDL(SOURCES[name].schema)
+    if with_extras:
+        found = spark.table(table) if table else spark.read.parquet(path, mergeSchema=True)
+        fields = {field.name.lower(): field for field in [*found.schema, *schema]}
+        schema = StructType(list(fields.values()))
+    return spark.table(table).to(schema) if table else spark.read.schema(schema).parquet(path)
 
 
 def stream_source(spark: SparkSession, inbox: str, name: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallymart.claims.network import provider_flow_rank
 from tallymart.operators.components import connected_components
+from tallymart.operators.overlaps import overlapping_sets
 from tallymart.operators.pagerank import pagerank
-from tallymart.operators.similarity import overlapping_sets, typo_pairs
+from tallymart.operators.typos import typo_pairs
 from tallymart.session import small_frame
 from tests.brute_force import components_of, ranks_of
 from tests.support import bag, run_sql, tuples
@@ -62,15 +63,16 @@ def test_typo_pairs_are_complete_even_where_texts_crowd(spark, crowd):
     assert bag(typo_pairs(frame, crowd)) == bag(every_pair.where("id_a < id_b AND distance <= 2"))
 
 
-@pytest.mark.parametrize("busy", [0, 5, 1000])
-def test_overlaps_are_exact_however_many_members_are_held_back(spark, busy):
+@pytest.mark.parametrize(("busy", "least"), [(0, 3), (5, 3), (1000, 3), (5, 1), (3, 4)])
+def test_overlaps_are_exact_however_many_members_are_busy(spark, at_either_size, busy, least):
     chance = random.Random(7)
     sets = {n: {0, n % 2, *chance.sample(range(25), chance.randint(0, 6))} for n in range(30)}
+    sets[30] = set(range(25))
     rows = [(n, member) for n, members in sets.items() for member in [*members, 0, None]]
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(sets, 2)
-        if len(sets[a] & sets[b]) >= 3
+        if len(sets[a] & sets[b]) >= least
     ]
-    found = overlapping_sets(small_frame(spark, rows, "id bigint, member bigint"), 3, busy)
+    found = overlapping_sets(small_frame(spark, rows, "id bigint, member bigint"), least, busy)
     assert bag(found) == bag(expected)
