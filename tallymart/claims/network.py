@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.ordered import OrderedGroups
 from tallymart.operators.overlaps import overlapping_sets
 from tallymart.operators.pagerank import pagerank
-from tallymart.operators.rows import with_values
+from tallymart.operators.rows import values_of
 from tallymart.scratch import materialize
 from tallymart.sources.catalog import read_source
 
@@ -24,8 +24,7 @@ def provider_shared_patients(
 
 def rank_by_patient_flow(claims: DataFrame) -> DataFrame:
     """PageRank over the moves of patients from one claim's provider to the next claim's."""
-    visit = ("patient_id", "loaded_at", "provider_id")
-    visits = with_values(claims, *visit).select(*visit)
+    visits = values_of(claims, "patient_id", "loaded_at", "provider_id")
     providers = materialize(visits.select(F.col("provider_id").alias("node")).distinct())
     patients = OrderedGroups(visits, ["patient_id"], ["loaded_at", "provider_id"])
     moves = materialize(

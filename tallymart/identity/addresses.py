@@ -11,7 +11,7 @@ from tallymart.incremental.history import periods
 from tallymart.operators.components import connected_components
 from tallymart.operators.joins import beside_least
 from tallymart.operators.ordered import OrderedGroups, as_of_join
-from tallymart.operators.rows import latest_rows, with_values
+from tallymart.operators.rows import latest_rows, values_of, with_values
 from tallymart.operators.sizes import spread
 from tallymart.operators.typos import typo_pairs
 from tallymart.plans.staging import read_orders
@@ -92,7 +92,7 @@ def cluster_customers(addresses: DataFrame) -> DataFrame:
     """Each customer with the smallest id and the size of the group it shares addresses with."""
     links = link_by_value(materialize(residences(addresses)), "customer_id", "address")
     clusters = connected_components(links).withColumnRenamed("node", "customer_id")
-    customers = with_values(addresses, "customer_id").select("customer_id").distinct()
+    customers = values_of(addresses, "customer_id").distinct()
     return customers.join(clusters, "customer_id", "left").select(
         "customer_id",
         F.coalesce("component", "customer_id").alias("cluster_id"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymart import defaults
 from tallymart.incremental.merge import merge_latest, not_yet_stored
 from tallymart.incremental.progress import split_at
+from tallymart.operators.sizes import extracted
 from tallymart.plans.staging import stage_orders
 from tallymart.sinks.tables import Table, Warehouse
 from tallymart.sources.catalog import read_source
@@ -42,8 +43,9 @@ def orders_upsert(
     first, later = split_at(orders, "_etl_loaded_at", cutoff)
     if not warehouse.table("current_orders").exists():
         upsert_orders(warehouse, first)
-    upsert_orders(warehouse, later)
-    return upsert_orders(warehouse, later).read()
+    load = extracted(later)
+    upsert_orders(warehouse, load)
+    return upsert_orders(warehouse, load).read()
 
 
 def live_entries(entries: DataFrame) -> DataFrame:
@@ -71,6 +73,6 @@ def revenue_sync_merge(
     warehouse, revenue = Warehouse(spark, output_dir), read_source(spark, source_dir, "revenue")
     first, rest = split_at(revenue, "load_timestamp", late_from)
     late, newest = split_at(rest, "load_timestamp", late_until)
-    for load in (first, newest, late):
+    for load in (first, extracted(newest), extracted(late)):
         ledger = sync_ledger(warehouse, load)
     return live_entries(ledger.read())

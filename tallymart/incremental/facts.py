@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart import defaults
-from tallymart.incremental.progress import Increment, next_increment, split_at
+from tallymart.incremental.progress import Increment, next_increment, split_at, split_at_mark
 from tallymart.operators.joins import lookup
 from tallymart.operators.prefilter import prefilter
-from tallymart.operators.rows import row_differences, union_all
+from tallymart.operators.rows import row_differences, union_all, values_of
+from tallymart.operators.sizes import extracted
 from tallymart.plans.marts import FACT_COLUMNS, order_facts, with_payments
 from tallymart.plans.staging import stage_orders, stage_payments
 from tallymart.session import in_parallel
@@ -40,12 +41,12 @@ def extend_facts(table: Table, orders: Increment, payments: Increment, **progres
     def with_age(old: DataFrame, new: DataFrame, is_new: str) -> DataFrame:
         return union_all([old, new.withColumn(is_new, F.lit(True))])
 
-    paid_now = new_payments.select("order_id")
+    placed_now, paid_now = (values_of(rows, "order_id") for rows in (new_orders, new_payments))
     [old_orders], [old_payments] = in_parallel(
         table.spark,
         [
-            partial(prefilter, paid_now, stage_orders(orders.old)),
-            partial(prefilter, new_orders.select("order_id"), stage_payments(payments.old)),
+            partial(prefilter, paid_now, stage_orders(orders.old), reused=True),
+            partial(prefilter, placed_now, stage_payments(payments.old), reused=True),
         ],
     )
     added = with_payments(
@@ -78,11 +79,11 @@ def backfill_facts(
     its next update, which would otherwise add them a second time.
     """
     if table.progress:
-        raw_orders = next_increment(table, raw_orders, "_etl_loaded_at")[0].old
-        raw_payments = next_increment(table, raw_payments, "_batched_at")[0].old
+        raw_orders = split_at_mark(table, raw_orders, "_etl_loaded_at").old
+        raw_payments = split_at_mark(table, raw_payments, "_batched_at").old
     in_range = F.col("order_date").isNotNull() & F.col("order_date").between(first, last)
-    orders = stage_orders(raw_orders).where(in_range)
-    [payments] = prefilter(orders.select("order_id"), stage_payments(raw_payments))
+    orders = extracted(stage_orders(raw_orders).where(in_range))
+    [payments] = prefilter(values_of(orders, "order_id"), stage_payments(raw_payments), reused=True)
     return table.update(
         table.partitions_of(table.read().where(in_range)),
         lambda stored: stored.where(~in_range).unionByName(order_facts(orders, payments)),
@@ -94,11 +95,13 @@ def compare_builds(orders: Increment, payments: Increment) -> DataFrame:
 
     An order that no new row touches has the same facts in both builds, so it is left out of both.
     """
-    new_orders, new_payments = stage_orders(orders.new), stage_payments(payments.new)
+    new_orders = stage_orders(extracted(orders.new))
+    new_payments = stage_payments(extracted(payments.new))
     old_orders, old_payments = prefilter(
         new_orders.select("order_id").union(new_payments.select("order_id")),
         stage_orders(orders.old),
         stage_payments(payments.old),
+        reused=True,
     )
     return row_differences(
         order_facts(old_orders, old_payments),

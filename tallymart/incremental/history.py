@@ -11,7 +11,7 @@ from tallymart import defaults
 from tallymart.incremental.merge import partitions_with_keys
 from tallymart.incremental.progress import next_increment, split_at
 from tallymart.operators.ordered import OrderedGroups
-from tallymart.operators.rows import latest_rows, union_all, with_values
+from tallymart.operators.rows import latest_rows, union_all, values_of, with_values
 from tallymart.plans.staging import stage_orders
 from tallymart.sinks.tables import Table, Warehouse
 from tallymart.sources.catalog import read_source
@@ -61,7 +61,7 @@ def update_history(table: Table, observations: DataFrame, key: str) -> Table:
         observed = stored.where(is_open).select(*new.columns).unionByName(new)
         return union_all([stored.where(~is_open), versions(observed, key)])
 
-    return table.update(partitions_with_keys(table, new.select(key), is_open), extended, **mark)
+    return table.update(partitions_with_keys(table, values_of(new, key), is_open), extended, **mark)
 
 
 def order_state_snapshot(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.prefilter import prefilter
-from tallymart.operators.rows import join_with_nulls, latest_rows, unseen_rows
+from tallymart.operators.rows import join_with_nulls, latest_rows, unseen_rows, with_values
 from tallymart.sinks.tables import Table, Transform
 
 
@@ -34,7 +34,7 @@ def merge(
     """Merge ``rows`` into a table that holds few rows per key.
 
     ``resolve`` reduces the stored and new rows of each key to those that are kept. It must leave
-    the stored rows of a key without new ones as they are.
+    the stored rows of a key without new ones as they are. ``rows`` is read several times.
     """
     if not table.exists():
         return table.replace(resolve(rows), **progress)
@@ -50,7 +50,8 @@ def merge_latest(table: Table, rows: DataFrame, key: str, load_time: str) -> Tab
 
     The order of loads does not matter, and merging a load again changes nothing.
     """
-    return merge(table, rows, [key], lambda both: latest_rows(both, key, load_time))
+    keyed = with_values(rows, key)
+    return merge(table, keyed, [key], lambda both: latest_rows(both, key, load_time))
 
 
 def merge_totals(

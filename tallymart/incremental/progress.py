@@ -10,10 +10,11 @@ from __future__ import annotations
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import moment
+from tallymart.operators.sizes import extracted
 from tallymart.sinks.tables import Table
 
 
@@ -30,25 +31,29 @@ def split_at(rows: DataFrame, load_time: str, cutoff: datetime) -> Increment:
     return Increment(rows.where(~is_new), rows.where(is_new))
 
 
+def split_at_mark(table: Table, rows: DataFrame, load_time: str) -> Increment:
+    """Split ``rows`` at the newest ``load_time`` that ``table`` has taken in."""
+    loaded, mark = F.col(load_time), table.progress.get(_mark(load_time))
+    is_new = loaded.isNotNull() if table.exists() else F.lit(True)
+    if mark:
+        is_new &= loaded > F.lit(mark).cast("timestamp_ntz")
+    return Increment(rows.where(~is_new), rows.where(is_new))
+
+
 def next_increment(
     table: Table, rows: DataFrame, load_time: str
 ) -> tuple[Increment, dict[str, str]]:
-    """Split ``rows`` at the newest ``load_time`` that ``table`` has taken in.
+    """The split at the table's mark, and the progress to commit along with the new rows.
 
-    Also returns the progress to commit along with the new rows, which is empty if there are none.
+    That progress is empty if there are no new rows.
     """
-    mark, loaded = f"{load_time} read through", F.col(load_time)
-    if not table.exists():
-        is_new = F.lit(True)
-    elif mark in table.progress:
-        is_new = loaded.isNotNull() & (loaded > _time(table.progress[mark]))
-    else:
-        is_new = loaded.isNotNull()
-    newest = rows.where(is_new).agg(F.max(loaded).cast("string")).first()[0]
+    loaded, (old, new) = F.col(load_time), split_at_mark(table, rows, load_time)
+    new = extracted(new) if table.exists() else new
+    newest = new.agg(F.max(loaded).cast("string")).first()[0]
     # Rows that reach the source while the job runs are left for the next increment.
-    new = rows.where(is_new & (loaded.isNull() | (loaded <= _time(newest))))
-    return Increment(rows.where(~is_new), new), {mark: newest} if newest else {}
+    new = new.where(loaded.isNull() | (loaded <= F.lit(newest).cast("timestamp_ntz")))
+    return Increment(old, new), {_mark(load_time): newest} if newest else {}
 
 
-def _time(text: str | None) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
+def _mark(load_time: str) -> str:
+    return f"{load_time} read through"

@@ -1,20 +1,30 @@
-"""Dropping the rows that cannot match a set of keys before they are shuffled.
+"""Dropping the rows that cannot match a set of keys before they are shuffled, or even read.
 
-An increment touches few of a table's keys, but too many to broadcast as they are. A Bloom filter
-of them takes two bytes a key, whatever their type. It is built as a table of blocks, in which a key
-sets one bit in each word of one block, so testing a row is one broadcast join.
+An increment touches few of a table's keys, but too many to broadcast as they are. Two summaries of
+bounded size stand in for them:
+
+- A few ranges that cover them. Spark pushes these into the scan, which skips most of the history
+  wherever ids grow with time.
+- A Bloom filter of two bytes a key. It is a table of blocks, in which a key sets one bit in each
+  word of one block, so testing a row is one broadcast join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial, reduce
+from itertools import pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.columns import bit_at
-from tallymart.operators.sizes import is_large
+from tallymart.operators.sizes import extracted, is_large
 from tallymart.scratch import materialize
+from tallymart.session import in_parallel
 
-# Bounds the filter, and so the broadcast.
+# Bounds the Bloom filter, and so the broadcast.
 FILTER_BYTES_SETTING = "spark.tallymart.prefilterBytes"
 DEFAULT_FILTER_BYTES = 64 * 1024 * 1024
 
@@ -24,26 +34,66 @@ _BLOCK_BYTES = 8 * _WORDS_PER_BLOCK
 # With 24 keys to a block about 1 in 700 other keys passes, and with 90 about 1 in 5.
 _KEYS_PER_BLOCK, _MOST_KEYS_PER_BLOCK = 24, 90
 
+# Ranges are made of cells, so wide that consecutive keys would fill this many. Keys that touch
+# more than the most are too scattered for ranges to help.
+_DENSE_CELLS, _MOST_CELLS = 100, 10_000
+_MOST_RANGES = 16
+
 
-def prefilter(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+def prefilter(keys: DataFrame, *tables: DataFrame, reused: bool = False) -> list[DataFrame]:
     """Cut ``tables`` down to a superset of the rows that equal one of ``keys`` in its columns.
 
-    Nulls are equal, and every table keeps the same keys with all their rows. Tables that are small,
-    or keys that are too many, leave the tables as they are.
+    Nulls are equal, and every table keeps the same keys with all their rows. Small tables are left
+    as they are. ``keys`` is read three times. If the results are to be ``reused``, what the Bloom
+    filter leaves of them is stored.
     """
     if not any(map(is_large, tables)):
         return list(tables)
+    key_count = keys.agg(F.approx_count_distinct(_hash_of(keys), rsd=0.1)).first()[0]
+    covered, bloom = in_parallel(
+        keys.sparkSession, [partial(build, keys, key_count) for build in (_ranges, _bloom_filter)]
+    )
+    kept = [table.where(covered) for table in tables]
+    if bloom is None:
+        return kept
+    return [extracted(bloom(table)) if reused else bloom(table) for table in kept]
+
+
+def _ranges(keys: DataFrame, key_count: int) -> Column:
+    """A condition that covers the keys and leaves out the widest gaps between them."""
+    if [kind for _, kind in keys.dtypes] != ["bigint"]:
+        return F.lit(True)
+    key, shift = F.col(keys.columns[0]), (key_count // _DENSE_CELLS).bit_length()
+    found = keys.select(F.shiftright(key, shift)).distinct().take(_MOST_CELLS + 1)
+    if len(found) > _MOST_CELLS:
+        return F.lit(True)
+
+    cells = sorted(cell for (cell,) in found if cell is not None)
+    gaps = sorted(pairwise(cells), key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    ends = sorted([*cells[:1], *cells[-1:], *[cell for gap in gaps for cell in gap]])
+    ranges = [
+        key.between(first << shift, ((last + 1) << shift) - 1)
+        for first, last in zip(ends[::2], ends[1::2], strict=True)
+    ]
+    return reduce(or_, ranges, key.isNull() if len(cells) < len(found) else F.lit(False))
+
+
+def _bloom_filter(keys: DataFrame, key_count: int) -> Callable[[DataFrame], DataFrame] | None:
+    """The filter as a function of a table, or None if the keys are too many for its bound."""
     most_bytes = keys.sparkSession.conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES))
-    code = F.xxhash64(*[F.col(name).try_cast(kind) for name, kind in keys.dtypes])
-    key_count = keys.agg(F.approx_count_distinct(code, rsd=0.1)).first()[0]
     blocks = min(int(most_bytes) // _BLOCK_BYTES, key_count // _KEYS_PER_BLOCK + 1)
     if key_count >= blocks * _MOST_KEYS_PER_BLOCK:
-        return list(tables)
+        return None
 
     # Six bits of the hash choose the key's bit in each word, and the others choose its block.
+    code = _hash_of(keys)
     block = F.pmod(F.shiftright(code, 6 * _WORDS_PER_BLOCK), F.lit(blocks))
     bits = {f"_word_{n}": bit_at(F.shiftright(code, 6 * n)) for n in range(_WORDS_PER_BLOCK)}
     words = [F.bit_or(bit).alias(word) for word, bit in bits.items()]
     bloom = materialize(keys.groupBy(block.alias("_block")).agg(*words))
     passes = [block == F.col("_block"), *[bit.bitwiseAND(F.col(w)) != 0 for w, bit in bits.items()]]
-    return [table.join(F.broadcast(bloom), passes, "left_semi") for table in tables]
+    return lambda table: table.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def _hash_of(keys: DataFrame) -> Column:
+    return F.xxhash64(*[F.col(name).try_cast(kind) for name, kind in keys.dtypes])

@@ -20,6 +20,11 @@ def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(and_, [F.col(column).isNotNull() for column in columns]))
 
 
+def values_of(rows: DataFrame, *columns: str) -> DataFrame:
+    """Only ``columns``, of the rows that have no null in them."""
+    return with_values(rows, *columns).select(*columns)
+
+
 def join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null keys equal each other."""
     renamed = {key: f"_other_{key}" for key in on}

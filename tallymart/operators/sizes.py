@@ -43,6 +43,11 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def extracted(rows: DataFrame) -> DataFrame:
+    """Read a part of a large input only once, however often it is then used."""
+    return materialize(rows) if is_large(rows) else rows
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input over the cores before costly work on each row, such as parsing.
 

@@ -15,6 +15,7 @@ from tallymart.functions.keys import surrogate_key
 from tallymart.functions.money import cents_to_dollars
 from tallymart.operators.prefilter import prefilter
 from tallymart.operators.rows import latest_rows, union_all
+from tallymart.operators.sizes import extracted
 from tallymart.sources.catalog import read_source
 
 # The accepted order states, in the order in which they are reached, and payment methods.
@@ -34,7 +35,7 @@ class Shop(NamedTuple):
 
     def around(self, *suspects: DataFrame) -> Shop:
         """Whole orders of the shop, among which is every ``order_id`` of ``suspects``."""
-        order_ids = union_all(rows.select("order_id") for rows in suspects)
+        order_ids = extracted(union_all(rows.select("order_id") for rows in suspects))
         return Shop(self.customers, *prefilter(order_ids, self.orders, self.payments))
 
 

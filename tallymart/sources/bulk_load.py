@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tallymart.operators.rows import union_all
 from tallymart.session import SPARK_ERRORS, small_frame
 from tallymart.sinks.tables import Draft, Table, Warehouse
-from tallymart.sources.catalog import read_source
+from tallymart.sources.catalog import SOURCES, read_source
 
 log = logging.getLogger(__name__)
 
@@ -159,7 +159,7 @@ def declared_sources(spark: SparkSession, source_dir: str) -> SourceResolver:
     def resolve(schema: str, table: str) -> DataFrame:
         if table not in LOADABLE_SOURCES:
             raise LookupError(f"There is no source {table!r} in {schema!r}.")
-        return read_source(spark, source_dir, table)
+        return read_source(spark, source_dir, table, with_extras=SOURCES[table].open_ended)
 
     return resolve
 

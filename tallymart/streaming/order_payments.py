@@ -17,7 +17,7 @@ from tallymart.functions.dates import day_of, moment
 from tallymart.incremental.facts import extend_facts, growing_fact_table
 from tallymart.incremental.progress import Increment
 from tallymart.operators.prefilter import prefilter
-from tallymart.operators.rows import union_all, with_values
+from tallymart.operators.rows import union_all, values_of, with_values
 from tallymart.plans.staging import is_settled_charge, stage_orders
 from tallymart.session import in_parallel
 from tallymart.sinks.tables import Warehouse
@@ -75,7 +75,7 @@ class UnpaidOrders(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not is_due(self.table, batch_id):
             return
-        charged = with_values(batch, "created").select("order_id", "created")
+        charged = values_of(batch, "order_id", "created")
         charges = remember(self.charge_days, charged.distinct(), batch_id)
         due_date = F.date_add("order_date", DAYS_TO_PAY).alias("due_date")
         orders = with_values(batch, "order_date").select("order_id", "order_date", due_date)

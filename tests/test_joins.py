@@ -11,7 +11,7 @@ from tallymart.operators.joins import beside_least, lookup, skew_join
 from tallymart.operators.prefilter import FILTER_BYTES_SETTING, prefilter
 from tallymart.operators.sizes import fits_broadcast
 from tallymart.session import settings, small_frame
-from tests.support import bag, largest_task_share
+from tests.support import bag, largest_task_share, tuples
 
 UNMERGED_TASKS = {"spark.sql.adaptive.enabled": "false", SLICE_ROWS_SETTING: "500"}
 
@@ -98,10 +98,20 @@ def test_a_prefilter_keeps_every_match_and_little_else(spark, as_if_large):
     assert twice == once + once
 
 
-def test_too_many_keys_leave_the_table_unfiltered(spark, as_if_large):
-    table = spark.range(1000)
+@pytest.mark.parametrize(
+    "wanted", [[], [7], [-(2**63), -3, *range(5000, 6000), 2**63 - 1], [*range(0, 9000, 300)]]
+)
+def test_ranges_alone_cover_keys_that_are_too_many_for_the_filter(spark, as_if_large, wanted):
+    keys = small_frame(spark, [(key,) for key in wanted], "id bigint")
+    with settings(spark, {FILTER_BYTES_SETTING: "0"}):
+        [kept] = prefilter(keys, spark.range(-10_000, 10_000).union(keys))
+    assert set(wanted) <= {key for (key,) in tuples(kept)} and kept.count() < 5000
+
+
+def test_scattered_keys_that_are_too_many_leave_the_table_whole(spark, as_if_large):
     with settings(spark, {FILTER_BYTES_SETTING: "100"}):
-        assert prefilter(spark.range(500), table) == [table]
+        [kept] = prefilter(spark.range(0, 10**8, 5000), spark.range(-500, 500))
+    assert kept.count() == 1000
 
 
 @pytest.mark.parametrize(("limit", "fits"), [("-1", False), ("7999b", False), ("8KB", True)])

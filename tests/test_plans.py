@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from tallymart import defaults
 from tallymart.analytics.charges import duplicate_charges, failed_payment_recovery
 from tallymart.analytics.customers import customer_cohort_retention
 from tallymart.analytics.daily import active_customers_rolling, daily_orders, orders_by_state_daily
@@ -16,11 +15,12 @@ from tallymart.claims.statistics import claim_provider_stats
 from tallymart.identity.addresses import address_near_duplicates, address_steps, order_address_as_of
 from tallymart.incremental.facts import fct_orders_build_diff
 from tallymart.incremental.history import versions
-from tallymart.incremental.progress import split_at
+from tallymart.incremental.progress import next_increment
+from tallymart.operators.prefilter import prefilter
 from tallymart.plans.build import dim_customers, order_analytics
 from tallymart.plans.marts import report_rows
-from tallymart.plans.staging import current_payments, read_shop, stage_orders
-from tallymart.session import settings
+from tallymart.plans.staging import current_payments, read_payments, read_shop, stage_orders
+from tallymart.session import settings, small_frame
 from tallymart.sources.catalog import read_source
 
 # Jobs that do their main work in the DataFrame that they return.
@@ -76,10 +76,17 @@ def test_summed_reports_read_only_the_columns_they_use(spark, sample_dir, plan_o
     }
 
 
-def test_an_increment_is_filtered_in_the_scan(spark, sample_dir, plan_of):
+def test_an_increment_is_taken_from_its_source_only_once(spark, sample_dir, as_if_large, warehouse):
     orders = read_source(spark, sample_dir, "raw_orders")
-    new = split_at(orders, "_etl_loaded_at", defaults.FIRST_BUILD_CUTOFF).new
-    assert "GreaterThanOrEqual(_etl_loaded_at" in plan_of(new)
+    table = warehouse.table("t").replace(orders.limit(0))
+    increment, _ = next_increment(table, orders, "_etl_loaded_at")
+    assert set(increment.new.inputFiles()).isdisjoint(orders.inputFiles())
+
+
+def test_the_keys_of_an_increment_reach_the_scan_as_ranges(spark, sample_dir, as_if_large, plan_of):
+    changed = small_frame(spark, [(20_000_500,)], "order_id bigint")
+    [payments] = prefilter(changed, read_payments(spark, sample_dir))
+    assert "GreaterThanOrEqual(order_id,20000500)" in plan_of(payments)
 
 
 def test_current_rows_are_thinned_before_the_shuffle(spark, sample_dir, plan_of):
