@@ -88,6 +88,7 @@ def split_new_and_returning(shop: Shop) -> DataFrame:
             total(F.when(~is_new, F.col("amount"))).alias("returning_amount"),
         )
     )
+    # Only one row per month passes through this window.
     amount, in_order = F.col("new_amount") + F.col("returning_amount"), Window.orderBy(month)
     follows_directly = F.lag(month).over(in_order) == F.add_months(month, -1)
     previous = F.when(follows_directly, F.lag(amount).over(in_order))

@@ -23,7 +23,7 @@ REPLAY_STOPS = (datetime(2023, 7, 1), datetime(2024, 1, 1))
 BACKFILL_FIRST_DAY = date(2023, 12, 1)
 BACKFILL_LAST_DAY = date(2023, 12, 31)
 
-# Models learn from the time before this day and are judged on the time from it on.
+# Models learn from the time before this day and are scored on the time from it on.
 HOLDOUT_START = date(2023, 10, 1)
 
 # The order forecast learns from the days between these two, and starts on the second.

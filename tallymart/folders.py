@@ -5,10 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Literal
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+Lifetime = Literal["block", "exit"] | None
+
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration. Names are relative to it."""
@@ -60,19 +63,23 @@ class Folder:
             raise OSError(f"Cannot move {self.path(name)} to {into.path(new_name)}.")
 
     @contextmanager
-    def new_entry(self, prefix: str, *, temporary: bool = False) -> Iterator[str]:
+    def new_entry(self, prefix: str, until: Lifetime = None) -> Iterator[str]:
         """A new random name to write to. Nothing is ever removed but what is written under one.
 
-        That happens if the block fails or, for a ``temporary`` entry, when the application ends.
+        That happens if the block fails, or once the entry has lasted ``until`` the end of the block
+        or the exit of the application.
         """
         name = f"{prefix}{uuid.uuid4().hex}"
         try:
             yield name
         except Exception:
-            self._files.delete(self._locate(name), True)
+            until = "block"
             raise
-        if temporary:
-            self._files.deleteOnExit(self._locate(name))
+        finally:
+            if until == "block":
+                self._files.delete(self._locate(name), True)
+            elif until == "exit":
+                self._files.deleteOnExit(self._locate(name))
 
     def _locate(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path(name))

@@ -18,11 +18,13 @@ from tallymart.operators.rows import latest_rows, union_all
 from tallymart.operators.sizes import extracted
 from tallymart.sources.catalog import read_source
 
-# The accepted order states, in the order in which they are reached, and payment methods.
-ORDER_STATES = ("placed", "shipped", "completed", "return_pending", "returned")
+# The values that order states and payment methods are meant to take.
+ORDER_STATES = ("placed", "shipped", "completed", "returned", "return_pending")
 PAYMENT_METHODS = ("credit_card", "coupon", "bank_transfer", "gift_card")
 
 RETURN_STATES = ("returned", "return_pending")
+
+# The discount rate of a payment by coupon.
 COUPON_DISCOUNT = Decimal("0.05")
 
 

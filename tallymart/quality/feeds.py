@@ -12,7 +12,6 @@ from tallymart.operators.joins import lookup
 from tallymart.operators.ordered import OrderedGroups
 from tallymart.operators.prefilter import prefilter
 from tallymart.operators.rows import latest_rows, union_all, with_values
-from tallymart.plans.staging import ORDER_STATES
 from tallymart.scratch import materialize
 from tallymart.sources.catalog import SOURCES, read_source
 
@@ -23,6 +22,9 @@ CATEGORICAL_COLUMNS = {
     "revenue": ("channel",),
 }
 
+# The states of an order, in the sequence in which it can reach them.
+ORDER_COURSE = ("placed", "shipped", "completed", "return_pending", "returned")
+
 # A day has drifted if this share of its rows would have to change value, beyond what chance gives.
 MAX_DRIFT = 0.1
 
@@ -83,8 +85,8 @@ def order_notice_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def count_transitions(raw_orders: DataFrame) -> DataFrame:
     """How often orders moved from each state to each other, and after how many seconds.
 
-    ``direction`` is 'forward' or 'backward' in the order of the accepted states, or 'unlisted' if
-    either state is not among them.
+    ``direction`` is 'forward' or 'backward' along an order's course, or 'unlisted' if either
+    state is not part of it.
     """
     loads = with_values(raw_orders, "id", "_etl_loaded_at").select(
         "id", F.col("_etl_loaded_at").alias("valid_from"), "state"
@@ -95,7 +97,7 @@ def count_transitions(raw_orders: DataFrame) -> DataFrame:
     moves = orders.scan(changes(deciding, "id", orders), before={"left": entered})
     stay = seconds_between("left.valid_from", "valid_from")
     start, end = (
-        F.nullifzero(F.array_position(F.lit(list(ORDER_STATES)), F.col(state)))
+        F.nullifzero(F.array_position(F.lit(list(ORDER_COURSE)), F.col(state)))
         for state in ("from_state", "to_state")
     )
     direction = F.when(start < end, "forward").when(start > end, "backward").otherwise("unlisted")

@@ -26,7 +26,7 @@ def read_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def judge_volumes(loads: DataFrame) -> DataFrame:
+def flag_volumes(loads: DataFrame) -> DataFrame:
     """Each source's rows per day, against the mean of the same weekday in the four weeks before.
 
     A day is 'high' above twice that baseline and 'low' below half. Days without loads count as 0.
@@ -61,7 +61,7 @@ def judge_volumes(loads: DataFrame) -> DataFrame:
 
 def load_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag the days on which a source loaded far more or fewer rows than usual."""
-    return judge_volumes(read_loads(spark, source_dir))
+    return flag_volumes(read_loads(spark, source_dir))
 
 
 def measure_lags(loads: DataFrame) -> DataFrame:

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.folders import Folder
 
+_PARENT: ContextVar[str] = ContextVar("folder of short-lived results", default="")
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder. Only a single-machine session may lack one, and gets a temporary one."""
@@ -24,10 +29,21 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute ``rows`` once and return a scan of the result, in their session or in ``reader``.
 
     This cuts lineage in a way that survives lost executors, and tells Spark the real size. The
-    files go into a new folder, which is removed when the application ends.
+    files go into a new folder, which is removed when the application ends, if not before.
     """
-    spark = rows.sparkSession
+    spark, parent = rows.sparkSession, _PARENT.get()
     folder = Folder(spark, checkpoint_dir(spark))
-    with folder.new_entry("tallymart-step-", temporary=True) as name:
+    with folder.new_entry(f"{parent}tallymart-step-", until=None if parent else "exit") as name:
         rows.write.parquet(folder.path(name))
     return (reader or spark).read.schema(rows.schema).parquet(folder.path(name))
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block materializes as soon as it ends, for applications that never do."""
+    with Folder(spark, checkpoint_dir(spark)).new_entry("tallymart-steps-", until="block") as name:
+        outer = _PARENT.set(f"{name}/")
+        try:
+            yield
+        finally:
+            _PARENT.reset(outer)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -83,5 +84,8 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]

@@ -87,7 +87,10 @@ def read_source(
         found = spark.table(table) if table else spark.read.parquet(path, mergeSchema=True)
         fields = {field.name.lower(): field for field in [*found.schema, *schema]}
         schema = StructType(list(fields.values()))
-    return spark.table(table).to(schema) if table else spark.read.schema(schema).parquet(path)
+    if table:
+        return spark.table(table).to(schema)
+    # Spark adds a column for each level of partition folders, declared or not.
+    return spark.read.schema(schema).parquet(path).to(schema)
 
 
 def stream_source(spark: SparkSession, inbox: str, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.incremental.progress import Increment
 from tallymart.operators.rows import union_all
+from tallymart.scratch import short_lived_results
 from tallymart.session import settings
 from tallymart.sinks.tables import Draft, Table, Warehouse
 from tallymart.sources.catalog import stream_source
@@ -60,7 +61,7 @@ class StreamJob:
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
         )
         # A stream keeps the settings that its session has at the start.
         with settings(self.spark, self.stream_settings):
@@ -70,6 +71,10 @@ class StreamJob:
         """Take in all files that have arrived, and stop."""
         self.start(inbox).awaitTermination()
 
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_results(self.spark):
+            self.store(batch, batch_id)
+
 
 def is_due(table: Table, batch_id: int) -> bool:
     """Whether ``table`` has yet to take in this batch."""
@@ -79,17 +84,17 @@ def is_due(table: Table, batch_id: int) -> bool:
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows, unless the table already has them."""
     if is_due(table, batch_id):
-        _tidied(table, batch_id).append(rows, batch_id=batch_id)
+        _compacted_if_due(table, batch_id).append(rows, batch_id=batch_id)
 
 
 def remember(table: Table, rows: DataFrame, batch_id: int) -> Increment:
     """Append a batch's rows once, and read back those of earlier batches and of this one."""
     if is_due(table, batch_id):
-        earlier, draft = _tidied(table, batch_id).folders, table.write_draft(rows)
+        earlier, draft = _compacted_if_due(table, batch_id).folders, table.write_draft(rows)
         table.append(draft, batch_id=batch_id, old_and_new=[earlier, draft.folders])
     parts = [Draft(table.schema, folders) for folders in table.progress["old_and_new"]]
     return Increment(*map(table.read_draft, parts))
 
 
-def _tidied(table: Table, batch_id: int) -> Table:
+def _compacted_if_due(table: Table, batch_id: int) -> Table:
     return table.compact() if batch_id and batch_id % BATCHES_PER_COMPACTION == 0 else table

@@ -15,6 +15,7 @@ from tallymart.operators.calendar import date_spine
 from tallymart.session import SPARK_ERRORS, settings, small_frame
 from tests.support import tuples
 
+# Made-up addresses, each with its standard form.
 STANDARD_FORMS = {
     "12 Main St": "12 main street",
     "12 Main St.": "12 main street",

@@ -18,7 +18,15 @@ from tallymart.quality.freshness import freshness
 from tallymart.session import settings, small_frame
 from tallymart.sinks.tables import Warehouse
 from tallymart.sources.catalog import SOURCES, read_source
-from tests.support import Stopped, bag, run_sql, stopping_at_commit, tuples, write_sources
+from tests.support import (
+    Stopped,
+    bag,
+    run_sql,
+    stopping_at_commit,
+    tuples,
+    write_file,
+    write_sources,
+)
 
 LOADED = datetime(2018, 4, 1)
 JAN_1, JAN_15, FEB_3, MAR_1 = (date(2018, *day) for day in [(1, 1), (1, 15), (2, 3), (3, 1)])
@@ -104,6 +112,12 @@ def test_a_source_may_lie_in_the_catalog(spark, shop_dir):
         assert bag(read_source(spark, "elsewhere", "raw_customers")) == bag(CUSTOMERS)
 
 
+def test_partition_folders_add_no_column_to_a_source(spark, tmp_path):
+    for day, rows in enumerate((ORDERS[:1], ORDERS[1:])):
+        write_file(tmp_path / "raw_orders.parquet" / f"day={day}" / "0.parquet", "raw_orders", rows)
+    assert bag(read_source(spark, str(tmp_path), "raw_orders")) == bag(ORDERS)
+
+
 def test_a_column_that_only_newer_files_have_is_passed_through(spark, tmp_path):
     source_dir = write_sources(tmp_path, trigger_new_orders=[(1, LOADED)])
     wider = SOURCES["trigger_new_orders"].schema + ", region string"

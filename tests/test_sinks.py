@@ -2,15 +2,17 @@
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallymart.operators.hot_keys import SLICE_ROWS_SETTING
-from tallymart.scratch import checkpoint_dir, materialize
+from tallymart.scratch import checkpoint_dir, materialize, short_lived_results
 from tallymart.session import (
     SPARK_ERRORS,
     build_session,
+    in_parallel,
     settings,
     shuffle_partitions,
     side_session,
@@ -131,6 +133,17 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_block_removes_its_own_intermediate_results_and_no_others(spark):
+    def exists(rows):
+        return all(Path(urlparse(path).path).exists() for path in rows.inputFiles())
+
+    lasting = materialize(spark.range(3))
+    with short_lived_results(spark):
+        [passing] = in_parallel(spark, [lambda: materialize(lasting)])
+        assert exists(passing)
+    assert exists(lasting) and not exists(passing)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
