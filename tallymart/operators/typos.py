@@ -44,10 +44,10 @@ def typo_pairs(texts: DataFrame, crowd: int = 64) -> DataFrame:
             .where("is_shared")
         )
         entries = materialize(lookup(entries, shared, "bucket", "inner"))
-        found.append(_compare(entries.where(~F.col("is_crowded"))))
+        found.append(_candidates(entries.where(~F.col("is_crowded"))))
         if shared.where("is_crowded").isEmpty():
-            return union_all(found).distinct()
-        entries = entries.where("is_crowded")
+            return _verified(union_all(found))
+        entries = _without_common_ends(entries.where("is_crowded"))
 
 
 def _by_shared_segment(entries: DataFrame) -> DataFrame:
@@ -87,8 +87,36 @@ def _by_shared_segment(entries: DataFrame) -> DataFrame:
     )
 
 
-def _compare(entries: DataFrame) -> DataFrame:
-    """The true pairs among the entries, given that each bucket has few base rows."""
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Cut off the beginning and end that all of a bucket's ``rest`` share, which moves no distance.
+
+    Otherwise a long common text would have to be cut away a third at a time, in every possible way.
+    """
+    rest, backward = F.col("rest"), F.reverse("rest")
+    extremes = entries.groupBy("bucket").agg(
+        F.min(F.length(rest)).alias("shortest"),
+        F.array(F.min(rest), F.max(rest)).alias("forward"),
+        F.array(F.min(backward), F.max(backward)).alias("backward"),
+    )
+    ends = extremes.withColumn("head", _common_start("forward", F.col("shortest"))).select(
+        "bucket", "head", _common_start("backward", F.col("shortest") - F.col("head")).alias("tail")
+    )
+    middle = rest.substr(F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
+    return lookup(entries, materialize(ends), "bucket", "inner").withColumn("rest", middle)
+
+
+def _common_start(pair: str, most: Column) -> Column:
+    """How many first characters, up to ``most``, two texts share; found by binary search."""
+
+    def widened(known: Column, step: Column) -> Column:
+        first, second = (F.left(F.col(pair)[n], known + step) for n in (0, 1))
+        return F.when((known + step <= most) & (first == second), known + step).otherwise(known)
+
+    return F.aggregate(F.lit([2**n for n in reversed(range(31))]), F.lit(0), widened)
+
+
+def _candidates(entries: DataFrame) -> DataFrame:
+    """The likely pairs among the entries, given that each bucket has few base rows."""
     base = F.struct("id", "block", "text", "rest").alias("base")
     # Two bases meet in both directions, and one is enough.
     is_new_pair = (F.col("id") > F.col("base.id")) | (
@@ -96,14 +124,19 @@ def _compare(entries: DataFrame) -> DataFrame:
     )
     # What remains of a true pair is as close as the pair itself, and much cheaper to compare.
     rests_are_close = F.levenshtein("rest", "base.rest", MAX_EDITS) >= 0
-    distance = F.when(rests_are_close, F.levenshtein("text", "base.text", MAX_EDITS))
     return (
         lookup(entries, entries.where("is_base").select("bucket", base), "bucket", "inner")
-        .where(is_new_pair & (F.col("block") == F.col("base.block")))
+        .where(is_new_pair & (F.col("block") == F.col("base.block")) & rests_are_close)
         .select(
             F.least("id", "base.id").alias("id_a"),
             F.greatest("id", "base.id").alias("id_b"),
-            distance.alias("distance"),
+            F.array("text", "base.text").alias("texts"),
         )
-        .where(F.col("distance") >= 0)
     )
+
+
+def _verified(candidates: DataFrame) -> DataFrame:
+    """The true pairs, comparing the whole texts once however many buckets proposed them."""
+    texts = F.first("texts")
+    distance = F.levenshtein(texts[0], texts[1], MAX_EDITS).alias("distance")
+    return candidates.groupBy("id_a", "id_b").agg(distance).where(F.col("distance") >= 0)

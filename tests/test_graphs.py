@@ -16,6 +16,17 @@ from tallymart.session import small_frame
 from tests.brute_force import components_of, ranks_of
 from tests.support import bag, run_sql, tuples
 
+TEXT_SCHEMA = "id bigint, block string, text string"
+
+
+def close_pairs(texts):
+    return (
+        texts.toDF("id_a", "block", "a")
+        .join(texts.toDF("id_b", "block", "b"), "block")
+        .select("id_a", "id_b", F.levenshtein("a", "b").alias("distance"))
+        .where("id_a < id_b AND distance <= 2")
+    )
+
 
 @pytest.mark.parametrize("chunk_edges", [150, 10_000])
 def test_components_of_a_long_chain_a_star_and_odd_edges(spark, chunk_edges):
@@ -54,13 +65,17 @@ def test_typo_pairs_are_complete_even_where_texts_crowd(spark, crowd):
     endings = {"".join(chance.choices("abé𠮷", k=chance.randint(0, 5))) for _ in range(150)}
     texts = sorted(start + ending for start in ("", "the long road ") for ending in endings)
     rows = [(n, str(n % 2), text) for n, text in enumerate(texts)]
-    frame = small_frame(spark, rows, "id bigint, block string, text string")
-    every_pair = (
-        frame.toDF("id_a", "block", "a")
-        .join(frame.toDF("id_b", "block", "b"), "block")
-        .select("id_a", "id_b", F.levenshtein("a", "b").alias("distance"))
-    )
-    assert bag(typo_pairs(frame, crowd)) == bag(every_pair.where("id_a < id_b AND distance <= 2"))
+    frame = small_frame(spark, rows, TEXT_SCHEMA)
+    assert bag(typo_pairs(frame, crowd)) == bag(close_pairs(frame))
+
+
+def test_a_crowd_of_long_texts_that_differ_in_one_place(spark):
+    chance = random.Random(13)
+    codes = sorted({"".join(chance.choices("0123456789", k=4)) for _ in range(200)})
+    short = small_frame(spark, [(n, "", c) for n, c in enumerate(codes)], TEXT_SCHEMA)
+    note = "".join(chance.choices("abcdefgh ", k=1000))
+    long = short.withColumn("text", F.concat(F.lit(note[:250]), "text", F.lit(note[250:])))
+    assert bag(typo_pairs(long)) == bag(close_pairs(short)) != {}
 
 
 @pytest.mark.parametrize(("busy", "least"), [(0, 3), (5, 3), (1000, 3), (5, 1), (3, 4)])
