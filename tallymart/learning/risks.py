@@ -13,6 +13,7 @@ from tallymart.learning.classifier import classifier_quality, fit_probability
 from tallymart.learning.scores import store_scores
 from tallymart.operators.joins import SaltedJoin
 from tallymart.operators.rows import with_values
+from tallymart.operators.sizes import measured
 from tallymart.plans.staging import (
     PAYMENT_METHODS,
     RETURN_STATES,
@@ -84,7 +85,7 @@ def score_orders(orders: DataFrame, payments: DataFrame, holdout_start: date) ->
     tally = [F.count("*").alias("orders"), F.count_if(returned).alias("returns")]
     all_orders, all_returns = finished.where(training).agg(*tally).first()
     usual_rate = (all_returns + 1) / (all_orders + 2)
-    histories = finished.where(training).groupBy("customer_id").agg(*tally)
+    histories = measured(finished.where(training).groupBy("customer_id").agg(*tally))
 
     other_orders = F.zeroifnull(F.col("orders") - training.cast("int"))
     other_returns = F.zeroifnull(F.col("returns") - (training & returned).cast("int"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.hot_keys import find_hot_keys
 from tallymart.operators.rows import join_with_nulls, with_values
-from tallymart.operators.sizes import fits_broadcast
+from tallymart.operators.sizes import fits_broadcast, kept_from_broadcast
 
 _LEFT, _RIGHT = "_left_slices", "_right_slices"
 
@@ -51,7 +51,7 @@ class SaltedJoin:
         if fits_broadcast(self._probes.get(_RIGHT, right)):
             return left.join(F.broadcast(right), self._keys, how)
         if not self.has_hot_keys:
-            return left.join(right, self._keys, how)
+            return kept_from_broadcast(left).join(kept_from_broadcast(right), self._keys, how)
 
         right = with_values(right, *self._keys).withColumn("_matched", F.lit(True))
         salts = [f"{side}_salt" for side in self._probes]

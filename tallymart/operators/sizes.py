@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.scratch import materialize
 
@@ -13,6 +13,7 @@ LARGE_INPUT_SETTING = "spark.tallymart.largeInputBytes"
 DEFAULT_LARGE_INPUT_BYTES = 8 * 1024 * 1024
 
 _COSTLY_BYTES_PER_TASK = 128 * 1024
+_MOST_SHRINKAGE = 10
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -28,11 +29,20 @@ def is_large(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate for ``rows`` is within the session's broadcast limit."""
-    limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", limit.lower()).groups()
-    most = int(number) * 1024 ** "bkmgtp".index(unit or "b")
-    return most >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= most
+    """Whether the files behind ``rows``, and Spark's estimate for them, are within its limit."""
+    limit = _broadcast_limit(rows.sparkSession)
+    if input_bytes(rows) > limit:
+        return False
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def kept_from_broadcast(rows: DataFrame) -> DataFrame:
+    """Make a join shuffle ``rows`` if their files are too large, but could seem small to Spark.
+
+    Its estimate shrinks with every column that a query leaves out, and so lets millions of rows by.
+    """
+    limit = _broadcast_limit(rows.sparkSession)
+    return rows.hint("merge") if limit < input_bytes(rows) <= _MOST_SHRINKAGE * limit else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -56,3 +66,9 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, input_bytes(rows) // _COSTLY_BYTES_PER_TASK)
     return rows if tasks < 2 or is_large(rows) else rows.repartition(tasks)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

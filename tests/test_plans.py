@@ -16,7 +16,9 @@ from tallymart.identity.addresses import address_near_duplicates, address_steps,
 from tallymart.incremental.facts import fct_orders_build_diff
 from tallymart.incremental.history import versions
 from tallymart.incremental.progress import next_increment
+from tallymart.operators.joins import lookup, skew_join
 from tallymart.operators.prefilter import prefilter
+from tallymart.operators.sizes import input_bytes
 from tallymart.plans.build import dim_customers, order_analytics
 from tallymart.plans.marts import report_rows
 from tallymart.plans.staging import current_payments, read_payments, read_shop, stage_orders
@@ -104,3 +106,13 @@ def test_customers_are_broadcast_only_within_the_sessions_limit(spark, sample_di
     assert "BroadcastHashJoin [customer_id" in plan_of(report_rows(shop))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
         assert "Broadcast" not in plan_of(report_rows(shop))
+
+
+def test_a_narrow_view_of_a_table_beyond_the_limit_is_not_broadcast(spark, sample_dir, plan_of):
+    shop = read_shop(spark, sample_dir)
+    paid, limit = shop.payments.select("order_id").distinct(), input_bytes(shop.payments) // 2
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        assert "Broadcast" in plan_of(shop.orders.join(paid, "order_id", "left_anti"))
+        assert "Broadcast" not in plan_of(lookup(shop.orders, paid, "order_id", "left_anti"))
+        assert "Broadcast" in plan_of(paid.join(shop.payments, "order_id"))
+        assert "Broadcast" not in plan_of(skew_join(paid, shop.payments, "order_id"))
