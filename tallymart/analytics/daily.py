@@ -25,7 +25,7 @@ ACTIVITY_WINDOWS = (1, 7, 28)
 DAYS_IN_52_WEEKS = 364
 
 
-def summarize_days(shop: Shop) -> DataFrame:
+def summarize_days(shop: Shop, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """Distinct orders, customers and returned orders, and the reported amount, per order date."""
     day, order = F.col("order_date").alias("date_day"), F.col("order_id")
     orders = (
@@ -43,21 +43,25 @@ def summarize_days(shop: Shop) -> DataFrame:
         )
     )
     customers = shop.orders.groupBy(day).agg(F.count_distinct("customer_id").alias("customers"))
-    days = orders.join(customers, "date_day")
-    return on_calendar(days.select("date_day", "orders", "customers", "returned_orders", "amount"))
+    figures = ["orders", "customers", "returned_orders", "amount"]
+    return on_calendar(orders.join(customers, "date_day").select("date_day", *figures), first, last)
 
 
-def daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_orders(
+    spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
     """Orders, customers, returns and reported amount for every day, quiet days included."""
-    return summarize_days(read_shop(spark, source_dir))
+    return summarize_days(read_shop(spark, source_dir), first, last)
 
 
-def accumulate_revenue(shop: Shop) -> DataFrame:
+def accumulate_revenue(shop: Shop, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """The reported amount by payment date, with its trailing and running sums."""
     days = on_calendar(
         report_totals(shop, by=["created_at"])
         .groupBy(F.col("created_at").alias("date_day"))
-        .agg(total("amount").alias("amount"))
+        .agg(total("amount").alias("amount")),
+        first,
+        last,
     )
     calendar = Window.orderBy("date_day")
     sums = {
@@ -72,13 +76,18 @@ def accumulate_revenue(shop: Shop) -> DataFrame:
     )
 
 
-def cumulative_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def cumulative_revenue(
+    spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
     """Trailing, month-to-date, running and year-ago reported amounts for every day."""
-    return accumulate_revenue(read_shop(spark, source_dir))
+    return accumulate_revenue(read_shop(spark, source_dir), first, last)
 
 
 def count_active_customers(
-    orders: DataFrame, windows: Sequence[int] = ACTIVITY_WINDOWS
+    orders: DataFrame,
+    windows: Sequence[int] = ACTIVITY_WINDOWS,
+    first: date = FIRST_DAY,
+    last: date = LAST_DAY,
 ) -> DataFrame:
     """Exact distinct customers with an order in each trailing window of days.
 
@@ -90,7 +99,7 @@ def count_active_customers(
     active = [F.sum(F.when(F.col("age") < n, F.col("count"))).alias(f"active_{n}") for n in windows]
     return on_calendar(
         with_values(orders, "customer_id")
-        .where(day.between(FIRST_DAY - timedelta(longest), LAST_DAY))
+        .where(day.between(first - timedelta(longest), last))
         .select("customer_id", day)
         .distinct()
         .select(day, F.least(F.datediff(next_day, day), F.lit(longest)).alias("gap"))
@@ -98,13 +107,17 @@ def count_active_customers(
         .count()
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
         .groupBy(F.date_add(day, F.col("age")).alias("date_day"))
-        .agg(*active)
+        .agg(*active),
+        first,
+        last,
     )
 
 
-def active_customers_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
+def active_customers_rolling(
+    spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
     """Daily, weekly and four-weekly active customers for every day."""
-    return count_active_customers(read_orders(spark, source_dir))
+    return count_active_customers(read_orders(spark, source_dir), first=first, last=last)
 
 
 def count_standing_orders(raw_orders: DataFrame, first: date, last: date) -> DataFrame:

@@ -20,19 +20,18 @@ AGE_BANDS = {"0-30": 30, "31-60": 60, "61-90": 90}
 
 
 def paid_and_booked(payments: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per order, the sums of its settled payments and its ledger entries, and its first entry date.
+    """Per order, the sums of its settled payments and of its ledger entries.
 
     A side without rows is null. The two sides are summed together, which needs no join.
     """
     paid = payments.where(is_settled()).select("order_id", or_zero("amount").alias("paid"))
-    booked = entries.select("order_id", "revenue_date", or_zero("amount").alias("booked"))
+    booked = entries.select("order_id", or_zero("amount").alias("booked"))
     return (
         with_values(union_all([paid, booked]), "order_id")
         .groupBy("order_id")
         .agg(
             F.sum("paid").cast(TOTAL_TYPE).alias("paid_amount"),
             F.sum("booked").cast(TOTAL_TYPE).alias("booked_amount"),
-            F.min("revenue_date").alias("booked_on"),
         )
     )
 
@@ -60,20 +59,48 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def age_receivables(payments: DataFrame, entries: DataFrame, today: date) -> DataFrame:
-    """The orders that are booked higher than they are paid, by the age of their first entry."""
-    owed = F.col("booked_amount") - or_zero("paid_amount")
-    age = F.datediff(F.lit(today), "booked_on")
-    band = F.when(age.isNull(), "undated").when(age < 0, "future")
+    """What was booked and not yet paid on ``today``, by the age of the entries that are open.
+
+    Rows dated after ``today`` are left out. An order's settled payments, less refunds, and its
+    negative entries pay off its entries oldest first, undated ones before all others. An order
+    counts in each band in which it has an open entry.
+    """
+    amount, day = or_zero("amount"), F.col("revenue_date")
+    booked = entries.where(day.isNull() | (day <= today)).select(
+        "order_id",
+        day,
+        F.greatest(amount, F.lit(0)).alias("owed"),
+        F.greatest(-amount, F.lit(0)).alias("credit"),
+    )
+    in_time = F.col("created_at").isNull() | (F.col("created_at") <= today)
+    paid = payments.where(is_settled() & in_time).select(
+        "order_id", amount.alias("credit"), F.lit(True).alias("is_payment")
+    )
+    # An order has one row per day at most, so the calendar bounds these windows.
+    order = Window.partitionBy("order_id")
+    uncovered = F.sum("owed").over(order.orderBy(day)) - F.sum("credit").over(order)
+    age = F.datediff(F.lit(today), day)
+    band = F.when(age.isNull(), "undated")
     for name, days in AGE_BANDS.items():
         band = band.when(age <= days, name)
     return (
-        paid_and_booked(payments, entries)
-        .where(owed > 0)
-        .groupBy(band.otherwise("older").alias("age_band"))
+        with_values(union_all([booked, paid]), "order_id")
+        .groupBy("order_id", day)
+        .agg(*[total(n).alias(n) for n in ("owed", "credit")], F.count("is_payment").alias("paid"))
+        .select(
+            "order_id",
+            band.otherwise("older").alias("age_band"),
+            F.least("owed", uncovered).alias("open"),
+            (F.sum("paid").over(order) == 0).alias("never_paid"),
+        )
+        .where(F.col("open") > 0)
+        .groupBy("order_id", "age_band", "never_paid")
+        .agg(F.sum("open").alias("open"))
+        .groupBy("age_band")
         .agg(
             F.count("*").alias("orders"),
-            F.count_if(F.col("paid_amount").isNull()).alias("never_paid"),
-            total(owed).alias("open_amount"),
+            F.count_if("never_paid").alias("never_paid"),
+            total("open").alias("open_amount"),
         )
     )
 

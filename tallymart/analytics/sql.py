@@ -227,16 +227,26 @@ WHERE state = 'completed' AND order_id IS NOT NULL AND created IS NOT NULL
 QUALIFY p.amount < 0 AND balance < 0
 """
 
+# What an order still owes lies on its newest entries.
 RECEIVABLES_SQL = f"""
-WITH ages AS (
-    SELECT order_id, DATE '2024-01-31' - min(revenue_date) AS age
-    FROM ({CURRENT_REVENUE_SQL}) WHERE is_deleted IS NOT TRUE GROUP BY order_id
+WITH entries AS (
+    SELECT *, DATE '2024-01-31' - revenue_date AS age FROM ({CURRENT_REVENUE_SQL})
+    WHERE is_deleted IS NOT TRUE AND order_id IS NOT NULL AND (age < 0) IS NOT TRUE
+), paid AS (
+    SELECT order_id, sum(coalesce(amount, 0)) * 0.01 AS paid FROM ({CURRENT_PAYMENTS_SQL})
+    WHERE state = 'completed' AND (created > '2024-01-31') IS NOT TRUE GROUP BY order_id
+), balances AS (
+    SELECT *, sum(amount) OVER (PARTITION BY order_id) - coalesce(paid, 0) AS balance,
+           sum(greatest(amount, 0)) OVER (
+               PARTITION BY order_id ORDER BY age NULLS LAST, revenue_id) - amount AS newer
+    FROM entries LEFT JOIN paid USING (order_id)
 )
-SELECT CASE WHEN age IS NULL THEN 'undated' WHEN age < 0 THEN 'future' WHEN age <= 30 THEN '0-30'
+SELECT CASE WHEN age IS NULL THEN 'undated' WHEN age <= 30 THEN '0-30'
             WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90' ELSE 'older' END AS age_band,
-       count(*) AS orders, count(*) FILTER (status = 'only_booked') AS never_paid,
-       CAST(-sum(difference) AS DECIMAL(26, 2)) AS open_amount
-FROM ({RECONCILIATION_SQL}) JOIN ages USING (order_id) WHERE difference < 0 GROUP BY age_band
+       count(DISTINCT order_id) AS orders,
+       count(DISTINCT order_id) FILTER (paid IS NULL) AS never_paid,
+       CAST(sum(least(amount, balance - newer)) AS DECIMAL(26, 2)) AS open_amount
+FROM balances WHERE amount > 0 AND balance > newer GROUP BY age_band
 """
 
 RESTATEMENTS_SQL = """
