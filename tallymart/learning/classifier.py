@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from tallymart.learning.scores import Quality, linear_score, on_grid
 from tallymart.scratch import materialize
 
-_FEATURE_STEP = 0.1
 _SCORE_STEP = 0.0001
 
 
-def fit_probability(training: DataFrame, features: Mapping[str, Column], label: str) -> Column:
+def fit_probability(
+    training: DataFrame, features: Mapping[str, Column], label: str, grid_step: float = 0.1
+) -> Column:
     """Learn the chance of a boolean ``label`` from non-null ``features``, as an expression.
 
-    Features should be on a scale where a tenth matters little, such as logarithms. Rows that are
-    equal at that precision are merged into one weighted example, so the optimiser's many passes
+    Features should be on a scale where ``grid_step`` matters little, such as logarithms. Rows that
+    are equal at that precision are merged into one weighted example, so the optimiser's many passes
     read a small table instead of the history.
     """
-    snapped = [on_grid(value, _FEATURE_STEP).alias(name) for name, value in features.items()]
+    snapped = [on_grid(value, grid_step).alias(name) for name, value in features.items()]
     examples = materialize(
         training.groupBy(*snapped, F.col(label).cast("double").alias("label")).count()
     )

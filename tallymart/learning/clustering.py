@@ -15,7 +15,6 @@ from tallymart.scratch import materialize
 from tallymart.session import in_parallel
 
 _RESTARTS = 3
-_GRID_STEP = 0.1
 _NO_SPREAD = 1e-12
 
 
@@ -28,15 +27,17 @@ def standardize(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
     ]
 
 
-def fit_clusters(rows: DataFrame, point: Sequence[Column], clusters: int) -> Column:
+def fit_clusters(
+    rows: DataFrame, point: Sequence[Column], clusters: int, grid_step: float = 0.1
+) -> Column:
     """Learn centres for a standardised ``point``; return the number of the nearest, from 0.
 
     Centres are numbered in the order of their coordinates. They are fitted to the points' weighted
-    means on a fine grid, whose size does not grow with the rows, and the best of several starts
-    is kept.
+    means in cells of width ``grid_step``, whose number does not grow with the rows, and the best of
+    several starts is kept.
     """
     cells = materialize(
-        rows.groupBy(*[on_grid(x, _GRID_STEP).alias(f"x{i}") for i, x in enumerate(point)]).agg(
+        rows.groupBy(*[on_grid(x, grid_step).alias(f"x{i}") for i, x in enumerate(point)]).agg(
             F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight")
         )
     ).select(array_to_vector(F.col("mean")).alias("features"), "weight")
