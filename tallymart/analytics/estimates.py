@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import month_of
 from tallymart.operators.rows import with_values
 from tallymart.plans.staging import read_orders
-from tallymart.sinks.tables import Warehouse
+from tallymart.sinks.warehouse import Warehouse
 from tallymart.sources.catalog import read_source
 
 # 2**14 registers: at most 16 KB per sketch, for a standard error of 0.8%.

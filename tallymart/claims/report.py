@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.claims.statistics import claim_provider_stats
 from tallymart.scratch import materialize
 from tallymart.sinks.exports import export_text
-from tallymart.sinks.tables import Warehouse
+from tallymart.sinks.warehouse import Warehouse
 
 # The record's lines in order, as label and column, and the rule that ends it.
 REPORT_LINES = {
@@ -34,7 +34,7 @@ def format_records(claims: DataFrame) -> DataFrame:
 
 
 def claim_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the text files in ``claim_report/current``, and return the records written."""
+    """Deliver the report as text files under ``claim_report``, and return the records written."""
     records = format_records(materialize(claim_provider_stats(spark, source_dir)))
     export_text(records, Warehouse(spark, output_dir).path("claim_report"))
     return records

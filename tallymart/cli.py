@@ -1,4 +1,4 @@
-"""The command line: ``tallymart <job> --source-dir ...`` and ``tallymart follow <table> ...``.
+"""The command line: ``tallymart <job> --source-dir ...``, ``follow <table>`` and ``audit``.
 
 Every public function from ``(spark, source_dir, ...)`` to a DataFrame is a job, unless it is a
 reader. Its name is the command, its docstring the help, and its parameters are the options.
@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tallymart
+from tallymart.plans.marts import report_table
+from tallymart.quality.audit import audit_report
 from tallymart.session import build_session
-from tallymart.sinks.tables import Warehouse
+from tallymart.sinks.warehouse import Warehouse
 from tallymart.sources.catalog import read_source
 from tallymart.streaming.job import StreamJob
 
@@ -29,23 +31,33 @@ Job = Callable[..., DataFrame]
 # These jobs report failures as rows instead of raising. Such a row makes the exit code 1.
 FAILING_STATUSES = {
     "build_all_models": ("error", "skipped"),
+    "rebuild_fresher_sources": ("error", "skipped"),
     "bulk_load": ("failed",),
+    "bulk_load_into_catalog": ("failed",),
+    "audit": ("fail", "error"),
     "dq_suite": ("fail", "error"),
     "dq_store_failures": ("fail", "error"),
 }
 
+_JOB_PACKAGES = (
+    "analytics claims identity incremental learning plans quality sources streaming".split()
+)
+
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def jobs() -> dict[str, Job]:
     """The package's jobs by name."""
-    return {
+    found = {
         name: member
         for name, member in sorted(_public_members(inspect.isfunction), key=lambda item: item[0])
         if list(inspect.signature(member).parameters)[:2] == ["spark", "source_dir"]
         and typing.get_type_hints(member)["return"] is DataFrame
         and not name.startswith("read_")
     }
+    # The command runs the variant that also says how each rebuild ended, for the exit code.
+    found["rebuild_fresher_sources"] = found.pop("rebuild_fresher")
+    return found
 
 
 def stream_jobs() -> dict[str, type[StreamJob]]:
@@ -55,7 +67,7 @@ def stream_jobs() -> dict[str, type[StreamJob]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command for each job, and ``follow`` for the streaming jobs."""
+    """One command for each job, ``follow`` for the streaming jobs, and ``audit``."""
     parser = argparse.ArgumentParser(prog="tallymart", description=_summary(tallymart))
     parser.add_argument("--master", help="by default, the one given to spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE")
@@ -70,6 +82,10 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("--output-dir", required=True)
     follow.add_argument("--source-dir", help="has the sources that do not stream")
     follow.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
+
+    audit = commands.add_parser("audit", help="Check the reporting table as it is stored.")
+    audit.add_argument("--output-dir", required=True, help="has the table, and gets the failures")
+    audit.add_argument("--table", help="a catalog table to check instead")
     return parser
 
 
@@ -79,7 +95,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallymart").setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(pair.split("=", 1) for pair in arguments.conf))
-    run = _follow if arguments.command == "follow" else _run_job
+    run = {"follow": _follow, "audit": _audit}.get(arguments.command, _run_job)
     return run(spark, arguments)
 
 
@@ -90,7 +106,19 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
         result.write.parquet(arguments.save)
     else:
         result.show(arguments.show, truncate=False)
-    failing = FAILING_STATUSES.get(arguments.command)
+    return _exit_code(arguments.command, result)
+
+
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, arguments.output_dir)
+    stored = spark.table(arguments.table) if arguments.table else report_table(warehouse).read()
+    result = audit_report(stored, warehouse)
+    result.show(truncate=False)
+    return _exit_code(arguments.command, result)
+
+
+def _exit_code(command: str, result: DataFrame) -> int:
+    failing = FAILING_STATUSES.get(command)
     return int(bool(failing) and not result.where(F.col("status").isin(*failing)).isEmpty())
 
 
@@ -100,7 +128,10 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> int:
         raise SystemExit(f"{kind.name} needs --source-dir for {', '.join(kind.static_sources)}.")
     static = [read_source(spark, arguments.source_dir, name) for name in kind.static_sources]
     job = kind(Warehouse(spark, arguments.output_dir), *static)
-    job.start(arguments.inbox, arguments.every).awaitTermination()
+    if arguments.every:
+        job.follow(arguments.inbox, arguments.every).awaitTermination()
+    else:
+        job.catch_up(arguments.inbox)
     return 0
 
 
@@ -110,8 +141,13 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         hint = hints[option.name]
         kind = (typing.get_args(hint) or [hint])[0]
         required = option.name in ("source_dir", "output_dir")
+        flag = f"--{option.name.replace('_', '-')}"
+        if kind is bool:
+            switch = argparse.BooleanOptionalAction
+            command.add_argument(flag, action=switch, default=option.default)
+            continue
         command.add_argument(
-            f"--{option.name.replace('_', '-')}",
+            flag,
             type=_PARSERS.get(kind, kind),
             nargs="+" if typing.get_origin(hint) is Collection else None,
             required=required,
@@ -131,8 +167,8 @@ def _summary(documented: object) -> str:
 
 
 def _public_members(predicate: Callable[[object], bool]) -> Iterator[tuple[str, typing.Any]]:
-    for found in pkgutil.walk_packages(tallymart.__path__, "tallymart."):
-        module = importlib.import_module(found.name)
-        for name, member in inspect.getmembers(module, predicate):
-            if member.__module__ == found.name and not name.startswith("_"):
-                yield name, member
+    for package in (importlib.import_module(f"tallymart.{name}") for name in _JOB_PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, member in inspect.getmembers(importlib.import_module(found.name), predicate):
+                if member.__module__ == found.name and not name.startswith("_"):
+                    yield name, member

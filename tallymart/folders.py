@@ -29,11 +29,30 @@ class Folder:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file."""
+        return self._files.getFileStatus(self._locate(name)).getLen()
+
     def names_in(self, name: str) -> list[str]:
-        """The entries of a subfolder."""
-        entries = self._files.listStatus(self._locate(name))
+        """The entries of a subfolder; none if it does not exist."""
+        entries = self._files.listStatus(self._locate(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers of the entries that are called ``<prefix><number>``, highest first."""
+        endings = [name[len(prefix) :] for name in self.names_in("") if name.startswith(prefix)]
+        return sorted((int(ending) for ending in endings if ending.isdigit()), reverse=True)
+
+    def data_files(self, name: str) -> list[str]:
+        """The Parquet files that Spark reads below a subfolder, relative to it."""
+        found = []
+        for entry in self.names_in(name):
+            if "=" in entry:
+                found += [f"{entry}/{file}" for file in self.data_files(f"{name}/{entry}")]
+            elif entry.endswith(".parquet"):
+                found.append(entry)
+        return found
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))
@@ -62,12 +81,16 @@ class Folder:
         if not self._files.rename(self._locate(name), target):
             raise OSError(f"Cannot move {self.path(name)} to {into.path(new_name)}.")
 
+    def remove_own(self, name: str) -> None:
+        """Remove an entry. Callers pass only what they have written themselves, in this run."""
+        self._files.delete(self._locate(name), True)
+
     @contextmanager
     def new_entry(self, prefix: str, until: Lifetime = None) -> Iterator[str]:
-        """A new random name to write to. Nothing is ever removed but what is written under one.
+        """A new random name to write to.
 
-        That happens if the block fails, or once the entry has lasted ``until`` the end of the block
-        or the exit of the application.
+        What is written under it is removed if the block fails, or once the entry has lasted
+        ``until`` the end of the block or the exit of the application.
         """
         name = f"{prefix}{uuid.uuid4().hex}"
         try:
@@ -77,7 +100,7 @@ class Folder:
             raise
         finally:
             if until == "block":
-                self._files.delete(self._locate(name), True)
+                self.remove_own(name)
             elif until == "exit":
                 self._files.deleteOnExit(self._locate(name))
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Short and long forms of the street types, in the order in which they are applied.
 STREET_TYPES = {"st": "street", "ave": "avenue", "dr": "drive", "ln": "lane"}
 
+MOST_TYPOS = 2
+
 # Column name suffixes of the traced stages: lower case, then three stages per street type.
 STAGE_SUFFIXES = (
     "",
@@ -47,3 +49,28 @@ def standardize_address(address: Column | str) -> Column:
     White space is untouched and null stays null.
     """
     return address_stages(address)["standardized_address_final"]
+
+
+def without_postcode(address: Column | str) -> Column:
+    """An address without the number of four digits or more that ends it, if one does."""
+    return F.regexp_replace(address, r"[0-9]{4,}\s*\z", "")
+
+
+def place_key(standardized: Column | str) -> Column:
+    """A standardised address reduced to its letters and digits, with ``rd`` written out too."""
+    return F.regexp_replace(_expand(standardized, "rd", "road")[0], r"[^\p{L}\p{N}]", "")
+
+
+def is_same_place(first: Column, second: Column) -> Column:
+    """Whether two standardised addresses differ only in spelling; null if either is null.
+
+    White space and punctuation do not count, nor do up to two typos. House and flat numbers must
+    agree, and so must letters that stand alone, as in ``12a``, ``apt b`` or ``n main street``.
+    """
+
+    def marks(address: Column) -> Column:
+        pieces = F.regexp_extract_all(without_postcode(address), F.lit(r"[0-9]+|\p{L}+"), 0)
+        return F.filter(pieces, lambda piece: (F.length(piece) == 1) | piece.rlike("^[0-9]"))
+
+    edits = F.levenshtein(place_key(first), place_key(second), MOST_TYPOS)
+    return (edits == 0) | (edits > 0) & (marks(first) == marks(second))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.addresses import address_stages, standardize_address
+from tallymart.functions.addresses import address_stages, is_same_place, standardize_address
 from tallymart.functions.dates import day_of
 from tallymart.incremental.history import periods
 from tallymart.operators.components import connected_components
@@ -54,18 +54,24 @@ def order_address_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 def trace_moves(addresses: DataFrame) -> DataFrame:
     """Each customer's standardised addresses, with the period in which each one held.
 
-    An entry that only spells the address before it differently starts no new period. Of entries
-    with the same time, the one with the greatest id counts.
+    An entry that only spells the address before it differently, by ``is_same_place``, starts no new
+    period, and one without a letter or digit is ignored. Of entries with the same time, the one
+    with the greatest id counts. A period shows the spelling that opened it.
     """
-    entries = with_values(spread(addresses), "address").select(
+
+    def is_same(entry: Column, previous: Column) -> Column:
+        return is_same_place(entry["address"], previous["address"])
+
+    filled = spread(addresses).where(F.col("address").rlike(r"[\p{L}\p{N}]"))
+    entries = filled.select(
         "customer_id",
         F.col("updated_at").alias("valid_from"),
         "id",
         standardize_address("address").alias("address"),
     )
     deciding = latest_rows(entries, ["customer_id", "valid_from"], "id").drop("id")
-    probe = with_values(addresses, "customer_id")
-    return periods(deciding, "customer_id", OrderedGroups(probe, ["customer_id"], ["valid_from"]))
+    groups = OrderedGroups(with_values(addresses, "customer_id"), ["customer_id"], ["valid_from"])
+    return periods(deciding, "customer_id", groups, is_same)
 
 
 def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,22 +45,35 @@ LEFT JOIN entries e ON e.customer_id = user_id AND CAST(updated_at AS DATE) <= o
 ORDER BY order_row, updated_at DESC, e.id DESC
 """
 
-ADDRESS_HISTORY_SQL = f"""
+# DuckDB counts edits in bytes, so each pair's characters are first renamed to single bytes.
+ADDRESS_HISTORY_SQL = rf"""
 WITH entries AS (
     SELECT customer_id, updated_at AS valid_from, arg_max(standardized_address_final, id) AS address
     FROM addresses a JOIN ({STANDARD_ADDRESSES_SQL}) USING (id)
-    WHERE customer_id IS NOT NULL AND updated_at IS NOT NULL AND a.address IS NOT NULL
+    WHERE customer_id IS NOT NULL AND updated_at IS NOT NULL
+      AND regexp_matches(a.address, '[\pL\pN]')
     GROUP BY customer_id, updated_at
-), moves AS (
+), parts AS (
+    SELECT *, flatten([string_split(if(word = 'rd', 'road', word), '')
+                       FOR word IN regexp_extract_all(address, '[\pL\pN]+')]) AS letters,
+           [piece FOR piece IN regexp_extract_all(
+               regexp_replace(address, '[0-9]{{4,}}\s*$', ''), '[0-9]+|\pL+')
+            IF length(piece) = 1 OR piece SIMILAR TO '[0-9]+'] AS marks
     FROM entries
-    QUALIFY (address = lag(address) OVER (PARTITION BY customer_id ORDER BY valid_from)) IS NOT TRUE
+), pairs AS (
+    SELECT *, lag(letters) OVER w AS letters_before, marks = lag(marks) OVER w AS same_marks,
+           list_distinct(letters || lag(letters) OVER w) AS alphabet
+    FROM parts WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)
+), moves AS (
+    FROM pairs WHERE letters_before IS NULL OR if(same_marks, 2, 0) < levenshtein(
+        array_to_string([chr(list_position(alphabet, c)) FOR c IN letters], ''),
+        array_to_string([chr(list_position(alphabet, c)) FOR c IN letters_before], ''))
 )
 SELECT customer_id, valid_from,
        lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to, address
 FROM moves
 """
 
-# DuckDB counts edits in bytes, so each pair's characters are first renamed to single bytes.
 NEAR_DUPLICATES_SQL = f"""
 WITH texts AS (
     SELECT min(id) AS id, string_split(standardized_address_final, '') AS letters,

@@ -8,24 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart import defaults
-from tallymart.incremental.merge import merge_latest, not_yet_stored
+from tallymart.incremental.merge import merge, merge_latest
 from tallymart.incremental.progress import split_at
 from tallymart.operators.sizes import extracted
 from tallymart.plans.staging import stage_orders
-from tallymart.sinks.tables import Table, Warehouse
+from tallymart.sinks.tables import Table
+from tallymart.sinks.warehouse import Warehouse
 from tallymart.sources.catalog import read_source
 
 
 def upsert_orders(warehouse: Warehouse, raw_orders: DataFrame) -> Table:
     """Merge one load into ``current_orders`` and return that table.
 
-    The table is partitioned by load time, since it is mostly recent orders that change. Each
-    distinct row without an id is kept once in ``current_orders_quarantine``.
+    Each distinct row without an id is kept once in ``current_orders_quarantine``.
     """
     load = stage_orders(raw_orders, load_time_as="loaded_at")
-    quarantine = warehouse.table("current_orders_quarantine")
-    quarantine.append(not_yet_stored(quarantine, load.where(F.col("order_id").isNull())))
-    table = warehouse.dated_table("current_orders", "loaded_at")
+    quarantine = warehouse.dated_table("current_orders_quarantine", "order_date")
+    keyless = load.where(F.col("order_id").isNull())
+    merge(quarantine, keyless, ["order_date", "loaded_at"], DataFrame.distinct)
+    table = warehouse.keyed_table("current_orders", "order_id")
     return merge_latest(table, load, "order_id", "loaded_at")
 
 
@@ -58,7 +59,7 @@ def sync_ledger(warehouse: Warehouse, revenue: DataFrame) -> Table:
 
     Deletions stay in the table, so that an older row arriving late cannot revive an entry.
     """
-    table = warehouse.dated_table("revenue_ledger", "load_timestamp")
+    table = warehouse.keyed_table("revenue_ledger", "revenue_id")
     return merge_latest(table, revenue, "revenue_id", "load_timestamp")
 
 

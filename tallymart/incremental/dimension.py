@@ -1,47 +1,75 @@
-"""Maintaining the customer dimension from newly loaded orders alone."""
+"""Maintaining the customer dimension from newly loaded customers and orders alone."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart import defaults
-from tallymart.incremental.merge import merge_totals
-from tallymart.incremental.progress import next_increment, split_at
+from tallymart.incremental.merge import Change, add_up, rows_of
+from tallymart.incremental.progress import Batch, Intake
+from tallymart.operators.joins import distinct_keys
+from tallymart.operators.sizes import extracted
 from tallymart.plans.marts import customer_activity, with_activity
 from tallymart.plans.staging import stage_customers, stage_orders
-from tallymart.sinks.tables import Table, Warehouse
-from tallymart.sources.catalog import read_source
+from tallymart.sinks.tables import Table
+from tallymart.sinks.warehouse import Warehouse
 
+_NAMED = ["customer_id", "first_name", "last_name"]
 
-def update_activity(warehouse: Warehouse, raw_orders: DataFrame) -> Table:
-    """Count the orders loaded since the last update into ``customer_activity``.
 
-    Dates and counts are kept for unknown customer ids too, so a customer whose own row arrives
-    after their orders still gets them all.
+class CustomerChanges(NamedTuple):
+    """What a batch changes in the ``dimension``, and in the ``activity`` behind it."""
+
+    dimension: Change
+    activity: Change
+
+
+class CustomerDimension:
+    """The table ``name``, and beside it each customer id's order dates and count.
+
+    These are kept for unknown ids too, so a customer whose own row arrives after their orders still
+    gets them all. Both tables are partitioned by id range, and change only where a batch has ids.
     """
-    activity = warehouse.table("customer_activity")
-    orders, mark = next_increment(activity, raw_orders, "_etl_loaded_at")
-    if activity.exists() and not mark:
-        return activity
-    return merge_totals(
-        activity,
-        customer_activity(stage_orders(orders.new)),
-        ["customer_id"],
-        combine={"first_order_date": F.min, "most_recent_order_date": F.max},
-        **mark,
-    )
-
-
-def update_dimension(
-    warehouse: Warehouse, raw_customers: DataFrame, raw_orders: DataFrame
-) -> Table:
-    """Update the activity, and store it beside the present customers as ``dim_customers``."""
-    activity = update_activity(warehouse, raw_orders)
-    dimension = with_activity(stage_customers(raw_customers), activity.read())
-    return warehouse.table("dim_customers").replace(dimension)
+
+    sources = ("raw_customers", "raw_orders")
+
+    def __init__(self, warehouse: Warehouse, name: str = "dim_customers_incremental") -> None:
+        self.table = warehouse.keyed_table(name, "customer_id")
+        self.activity = warehouse.keyed_table(f"{name}_activity", "customer_id")
+        self.tables = [self.table, self.activity]
+        self._intake = Intake(warehouse, name, self.sources, self.tables)
+
+    def update(self, source_dir: str, until: datetime | None = None) -> Table:
+        """Take in what has arrived, but for orders loaded at or after ``until``."""
+        for batch in self._intake.batches(source_dir, until):
+            self.take(batch)
+        return self.table
+
+    def take(self, batch: Batch, changes: CustomerChanges | None = None) -> None:
+        """Take in one batch, whose ``changes`` the caller may have worked out already."""
+        if batch.starts_over:
+            customers, activity = _staged(batch)
+            batch.add_to(self.activity, activity)
+            batch.add_to(self.table, with_activity(customers, self.activity.read()))
+            return
+        for table, change in zip(self.tables, changes or self.changes(batch), strict=True):
+            if batch.is_due(table):
+                change.apply(table, batch_id=batch.number)
+
+    def changes(self, batch: Batch) -> CustomerChanges:
+        """What a batch that has not been taken in yet changes."""
+        customers, increments = _staged(batch)
+        ids = customers.select("customer_id").union(increments.select("customer_id"))
+        touched = distinct_keys(ids, "customer_id")
+        stored, counted = (extracted(rows_of(table, touched)) for table in self.tables)
+        dates = {"first_order_date": F.min, "most_recent_order_date": F.max}
+        activity = extracted(add_up(counted.union(increments), ["customer_id"], **dates))
+        dimension = with_activity(stored.select(*_NAMED).union(customers), activity)
+        return CustomerChanges(Change(stored, dimension), Change(counted, activity))
 
 
 def dim_customers_incremental(
@@ -54,10 +82,13 @@ def dim_customers_incremental(
 
     The new orders are offered twice, as after a retry, and count once.
     """
-    warehouse = Warehouse(spark, output_dir)
-    customers = read_source(spark, source_dir, "raw_customers")
-    orders = read_source(spark, source_dir, "raw_orders")
-    if not warehouse.table("dim_customers").exists():
-        update_dimension(warehouse, customers, split_at(orders, "_etl_loaded_at", cutoff).old)
-    update_activity(warehouse, orders)
-    return update_dimension(warehouse, customers, orders).read()
+    dimension = CustomerDimension(Warehouse(spark, output_dir))
+    if not dimension.table.exists():
+        dimension.update(source_dir, until=cutoff)
+    dimension.update(source_dir)
+    return dimension.update(source_dir).read()
+
+
+def _staged(batch: Batch) -> tuple[DataFrame, DataFrame]:
+    customers = stage_customers(batch.rows["raw_customers"]).select(*_NAMED)
+    return customers, customer_activity(stage_orders(batch.rows["raw_orders"]))

@@ -4,89 +4,118 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from functools import partial
-from typing import Any
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart import defaults
-from tallymart.incremental.progress import Increment, next_increment, split_at, split_at_mark
-from tallymart.operators.joins import lookup
-from tallymart.operators.prefilter import prefilter
-from tallymart.operators.rows import row_differences, union_all, values_of
+from tallymart.incremental.merge import rows_of
+from tallymart.incremental.progress import Batch, Increment, Intake, split_at
+from tallymart.operators.calendar import date_spine
+from tallymart.operators.joins import distinct_keys, matching, not_matching
+from tallymart.operators.rows import row_differences, union_all, with_values
 from tallymart.operators.sizes import extracted
-from tallymart.plans.marts import FACT_COLUMNS, order_facts, with_payments
+from tallymart.plans.marts import FACT_COLUMNS, fact_table, order_facts, with_payments
 from tallymart.plans.staging import stage_orders, stage_payments
+from tallymart.scratch import materialize
 from tallymart.session import in_parallel
-from tallymart.sinks.tables import Partitioning, Table, Warehouse
+from tallymart.sinks.tables import Table
+from tallymart.sinks.warehouse import Warehouse
 from tallymart.sources.catalog import read_source
 
 
-def growing_fact_table(warehouse: Warehouse, name: str) -> Table:
-    """A fact table that keeps apart the only rows that can go again: those awaiting a payment."""
-    return warehouse.table(name, Partitioning("awaiting_payment", _is_waiting(), rebalance=False))
+class FactChanges(NamedTuple):
+    """The fact rows that a batch has ``added``, and the payment-less ones it has ``withdrawn``."""
 
+    added: DataFrame
+    withdrawn: DataFrame
 
-def extend_facts(table: Table, orders: Increment, payments: Increment, **progress: Any) -> Table:
-    """Turn the stored facts of the old raw rows into those of the old and new together.
+    def kept(self, rows: DataFrame) -> DataFrame:
+        """Stored fact or report ``rows`` without those of the orders that get a first payment."""
+        return not_matching(rows, distinct_keys(self.withdrawn, "order_id"))
 
-    A fact row is added wherever its order row or its payment is new, so an old row is joined only
-    if the other source has a new row for its order. Of the stored rows, only those awaiting a
-    payment are rewritten.
-    """
-    new_orders, new_payments = stage_orders(orders.new), stage_payments(payments.new)
-    if not table.exists():
-        return table.replace(order_facts(new_orders, new_payments), **progress)
-
-    def with_age(old: DataFrame, new: DataFrame, is_new: str) -> DataFrame:
-        return union_all([old, new.withColumn(is_new, F.lit(True))])
-
-    placed_now, paid_now = (values_of(rows, "order_id") for rows in (new_orders, new_payments))
-    [old_orders], [old_payments] = in_parallel(
-        table.spark,
-        [
-            partial(prefilter, paid_now, stage_orders(orders.old), reused=True),
-            partial(prefilter, placed_now, stage_payments(payments.old), reused=True),
-        ],
-    )
-    added = with_payments(
-        with_age(old_orders, new_orders, "new_order"),
-        with_age(old_payments, new_payments, "new_payment"),
-    ).where(F.col("new_order") | F.col("new_payment"))
-
-    def brought_up_to_date(stored: DataFrame) -> DataFrame:
-        waiting = lookup(stored.where(_is_waiting()), paid_now.distinct(), "order_id", "left_anti")
-        return union_all([stored.where(~_is_waiting()), waiting, added.select(*FACT_COLUMNS)])
 
-    return table.update({"true"}, brought_up_to_date, **progress)
+class OrderFacts:
+    """The fact table ``name``, and beside it the staged orders and payments taken in so far.
 
+    Those are partitioned by order id range, so a batch reads only the ranges that it has ids in. A
+    fact row is added wherever its order row or its payment is new. Of the stored facts, only the
+    rows awaiting a payment in the periods of newly paid orders are rewritten.
+    """
 
-def update_facts(table: Table, raw_orders: DataFrame, raw_payments: DataFrame) -> Table:
-    """Take into a growing fact table the rows that were loaded since its last update, if any."""
-    orders, order_mark = next_increment(table, raw_orders, "_etl_loaded_at")
-    payments, payment_mark = next_increment(table, raw_payments, "_batched_at")
-    if table.exists() and not (order_mark or payment_mark):
-        return table
-    return extend_facts(table, orders, payments, **order_mark, **payment_mark)
+    sources = ("raw_orders", "raw_payment")
+
+    def __init__(self, warehouse: Warehouse, name: str = "fct_orders_incremental") -> None:
+        self.table = fact_table(warehouse, name)
+        self.orders = warehouse.keyed_table(f"{name}_orders", "order_id")
+        self.payments = warehouse.keyed_table(f"{name}_payments", "order_id")
+        self.tables = [self.table, self.orders, self.payments]
+        self._intake = Intake(warehouse, name, self.sources, self.tables)
+
+    def update(self, source_dir: str, until: datetime | None = None) -> Table:
+        """Take in what has arrived, but for rows loaded at or after ``until``."""
+        for batch in self._intake.batches(source_dir, until):
+            self.take(batch)
+        return self.table
+
+    def take(self, batch: Batch, changes: FactChanges | None = None) -> None:
+        """Take in one batch, whose ``changes`` the caller may have worked out already."""
+        orders, payments = _staged(batch)
+        writes = {self.orders: orders, self.payments: payments}
+        writes = {table: with_values(rows, "order_id") for table, rows in writes.items()}
+        if batch.starts_over:
+            writes[self.table] = order_facts(orders, payments)
+        elif batch.is_due(self.table):
+            changes = changes or self.changes(batch)
+            partitions = self.table.partitions_of(changes.withdrawn)
+            self.table.update(partitions, changes.kept, changes.added, batch_id=batch.number)
+        in_parallel(self.table.spark, [partial(batch.add_to, *write) for write in writes.items()])
+
+    def changes(self, batch: Batch) -> FactChanges:
+        """What a batch that has not been taken in yet changes."""
+
+        def earlier(table: Table, partners: DataFrame) -> DataFrame:
+            return materialize(rows_of(table, distinct_keys(partners, "order_id")))
+
+        def with_age(old: DataFrame, new: DataFrame, is_new: str) -> DataFrame:
+            return union_all([old, new.withColumn(is_new, F.lit(True))])
+
+        orders, payments = _staged(batch)
+        reads = [partial(earlier, self.orders, payments), partial(earlier, self.payments, orders)]
+        old_orders, old_payments = in_parallel(self.table.spark, reads)
+        added = with_payments(
+            with_age(old_orders, orders, "new_order"),
+            with_age(old_payments, payments, "new_payment"),
+        ).where(F.col("new_order") | F.col("new_payment"))
+
+        as_if_unpaid = old_orders.withColumn("discount_percent", F.lit(None))
+        waiting = self.table.read(self.table.partitions_of(as_if_unpaid))
+        withdrawn = matching(waiting, distinct_keys(old_orders, "order_id"))
+        return FactChanges(added.select(*FACT_COLUMNS), materialize(withdrawn))
 
 
 def backfill_facts(
     table: Table, raw_orders: DataFrame, raw_payments: DataFrame, first: date, last: date
 ) -> Table:
-    """Recompute the order dates from ``first`` to ``last``, leaving all others as they are.
+    """Recompute the order dates from ``first`` to ``last``, rewriting only their partitions.
 
-    A table kept by ``update_facts`` gets only the rows it has already read. The others come with
-    its next update, which would otherwise add them a second time.
+    If an incremental job keeps the table, that job starts over on its next run, since it would
+    otherwise add the backfilled rows a second time.
     """
-    if table.progress:
-        raw_orders = split_at_mark(table, raw_orders, "_etl_loaded_at").old
-        raw_payments = split_at_mark(table, raw_payments, "_batched_at").old
     in_range = F.col("order_date").isNotNull() & F.col("order_date").between(first, last)
     orders = extracted(stage_orders(raw_orders).where(in_range))
-    [payments] = prefilter(values_of(orders, "order_id"), stage_payments(raw_payments), reused=True)
+    payments = extracted(matching(stage_payments(raw_payments), distinct_keys(orders, "order_id")))
+    paid_and_unpaid = date_spine(table.spark, first, last).select(
+        F.col("date_day").alias("order_date"),
+        F.lit(0).alias("order_id"),
+        F.explode(F.array(F.lit(0), F.lit(None))).alias("discount_percent"),
+    )
     return table.update(
-        table.partitions_of(table.read().where(in_range)),
-        lambda stored: stored.where(~in_range).unionByName(order_facts(orders, payments)),
+        table.partitions_of(paid_and_unpaid),
+        lambda stored: stored.where(~in_range),
+        order_facts(orders, payments),
+        batch_id=-1,
     )
 
 
@@ -97,12 +126,9 @@ def compare_builds(orders: Increment, payments: Increment) -> DataFrame:
     """
     new_orders = stage_orders(extracted(orders.new))
     new_payments = stage_payments(extracted(payments.new))
-    old_orders, old_payments = prefilter(
-        new_orders.select("order_id").union(new_payments.select("order_id")),
-        stage_orders(orders.old),
-        stage_payments(payments.old),
-        reused=True,
-    )
+    touched = distinct_keys(union_all([new_orders, new_payments]), "order_id")
+    old_orders = extracted(matching(stage_orders(orders.old), touched))
+    old_payments = extracted(matching(stage_payments(payments.old), touched))
     return row_differences(
         order_facts(old_orders, old_payments),
         order_facts(old_orders.union(new_orders), old_payments.union(new_payments)),
@@ -116,12 +142,10 @@ def fct_orders_incremental(
     cutoff: datetime = defaults.FIRST_BUILD_CUTOFF,
 ) -> DataFrame:
     """Bring the stored facts up to date; if there are none, first build them as of ``cutoff``."""
-    table = growing_fact_table(Warehouse(spark, output_dir), "fct_orders_incremental")
-    sources = _read_sources(spark, source_dir)
-    if not table.exists():
-        orders, payments = _split_sources(*sources, cutoff)
-        update_facts(table, orders.old, payments.old)
-    return update_facts(table, *sources).read()
+    facts = OrderFacts(Warehouse(spark, output_dir))
+    if not facts.table.exists():
+        facts.update(source_dir, until=cutoff)
+    return facts.update(source_dir).read()
 
 
 def fct_orders_backfill(
@@ -133,7 +157,7 @@ def fct_orders_backfill(
     cutoff: datetime = defaults.FIRST_BUILD_CUTOFF,
 ) -> DataFrame:
     """Backfill a date range of ``fct_orders``, which is first built as of ``cutoff`` if missing."""
-    table = Warehouse(spark, output_dir).dated_table("fct_orders", "order_date")
+    table = fact_table(Warehouse(spark, output_dir))
     sources = _read_sources(spark, source_dir)
     if not table.exists():
         orders, payments = _split_sources(*sources, cutoff)
@@ -148,8 +172,12 @@ def fct_orders_build_diff(
     return compare_builds(*_split_sources(*_read_sources(spark, source_dir), cutoff))
 
 
+def _staged(batch: Batch) -> tuple[DataFrame, DataFrame]:
+    return stage_orders(batch.rows["raw_orders"]), stage_payments(batch.rows["raw_payment"])
+
+
 def _read_sources(spark: SparkSession, source_dir: str) -> list[DataFrame]:
-    return [read_source(spark, source_dir, name) for name in ("raw_orders", "raw_payment")]
+    return [read_source(spark, source_dir, name) for name in OrderFacts.sources]
 
 
 def _split_sources(
@@ -159,8 +187,3 @@ def _split_sources(
         split_at(raw_orders, "_etl_loaded_at", cutoff),
         split_at(raw_payments, "_batched_at", cutoff),
     )
-
-
-def _is_waiting() -> Column:
-    # The discount is the one column that no payment leaves null, and a null id is never paid.
-    return F.col("discount_percent").isNull() & F.col("order_id").isNotNull()

@@ -2,31 +2,42 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart import defaults
-from tallymart.incremental.merge import partitions_with_keys
-from tallymart.incremental.progress import next_increment, split_at
+from tallymart.incremental.merge import Change, rows_of
+from tallymart.incremental.progress import Intake
+from tallymart.operators.joins import distinct_keys
 from tallymart.operators.ordered import OrderedGroups
-from tallymart.operators.rows import latest_rows, union_all, values_of, with_values
+from tallymart.operators.rows import latest_rows, with_values
+from tallymart.operators.sizes import extracted
 from tallymart.plans.staging import stage_orders
-from tallymart.sinks.tables import Table, Warehouse
-from tallymart.sources.catalog import read_source
+from tallymart.sinks.tables import Table
+from tallymart.sinks.warehouse import Warehouse
 
+# Whether two structs of the tracked columns say the same.
+Comparison = Callable[[Column, Column], Column]
 
-def changes(observations: DataFrame, key: str, groups: OrderedGroups) -> DataFrame:
+
+def changes(
+    observations: DataFrame, key: str, groups: OrderedGroups, is_same: Comparison = operator.eq
+) -> DataFrame:
     """The observations that differ from their key's previous one; no two may be simultaneous."""
-    tracked = F.struct(*observations.drop(key, "valid_from").columns)
+    tracked, previous = F.struct(*observations.drop(key, "valid_from").columns), F.col("previous")
     compared = groups.scan(observations, before={"previous": tracked})
-    return compared.where(~tracked.eqNullSafe(F.col("previous"))).drop("previous")
+    return compared.where(previous.isNull() | ~is_same(tracked, previous)).drop("previous")
 
 
-def periods(observations: DataFrame, key: str, groups: OrderedGroups) -> DataFrame:
+def periods(
+    observations: DataFrame, key: str, groups: OrderedGroups, is_same: Comparison = operator.eq
+) -> DataFrame:
     """The changes among the observations, each with the next one's time as ``valid_to``."""
-    changed = changes(observations, key, groups)
+    changed = changes(observations, key, groups, is_same)
     closed = groups.scan(changed, after={"valid_to": F.col("valid_from")})
     return closed.select(key, "valid_from", "valid_to", *changed.drop(key, "valid_from").columns)
 
@@ -43,25 +54,32 @@ def versions(observations: DataFrame, key: str) -> DataFrame:
     return periods(deciding, key, groups)
 
 
-def update_history(table: Table, observations: DataFrame, key: str) -> Table:
-    """Extend a history by the observations made since its last update.
+class OrderHistory:
+    """The table ``order_history``, and beside it every observation of an order so far.
 
-    Closed versions never change. The open version of each key that was seen again is taken as
-    that key's first observation, and is closed if a later one differs.
+    An observation may arrive late and fall between two known ones. So the versions of each order
+    that a batch has seen are worked out anew, and only those that differ are written.
     """
-    (_, new), mark = next_increment(table, observations, "valid_from")
-    if not table.exists():
-        return table.replace(versions(new, key), **mark)
-    if not mark:
-        return table
-
-    is_open = F.col("valid_to").isNull()
-
-    def extended(stored: DataFrame) -> DataFrame:
-        observed = stored.where(is_open).select(*new.columns).unionByName(new)
-        return union_all([stored.where(~is_open), versions(observed, key)])
 
-    return table.update(partitions_with_keys(table, values_of(new, key), is_open), extended, **mark)
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.table = warehouse.keyed_table("order_history", "order_id")
+        self.observed = warehouse.keyed_table("order_history_observations", "order_id")
+        self.tables = [self.table, self.observed]
+        self._intake = Intake(warehouse, "order_history", ["raw_orders"], self.tables)
+
+    def update(self, source_dir: str, until: datetime | None = None) -> Table:
+        """Take in the orders that have arrived, but for those loaded at or after ``until``."""
+        for batch in self._intake.batches(source_dir, until):
+            orders = stage_orders(batch.rows["raw_orders"], load_time_as="valid_from")
+            new = with_values(orders, "order_id", "valid_from")
+            if batch.starts_over:
+                batch.add_to(self.table, versions(new, "order_id"))
+            elif batch.is_due(self.table):
+                seen = distinct_keys(new, "order_id")
+                wanted = versions(extracted(rows_of(self.observed, seen)).union(new), "order_id")
+                Change(rows_of(self.table, seen), wanted).apply(self.table, batch_id=batch.number)
+            batch.add_to(self.observed, new)
+        return self.table
 
 
 def order_state_snapshot(
@@ -71,8 +89,7 @@ def order_state_snapshot(
     cutoff: datetime = defaults.FIRST_BUILD_CUTOFF,
 ) -> DataFrame:
     """Extend ``order_history`` to the present, first building it as of ``cutoff`` if missing."""
-    table = Warehouse(spark, output_dir).dated_table("order_history", "valid_from")
-    orders = stage_orders(read_source(spark, source_dir, "raw_orders"), load_time_as="valid_from")
-    if not table.exists():
-        update_history(table, split_at(orders, "valid_from", cutoff).old, "order_id")
-    return update_history(table, orders, "order_id").read()
+    history = OrderHistory(Warehouse(spark, output_dir))
+    if not history.table.exists():
+        history.update(source_dir, until=cutoff)
+    return history.update(source_dir).read()

@@ -1,72 +1,87 @@
-"""Merging new rows into a stored table, rewriting only the partitions that hold their keys."""
+"""Merging new rows into a table that is partitioned by key range, at the cost of what changes.
+
+Only the partitions of the new keys are read, and only those keys' rows are resolved. A partition is
+rewritten only if one of its rows goes, and its other rows pass through without being compared.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.prefilter import prefilter
-from tallymart.operators.rows import join_with_nulls, latest_rows, unseen_rows, with_values
+from tallymart.operators.joins import distinct_keys, matching, not_matching
+from tallymart.operators.rows import latest_rows, row_differences, unseen_rows, with_values
+from tallymart.operators.sizes import extracted, measured
+from tallymart.scratch import materialize
 from tallymart.sinks.tables import Table, Transform
 
 
-def partitions_with_keys(table: Table, keys: DataFrame, among: Column | None = None) -> set[str]:
-    """The partitions that hold one of ``keys``, in any row or only ``among`` some."""
-    if not table.partitioning:
-        return set()
-    [stored] = prefilter(keys, table.read() if among is None else table.read().where(among))
-    return table.partitions_of(join_with_nulls(stored, keys.distinct(), keys.columns, "left_semi"))
+class Change:
+    """What turns some stored rows into the rows that should take their place. It is stored."""
+
+    def __init__(self, stored: DataFrame, wanted: DataFrame) -> None:
+        self._columns = stored.columns
+        self.differences = materialize(row_differences(stored, wanted))
+        self.gone = measured(self.differences.where("old_count > 0").select(*self._columns))
+
+    @property
+    def added(self) -> DataFrame:
+        """Each row whose number of copies changes, as often as it is now wanted."""
+        copies = F.explode(F.sequence(F.lit(1), "new_count"))
+        return self.differences.where("new_count > 0").select(*self._columns, copies).drop("col")
+
+    def kept(self, stored: DataFrame) -> DataFrame:
+        """The ``stored`` rows that the change leaves alone."""
+        return not_matching(stored, self.gone)
+
+    def apply(self, table: Table, **progress: Any) -> Table:
+        """Make the change in ``table``. If there is none, no row is written."""
+        if self.differences.isEmpty():
+            return table.note(**progress) if progress else table
+        return table.update(table.partitions_of(self.gone), self.kept, self.added, **progress)
 
 
-def not_yet_stored(table: Table, rows: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that ``table`` lacks. Only their own partitions of it are read."""
+def rows_of(table: Table, keys: DataFrame) -> DataFrame:
+    """The stored rows of the distinct ``keys``, read from their partitions alone."""
+    return matching(table.read(table.partitions_of(keys)), keys)
+
+
+def not_yet_stored(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """The distinct ``rows`` that ``table`` lacks. They meet only stored rows with their ``key``."""
     if not table.exists():
         return rows.distinct()
-    return unseen_rows(rows, table.read(table.partitions_of(rows)))
+    return unseen_rows(rows, rows_of(table, distinct_keys(rows, key)))
 
 
 def merge(
     table: Table, rows: DataFrame, keys: Sequence[str], resolve: Transform, **progress: Any
 ) -> Table:
-    """Merge ``rows`` into a table that holds few rows per key.
+    """Merge ``rows``, which are read several times, into a table that holds few rows per key.
 
-    ``resolve`` reduces the stored and new rows of each key to those that are kept. It must leave
-    the stored rows of a key without new ones as they are. ``rows`` is read several times.
+    ``resolve`` reduces the stored and new rows of each key to those that are kept.
     """
     if not table.exists():
         return table.replace(resolve(rows), **progress)
-    return table.update(
-        partitions_with_keys(table, rows.select(*keys)),
-        lambda stored: resolve(stored.unionByName(rows)),
-        **progress,
-    )
+    stored = extracted(rows_of(table, distinct_keys(rows, *keys)))
+    return Change(stored, resolve(stored.unionByName(rows))).apply(table, **progress)
 
 
 def merge_latest(table: Table, rows: DataFrame, key: str, load_time: str) -> Table:
     """Keep the latest row of each non-null key.
 
-    The order of loads does not matter, and merging a load again changes nothing.
+    The order of loads does not matter, and merging a load again writes nothing.
     """
     keyed = with_values(rows, key)
     return merge(table, keyed, [key], lambda both: latest_rows(both, key, load_time))
 
 
-def merge_totals(
-    table: Table,
-    totals: DataFrame,
-    keys: Sequence[str],
-    combine: Mapping[str, Callable[[str], Column]] | None = None,
-    **progress: Any,
-) -> Table:
-    """Add partial ``totals`` to the stored ones: by sum, unless ``combine`` names another way.
-
-    This must happen only once for each part, so the caller records the part in ``progress``.
-    """
+def add_up(parts: DataFrame, keys: Sequence[str], **combine: Callable[[str], Column]) -> DataFrame:
+    """Partial totals folded to one row per key: by sum, unless ``combine`` names another way."""
     figures = [
-        (combine or {}).get(name, F.sum)(name).cast(kind).alias(name)
-        for name, kind in totals.drop(*keys).dtypes
+        combine.get(name, F.sum)(name).cast(kind).alias(name)
+        for name, kind in parts.drop(*keys).dtypes
     ]
-    return merge(table, totals, keys, lambda both: both.groupBy(*keys).agg(*figures), **progress)
+    return parts.groupBy(*keys).agg(*figures)

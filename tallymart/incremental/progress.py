@@ -1,25 +1,34 @@
-"""Splitting a source by load time into what a job has read and what it has not.
+"""Finding the source rows that a job has not taken in yet, and taking each in exactly once.
 
-Load times are taken to grow from one load to the next. Rows without one cannot be placed, so they
-belong to the first build. For a feed that breaks this rule, use the streaming jobs, which go by
-file.
+Progress goes by file, not by load time, so a row counts whenever its file arrives, whether its load
+time is new, old, tied or missing.
 """
 
 from __future__ import annotations
 
+import json
+import logging
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.folders import Folder
 from tallymart.functions.dates import moment
 from tallymart.operators.sizes import extracted
 from tallymart.sinks.tables import Table
+from tallymart.sinks.warehouse import Warehouse
+from tallymart.sources.catalog import SOURCES, is_from_files, read_source, source_files
+
+log = logging.getLogger(__name__)
+
+_PLANNED, _DONE = "planned-", "done-"
 
 
 class Increment(NamedTuple):
-    """The rows that a table has already taken in, and those that it has not."""
+    """The rows of a source up to some point, and those after it."""
 
     old: DataFrame
     new: DataFrame
@@ -27,33 +36,111 @@ class Increment(NamedTuple):
 
 def split_at(rows: DataFrame, load_time: str, cutoff: datetime) -> Increment:
     """A source as it was just before ``cutoff``, and the rows loaded since."""
-    is_new = F.col(load_time).isNotNull() & (F.col(load_time) >= moment(cutoff))
+    is_new = _is_loaded_since(load_time, cutoff)
     return Increment(rows.where(~is_new), rows.where(is_new))
 
 
-def split_at_mark(table: Table, rows: DataFrame, load_time: str) -> Increment:
-    """Split ``rows`` at the newest ``load_time`` that ``table`` has taken in."""
-    loaded, mark = F.col(load_time), table.progress.get(_mark(load_time))
-    is_new = loaded.isNotNull() if table.exists() else F.lit(True)
-    if mark:
-        is_new &= loaded > F.lit(mark).cast("timestamp_ntz")
-    return Increment(rows.where(~is_new), rows.where(is_new))
+class Batch(NamedTuple):
+    """New ``rows`` by source. A batch that ``starts_over`` holds all rows so far.
 
+    A table notes the batch's ``number`` in the switch that takes it in. After a stop the batch is
+    offered again, and only the tables that are still due take it. So a job writes first the tables
+    that it computes from others, and these last.
+    """
 
-def next_increment(
-    table: Table, rows: DataFrame, load_time: str
-) -> tuple[Increment, dict[str, str]]:
-    """The split at the table's mark, and the progress to commit along with the new rows.
+    number: int
+    rows: Mapping[str, DataFrame]
+    starts_over: bool = False
 
-    That progress is empty if there are no new rows.
-    """
-    loaded, (old, new) = F.col(load_time), split_at_mark(table, rows, load_time)
-    new = extracted(new) if table.exists() else new
-    newest = new.agg(F.max(loaded).cast("string")).first()[0]
-    # Rows that reach the source while the job runs are left for the next increment.
-    new = new.where(loaded.isNull() | (loaded <= F.lit(newest).cast("timestamp_ntz")))
-    return Increment(old, new), {_mark(load_time): newest} if newest else {}
+    def is_due(self, table: Table) -> bool:
+        """Whether ``table`` has yet to take in this batch."""
+        return self.starts_over or is_due(table, self.number)
+
+    def add_to(self, table: Table, rows: DataFrame) -> None:
+        """Let ``table`` gain ``rows`` once or, when starting over, hold nothing else."""
+        if self.is_due(table):
+            (table.replace if self.starts_over else table.append)(rows, batch_id=self.number)
 
 
-def _mark(load_time: str) -> str:
-    return f"{load_time} read through"
+def is_due(table: Table, batch_id: int) -> bool:
+    """Whether ``table`` has yet to take in the batch of this number."""
+    return table.progress.get("batch_id", -1) < batch_id
+
+
+class Intake:
+    """The record of which files of its ``sources`` the job ``name`` has taken into its ``tables``.
+
+    The job starts over, from all rows, if a file that it has read is changed or gone, if a source
+    is not made of files, or if another job has rewritten one of its tables.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, sources: Sequence[str], tables: Sequence[Table] = ()
+    ) -> None:
+        self._spark, self._sources, self._tables = warehouse.spark, sources, tables
+        self._folder = Folder(warehouse.spark, warehouse.path(f"intake/{name}"))
+
+    def batches(self, source_dir: str, until: datetime | None = None) -> Iterator[Batch]:
+        """The batch that a stopped run left unfinished, and then whatever else is new, if anything.
+
+        Rows loaded at or after ``until`` are left for a later run. A batch counts as taken in once
+        the caller asks for the next.
+        """
+        files = {name: source_files(self._spark, source_dir, name) for name in self._sources}
+        present = _Extent(files, until and until.isoformat())
+        number = max(self._folder.numbers(_PLANNED), default=-1)
+        taken = self._read_extent(number)
+        goes_on = taken is not None and present.covers(taken)
+        if goes_on and not self._folder.exists(f"{_DONE}{number}"):
+            goes_on = not taken.starts_over and self._tables_are_at(number - 1, number)
+            if goes_on:
+                yield from self._offer(source_dir, number, self._read_extent(number - 1), taken)
+        goes_on = goes_on and self._tables_are_at(number)
+        if goes_on and taken.covers(present):
+            log.info("Nothing new has arrived in %s.", ", ".join(self._sources))
+            return
+        present = present._replace(starts_over=not goes_on)
+        self._folder.create_text(f"{_PLANNED}{number + 1}", json.dumps(present._asdict()))
+        yield from self._offer(source_dir, number + 1, taken if goes_on else None, present)
+
+    def _offer(
+        self, source_dir: str, number: int, before: _Extent | None, after: _Extent
+    ) -> Iterator[Batch]:
+        rows = {}
+        for name in self._sources:
+            so_far = read_source(self._spark, source_dir, name).where(after.holds(name))
+            rows[name] = extracted(so_far.where(~before.holds(name))) if before else so_far
+        yield Batch(number, rows, starts_over=before is None)
+        self._folder.create_text(f"{_DONE}{number}", "")
+
+    def _tables_are_at(self, *numbers: int) -> bool:
+        return all(table.progress.get("batch_id") in numbers for table in self._tables)
+
+    def _read_extent(self, number: int) -> _Extent | None:
+        if number < 0:
+            return None
+        return _Extent(**json.loads(self._folder.read_text(f"{_PLANNED}{number}")))
+
+
+class _Extent(NamedTuple):
+    """The rows of certain ``files`` that were loaded before ``until``, or without a load time."""
+
+    files: Mapping[str, list[int] | None]
+    until: str | None
+    starts_over: bool = False
+
+    def covers(self, other: _Extent) -> bool:
+        pairs = [(self.files[name], files) for name, files in other.files.items()]
+        has_files = all(None not in pair and set(pair[0]) >= set(pair[1]) for pair in pairs)
+        return has_files and (not self.until or bool(other.until) and self.until >= other.until)
+
+    def holds(self, source: str) -> Column:
+        files, load_time = self.files[source], SOURCES[source].load_time
+        held = F.lit(True) if files is None else is_from_files(files)
+        if self.until and load_time:
+            held &= ~_is_loaded_since(load_time, datetime.fromisoformat(self.until))
+        return held
+
+
+def _is_loaded_since(load_time: str, cutoff: datetime) -> Column:
+    return F.col(load_time).isNotNull() & (F.col(load_time) >= moment(cutoff))

@@ -15,7 +15,7 @@ from tallymart.learning.scores import store_scores
 from tallymart.operators.rows import with_values
 from tallymart.plans.staging import read_orders
 from tallymart.scratch import materialize
-from tallymart.sinks.tables import Warehouse
+from tallymart.sinks.warehouse import Warehouse
 
 HORIZON_DAYS = 90
 SEGMENTS = 5

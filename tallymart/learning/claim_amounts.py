@@ -19,7 +19,7 @@ from tallymart.learning.scores import Quality, store_scores
 from tallymart.operators.joins import SaltedJoin, lookup
 from tallymart.operators.rows import with_values
 from tallymart.scratch import materialize
-from tallymart.sinks.tables import Warehouse
+from tallymart.sinks.warehouse import Warehouse
 from tallymart.sources.catalog import read_source
 
 

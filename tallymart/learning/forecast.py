@@ -15,7 +15,7 @@ from tallymart.learning.scores import Quality, linear_score, store_scores
 from tallymart.operators.calendar import on_calendar
 from tallymart.plans.staging import read_orders
 from tallymart.scratch import materialize
-from tallymart.sinks.tables import Warehouse
+from tallymart.sinks.warehouse import Warehouse
 
 HORIZON_DAYS = 28
 

@@ -22,12 +22,9 @@ from tallymart.plans.staging import (
     read_payments,
 )
 from tallymart.scratch import materialize
-from tallymart.sinks.tables import Warehouse
+from tallymart.sinks.warehouse import Warehouse
 from tallymart.sources.catalog import read_source
 
-# Larger amounts are treated as this one, so that a few absurd values cannot bend the fit.
-_LARGEST_DOLLARS = 10_000.0
-
 # A customer's return rate starts as if they had placed this many average orders.
 _PRIOR_ORDERS = 10
 
@@ -131,4 +128,4 @@ def _tenders(payments: DataFrame) -> DataFrame:
 
 
 def _size(dollars: Column) -> Column:
-    return F.log1p(F.least(dollars.cast("double"), F.lit(_LARGEST_DOLLARS)))
+    return F.log1p(dollars.cast("double"))

@@ -18,10 +18,6 @@ from tallymart.session import shuffle_partitions
 SLICE_ROWS_SETTING = "spark.tallymart.hotKeySliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# Bounds the list of hot keys, which is collected and broadcast. A key beyond it holds under 0.01%
-# of the rows, and is processed whole like any other.
-MAX_HOT_KEYS = 10_000
-
 _DRAWS_PER_SLICE = 20
 _SLICES_PER_PARTITION = 4
 _SEED = 7
@@ -33,10 +29,12 @@ def max_slices(spark: SparkSession) -> int:
 
 
 def find_hot_keys(keys: Sequence[str], probes: Mapping[str, DataFrame]) -> DataFrame | None:
-    """The keys, null included, that fill two slices or more in some probe; None if there are none.
+    """The keys, null included, that are too large for one task; None if there are none.
 
-    Each key comes with its number of slices under each probe's name. The list is evaluated once,
-    so that all its users see the same rows, and is marked for broadcast.
+    A key is hot if it fills two slices in some probe, and a quarter of a mean shuffle partition.
+    So there are at most four per partition, however large the table is. Each comes with its number
+    of slices under each probe's name. The list is evaluated once, so that all its users see the
+    same rows, and is marked for broadcast.
     """
     if not any(map(is_large, probes.values())):
         return None
@@ -48,17 +46,20 @@ def find_hot_keys(keys: Sequence[str], probes: Mapping[str, DataFrame]) -> DataF
         filled = F.floor(F.count_if(F.col("_probe") == name) / draws)
         return F.greatest(F.lit(1), F.least(filled, F.lit(max_slices(spark)))).cast("int")
 
-    hot = (
+    drawn = (
         union_all(
             probe.select(*keys, F.lit(name).alias("_probe")).sample(draws / slice_rows, _SEED)
             for name, probe in probes.items()
         )
         .groupBy(*keys)
         .agg(*[slices(name).alias(name) for name in probes], F.count("*").alias("_draws"))
-        .where(sum(map(F.col, probes)) > len(probes))
-        .orderBy(F.desc("_draws"))
-        .limit(MAX_HOT_KEYS)
-        .drop("_draws")
+        .persist()
     )
-    found = hot.toArrow()
+    try:
+        all_draws = drawn.agg(F.sum("_draws")).first()[0] or 0
+        is_weighty = F.col("_draws") * max_slices(spark) >= all_draws
+        hot = drawn.where(is_weighty & (sum(map(F.col, probes)) > len(probes))).drop("_draws")
+        found = hot.toArrow()
+    finally:
+        drawn.unpersist()
     return F.broadcast(spark.createDataFrame(found, hot.schema)) if found.num_rows else None

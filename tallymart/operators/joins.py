@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.hot_keys import find_hot_keys
 from tallymart.operators.rows import join_with_nulls, with_values
-from tallymart.operators.sizes import fits_broadcast, kept_from_broadcast
+from tallymart.operators.sizes import fits_broadcast, kept_from_broadcast, measured
 
 _LEFT, _RIGHT = "_left_slices", "_right_slices"
 
@@ -48,8 +48,8 @@ class SaltedJoin:
         filtering = () if _RIGHT in self._probes else ("left_semi", "left_anti")
         if how not in ("inner", "left", *filtering):
             raise ValueError(f"A salted join cannot be of the type {how!r} here.")
-        if fits_broadcast(self._probes.get(_RIGHT, right)):
-            return left.join(F.broadcast(right), self._keys, how)
+        if fits_broadcast(right):
+            return left.join(right, self._keys, how)
         if not self.has_hot_keys:
             return kept_from_broadcast(left).join(kept_from_broadcast(right), self._keys, how)
 
@@ -111,6 +111,24 @@ def lookup(
     return SaltedJoin(on, rows if probe is None else probe).join(rows, table, how)
 
 
+def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct ``keys`` of some rows, in a form whose real size Spark knows."""
+    return measured(rows.select(*keys).distinct())
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that equal one of the distinct ``keys`` in its columns, with nulls equal.
+
+    Spark broadcasts few keys. For many it shuffles, and adaptive execution splits a hot one.
+    """
+    return join_with_nulls(rows, keys, keys.columns, "left_semi")
+
+
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that ``matching`` leaves out."""
+    return join_with_nulls(rows, keys, keys.columns, "left_anti")
+
+
 def beside_least(
     rows: DataFrame, keys: Sequence[str], value: str, least: str, *, probe: DataFrame | None = None
 ) -> DataFrame:

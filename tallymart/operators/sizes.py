@@ -1,11 +1,17 @@
-"""Choosing a strategy by the size of the input. Results never depend on the choice."""
+"""Skipping precautions that a small input does not need. Results never depend on the choice.
+
+Sizes are those of the files that a DataFrame reads. Whether a join broadcasts is left to Spark.
+"""
 
 from __future__ import annotations
 
+import math
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymart.folders import Folder
 from tallymart.scratch import materialize
 
 # An input up to this size is less than one task's work, so no care is taken over how it is spread.
@@ -16,24 +22,32 @@ _COSTLY_BYTES_PER_TASK = 128 * 1024
 _MOST_SHRINKAGE = 10
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files and tables that ``rows`` reads. Runs no job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
+def input_bytes(rows: DataFrame, enough: float = math.inf) -> float:
+    """The size of the files that ``rows`` reads, counted only until it exceeds ``enough``.
+
+    Rows without files, such as a stream's batch, count as endless unless the caller holds them.
+    """
+    files, total = rows.inputFiles(), 0
+    if not files:
+        return 1 if rows.isLocal() else math.inf
+    for file in files:
+        folder, _, name = unquote(file).rpartition("/")
+        total += Folder(rows.sparkSession, folder).size(name)
+        if total > enough:
+            break
+    return total
 
 
 def is_large(rows: DataFrame) -> bool:
     """Whether ``rows`` reads enough data for a hot key or a needless shuffle to matter."""
-    limit = rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(DEFAULT_LARGE_INPUT_BYTES))
-    return input_bytes(rows) > int(limit)
+    limit = _large_limit(rows.sparkSession)
+    return input_bytes(rows, limit) > limit
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows``, and Spark's estimate for them, are within its limit."""
+    """Whether the files behind ``rows`` are within the session's broadcast limit."""
     limit = _broadcast_limit(rows.sparkSession)
-    if input_bytes(rows) > limit:
-        return False
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return input_bytes(rows, limit) <= limit
 
 
 def kept_from_broadcast(rows: DataFrame) -> DataFrame:
@@ -42,7 +56,8 @@ def kept_from_broadcast(rows: DataFrame) -> DataFrame:
     Its estimate shrinks with every column that a query leaves out, and so lets millions of rows by.
     """
     limit = _broadcast_limit(rows.sparkSession)
-    return rows.hint("merge") if limit < input_bytes(rows) <= _MOST_SHRINKAGE * limit else rows
+    doubtful = limit < input_bytes(rows, _MOST_SHRINKAGE * limit) <= _MOST_SHRINKAGE * limit
+    return rows.hint("merge") if doubtful else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -63,9 +78,16 @@ def spread(rows: DataFrame) -> DataFrame:
 
     A large input has enough splits of its own, and is not shuffled.
     """
+    limit = _large_limit(rows.sparkSession)
+    size = input_bytes(rows, limit)
+    if not 2 * _COSTLY_BYTES_PER_TASK <= size <= limit:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, input_bytes(rows) // _COSTLY_BYTES_PER_TASK)
-    return rows if tasks < 2 or is_large(rows) else rows.repartition(tasks)
+    return rows.repartition(min(cores, size // _COSTLY_BYTES_PER_TASK))
+
+
+def _large_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(LARGE_INPUT_SETTING, str(DEFAULT_LARGE_INPUT_BYTES)))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

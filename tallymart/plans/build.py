@@ -95,6 +95,16 @@ def rebuild_fresher_sources(
     rows loaded up to ``previous_check`` count as seen, or none do. Returns, for each model that
     reads a source, whether it was selected and the new rows and newest load upstream of it.
     """
+    return rebuild_fresher(spark, source_dir, output_dir, previous_check).drop("status")
+
+
+def rebuild_fresher(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    previous_check: datetime | None = defaults.PREVIOUS_CHECK,
+) -> DataFrame:
+    """Rebuild the models whose sources are fresher, and report each one's ``status`` as well."""
     project = Project(spark, source_dir, output_dir)
     watched = {
         model: [source for source in upstream_sources(model) if SOURCES[source].load_time]
@@ -119,7 +129,9 @@ def rebuild_fresher_sources(
         newest_loads = [(source, load.newest_load) for source, load in loads.items()]
         marks.replace(small_frame(spark, newest_loads, _MARKS_SCHEMA))
     schema = "model string, selected boolean, new_source_rows bigint, newest_load timestamp_ntz"
-    return small_frame(spark, report, schema)
+    statuses = {model: outcome.status for model, outcome in outcomes.items()}
+    report = [(*row, statuses.get(row[0])) for row in report]
+    return small_frame(spark, report, f"{schema}, status string")
 
 
 def _new_loads(

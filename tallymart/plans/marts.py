@@ -15,6 +15,8 @@ from tallymart.operators.joins import lookup, skew_join
 from tallymart.operators.sizes import fits_broadcast, measured, spread
 from tallymart.plans.staging import Shop
 from tallymart.quality.contracts import Contract
+from tallymart.sinks.tables import Table
+from tallymart.sinks.warehouse import Warehouse
 
 FACT_COLUMNS = (
     "order_id",
@@ -47,6 +49,22 @@ REPORT_CONTRACT = Contract(
 )
 
 
+def fact_table(warehouse: Warehouse, name: str = "fct_orders") -> Table:
+    """A table of order facts, as every writer lays it out.
+
+    Within each period of order dates, the rows awaiting a payment lie apart, since they are the
+    only ones that a later load withdraws.
+    """
+    # The discount is the one column that no payment leaves null, and a null id is never paid.
+    awaiting = "discount_percent IS NULL AND order_id IS NOT NULL"
+    return warehouse.dated_table(name, "order_date", awaiting_payment=awaiting)
+
+
+def report_table(warehouse: Warehouse, name: str = "order_analytics") -> Table:
+    """A table of report rows, as every writer lays it out: by period of order dates."""
+    return warehouse.dated_table(name, "order_date")
+
+
 def customer_activity(orders: DataFrame) -> DataFrame:
     """Each customer id's first and latest order date and number of order rows with an id."""
     return orders.groupBy("customer_id").agg(

@@ -8,14 +8,18 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymart.functions.dates import moment
 from tallymart.operators.calendar import date_spine
 from tallymart.plans import marts, staging
+from tallymart.plans.views import VIEW_QUERIES
 from tallymart.quality.contracts import Contract, ContractError
 from tallymart.session import SPARK_ERRORS
-from tallymart.sinks.tables import Warehouse
-from tallymart.sources.catalog import SOURCES, read_source
+from tallymart.sinks.registry import quoted, register_view
+from tallymart.sinks.tables import Table
+from tallymart.sinks.warehouse import Warehouse
+from tallymart.sources.catalog import SOURCES, read_source, source_query
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +38,7 @@ class Model:
     models: tuple[str, ...] = ()
     contract: Contract | None = None
     keys_from: str | None = None
+    stored_in: Callable[[Warehouse, str], Table] = Warehouse.table
 
 
 @dataclass(frozen=True)
@@ -47,7 +52,8 @@ class Outcome:
 
 def trigger_rows(spark: SparkSession, at: datetime | None = None) -> DataFrame:
     """Two order notices stamped with the present time, for trying out freshness checks."""
-    return spark.range(1, 3, numPartitions=1).select("id", moment(at).alias("order_date"))
+    ids = spark.range(1, 3, numPartitions=1)
+    return ids.select(F.col("id").cast("int"), moment(at).alias("order_date"))
 
 
 def unchanged(source: DataFrame) -> DataFrame:
@@ -67,13 +73,19 @@ MODELS = {
     "downstream_orders": Model("view", unchanged, sources=("trigger_new_orders",)),
     "time_spine": Model("table", date_spine),
     "trigger_new_orders": Model("table", trigger_rows),
-    "fct_orders": Model("table", marts.order_facts, models=("stg_orders", "stg_payments")),
+    "fct_orders": Model(
+        "table",
+        marts.order_facts,
+        models=("stg_orders", "stg_payments"),
+        stored_in=marts.fact_table,
+    ),
     "order_analytics": Model(
         "table",
         marts.report_from_marts,
         models=("fct_orders", "dim_customers", "stg_customers"),
         contract=marts.REPORT_CONTRACT,
         keys_from="fct_orders",
+        stored_in=marts.report_table,
     ),
 }
 
@@ -90,11 +102,24 @@ def upstream_sources(name: str) -> set[str]:
 
 
 class Project:
-    """The models over one set of sources, with their tables in one warehouse folder."""
+    """The models over one set of sources, with their tables in one warehouse folder.
+
+    With a catalog schema, given here or in the session's settings, they get lasting names in it.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str, output_dir: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        output_dir: str | None = None,
+        catalog_schema: str | None = None,
+    ) -> None:
         self.spark, self.source_dir = spark, source_dir
-        self.warehouse = Warehouse(spark, output_dir)
+        self.warehouse = Warehouse(spark, output_dir, catalog_schema)
+
+    def table(self, name: str) -> Table:
+        """Where a table model is stored."""
+        return MODELS[name].stored_in(self.warehouse, name)
 
     def define(self, name: str) -> DataFrame:
         """A model's query over its sources, the views it reads and the tables as stored."""
@@ -109,22 +134,28 @@ class Project:
     def read(self, name: str) -> DataFrame:
         """A model as its readers see it."""
         if MODELS[name].materialized == "table":
-            return self.warehouse.table(name).read()
+            return self.table(name).read()
         return self.define(name)
 
-    def build_model(self, name: str) -> DataFrame:
+    def build_model(self, name: str, *, quarantine: bool = False) -> DataFrame:
         """Build a model, make it available to SQL by name and return it.
 
-        A table is replaced in full, and a failure leaves the old one. A model that shares its name
-        with a source is not registered, since it would hide that source.
+        A table is replaced in full, and a failure leaves the old one. Rows that break a contract
+        are such a failure, unless they may go to ``quarantine``. A model that shares its name with
+        a source gets no name in the session, since it would hide that source.
         """
         model = MODELS[name]
-        if model.keys_from:
+        if model.contract and quarantine:
+            judged = self.define(name).withColumn("fit", model.contract.is_met())
+            rejects = model.stored_in(self.warehouse, f"{name}_quarantine")
+            model.contract.publish_apart(judged, self.table(name), rejects)
+        elif model.contract:
             model.contract.require_filled(self.read(model.keys_from))
-        if model.contract:
-            model.contract.publish(self.define(name), self.warehouse.table(name))
+            model.contract.publish(self.define(name), self.table(name))
         elif model.materialized == "table":
-            self.warehouse.table(name).replace(self.define(name))
+            self.table(name).replace(self.define(name))
+        elif self.warehouse.catalog_schema:
+            self._register_view(name)
         rows = self.read(name)
         if name not in SOURCES:
             rows.createOrReplaceTempView(name)
@@ -155,3 +186,12 @@ class Project:
                 outcomes[name] = Outcome("error", error=error)
                 log.error("Could not build %s: %s", name, error)
         return outcomes
+
+    def _register_view(self, name: str) -> None:
+        model, schema = MODELS[name], self.warehouse.catalog_schema
+        inputs = {each: source_query(self.spark, self.source_dir, each) for each in model.sources}
+        for parent in model.models:
+            inputs[parent] = quoted(schema, parent)
+            if not self.spark.catalog.tableExists(inputs[parent]):
+                self._register_view(parent)
+        register_view(self.spark, schema, name, VIEW_QUERIES[name].format(**inputs))

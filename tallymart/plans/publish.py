@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import month_of
 from tallymart.functions.money import TOTAL_TYPE, or_zero
 from tallymart.operators.rows import union_all
-from tallymart.plans.marts import REPORT_CONTRACT, report_rows, report_totals
+from tallymart.plans.marts import REPORT_CONTRACT, report_rows, report_table, report_totals
 from tallymart.plans.staging import Shop, has_unlisted_method, has_unlisted_state, read_shop
 from tallymart.quality.contracts import ContractError, SchemaMismatch
 from tallymart.scratch import materialize
 from tallymart.sinks.exports import export_csv, read_csv
-from tallymart.sinks.tables import Table, Warehouse
+from tallymart.sinks.tables import Table
+from tallymart.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +34,8 @@ def publish_order_analytics(
     warehouse = Warehouse(spark, output_dir)
     return REPORT_CONTRACT.publish_apart(
         report_rows(read_shop(spark, source_dir)).withColumn("fit", REPORT_CONTRACT.is_met()),
-        warehouse.table("order_analytics"),
-        warehouse.table("order_analytics_quarantine"),
+        report_table(warehouse),
+        report_table(warehouse, "order_analytics_quarantine"),
     ).read()
 
 
@@ -111,8 +112,8 @@ def audited_daily_publish(
     warehouse = Warehouse(spark, output_dir)
     return publish_audited_days(
         read_shop(spark, source_dir),
-        warehouse.table("order_analytics"),
-        warehouse.table("order_analytics_held"),
+        report_table(warehouse),
+        report_table(warehouse, "order_analytics_held"),
         max_bad_percent,
     )
 

@@ -103,3 +103,31 @@ SELECT model, count(*) FILTER (loaded > TIMESTAMP '2024-01-31') > 0 AS selected,
        max(loaded) AS newest_load
 FROM lineage LEFT JOIN loads USING (source) GROUP BY model
 """
+
+# Each model as a reader of the catalog finds it: how it is kept, and its rows.
+_CATALOG = {
+    "stg_customers": ("view", STAGED_CUSTOMERS_SQL),
+    "stg_orders": ("view", STAGED_ORDERS_SQL),
+    "stg_payments": ("view", STAGED_PAYMENTS_SQL),
+    "dim_customers": ("view", CUSTOMER_DIMENSION_SQL),
+    "descendent": ("view", REVENUE_COPY_SQL),
+    "downstream_orders": ("view", ORDER_NOTICES_COPY_SQL),
+    "time_spine": ("table", CALENDAR_SQL),
+    "trigger_new_orders": ("table", "SELECT unnest([1, 2]) AS id, localtimestamp AS order_date"),
+    "fct_orders": ("table", ORDER_FACTS_SQL),
+    "order_analytics": ("table", PUBLISHED_REPORT_SQL),
+}
+
+CATALOG_COLUMNS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{model}' AS model, column_name, '{materialized}' AS materialized,
+           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END AS data_type,
+           row_count, row_count - filled AS null_count
+    FROM (DESCRIBE {rows}) JOIN (
+        UNPIVOT (SELECT count(COLUMNS(*)), count(*) AS row_count FROM ({rows}))
+        ON COLUMNS(* EXCLUDE row_count) INTO NAME column_name VALUE filled
+    ) USING (column_name)
+    """
+    for model, (materialized, rows) in _CATALOG.items()
+)

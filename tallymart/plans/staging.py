@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.keys import surrogate_key
 from tallymart.functions.money import cents_to_dollars
-from tallymart.operators.prefilter import prefilter
+from tallymart.operators.joins import distinct_keys, matching
 from tallymart.operators.rows import latest_rows, union_all
-from tallymart.operators.sizes import extracted
+from tallymart.operators.sizes import is_large
 from tallymart.sources.catalog import read_source
 
 # The values that order states and payment methods are meant to take.
@@ -37,8 +37,10 @@ class Shop(NamedTuple):
 
     def around(self, *suspects: DataFrame) -> Shop:
         """Whole orders of the shop, among which is every ``order_id`` of ``suspects``."""
-        order_ids = extracted(union_all(rows.select("order_id") for rows in suspects))
-        return Shop(self.customers, *prefilter(order_ids, self.orders, self.payments))
+        if not (is_large(self.orders) or is_large(self.payments)):
+            return self
+        ids = distinct_keys(union_all(rows.select("order_id") for rows in suspects), "order_id")
+        return Shop(self.customers, matching(self.orders, ids), matching(self.payments, ids))
 
 
 def stage_customers(raw_customers: DataFrame) -> DataFrame:

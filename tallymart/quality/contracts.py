@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,13 +70,17 @@ class Contract:
         with _nulls_as_violations():
             return table.replace(self._guarded(self.conform(rows), F.lit(True)))
 
-    def publish_apart(self, rows: DataFrame, table: Table, rejects: Table) -> Table:
-        """Publish the rows whose extra column ``fit`` is true; the others replace ``rejects``."""
+    def publish_apart(
+        self, rows: DataFrame, table: Table, rejects: Table, **progress: Any
+    ) -> Table:
+        """Publish the rows whose extra column ``fit`` is true; the others replace ``rejects``.
+
+        Both tables change together or not at all.
+        """
         rows = rows.select(*self.conform(rows.drop("fit")).columns, "fit")
         with _nulls_as_violations():
             published, rejected = table.write_apart(self._guarded(rows, F.col("fit")), rejects)
-        rejects.replace(rejected)
-        return table.replace(published)
+        return table.replace_with(published, rejects, rejected, **progress)
 
     def _guarded(self, rows: DataFrame, applies: Column) -> DataFrame:
         refusal = F.when(applies, F.raise_error(self._null_complaint()))

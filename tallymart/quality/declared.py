@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from tallymart.operators.rows import union_all
 from tallymart.quality import checks
 from tallymart.session import SPARK_ERRORS, in_parallel, small_frame
-from tallymart.sinks.tables import Table, Warehouse
+from tallymart.sinks.tables import Table
+from tallymart.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +24,9 @@ _REPORT_SCHEMA = (
     "relation string, check_name string, column_name string, failures bigint, status string"
 )
 
+# Rows, or a function that prepares them. It runs once, while checks on other relations proceed.
+Relation = DataFrame | Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class Check:
@@ -72,17 +77,24 @@ def positive_amount(relation: str, column: str, per: str) -> Check:
 
 
 def run_checks(
-    relations: Mapping[str, DataFrame], suite: Sequence[Check], warehouse: Warehouse
+    relations: Mapping[str, Relation], suite: Sequence[Check], warehouse: Warehouse
 ) -> DataFrame:
     """Report each check's number of failures, and whether it passes.
 
     Checks of one kind run as one query, in which Spark shuffles a column only once however many
     views show it. A check that cannot be run has the status 'error' and does not stop the others.
     """
+    ready, turns = dict(relations), {name: Lock() for name in relations}
+
+    def rows_of(name: str) -> DataFrame:
+        with turns[name]:
+            if callable(ready[name]):
+                ready[name] = ready[name]()
+            return ready[name]
 
     def run(group: Sequence[Check]) -> dict[Check, int | None]:
         try:
-            return _count_failures(relations, group, warehouse)
+            return _count_failures(rows_of, group, warehouse)
         except (LookupError, OSError, *SPARK_ERRORS) as error:
             if len(group) > 1:
                 return {check: run([check])[check] for check in group}
@@ -104,7 +116,7 @@ def run_checks(
 
 
 def _count_failures(
-    relations: Mapping[str, DataFrame], group: Sequence[Check], warehouse: Warehouse
+    rows_of: Callable[[str], DataFrame], group: Sequence[Check], warehouse: Warehouse
 ) -> dict[Check, int]:
     """Count the failures of several checks in one query; a relation's null checks share a scan."""
     counts, null_counts = [], defaultdict(list)
@@ -112,9 +124,9 @@ def _count_failures(
         if check.find is checks.null_rows and not check.store_failures:
             null_counts[check.relation] += [F.lit(number), F.count_if(F.isnull(check.column))]
         else:
-            failures = check.failures(relations[check.relation], warehouse)
+            failures = check.failures(rows_of(check.relation), warehouse)
             counts.append(failures.agg(F.create_map(F.lit(number), F.count("*")).alias("counts")))
     for relation, entries in null_counts.items():
-        counts.append(relations[relation].agg(F.create_map(*entries).alias("counts")))
+        counts.append(rows_of(relation).agg(F.create_map(*entries).alias("counts")))
     found = union_all(counts).select(F.explode("counts")).collect()
     return {group[number]: failures for number, failures in found}

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import day_of, seconds_between
 from tallymart.functions.money import ratio
 from tallymart.incremental.history import changes
+from tallymart.operators.joins import distinct_keys, matching
 from tallymart.operators.joins import lookup
 from tallymart.operators.ordered import OrderedGroups
-from tallymart.operators.prefilter import prefilter
 from tallymart.operators.rows import latest_rows, union_all, with_values
 from tallymart.scratch import materialize
 from tallymart.sources.catalog import SOURCES, read_source
@@ -36,7 +36,7 @@ def match_notices(notices: DataFrame, raw_orders: DataFrame) -> DataFrame:
     are both dated but on no common day, and otherwise 'loaded'.
     """
     notices = with_values(notices, "id")
-    [raw_orders] = prefilter(notices.select("id"), raw_orders)
+    raw_orders = matching(raw_orders, distinct_keys(notices, "id"))
     sightings = union_all(
         [
             notices.select(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.rows import union_all
-from tallymart.plans.marts import customer_dimension, report_totals
+from tallymart.plans.marts import customer_dimension, report_table, report_totals
 from tallymart.plans.staging import (
     ORDER_STATES,
     PAYMENT_METHODS,
@@ -22,6 +22,7 @@ from tallymart.plans.staging import (
 from tallymart.quality import checks
 from tallymart.quality.declared import (
     Check,
+    Relation,
     accepted_values,
     not_null,
     positive_amount,
@@ -30,7 +31,7 @@ from tallymart.quality.declared import (
 )
 from tallymart.scratch import materialize
 from tallymart.session import in_parallel
-from tallymart.sinks.tables import Warehouse
+from tallymart.sinks.warehouse import Warehouse
 from tallymart.sources.catalog import read_source
 
 # The reporting table is checked in its summed form, where a row stands for several.
@@ -70,9 +71,18 @@ RELATIONSHIPS = (
 )
 
 
-def dq_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run every declared check on the sources and on the models as they would be built now."""
-    return run_checks(_checked_relations(spark, source_dir), CHECKS, Warehouse(spark, output_dir))
+def dq_suite(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, stored: bool = False
+) -> DataFrame:
+    """Run every declared check on the sources and on the models as they would be built now.
+
+    With ``stored``, the reporting table is checked as it was published in ``output_dir`` instead.
+    """
+    warehouse, relations = Warehouse(spark, output_dir), _checked_relations(spark, source_dir)
+    if stored:
+        published = report_table(warehouse).read()
+        relations["order_analytics"] = published.withColumn("report_rows", F.lit(1))
+    return run_checks(relations, CHECKS, warehouse)
 
 
 def dq_store_failures(
@@ -158,16 +168,19 @@ def _checked_views(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
     }
 
 
-def _checked_relations(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The views, and as much of the reporting table as can fail one of its three checks."""
-    shop = read_shop(spark, source_dir)
+def _checked_relations(spark: SparkSession, source_dir: str) -> dict[str, Relation]:
+    report = partial(_suspect_report, read_shop(spark, source_dir))
+    return _checked_views(spark, source_dir) | {"order_analytics": report}
+
+
+def _suspect_report(shop: Shop) -> DataFrame:
+    """As much of the reporting table as can fail one of its three checks."""
     suspect = shop.around(
         shop.orders.where(has_unlisted_state()),
         shop.payments.where(has_unlisted_method()),
         _refunds(shop),
     )
-    report = materialize(_summed_report(suspect))
-    return _checked_views(spark, source_dir) | {"order_analytics": report}
+    return materialize(_summed_report(suspect))
 
 
 def _summed_report(shop: Shop) -> DataFrame:

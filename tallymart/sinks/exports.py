@@ -1,7 +1,8 @@
 """Text and CSV deliveries for readers outside Spark.
 
-The current delivery is always in ``<path>/current``. A new one is written in full beside it and
-then takes its place; the one before is kept under ``<path>/superseded``.
+Each delivery is written straight into ``<path>/delivery-<n>``, so nothing is renamed or copied
+afterwards. The current one has the highest number among those with a ``_SUCCESS`` file, which
+appears last. A stopped delivery therefore leaves the one before it current.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ _CSV_FORMAT = {
     "lineSep": "\n",
 }
 
+_DELIVERY = "delivery-"
+
 
 def export_text(records: DataFrame, path: str) -> str:
     """Deliver a column of text, each value followed by a line feed. Returns the folder."""
@@ -43,11 +46,19 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return reader.csv(folder, schema, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
 
 
+def current_delivery(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete delivery under ``path``."""
+    folder = Folder(spark, path)
+    for number in folder.numbers(_DELIVERY):
+        if folder.exists(f"{_DELIVERY}{number}/_SUCCESS"):
+            return folder.path(f"{_DELIVERY}{number}")
+    raise FileNotFoundError(f"Nothing has been delivered to {path}.")
+
+
 def _deliver(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     folder = Folder(spark, path)
-    with folder.new_entry("draft-") as draft:
-        write(folder.path(draft))
-    if folder.exists("current"):
-        folder.move("current", f"superseded/{uuid.uuid4().hex}")
-    folder.move(draft, "current")
-    return folder.path("current")
+    name = f"{_DELIVERY}{max(folder.numbers(_DELIVERY), default=0) + 1}"
+    write(folder.path(name))
+    if not folder.exists(f"{name}/_SUCCESS"):
+        folder.create_text(f"{name}/_SUCCESS", "")
+    return folder.path(name)

@@ -1,243 +1,257 @@
-"""Parquet tables whose writes are all or nothing.
+"""Ordinary Parquet tables that are written in full before they change.
 
-Spark's own overwrite deletes the old rows before the new ones exist, and its append can stop half
-way. So every write here is a plain Parquet write to a new folder, which becomes visible when a
-small numbered commit file lists it. The commit also holds the job's progress, such as how far a
-source was read, which therefore never disagrees with the rows. Nothing committed is changed or
-deleted, so later writes do not disturb readers. A table has one writer at a time.
+Spark's own overwrite deletes the old rows before the new ones exist. Here rows are staged first,
+and one small file then switches to them. It also holds the job's progress, such as the last batch
+taken in, which therefore never disagrees with the rows.
+
+A table's rows lie in ``<path>/version=<n>``, a plain, perhaps partitioned Parquet folder that any
+reader can open. A replacement starts the next version, so readers of the old one are undisturbed.
+An append or update moves files into the current version, as Spark's own writers do; if it is
+stopped among these moves, whoever opens the table next finishes them. A table has one writer.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.folders import Folder
-from tallymart.functions.dates import day_of
-from tallymart.scratch import checkpoint_dir
 from tallymart.session import small_frame
+from tallymart.sinks.registry import register_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# An update rewrites whole partitions, so the larger the tables, the shorter the period should be.
-PERIOD_SETTING = "spark.tallymart.partitionPeriod"
-_PERIODS = ("day", "week", "month")
+# Partition columns by name, each an SQL expression that gives a date, integer or boolean.
+Partitioning = Mapping[str, str]
 
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_COMPACTED = "data/compacted-"
-
-
-class Partitioning(NamedTuple):
-    """Subfolders ``<name>=<value>`` by a date or boolean that is computed from each row.
-
-    ``rebalance`` brings each value's rows together first, which avoids many small files.
-    """
-
-    name: str
-    value: Column
-    rebalance: bool = True
+_VERSION, _STATE, _SWITCH = "version=", "_table.json", "_switch.json"
 
 
 class Draft(NamedTuple):
-    """Rows that lie in a table's folder, but that no reader sees yet."""
+    """Rows that lie in a ``folder`` of a table that no reader looks into."""
 
     schema: StructType
-    folders: list[str]
+    folder: str
+    partitioning: Partitioning
 
     def select(self, *columns: str) -> Draft:
-        """The same files, of which readers will see only these columns."""
-        return Draft(StructType([self.schema[name] for name in columns]), self.folders)
-
-
-@dataclass(frozen=True)
-class _Commit:
-    number: int = 0
-    schema: dict[str, Any] | None = None
-    folders: list[str] = field(default_factory=list)
-    progress: dict[str, Any] = field(default_factory=dict)
+        """The same files, of which the table will show only these columns."""
+        return self._replace(schema=StructType([self.schema[name] for name in columns]))
 
 
 class Table:
-    """The table in the folder ``path``. Keyword arguments of a write are added to ``progress``."""
+    """The table in the folder ``path``, known to the catalog as ``catalog_name`` if that is given.
+
+    ``partitioning`` applies when the table is replaced; later changes keep the layout they find.
+    Keyword arguments of a write become part of ``progress``.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, partitioning: Partitioning | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        partitioning: Partitioning | None = None,
+        catalog_name: tuple[str, str] | None = None,
     ) -> None:
-        self.spark, self.path, self.partitioning = spark, path, partitioning
-        self._folder = Folder(spark, path)
-        self._known = _Commit()
+        self.spark, self.path, self.partitioning = spark, path, partitioning or {}
+        self._folder, self._catalog_name = Folder(spark, path), catalog_name
+        self._own_files: set[str] = set()
 
     def exists(self) -> bool:
-        """Whether any write has been committed."""
-        return self._latest().number > 0
+        """Whether any write has been completed."""
+        return self._current() is not None
 
     @property
     def progress(self) -> dict[str, Any]:
-        """What the writes so far have noted about themselves."""
-        return self._latest().progress
+        """What the writes since the last replacement have noted about themselves."""
+        current = self._current()
+        return current[1]["progress"] if current else {}
 
     @property
-    def folders(self) -> list[str]:
-        """The subfolders whose Parquet files make up the table now."""
-        return self._latest().folders
+    def location(self) -> str:
+        """The Parquet folder that holds exactly the current rows."""
+        return self._folder.path(self._opened()[0])
 
     @property
     def schema(self) -> StructType:
         """The stored columns."""
-        if not self.exists():
-            raise FileNotFoundError(f"No table has been stored in {self.path}.")
-        return StructType.fromJson(self._known.schema)
+        return StructType.fromJson(self._opened()[1]["schema"])
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, or only those of the folders that can hold ``partitions``."""
-        schema, folders = self.schema, self._known.folders
-        if partitions is not None:
-            folders = [folder for folder in folders if self._may_hold(folder, partitions)]
-        return self.read_draft(Draft(schema, folders))
+    def read(self, partitions: Collection[str] = ("",)) -> DataFrame:
+        """The rows as of now, or only those of some ``partitions``, which need not exist."""
+        version, state = self._opened()
+        folders = filter(self._folder.exists, (f"{version}/{name}" for name in partitions))
+        return self._scan(StructType.fromJson(state["schema"]), list(folders))
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The stored rows or, before the first write, no rows in the columns of ``like``."""
         return self.read() if self.exists() else like.limit(0)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong to; none if the table is not partitioned."""
-        if not self.partitioning:
-            return set()
-        values = rows.select(self.partitioning.value.cast("string")).distinct().collect()
-        return {value or _NULL_PARTITION for (value,) in values}
-
-    def replace(self, rows: DataFrame | Draft, **progress: Any) -> Table:
-        """Make ``rows`` the table's whole content."""
-        return self._commit(self._latest(), [], rows, progress)
-
-    def append(self, rows: DataFrame | Draft, **progress: Any) -> Table:
-        """Add ``rows``, creating the table if necessary."""
-        base = self._latest()
-        return self._commit(base, base.folders, rows, progress)
-
-    def update(self, partitions: Collection[str], change: Transform, **progress: Any) -> Table:
-        """Rewrite only the folders that can hold ``partitions``.
-
-        ``change`` gets all rows of those folders and returns the rows that take their place, which
-        may include new ones for any partition.
-        """
-        stored, base = self.read(partitions), self._known
-        kept = [folder for folder in base.folders if not self._may_hold(folder, partitions)]
-        return self._commit(base, kept, change(stored), progress)
-
-    def compact(self) -> Table:
-        """Rewrite, in well-sized files, what has been added since the last compaction."""
-        schema, base = self.schema, self._known
-        kept = [folder for folder in base.folders if folder.startswith(_COMPACTED)]
-        recent = self.read_draft(Draft(schema, [f for f in base.folders if f not in kept]))
-        rewritten = self._write(recent.hint("rebalance"), self.partitioning, _COMPACTED)
-        return self._commit(base, kept, Draft(schema, rewritten), {})
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows of one of this table's drafts."""
+        return self._scan(draft.schema, [draft.folder] if self._folder.exists(draft.folder) else [])
 
-    def note(self, **progress: Any) -> Table:
-        """Add to the progress of an existing table without changing its rows."""
-        return self.append(Draft(self.schema, []), **progress)
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The subfolders that ``rows`` belong in. An unpartitioned table has one, named ''."""
+        levels = [
+            F.concat(F.lit(f"{name}="), F.nvl(F.expr(value).cast("string"), F.lit(_NULL_PARTITION)))
+            for name, value in self._opened()[1]["partitioning"].items()
+        ]
+        return {name for (name,) in rows.select(F.concat_ws("/", *levels)).distinct().collect()}
 
     def write_draft(self, rows: DataFrame) -> Draft:
         """Write ``rows`` now, for a later ``replace`` or ``append`` to make visible."""
-        return Draft(rows.schema, self._write(rows, self.partitioning))
+        return self._write(rows, self.partitioning)
 
     def write_apart(self, rows: DataFrame, rejects: Table) -> tuple[Draft, Draft]:
         """In one pass, write a draft for this table and another for ``rejects``.
 
         The boolean column ``fit``, which is not stored, is true for the rows that belong here.
         """
-        schema, fit = rows.drop("fit").schema, rows["fit"].eqNullSafe(True)
-        folders = self._write(rows, Partitioning("fit", fit, rebalance=False))
-        rejected = [folder for folder in folders if folder.endswith("=false")]
-        for folder in rejected:
-            self._folder.move(folder, folder, into=rejects._folder)
-            folders.remove(folder)
-        return Draft(schema, folders), Draft(schema, rejected)
-
-    def read_draft(self, draft: Draft) -> DataFrame:
-        """The rows of one of this table's drafts."""
-        if not draft.folders:
-            return small_frame(self.spark, [], draft.schema.toDDL())
-        return self.spark.read.schema(draft.schema).parquet(*map(self._folder.path, draft.folders))
-
-    def _may_hold(self, folder: str, partitions: Collection[str]) -> bool:
-        # A folder that was written with another partitioning, or none, can hold any row.
-        name, _, value = folder.rpartition("/")[2].partition("=")
-        return not self.partitioning or name != self.partitioning.name or value in partitions
-
-    def _latest(self) -> _Commit:
-        # Commits are numbered without gaps, so doubling steps find the last one without a listing.
-        number, step = self._known.number, 1
-        while step:
-            if self._folder.exists(_commit_name(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number > self._known.number:
-            self._known = _Commit(**json.loads(self._folder.read_text(_commit_name(number))))
-        return self._known
-
-    def _write(
-        self, rows: DataFrame, partitioning: Partitioning | None, prefix: str = "data/"
-    ) -> list[str]:
-        with self._folder.new_entry(prefix) as written:
-            if not partitioning:
-                rows.write.parquet(self._folder.path(written))
-                return [written]
-            rows = rows.withColumn(partitioning.name, partitioning.value)
-            if partitioning.rebalance:
-                # Unlike a repartition, a rebalance splits a value that holds too many rows.
-                rows = rows.hint("rebalance", partitioning.name)
-            rows.write.parquet(self._folder.path(written), partitionBy=partitioning.name)
-            return [f"{written}/{name}" for name in self._folder.names_in(written) if "=" in name]
-
-    def _commit(
-        self, base: _Commit, kept: list[str], rows: DataFrame | Draft, progress: dict[str, Any]
-    ) -> Table:
-        if kept:
-            stored = StructType.fromJson(base.schema).simpleString()
-            if rows.schema.simpleString() != stored:
-                raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}.")
-        schema, added = rows if isinstance(rows, Draft) else self.write_draft(rows)
-        progress = base.progress | progress
-        commit = _Commit(base.number + 1, schema.jsonValue(), kept + added, progress)
-        self._folder.create_text(_commit_name(commit.number), json.dumps(asdict(commit)))
-        return self
+        both = self._write(rows, self.partitioning, apart_by={"fit": "fit <=> true"})
+        if self._folder.exists(f"{both.folder}/fit=false"):
+            self._folder.move(f"{both.folder}/fit=false", both.folder, into=rejects._folder)
+        rejected = both._replace(schema=rows.drop("fit").schema)
+        return rejected._replace(folder=f"{both.folder}/fit=true"), rejected
 
+    def replace(self, rows: DataFrame | Draft, **progress: Any) -> Table:
+        """Make ``rows`` the table's whole content, and forget earlier progress."""
+        self._add_version(rows if isinstance(rows, Draft) else self.write_draft(rows), progress)
+        return self.register()
+
+    def replace_with(self, draft: Draft, other: Table, others: Draft, **progress: Any) -> Table:
+        """Replace this table and an ``other`` by one switch: the other's version waits for ours."""
+        token = f"_with-{uuid.uuid4().hex}"
+        self._folder.create_text(f"{draft.folder}/{token}", other.path)
+        other._add_version(others, progress, waits_for=[self.path, self._next_version(), token])
+        self._add_version(draft, progress)
+        other.register()
+        return self.register()
 
-class Warehouse:
-    """The folder of a job's tables and exports; by default a new one in the checkpoint folder."""
+    def append(self, rows: DataFrame | Draft, **progress: Any) -> Table:
+        """Add ``rows``, creating the table if necessary."""
+        if not self.exists():
+            return self.replace(rows, **progress)
+        if isinstance(rows, Draft):
+            return self._switch(rows, [], progress)
+        return self._switch(self._write(rows, self._opened()[1]["partitioning"]), [], progress)
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
-        self.spark, self._output_dir = spark, output_dir
-        self._default_name = f"tallymart-output-{uuid.uuid4().hex}"
+    def update(
+        self, partitions: Collection[str], keep: Transform, added: DataFrame, **progress: Any
+    ) -> Table:
+        """Rewrite ``partitions`` with the rows that ``keep`` leaves of them, and add rows anywhere.
 
-    def path(self, name: str) -> str:
-        """The path of a table or export."""
-        root = self._output_dir or f"{checkpoint_dir(self.spark)}/{self._default_name}"
-        return f"{root}/{name}"
+        The kept rows are not shuffled. Files that this object wrote itself are removed when they
+        are superseded, so a long-running job needs bounded space. Any others are moved to
+        ``_superseded``.
+        """
+        if not partitions:
+            return self.append(added, **progress)
+        version, state = self._opened()
+        folders = [f"{version}/{name}".rstrip("/") for name in partitions]
+        retired = [f"{name}/{file}" for name in folders for file in self._folder.data_files(name)]
+        draft = self._write(added, state["partitioning"], in_place=keep(self.read(partitions)))
+        return self._switch(draft, retired, progress)
 
-    def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
-        """The table of this name, which need not exist yet."""
-        return Table(self.spark, self.path(name), partitioning)
+    def note(self, **progress: Any) -> Table:
+        """Add to the progress of an existing table without changing its rows."""
+        return self._switch(None, [], progress)
 
-    def dated_table(self, name: str, column: str) -> Table:
-        """A table with one partition per period of a date or time column, and one for null."""
-        period = self.spark.conf.get(PERIOD_SETTING, "month")
-        if period not in _PERIODS:
-            raise ValueError(f"{PERIOD_SETTING} must be one of {', '.join(_PERIODS)}.")
-        start = day_of(column) if period == "day" else F.trunc(day_of(column), period)
-        return self.table(name, Partitioning(f"{period}_of_{column}", start))
+    def register(self) -> Table:
+        """Point the table's catalog name, if it has one, at the current version."""
+        if self._catalog_name:
+            register_table(self.spark, *self._catalog_name, self.schema, self.location)
+        return self
 
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], schema.toDDL())
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._folder.path, folders))
 
-def _commit_name(number: int) -> str:
-    return f"commits/{number:010d}.json"
+    def _write(
+        self,
+        rows: DataFrame,
+        partitioning: Partitioning,
+        in_place: DataFrame | None = None,
+        apart_by: Partitioning | None = None,
+    ) -> Draft:
+        levels = {name: F.expr(sql) for name, sql in {**(apart_by or {}), **partitioning}.items()}
+        written = rows.withColumns(levels)
+        if partitioning:
+            # Unlike a repartition, a rebalance splits a partition that holds too many rows.
+            written = written.hint("rebalance", *levels)
+        if in_place is not None:
+            written = written.unionByName(in_place.withColumns(levels))
+        with self._folder.new_entry("_staged-") as folder:
+            written.write.parquet(self._folder.path(folder), partitionBy=[*levels] or None)
+        return Draft(rows.schema, folder, partitioning)
+
+    def _next_version(self) -> str:
+        return f"{_VERSION}{max(self._folder.numbers(_VERSION), default=0) + 1}"
+
+    def _add_version(self, draft: Draft, progress: dict[str, Any], **more: Any) -> None:
+        state = {"schema": draft.schema.jsonValue(), "partitioning": dict(draft.partitioning)}
+        state, version = state | {"progress": progress} | more, self._next_version()
+        if self._folder.exists(draft.folder):
+            self._folder.move(draft.folder, version)
+        self._own_files = {f"{version}/{file}" for file in self._folder.data_files(version)}
+        self._folder.create_text(f"{version}/{_STATE}", json.dumps(state))
+
+    def _switch(self, draft: Draft | None, retired: list[str], progress: dict[str, Any]) -> Table:
+        version, state = self._opened()
+        arriving = {}
+        if draft:
+            stored = StructType.fromJson(state["schema"]).simpleString(), state["partitioning"]
+            if (offered := (draft.schema.simpleString(), draft.partitioning)) != stored:
+                raise ValueError(f"{self.path} holds {stored}, not {offered}.")
+            files = self._folder.data_files(draft.folder)
+            arriving = {f"{draft.folder}/{file}": f"{version}/{file}" for file in files}
+        state.update(progress=state["progress"] | progress, arriving=arriving, retired=retired)
+        self._folder.create_text(f"{version}/{_SWITCH}", json.dumps(state))
+        self._finish_switch(version)
+        self._own_files |= {*arriving.values(), f"{version}/{_STATE}"}
+        if draft:
+            self._folder.remove_own(draft.folder)
+        return self.register()
+
+    def _finish_switch(self, version: str) -> None:
+        switch = json.loads(self._folder.read_text(f"{version}/{_SWITCH}"))
+        for staged in filter(self._folder.exists, switch["arriving"]):
+            self._folder.move(staged, switch["arriving"][staged])
+        aside = f"_superseded/{uuid.uuid4().hex}"
+        for file in filter(self._folder.exists, [*switch["retired"], f"{version}/{_STATE}"]):
+            if file in self._own_files:
+                self._folder.remove_own(file)
+                self._own_files.remove(file)
+            else:
+                self._folder.move(file, f"{aside}/{file}")
+        self._folder.move(f"{version}/{_SWITCH}", f"{version}/{_STATE}")
+
+    def _current(self) -> tuple[str, dict[str, Any]] | None:
+        """The newest complete version and its state."""
+        for version in (f"{_VERSION}{number}" for number in self._folder.numbers(_VERSION)):
+            if self._folder.exists(f"{version}/{_SWITCH}"):
+                self._finish_switch(version)
+            if self._folder.exists(f"{version}/{_STATE}"):
+                state = json.loads(self._folder.read_text(f"{version}/{_STATE}"))
+                if "waits_for" not in state or self._has_switched(*state["waits_for"]):
+                    return version, state
+        return None
+
+    def _has_switched(self, path: str, version: str, token: str) -> bool:
+        return all(Folder(self.spark, path).exists(f"{version}/{name}") for name in (token, _STATE))
+
+    def _opened(self) -> tuple[str, dict[str, Any]]:
+        if current := self._current():
+            return current
+        raise FileNotFoundError(f"No table has been stored in {self.path}.")

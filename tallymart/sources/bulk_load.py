@@ -6,20 +6,21 @@ import hashlib
 import logging
 import re
 import uuid
-from collections import Counter
 from collections.abc import Callable
 from concurrent.futures import CancelledError, ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import chain, repeat
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.operators.rows import union_all
 from tallymart.session import SPARK_ERRORS, small_frame
-from tallymart.sinks.tables import Draft, Table, Warehouse
+from tallymart.sinks.registry import quoted
+from tallymart.sinks.tables import Draft, Table
+from tallymart.sinks.warehouse import Warehouse
 from tallymart.sources.catalog import SOURCES, read_source
 
 log = logging.getLogger(__name__)
@@ -34,12 +35,11 @@ LOADABLE_SOURCES = (
     "claims",
 )
 
-# Every control row is a Spark job of its own, so a longer table is surely the wrong table.
-MAX_CONTROL_ROWS = 100_000
-
 # So many sources are copied at a time, since most tables are too small to fill a cluster.
 CONCURRENT_COPIES = 4
 
+_NAMES = ("target_schema", "target_table", "source_schema", "source_table")
+
 _LOAD_ERRORS = (LookupError, ValueError, OSError, *SPARK_ERRORS)
 
 # Takes a schema and a table name, and returns the rows or raises LookupError.
@@ -70,23 +70,37 @@ class Load:
         """What the target records the load as. It outlasts the repair of other control rows."""
         return f"{self.source_name} #{self.occurrence}"
 
+    def require_names(self) -> None:
+        """Raise unless the row names both its source and its target in full."""
+        if None in (*self.source, *self.target):
+            raise LookupError("A schema or table name is missing.")
+
+
+def load_plan(control: DataFrame) -> DataFrame:
+    """The control rows in lower case, numbered by target and then source, with nulls last.
+
+    Loads run one after the other, so they have one order. The control table does not grow with the
+    data, and one task numbers it.
+    """
+    in_order = Window.orderBy(*map(F.asc_nulls_last, _NAMES))
+    step = F.row_number().over(in_order)
+    return control.select(*[F.lower(name).alias(name) for name in _NAMES]).withColumns(
+        {
+            "step": step,
+            "occurrence": step - F.rank().over(in_order) + 1,
+            "source_name": F.concat("source_schema", F.lit("."), "source_table"),
+            "target_name": F.concat("target_schema", F.lit("."), "target_table"),
+        }
+    )
+
 
 def plan_loads(control: DataFrame) -> list[Load]:
-    """The control rows in lower case, ordered by target and then source, with nulls last."""
-    columns = ("target_schema", "target_table", "source_schema", "source_table")
-    given = control.select(*columns).take(MAX_CONTROL_ROWS + 1)
-    rows = [tuple(name and name.lower() for name in row) for row in given]
-    if len(rows) > MAX_CONTROL_ROWS:
-        raise ValueError(f"The control table has more than {MAX_CONTROL_ROWS} rows.")
-    log.info("The control table has %d rows.", len(rows))
-
-    rows.sort(key=lambda row: [(name is None, name or "") for name in row])
-    loads, seen = [], Counter()
-    for step, row in enumerate(rows, start=1):
-        seen[row] += 1
-        load = Load(step, source=row[2:], target=row[:2], occurrence=seen[row])
-        log.info("Step %d: append %r to %r.", step, load.source_name, load.target_name)
-        loads.append(load)
+    """The loads of ``load_plan`` in order, each of them logged."""
+    rows = load_plan(control).select("step", "occurrence", *_NAMES).orderBy("step").collect()
+    loads = [Load(row.step, row[4:], row[2:4], row.occurrence) for row in rows]
+    log.info("The control table has %d rows.", len(loads))
+    for load in loads:
+        log.info("Step %d: append %r to %r.", load.step, load.source_name, load.target_name)
     return loads
 
 
@@ -113,24 +127,39 @@ def run_loads(
     load in the commit that adds its rows. So a stopped run, restarted under the same ``run_id``,
     carries out only the loads that are missing.
     """
-    loads = plan_loads(control)
-    names = "step int, source_name string, target_name string"
     if dry_run:
-        plan = [(load.step, load.source_name, load.target_name, False) for load in loads]
-        return small_frame(warehouse.spark, plan, f"{names}, executed boolean")
-
+        return _dry_run(control)
+    loads = plan_loads(control)
     loaded = _Run(resolve, warehouse, run_id or uuid.uuid4().hex).carry_out(loads)
-    outcomes = chain(
-        [("loaded", *counts) for counts in loaded],
-        [("failed", None, None)],
-        repeat(("not_run", None, None)),
-    )
-    report = [
-        (load.step, load.source_name, load.target_name, *outcome)
-        for load, outcome in zip(loads, outcomes)
-    ]
-    schema = f"{names}, status string, rows_appended bigint, target_rows bigint"
-    return small_frame(warehouse.spark, report, schema)
+    return _report(warehouse.spark, loads, loaded)
+
+
+def append_to_catalog(
+    control: DataFrame, resolve: SourceResolver, *, dry_run: bool = True
+) -> DataFrame:
+    """Do as ``run_loads`` does, but with targets that already exist in the session's catalog.
+
+    No target is created, replaced or altered, so a missing one fails its load. Each load is one
+    insert, which adds no rows if it fails. Such a target holds no record of the run, so a stopped
+    run cannot be resumed.
+    """
+    if dry_run:
+        return _dry_run(control)
+    spark, loads, loaded = control.sparkSession, plan_loads(control), []
+    try:
+        for load in loads:
+            load.require_names()
+            target = quoted(*load.target)
+            spark.catalog.refreshTable(target)
+            rows = _laid_out(resolve(*load.source), spark.table(target).schema)
+            before = spark.table(target).count()
+            rows.write.insertInto(target)
+            size = spark.table(target).count()
+            loaded.append([size - before, size])
+            log.info("Step %d: %d rows appended, %d in the target.", load.step, *loaded[-1])
+    except _LOAD_ERRORS as error:
+        log.error("Step %d failed, so the run stops: %s", len(loaded) + 1, error)
+    return _report(spark, loads, loaded)
 
 
 def verify_targets(control: DataFrame, warehouse: Warehouse, run_id: str) -> DataFrame:
@@ -168,7 +197,7 @@ def catalog_sources(spark: SparkSession) -> SourceResolver:
     """Resolve names to tables of the session's catalog, quoting them as identifiers."""
 
     def resolve(schema: str, table: str) -> DataFrame:
-        return spark.table(".".join(f"`{name.replace('`', '``')}`" for name in (schema, table)))
+        return spark.table(quoted(schema, table))
 
     return resolve
 
@@ -188,6 +217,12 @@ def bulk_load(
     return run_loads(control, sources, warehouse, dry_run=False, run_id=run_id)
 
 
+def bulk_load_into_catalog(spark: SparkSession, source_dir: str, dry_run: bool = True) -> DataFrame:
+    """Plan the control table's loads into existing catalog tables or, if told to, run them."""
+    control = read_source(spark, source_dir, "metadata_table")
+    return append_to_catalog(control, declared_sources(spark, source_dir), dry_run=dry_run)
+
+
 class _Run:
     """Copies several sources at a time, but makes them visible strictly in order."""
 
@@ -225,18 +260,13 @@ class _Run:
 
     def _prepare(self, load: Load) -> tuple[Table, DataFrame | None]:
         """The target, and the source under its column names unless the run has loaded it."""
-        if load.source_name is None or load.target_name is None:
-            raise LookupError("A schema or table name is missing.")
+        load.require_names()
         table = target_table(self._warehouse, *load.target)
         if load.label in table.progress.get(self._key, {}):
             return table, None
         rows = self._resolve(*load.source)
         first_seen = table.schema if table.exists() else rows.schema
-        layout = self._layouts.setdefault(table.path, first_seen)
-        offered, needed = ([f.dataType.simpleString() for f in s] for s in (rows.schema, layout))
-        if offered != needed:
-            raise ValueError(f"The source has the types {offered}, the target {needed}.")
-        return table, rows.toDF(*layout.names)
+        return table, _laid_out(rows, self._layouts.setdefault(table.path, first_seen))
 
     def _copy(self, load: Load, table: Table, rows: DataFrame) -> Draft:
         if any(step < load.step for step in self._failed_steps):
@@ -254,5 +284,34 @@ class _Run:
         table.append(copied, row_count=size, **{self._key: finished})
 
 
+def _laid_out(rows: DataFrame, layout: StructType) -> DataFrame:
+    """``rows`` under a target's column names, if their types agree by position."""
+    offered, needed = ([f.dataType.simpleString() for f in s] for s in (rows.schema, layout))
+    if offered != needed:
+        raise ValueError(f"The source has the types {offered}, the target {needed}.")
+    return rows.toDF(*layout.names)
+
+
+def _dry_run(control: DataFrame) -> DataFrame:
+    plan_loads(control)
+    planned = load_plan(control).select("step", "source_name", "target_name")
+    return planned.withColumn("executed", F.lit(False))
+
+
+def _report(spark: SparkSession, loads: list[Load], loaded: list[list[int]]) -> DataFrame:
+    outcomes = chain(
+        [("loaded", *counts) for counts in loaded],
+        [("failed", None, None)],
+        repeat(("not_run", None, None)),
+    )
+    report = [
+        (load.step, load.source_name, load.target_name, *outcome)
+        for load, outcome in zip(loads, outcomes)
+    ]
+    names = "step int, source_name string, target_name string"
+    schema = f"{names}, status string, rows_appended bigint, target_rows bigint"
+    return small_frame(spark, report, schema)
+
+
 def _progress_key(run_id: str) -> str:
     return f"loads of run {run_id}"

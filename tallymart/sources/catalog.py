@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import timedelta
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymart.sinks.registry import quoted
+
+BATCH_BYTES_SETTING = "spark.tallymart.streamBatchBytes"
+
+# Names a file with its present content. Spark evaluates it once per file, before opening any.
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
 
 @dataclass(frozen=True)
 class Source:
@@ -28,6 +39,11 @@ class Source:
         return StructType.fromDDL(self.schema).names
 
 
+_CLAIM_SCHEMA = (
+    "claim_id bigint, patient_id bigint, provider_id bigint, claim_amount decimal(10,2), "
+    "loaded_at timestamp_ntz"
+)
+
 SOURCES = {
     "raw_customers": Source("id bigint, first_name string, last_name string"),
     "raw_orders": Source(
@@ -61,10 +77,10 @@ SOURCES = {
     "addresses": Source("id bigint, customer_id bigint, address string, updated_at timestamp_ntz"),
     "patients": Source("patient_id bigint, patient_name string"),
     "providers": Source("provider_id bigint, provider_name string, specialty string"),
-    "claims": Source(
-        "claim_id bigint, patient_id bigint, provider_id bigint, claim_amount decimal(10,2), "
-        "loaded_at timestamp_ntz",
-        load_time="loaded_at",
+    "claims": Source(_CLAIM_SCHEMA, load_time="loaded_at"),
+    "portal_claims": Source(_CLAIM_SCHEMA, load_time="loaded_at"),
+    "app_accounts": Source(
+        "id bigint, first_name string, last_name string, address string, opened_at timestamp_ntz"
     ),
     "metadata_table": Source(
         "source_table string, source_schema string, target_table string, target_schema string"
@@ -80,8 +96,7 @@ def read_source(
     It lies in ``<source_dir>/<name>.parquet``, unless the session names a catalog table in
     ``spark.tallymart.source.<name>.table``, or other files in the like setting ending in ``.path``.
     """
-    table = spark.conf.get(f"spark.tallymart.source.{name}.table", None)
-    path = spark.conf.get(f"spark.tallymart.source.{name}.path", f"{source_dir}/{name}.parquet")
+    table, path = _locate(spark, source_dir, name)
     schema = StructType.fromDDL(SOURCES[name].schema)
     if with_extras:
         found = spark.table(table) if table else spark.read.parquet(path, mergeSchema=True)
@@ -93,15 +108,47 @@ def read_source(
     return spark.read.schema(schema).parquet(path).to(schema)
 
 
-def stream_source(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+def source_query(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A source as an SQL subquery that any session can run, for the definition of a view."""
+    table, path = _locate(spark, source_dir, name)
+    columns = read_source(spark, source_dir, name, with_extras=SOURCES[name].open_ended).dtypes
+    typed = ", ".join(f"CAST({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in columns)
+    return f"(SELECT {typed} FROM {table or quoted('parquet', path)})"
+
+
+def source_files(spark: SparkSession, source_dir: str, name: str) -> list[int] | None:
+    """An id for each file of a source; None for a view or a table that is not made of files."""
+    table, _ = _locate(spark, source_dir, name)
+    files = read_source(spark, source_dir, name).inputFiles()
+    if table and not (files and spark.catalog.getTable(table).tableType in ("MANAGED", "EXTERNAL")):
+        return None
+    if not files:
+        return []
+    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file)) for file in files]
+    listed = spark.read.load(literal_paths, "binaryFile").selectExpr(_FILE_ID)
+    return sorted(file for (file,) in listed.collect())
+
+
+def is_from_files(files: Collection[int]) -> Column:
+    """Whether a source's row lies in one of the files with these ids. No other file is opened."""
+    listed = ", ".join(f"{file}L" for file in files)
+    return F.expr(f"{_FILE_ID} IN ({listed})") if files else F.lit(False)
+
+
+def stream_source(spark: SparkSession, inbox: str, name: str, bounded: bool = True) -> DataFrame:
     """Read a source as a stream of the Parquet files that arrive under ``<inbox>/<name>``.
 
-    A backlog is taken in batches of at most ``spark.tallymart.streamBatchBytes``.
+    A ``bounded`` batch takes at most ``spark.tallymart.streamBatchBytes`` of them.
     """
-    reader = spark.readStream.schema(SOURCES[name].schema).options(
-        recursiveFileLookup=True,
-        maxBytesPerTrigger=spark.conf.get("spark.tallymart.streamBatchBytes", str(2**40)),
-        # By default Spark skips files that are a week older than the newest it has seen.
-        maxFileAge="36500d",
-    )
-    return reader.parquet(f"{inbox}/{name}")
+    # By default Spark skips files that are a week older than the newest it has seen.
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    if bounded:
+        options["maxBytesPerTrigger"] = spark.conf.get(BATCH_BYTES_SETTING, str(2**40))
+    return spark.readStream.load(f"{inbox}/{name}", "parquet", SOURCES[name].schema, **options)
+
+
+def _locate(spark: SparkSession, source_dir: str, name: str) -> tuple[str | None, str]:
+    """The catalog table of a source, if the session names one, and otherwise its path."""
+    table = spark.conf.get(f"spark.tallymart.source.{name}.table", None)
+    path = spark.conf.get(f"spark.tallymart.source.{name}.path", f"{source_dir}/{name}.parquet")
+    return table, path

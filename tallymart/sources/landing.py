@@ -12,9 +12,14 @@ from tallymart.operators.joins import lookup
 from tallymart.operators.rows import union_all
 from tallymart.operators.sizes import spread
 from tallymart.scratch import materialize
-from tallymart.sinks.tables import Table, Warehouse
+from tallymart.session import settings
+from tallymart.sinks.tables import Table
+from tallymart.sinks.warehouse import Warehouse
 from tallymart.sources.catalog import SOURCES, read_source
 
+# JSON lets an object repeat a key, and the last value counts. Spark needs to be told so.
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TEXT_FORMATS = {
     "date": rf"\A{_ISO_DATE}\z",
@@ -65,9 +70,11 @@ def ingest_payment_lines(lines: DataFrame, payments: Table, quarantine: Table) -
     """
     source, is_good = SOURCES["raw_payment"], F.col("reason").isNull()
     # The payments are committed last, so a file that they have is finished.
-    parsed = parse_lines(spread(_unloaded(lines, payments)), source.schema, required=["id"])
-    judged = parsed.withColumns({"fit": is_good, "payload": F.when(~is_good, F.col("payload"))})
-    good, bad = payments.write_apart(judged, quarantine)
+    new_lines = spread(_unloaded(lines, payments))
+    with settings(lines.sparkSession, {REPEATED_KEYS_SETTING: "true"}):
+        parsed = parse_lines(new_lines, source.schema, required=["id"])
+        judged = parsed.withColumns({"fit": is_good, "payload": F.when(~is_good, F.col("payload"))})
+        good, bad = payments.write_apart(judged, quarantine)
     refused = bad.select(*lines.columns, "reason")
     if quarantine.exists():
         refused = _unloaded(quarantine.read_draft(refused), quarantine)

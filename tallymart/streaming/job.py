@@ -1,7 +1,7 @@
 """The frame that all streaming jobs share.
 
 Spark's checkpoint fixes which files make up each batch, and offers a batch again after a stop.
-Every table notes the last batch that it took in, in the commit that adds its rows, so a batch
+Every table notes the last batch that it took in, in the switch that adds its rows, so a batch
 counts exactly once even if it is written to several tables. No job drops rows for being late.
 """
 
@@ -12,32 +12,42 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymart.incremental.progress import Increment
+from tallymart.incremental.progress import is_due
 from tallymart.operators.rows import union_all
 from tallymart.scratch import short_lived_results
 from tallymart.session import settings
-from tallymart.sinks.tables import Draft, Table, Warehouse
+from tallymart.sinks.tables import Table
+from tallymart.sinks.warehouse import Warehouse, compact
 from tallymart.sources.catalog import stream_source
 
-# A table that grows by a folder per batch has its small files merged this often.
+# A table that gains files with every batch has its small ones merged this often.
 BATCHES_PER_COMPACTION = 200
 
 
 class StreamJob:
     """Keeps the table ``name`` of a warehouse up to date from arriving files of its ``sources``.
 
-    The DataFrames of any ``static_sources`` follow the warehouse as arguments.
+    The DataFrames of any ``static_sources`` follow the warehouse as arguments. With a ``key``, the
+    table is partitioned by its ranges. ``tables`` lists all that the job writes.
     """
 
     name: str
     sources: tuple[str, ...]
     static_sources: tuple[str, ...] = ()
+    key: str | None = None
     output_mode = "append"
     stream_settings: Mapping[str, str] = {}
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark, self.warehouse = warehouse.spark, warehouse
-        self.table = warehouse.table(self.name)
+        self.tables: list[Table] = []
+        self.table = self.add_table(self.name, self.key)
+
+    def add_table(self, name: str, key: str | None = None) -> Table:
+        """A further table of this job."""
+        table = self.warehouse.keyed_table(name, key) if key else self.warehouse.table(name)
+        self.tables.append(table)
+        return table
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming query, over one stream per source, whose batches ``store`` gets."""
@@ -47,54 +57,56 @@ class StreamJob:
         """Write a batch. After a stop, this is called again for the batch that was under way."""
         append_once(self.table, batch, batch_id)
 
+    def caught_up(self) -> None:
+        """Called whenever every file that had arrived is stored, however many batches that took."""
+
+    def tidy(self) -> None:
+        """Merge what many batches have left in small pieces, without changing any result."""
+        for table in self.tables:
+            compact(table)
+
     def result(self) -> DataFrame:
         """What the job has stored so far."""
         return self.table.read()
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Start on the files in ``<inbox>/<source>``, from where the last run stopped.
+    def catch_up(self, inbox: str) -> StreamingQuery:
+        """Take in the files in ``<inbox>/<source>`` that no earlier run has, and stop.
 
-        With an interval such as '1 minute' the job keeps running; without, until it has caught up.
+        A backlog is taken in batches of bounded size. Returns the finished query.
         """
+        query = self._start(inbox, every=None)
+        query.awaitTermination()
+        self.caught_up()
+        return query
+
+    def follow(self, inbox: str, every: str) -> StreamingQuery:
+        """Catch up, and then take in whatever has arrived at an interval such as '1 minute'."""
+        self.catch_up(inbox)
+        return self._start(inbox, every)
+
+    def _start(self, inbox: str, every: str | None) -> StreamingQuery:
+        def take(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_results(self.spark):
+                self.store(batch, batch_id)
+                if every:
+                    self.caught_up()
+                if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
+                    self.tidy()
+
+        streams = [stream_source(self.spark, inbox, name, not every) for name in self.sources]
         writer = (
-            self.transform(*[stream_source(self.spark, inbox, name) for name in self.sources])
+            self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self._store_and_tidy)
+            .foreachBatch(take)
         )
         # A stream keeps the settings that its session has at the start.
         with settings(self.spark, self.stream_settings):
             return writer.start()
 
-    def catch_up(self, inbox: str) -> None:
-        """Take in all files that have arrived, and stop."""
-        self.start(inbox).awaitTermination()
-
-    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
-        with short_lived_results(self.spark):
-            self.store(batch, batch_id)
-
-
-def is_due(table: Table, batch_id: int) -> bool:
-    """Whether ``table`` has yet to take in this batch."""
-    return table.progress.get("batch_id", -1) < batch_id
-
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows, unless the table already has them."""
     if is_due(table, batch_id):
-        _compacted_if_due(table, batch_id).append(rows, batch_id=batch_id)
-
-
-def remember(table: Table, rows: DataFrame, batch_id: int) -> Increment:
-    """Append a batch's rows once, and read back those of earlier batches and of this one."""
-    if is_due(table, batch_id):
-        earlier, draft = _compacted_if_due(table, batch_id).folders, table.write_draft(rows)
-        table.append(draft, batch_id=batch_id, old_and_new=[earlier, draft.folders])
-    parts = [Draft(table.schema, folders) for folders in table.progress["old_and_new"]]
-    return Increment(*map(table.read_draft, parts))
-
-
-def _compacted_if_due(table: Table, batch_id: int) -> Table:
-    return table.compact() if batch_id and batch_id % BATCHES_PER_COMPACTION == 0 else table
+        table.append(rows, batch_id=batch_id)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import seconds_between
 from tallymart.plans.staging import has_unlisted_method
-from tallymart.sinks.tables import Warehouse
+from tallymart.sinks.warehouse import Warehouse, rewrite
 from tallymart.sources.catalog import SOURCES
 from tallymart.streaming.job import StreamJob
 from tallymart.streaming.replay import replay
@@ -46,7 +46,7 @@ class PaymentChecks(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         window_start = F.window("slot", self.length, self.step).start.alias("window_start")
         sums = [F.sum(name).alias(name) for name in batch.drop("slot").columns]
-        self.table.replace(batch.groupBy(window_start).agg(*sums))
+        rewrite(self.table, batch.groupBy(window_start).agg(*sums))
 
 
 class LoadSessions(StreamJob):
@@ -74,7 +74,7 @@ class LoadSessions(StreamJob):
         in_order = Window.orderBy("first_load")
         after_gap = F.col("first_load") - F.lag("last_load").over(in_order) > self.limit
         gap = seconds_between("last_load", F.lead("first_load").over(in_order))
-        self.table.replace(
+        sessions = (
             batch.withColumn("after_gap", after_gap)
             .withColumn("session", F.count_if("after_gap").over(in_order))
             .groupBy("session")
@@ -86,6 +86,7 @@ class LoadSessions(StreamJob):
             .withColumn("gap_seconds", gap)
             .drop("session")
         )
+        rewrite(self.table, sessions)
 
 
 def stream_dq_monitor(

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart import defaults
 from tallymart.functions.dates import day_of, moment
-from tallymart.incremental.merge import merge_totals, not_yet_stored
+from tallymart.incremental.merge import add_up, merge, not_yet_stored
+from tallymart.incremental.progress import is_due
 from tallymart.operators.rows import union_all, with_values
-from tallymart.sinks.tables import Warehouse
-from tallymart.streaming.job import StreamJob, append_once, is_due, remember
+from tallymart.scratch import materialize
+from tallymart.sinks.tables import Table
+from tallymart.sinks.warehouse import Warehouse, rewrite
+from tallymart.streaming.job import StreamJob, append_once
 from tallymart.streaming.replay import replay
 
 GRACE_DAYS = 7
@@ -29,15 +34,18 @@ class DailyOrderCounts(StreamJob):
     name = "live_daily_orders"
     sources = ("raw_orders",)
 
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        self.seen = self.add_table(f"{self.name}_seen", key="id")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if not is_due(self.table, batch_id):
+        if not is_due(self.seen, batch_id):
             return
         dated, keys = with_values(batch, "order_date"), ["order_date", "state"]
-        seen = self.warehouse.dated_table(f"{self.name}_seen", "order_date")
-        sightings = not_yet_stored(seen, with_values(dated, "id").select(*keys, "id"))
-        first_seen = remember(seen, sightings, batch_id).new.withColumn("first", F.lit(True))
+        sightings = with_values(dated, "id").select(*keys, "id")
+        first_seen = materialize(not_yet_stored(self.seen, sightings, "id"))
         counts = (
-            union_all([dated, first_seen])
+            union_all([dated, first_seen.withColumn("first", F.lit(True))])
             .groupBy(*keys)
             .agg(
                 F.count_if(F.col("first").isNull()).alias("row_count"),
@@ -45,63 +53,81 @@ class DailyOrderCounts(StreamJob):
                 F.max("_etl_loaded_at").alias("last_loaded_at"),
             )
         )
-        merge_totals(self.table, counts, keys, {"last_loaded_at": F.max}, batch_id=batch_id)
+        if is_due(self.table, batch_id):
+            totals = partial(add_up, keys=keys, last_loaded_at=F.max)
+            merge(self.table, materialize(counts), keys, totals, batch_id=batch_id)
+        self.seen.append(first_seen, batch_id=batch_id)
 
 
 class DailyClose(StreamJob):
     """Closes each order date once loads have moved more than ``grace_days`` past it.
 
-    A closed day's figures are appended once and never change. Its rows that arrive afterwards go
-    to the late-row table, as do undated rows. Order ids are kept for open days only. Load time is
-    the clock, because a single mistyped order date would otherwise close years ahead.
+    A closed day's figures are appended once and never change. A row goes to the late-row table if
+    it is undated, if it was itself loaded after its day's grace, or if its day is already closed.
+    Days close only when the job has caught up, so the size of its batches does not matter.
+
+    Load time is the clock, because a single mistyped order date would otherwise close years ahead.
+    Load times beyond ``present``, by default the time at which their file arrived, do not move it.
     """
 
     name = "closed_order_days"
     sources = ("raw_orders",)
 
-    def __init__(self, warehouse: Warehouse, grace_days: int = GRACE_DAYS) -> None:
+    def __init__(
+        self, warehouse: Warehouse, grace_days: int = GRACE_DAYS, present: datetime | None = None
+    ) -> None:
         super().__init__(warehouse)
-        self.grace_days = grace_days
-        self.late_rows = warehouse.table(f"{self.name}_late_rows")
-        self.open_orders = warehouse.table(f"{self.name}_open_orders")
+        self.grace_days, self.present = grace_days, present
+        self.late_rows = self.add_table(f"{self.name}_late_rows")
+        self.open_orders = self.add_table(f"{self.name}_open_orders")
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        arrival = F.unix_micros("_metadata.file_modification_time")
+        arrival = F.timestamp_add("MICROSECOND", arrival, moment(datetime(1970, 1, 1)))
+        return rows.withColumn("present", moment(self.present) if self.present else arrival)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The open orders are written last, so a repeated batch sees them as they were before it.
         if not is_due(self.open_orders, batch_id):
             return
+        day, loaded = F.col("order_date"), F.col("_etl_loaded_at")
+        first_in_time = F.greatest(F.date_sub(day_of(loaded), self.grace_days), self._open_from())
+        in_time = day.isNotNull() & (day >= first_in_time)
+        append_once(self.late_rows, batch.where(~in_time).drop("present"), batch_id)
+
+        newest = batch.where(loaded <= F.col("present")).agg(day_of(F.max(loaded))).first()[0]
+        clock = max(_noted_day(self.open_orders, "clock"), newest or _NOTHING_CLOSED)
+        arrived = batch.where(in_time).groupBy(day, "id").agg(F.count("*").alias("row_count"))
+        self.open_orders.append(arrived, batch_id=batch_id, clock=str(clock))
+
+    def caught_up(self) -> None:
+        if not self.open_orders.exists():
+            return
         day = F.col("order_date")
-        noted = self.open_orders.progress.get("open_from")
-        was_open_from = date.fromisoformat(noted) if noted else _NOTHING_CLOSED
-        open_from = max(was_open_from, self._first_open_day(batch))
-
-        append_once(self.late_rows, batch.where(day.isNull() | (day < was_open_from)), batch_id)
-        arrived = batch.where(day >= was_open_from).select(day, "id", F.lit(1).alias("row_count"))
-        pending = (
-            arrived.unionByName(self.open_orders.read_or_empty(like=arrived))
-            .groupBy(day, "id")
-            .agg(F.sum("row_count").alias("row_count"))
-        )
-        append_once(self.table, _count_days(pending.where(day < open_from)), batch_id)
-        still_open = pending.where(day >= open_from)
-        self.open_orders.replace(still_open, batch_id=batch_id, open_from=str(open_from))
+        open_from = _noted_day(self.open_orders, "clock") - timedelta(self.grace_days)
+        if open_from > _noted_day(self.table, "open_from") or not self.table.exists():
+            closing = self._pending().where(day < open_from)
+            self.table.append(_count_days(closing), open_from=str(open_from))
+            rewrite(self.open_orders, self._pending())
 
     def result(self) -> DataFrame:
         """Each order date's ``status``, its counted ``orders`` and rows, and its ``late_rows``."""
         days = union_all(
             [
                 self.table.read(),
-                _count_days(self.open_orders.read()).withColumn("is_open", F.lit(True)),
+                _count_days(self._pending()),
                 self.late_rows.read().select("order_date", F.lit(1).alias("late_rows")),
             ]
         )
-        status = F.when(F.col("order_date").isNull(), "undated").when(F.max("is_open"), "open")
+        day = F.col("order_date")
+        status = F.when(day.isNull(), "undated").when(day >= self._open_from(), "open")
         counts = [F.zeroifnull(F.sum(n)).alias(n) for n in ("orders", "row_count", "late_rows")]
-        return days.groupBy("order_date").agg(status.otherwise("closed").alias("status"), *counts)
+        return days.groupBy(day).agg(status.otherwise("closed").alias("status"), *counts)
+
+    def _open_from(self) -> Column:
+        return F.lit(_noted_day(self.table, "open_from"))
 
-    def _first_open_day(self, batch: DataFrame) -> date:
-        loaded = F.col("_etl_loaded_at")
-        newest = batch.where(loaded <= moment()).agg(day_of(F.max(loaded))).first()[0]
-        return newest - timedelta(self.grace_days) if newest else _NOTHING_CLOSED
+    def _pending(self) -> DataFrame:
+        return self.open_orders.read().where(F.col("order_date") >= self._open_from())
 
 
 def stream_daily_orders(
@@ -116,12 +142,17 @@ def stream_daily_close(
     source_dir: str,
     output_dir: str | None = None,
     grace_days: int = GRACE_DAYS,
+    present: datetime = defaults.CHECK_TIME,
 ) -> DataFrame:
     """Replay the orders through the daily close, and return every day's figures."""
-    return replay(DailyClose(Warehouse(spark, output_dir), grace_days), source_dir)
+    return replay(DailyClose(Warehouse(spark, output_dir), grace_days, present), source_dir)
+
+
+def _noted_day(table: Table, name: str) -> date:
+    return date.fromisoformat(table.progress.get(name, str(_NOTHING_CLOSED)))
 
 
 def _count_days(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_date").agg(
-        F.count("id").alias("orders"), F.sum("row_count").alias("row_count")
+        F.count_distinct("id").alias("orders"), F.sum("row_count").alias("row_count")
     )

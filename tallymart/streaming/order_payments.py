@@ -7,21 +7,21 @@ come any time before or after its order, so these jobs keep what has arrived in
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart import defaults
 from tallymart.functions.dates import day_of, moment
-from tallymart.incremental.facts import extend_facts, growing_fact_table
-from tallymart.incremental.progress import Increment
-from tallymart.operators.prefilter import prefilter
+from tallymart.incremental.facts import OrderFacts
+from tallymart.incremental.merge import Change, rows_of
+from tallymart.incremental.progress import Batch, is_due
+from tallymart.operators.joins import distinct_keys
 from tallymart.operators.rows import union_all, values_of, with_values
 from tallymart.plans.staging import is_settled_charge, stage_orders
-from tallymart.session import in_parallel
-from tallymart.sinks.tables import Warehouse
-from tallymart.streaming.job import StreamJob, is_due, remember
+from tallymart.scratch import materialize
+from tallymart.sinks.warehouse import Warehouse
+from tallymart.streaming.job import StreamJob, append_once
 from tallymart.streaming.replay import replay
 
 DAYS_TO_PAY = 7
@@ -35,20 +35,16 @@ class LiveOrderFacts(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = growing_fact_table(warehouse, self.name)
+        self.facts = OrderFacts(warehouse, self.name)
+        self.table, self.tables = self.facts.table, self.facts.tables
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         wrapped = [F.struct("*").alias(source) for source in self.sources]
         return union_all(rows.select(row) for rows, row in zip(streams, wrapped, strict=True))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        def keep(source: str) -> Increment:
-            rows = with_values(batch, source).select(f"{source}.*")
-            return remember(self.warehouse.table(f"{self.name}_{source}"), rows, batch_id)
-
-        if is_due(self.table, batch_id):
-            orders, payments = in_parallel(self.spark, [partial(keep, s) for s in self.sources])
-            extend_facts(self.table, orders, payments, batch_id=batch_id)
+        rows = {name: with_values(batch, name).select(f"{name}.*") for name in self.sources}
+        self.facts.take(Batch(batch_id, rows, starts_over=batch_id == 0))
 
 
 class UnpaidOrders(StreamJob):
@@ -61,11 +57,12 @@ class UnpaidOrders(StreamJob):
 
     name = "live_unpaid_orders"
     sources = ("raw_orders", "raw_payment")
+    key = "order_id"
 
     def __init__(self, warehouse: Warehouse, today: date | None = None) -> None:
         super().__init__(warehouse)
         self.today = today
-        self.charge_days = warehouse.table(f"{self.name}_charge_days")
+        self.charge_days = self.add_table(f"{self.name}_charge_days", self.key)
 
     def transform(self, raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
         orders = stage_orders(raw_orders).select("order_id", "order_date")
@@ -73,21 +70,18 @@ class UnpaidOrders(StreamJob):
         return with_values(union_all([orders, charges]), "order_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if not is_due(self.table, batch_id):
-            return
-        charged = values_of(batch, "order_id", "created")
-        charges = remember(self.charge_days, charged.distinct(), batch_id)
+        charged = values_of(batch, "order_id", "created").distinct()
         due_date = F.date_add("order_date", DAYS_TO_PAY).alias("due_date")
         orders = with_values(batch, "order_date").select("order_id", "order_date", due_date)
-        # The stored orders have already been compared with the earlier charges.
-        [earlier] = prefilter(orders.select("order_id"), charges.old)
-        paid = earlier.union(charges.new).toDF("paid_order", "created")
-        in_time = [
-            F.col("order_id") == F.col("paid_order"),
-            F.col("created").between(F.col("order_date"), F.col("due_date")),
-        ]
-        waiting = self.table.read_or_empty(like=orders).union(orders).distinct()
-        self.table.replace(waiting.join(paid, in_time, "left_anti"), batch_id=batch_id)
+        if not self.table.exists():
+            self.table.replace(_unpaid(orders, charged), batch_id=batch_id)
+        elif is_due(self.table, batch_id):
+            stored = materialize(rows_of(self.table, distinct_keys(batch, "order_id")))
+            # The stored orders have already been compared with the earlier charges.
+            earlier = rows_of(self.charge_days, distinct_keys(orders, "order_id"))
+            wanted = _unpaid(stored.union(orders), earlier.union(charged))
+            Change(stored, wanted).apply(self.table, batch_id=batch_id)
+        append_once(self.charge_days, charged, batch_id)
 
     def result(self) -> DataFrame:
         """The open alerts: unpaid orders that fell due before ``today``, by default the present."""
@@ -110,3 +104,11 @@ def stream_unpaid_orders(
 ) -> DataFrame:
     """Replay orders and payments as two streams, and return the alerts standing on ``today``."""
     return replay(UnpaidOrders(Warehouse(spark, output_dir), today), source_dir)
+
+
+def _unpaid(orders: DataFrame, charge_days: DataFrame) -> DataFrame:
+    in_time = [
+        F.col("order_id") == F.col("paid_order"),
+        F.col("created").between(F.col("order_date"), F.col("due_date")),
+    ]
+    return orders.distinct().join(charge_days.toDF("paid_order", "created"), in_time, "left_anti")

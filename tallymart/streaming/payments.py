@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymart.incremental.merge import merge_latest, not_yet_stored
 from tallymart.plans.staging import stage_payments
-from tallymart.sinks.tables import Warehouse
+from tallymart.sinks.warehouse import Warehouse
 from tallymart.streaming.job import StreamJob, append_once
 from tallymart.streaming.replay import replay
 
@@ -26,18 +26,15 @@ class FirstDeliveries(StreamJob):
     """Appends each distinct payment row once, however far apart its copies arrive.
 
     The table itself is the memory of what has been seen, so there is no ever-growing stream state.
-    Copies share their load time, so a batch is compared with its own load periods only.
+    Copies share their id, so a batch is compared with the stored rows of its own ids only.
     """
 
     name = "live_distinct_payments"
     sources = ("raw_payment",)
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
-        self.table = warehouse.dated_table(self.name, "_batched_at")
+    key = "id"
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        append_once(self.table, not_yet_stored(self.table, batch), batch_id)
+        append_once(self.table, not_yet_stored(self.table, batch, "id"), batch_id)
 
 
 class CurrentPayments(StreamJob):
@@ -45,11 +42,11 @@ class CurrentPayments(StreamJob):
 
     name = "live_current_payments"
     sources = ("raw_payment",)
+    key = "id"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = warehouse.dated_table(self.name, "_batched_at")
-        self.quarantine = warehouse.table(f"{self.name}_quarantine")
+        self.quarantine = self.add_table(f"{self.name}_quarantine")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         append_once(self.quarantine, batch.where(F.col("id").isNull()), batch_id)

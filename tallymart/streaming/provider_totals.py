@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.claims.statistics import finish_statistics, provider_name_sums
-from tallymart.incremental.merge import merge_totals
-from tallymart.sinks.tables import Warehouse
+from tallymart.incremental.merge import add_up
+from tallymart.sinks.warehouse import Warehouse, rewrite
 from tallymart.sources.catalog import read_source
-from tallymart.streaming.job import StreamJob, is_due
+from tallymart.streaming.job import StreamJob, append_once
 from tallymart.streaming.replay import replay
 
 
 class ProviderTotals(StreamJob):
     """Keeps each provider name's claim total, average and count current.
 
-    The table holds exact sums and counts, so the average is rounded only once, when it is read.
+    A batch appends exact sums and counts for its own names only. They are added up when the table
+    is read, so the average is rounded only once, and folded in storage from time to time.
     """
 
     name = "live_provider_totals"
@@ -27,12 +28,16 @@ class ProviderTotals(StreamJob):
         self.providers = providers
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if is_due(self.table, batch_id):
-            sums = provider_name_sums(batch, self.providers)
-            merge_totals(self.table, sums, ["provider_name"], batch_id=batch_id)
+        append_once(self.table, provider_name_sums(batch, self.providers), batch_id)
+
+    def tidy(self) -> None:
+        rewrite(self.table, self._sums())
 
     def result(self) -> DataFrame:
-        return finish_statistics(self.table.read())
+        return finish_statistics(self._sums())
+
+    def _sums(self) -> DataFrame:
+        return add_up(self.table.read(), ["provider_name"])
 
 
 def stream_claim_provider_totals(

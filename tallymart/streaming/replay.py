@@ -10,12 +10,14 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymart import defaults
 from tallymart.folders import Folder
-from tallymart.incremental.progress import split_at
+from tallymart.functions.dates import moment
+from tallymart.incremental.progress import Batch, Intake
 from tallymart.session import in_parallel
-from tallymart.sources.catalog import SOURCES, read_source
+from tallymart.sources.catalog import SOURCES
 from tallymart.streaming.job import StreamJob
 
 
@@ -25,36 +27,34 @@ def replay(
     """Deliver a job's sources in the order in which they were loaded, and return its result.
 
     The job is stopped and started again at each of the ascending load times ``stops``. Rows without
-    a load time come first. A replay that was interrupted goes on where it was.
+    a load time come first. A replay that was interrupted goes on where it was, and a later one
+    delivers the rows that the sources have gained since.
     """
     folder = Folder(job.spark, job.warehouse.path(f"replays/{job.name}"))
-    periods = {source: _periods(job, source_dir, source, stops) for source in job.sources}
-
-    def write(rows: DataFrame) -> str:
-        with folder.new_entry("draft-") as draft:
-            rows.write.parquet(folder.path(draft))
-        return draft
-
-    due = [
-        (source, period)
-        for source in job.sources
-        for period in range(len(stops) + 1)
-        if not folder.exists(f"inbox/{source}/{period}")
-    ]
-    writes = [partial(write, periods[source][period]) for source, period in due]
-    drafts = dict(zip(due, in_parallel(job.spark, writes), strict=True))
-    for period in range(len(stops) + 1):
-        for source in job.sources:
-            if (source, period) in drafts:
-                folder.move(drafts[source, period], f"inbox/{source}/{period}")
-        job.catch_up(folder.path("inbox"))
+    for batch in Intake(job.warehouse, f"replay_of_{job.name}", job.sources).batches(source_dir):
+        deals = [partial(_deal, folder, batch, source, stops) for source in job.sources]
+        dealt = dict(zip(job.sources, in_parallel(job.spark, deals), strict=True))
+        for period in range(len(stops) + 1):
+            for source, name in dealt.items():
+                if folder.exists(due := f"{name}/period={period}"):
+                    folder.move(due, f"inbox/{source}/{batch.number}-{period}")
+            job.catch_up(folder.path("inbox"))
     return job.result()
 
 
-def _periods(
-    job: StreamJob, source_dir: str, source: str, stops: Sequence[datetime]
-) -> list[DataFrame]:
-    periods = [read_source(job.spark, source_dir, source)]
-    for stop in stops:
-        periods += split_at(periods.pop(), SOURCES[source].load_time, stop)
-    return periods
+def _deal(folder: Folder, batch: Batch, source: str, stops: Sequence[datetime]) -> str:
+    """Write a source's undelivered rows in one pass, a subfolder per period. Returns the folder."""
+    rows, inbox, dealt = batch.rows[source], f"inbox/{source}", f"dealt/{source}-{batch.number}"
+    if folder.exists(dealt):
+        return dealt
+    if batch.starts_over and folder.exists(inbox):
+        reader = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True)
+        rows = rows.exceptAll(reader.parquet(folder.path(inbox)))
+    passed = [F.when(F.col(SOURCES[source].load_time) >= moment(stop), 1) for stop in stops]
+    period = sum((stop.otherwise(0) for stop in passed), F.lit(0))
+    with folder.new_entry("draft-") as draft:
+        rows.withColumn("period", period).write.parquet(folder.path(draft), partitionBy="period")
+        # Even without rows, a first batch creates the job's tables.
+        rows.limit(0).write.parquet(folder.path(f"{draft}/period=0"), mode="ignore")
+        folder.move(draft, dealt)
+    return dealt

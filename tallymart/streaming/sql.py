@@ -11,23 +11,17 @@ FROM raw_orders WHERE order_date IS NOT NULL GROUP BY order_date, state
 """
 
 CLOSED_DAYS_SQL = """
-WITH delivered AS (
-    SELECT *, CASE WHEN _etl_loaded_at >= '2024-01-01' THEN 2
-                   WHEN _etl_loaded_at >= '2023-07-01' THEN 1 ELSE 0 END AS delivery
-    FROM raw_orders
-), clock AS (
-    SELECT delivery, CAST(max(_etl_loaded_at) AS DATE) - 7 AS open_from
-    FROM delivered WHERE _etl_loaded_at <= now() GROUP BY delivery
+WITH clock AS (
+    SELECT CAST(max(_etl_loaded_at) AS DATE) - 7 AS open_from
+    FROM raw_orders WHERE _etl_loaded_at <= '2024-01-31 12:00:00'
 ), judged AS (
-    SELECT *, order_date IS NULL OR order_date < (
-        SELECT coalesce(max(open_from), DATE '1600-01-01') FROM clock c
-        WHERE c.delivery < d.delivery) AS is_late
-    FROM delivered d
+    SELECT *, order_date IS NULL
+              OR coalesce(CAST(_etl_loaded_at AS DATE) > order_date + 7, false) AS is_late
+    FROM raw_orders
 )
 SELECT order_date,
        CASE WHEN order_date IS NULL THEN 'undated'
-            WHEN order_date < (SELECT max(open_from) FROM clock) THEN 'closed'
-            ELSE 'open' END AS status,
+            WHEN order_date < (FROM clock) THEN 'closed' ELSE 'open' END AS status,
        count(DISTINCT id) FILTER (NOT is_late) AS orders,
        count(*) FILTER (NOT is_late) AS row_count, count(*) FILTER (is_late) AS late_rows
 FROM judged GROUP BY order_date

@@ -7,7 +7,7 @@ import pytest
 from tallymart.operators.hot_keys import SLICE_ROWS_SETTING
 from tallymart.operators.sizes import LARGE_INPUT_SETTING
 from tallymart.session import build_session, settings
-from tallymart.sinks.tables import Warehouse
+from tallymart.sinks.warehouse import RANGE_SETTING, Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import write_sources
 
@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries gain nothing from the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.log.level": "OFF",
@@ -51,10 +53,11 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make a few rows take the paths of a large input: salted, sliced, prefiltered, shuffled."""
+    """Make a few rows take the paths of a large input: salted, sliced, partitioned, shuffled."""
     changed = {
         LARGE_INPUT_SETTING: "0",
         SLICE_ROWS_SETTING: "8",
+        RANGE_SETTING: "16",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with settings(spark, changed):

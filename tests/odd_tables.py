@@ -121,4 +121,10 @@ def odd_tables(seed=1):
             240, lambda: (pick(range(200)), key(14), key(12), pick(amounts), pick(TIMES))
         ),
         "metadata_table": CONTROL_ROWS,
+        "portal_claims": table(
+            60, lambda: (pick(range(900, 950)), key(14), key(12), pick(amounts), pick(TIMES))
+        ),
+        "app_accounts": table(
+            30, lambda: (pick(range(500, 520)), pick(NAMES), pick(NAMES), pick(ADDRESSES), None)
+        ),
     }

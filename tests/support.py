@@ -1,8 +1,11 @@
 """Building inputs, and comparing results as multisets of rows."""
 
+import os
+import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -36,6 +39,23 @@ def write_sources(folder, **tables):
     return str(folder)
 
 
+def add_files(folder, name, **tables):
+    """Add one file of this name to each of the given sources. Returns the folder."""
+    for source, rows in tables.items():
+        write_file(Path(folder) / f"{source}.parquet" / f"{name}.parquet", source, rows)
+    return str(folder)
+
+
+def files_of(*tables):
+    """The Parquet files that make up these tables now."""
+    return {file for table in tables for file in table.read().inputFiles()}
+
+
+def partitions_with(files):
+    """The partition folders that these files lie in."""
+    return {re.search(r"/version=\d+/(.*)/", file)[1] for file in files}
+
+
 def run_sql(source_dir, sql):
     """The result of DuckDB SQL over the sources, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -79,13 +99,31 @@ def largest_task_share(rows):
     return max(sizes.values()) / sizes.total()
 
 
+@contextmanager
+def unreadable(files):
+    """Spoil files for a while, keeping their sizes and times, so that reading one is an error."""
+    paths = [Path(unquote(urlparse(file).path)) for file in files]
+    originals = [(path, path.read_bytes(), path.stat()) for path in paths]
+
+    def fill(spoilt):
+        for path, content, status in originals:
+            path.write_bytes(bytes(len(content)) if spoilt else content)
+            os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    fill(spoilt=True)
+    try:
+        yield
+    finally:
+        fill(spoilt=False)
+
+
 @contextmanager
 def stopping_at_commit(monkeypatch, table_name):
     """Stop the job when it has written a table's files and is about to commit them."""
     create_text = Folder.create_text
 
     def create_or_stop(folder, name, text):
-        if folder.path(name).endswith(f"/{table_name}/{name}"):
+        if name.startswith("version=") and folder.path(name).endswith(f"/{table_name}/{name}"):
             raise Stopped(table_name)
         create_text(folder, name, text)
 

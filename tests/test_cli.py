@@ -8,7 +8,7 @@ import pytest
 from tallymart import defaults
 from tallymart.cli import build_parser, jobs, main
 from tallymart.plans.sql import STAGED_ORDERS_SQL
-from tallymart.sinks.tables import Warehouse
+from tallymart.sinks.warehouse import Warehouse
 from tallymart.streaming.payments import StagedPayments
 from tests.support import assert_matches_sql, write_file
 
@@ -41,6 +41,15 @@ def test_a_failed_model_sets_the_exit_code_but_a_warning_does_not(odd_dir, tmp_p
     assert "warn" in capsys.readouterr().out
 
 
+def test_a_failed_rebuild_or_audit_sets_the_exit_code(odd_dir, tmp_path):
+    folders = ["--source-dir", odd_dir, "--output-dir", str(tmp_path)]
+    assert main(["rebuild_fresher_sources", *folders]) == 1
+    assert main(["rebuild_fresher_sources", *folders]) == 0
+    assert main(["publish_order_analytics", *folders]) == 0
+    assert main(["audit", *folders[2:]]) == 1
+    assert build_parser().parse_args(["dq_suite", *folders, "--stored"]).stored is True
+
+
 def test_follow_catches_up_with_an_inbox(spark, tmp_path):
     write_file(tmp_path / "raw_payment" / "0.parquet", "raw_payment", [(1, *[None] * 6)])
     folders = ["--inbox", str(tmp_path), "--output-dir", str(tmp_path / "marts")]

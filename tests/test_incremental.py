@@ -1,71 +1,191 @@
 """Incremental jobs end where a full build does, however they are split, stopped or repeated."""
 
 import random
+import re
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tallymart.incremental.current import live_entries, sync_ledger, upsert_orders
-from tallymart.incremental.dimension import update_dimension
-from tallymart.incremental.facts import (
-    backfill_facts,
-    fct_orders_backfill,
-    growing_fact_table,
-    update_facts,
-)
-from tallymart.incremental.history import update_history
-from tallymart.incremental.progress import split_at
+from tallymart.incremental.dimension import CustomerDimension
+from tallymart.incremental.facts import OrderFacts, backfill_facts, fct_orders_backfill
+from tallymart.incremental.history import OrderHistory
+from tallymart.incremental.progress import Intake
+from tallymart.incremental.refresh import Marts
 from tallymart.incremental.sql import BACKFILLED_FACTS_SQL, ORDER_HISTORY_SQL, UPSERTED_ORDERS_SQL
-from tallymart.plans.sql import CUSTOMER_DIMENSION_SQL, ORDER_FACTS_SQL
-from tallymart.plans.staging import stage_orders
-from tallymart.session import small_frame
-from tallymart.sinks.tables import Warehouse
+from tallymart.plans.build import build_all_models
+from tallymart.plans.sql import (
+    CUSTOMER_DIMENSION_SQL,
+    ORDER_FACTS_SQL,
+    PUBLISHED_REPORT_SQL,
+    REPORT_ROWS_SQL,
+)
+from tallymart.session import settings, small_frame
+from tallymart.sinks.warehouse import RANGE_SETTING, Warehouse
 from tallymart.sources.catalog import SOURCES, read_source
 from tests.odd_tables import odd_tables
-from tests.support import Stopped, assert_matches_sql, bag, stopping_at_commit, tuples
+from tests.support import (
+    Stopped,
+    add_files,
+    assert_matches_sql,
+    bag,
+    files_of,
+    partitions_with,
+    run_sql,
+    stopping_at_commit,
+    tuples,
+    unreadable,
+    write_sources,
+)
 
-CUTOFFS = [datetime(2020, 1, 1), datetime(2023, 12, 25), datetime(2024, 1, 1), datetime(2030, 1, 1)]
+CUTOFFS = [datetime(2020, 1, 1), datetime(2023, 12, 25), datetime(2024, 1, 1), None]
+SHOP = ("raw_customers", "raw_orders", "raw_payment")
+DAY, LOADED = date(2024, 1, 5), datetime(2024, 1, 6)
+
+EXPECTED = {
+    OrderFacts: ORDER_FACTS_SQL,
+    CustomerDimension: CUSTOMER_DIMENSION_SQL,
+    OrderHistory: ORDER_HISTORY_SQL,
+}
+each_job = pytest.mark.parametrize("kind", EXPECTED, ids=lambda kind: kind.__name__)
+
+
+def deliver_third(source_dir, number):
+    """Add a third of the odd rows. Each third has new, equal, older and missing load times."""
+    tables = odd_tables()
+    return add_files(source_dir, f"third-{number}", **{s: tables[s][number::3] for s in SHOP})
+
+
+@each_job
+def test_the_split_by_load_time_does_not_matter(odd_dir, warehouse, kind):
+    for cutoff in CUTOFFS:
+        table = kind(warehouse).update(odd_dir, until=cutoff)
+    assert table.location.endswith("version=1")
+    assert_matches_sql(table.read(), odd_dir, EXPECTED[kind])
+
+
+@each_job
+def test_any_load_time_counts_once_across_stops(warehouse, tmp_path, monkeypatch, kind):
+    source_dir = deliver_third(write_sources(tmp_path / "raw"), 0)
+    before = bag(kind(warehouse).update(source_dir).read())
+    deliver_third(source_dir, 1)
+    for number, table in enumerate(kind(warehouse).tables[:2]):
+        with stopping_at_commit(monkeypatch, Path(table.path).name), pytest.raises(Stopped):
+            kind(warehouse).update(source_dir)
+        assert number or bag(table.read()) == before
+
+    job = kind(warehouse)
+    assert job.update(deliver_third(source_dir, 2)).location.endswith("version=1")
+    assert_matches_sql(job.table.read(), source_dir, EXPECTED[kind])
+    written = files_of(*job.tables)
+    job.update(source_dir)
+    assert files_of(*job.tables) == written
+
+
+@each_job
+def test_a_load_of_one_key_touches_only_its_partitions(spark, warehouse, tmp_path, kind):
+    source_dir = write_sources(
+        tmp_path / "raw",
+        raw_customers=[(n, "Ann", "B.") for n in range(40)],
+        raw_orders=[(n, n, date(2023, 1 + n // 10, 1), "placed", LOADED) for n in range(40)],
+        raw_payment=[(n, n, "coupon", "completed", 5, DAY, LOADED) for n in range(0, 40, 2)],
+    )
+    with settings(spark, {RANGE_SETTING: "10"}):
+        job = kind(warehouse)
+    job.update(source_dir)
+    order = (25, 25, date(2023, 3, 1), "shipped", datetime(2024, 1, 7))
+    add_files(source_dir, "one", raw_orders=[order], raw_payment=[(99, 25, *[None] * 5)])
+    own = re.compile(r"_id=2/|2023-03-01/awaiting_payment=true")
+    others = {file for file in files_of(*job.tables) if not own.search(file)}
+    with unreadable(others):
+        job.update(source_dir)
+    assert len(others) >= 6 and others < files_of(*job.tables)
+    assert_matches_sql(job.table.read(), source_dir, EXPECTED[kind])
+
+
+def test_files_that_were_taken_in_are_not_opened_again(spark, warehouse, tmp_path):
+    def new_ids():
+        batches = Intake(warehouse, "job", ["raw_orders"]).batches(source_dir)
+        return [tuples(batch.rows["raw_orders"].select("id")) for batch in batches]
+
+    source_dir = write_sources(tmp_path / "raw files", raw_orders=[(1, 1, DAY, "placed", LOADED)])
+    assert new_ids() == [[(1,)]]
+    with unreadable(read_source(spark, source_dir, "raw_orders").inputFiles()):
+        add_files(source_dir, "tied", raw_orders=[(2, 1, DAY, "placed", LOADED)])
+        assert (new_ids(), new_ids()) == ([[(2,)]], [])
+
+
+def test_a_rewritten_source_or_a_view_is_taken_in_anew(spark, warehouse, tmp_path):
+    job = OrderFacts(warehouse)
+    for ids in ([1, 9], [1, 2, 3, 4]):
+        source_dir = write_sources(tmp_path, raw_orders=[(n, 1, DAY, "", None) for n in ids])
+        assert_matches_sql(job.update(source_dir).read(), source_dir, ORDER_FACTS_SQL)
+    with settings(spark, {"spark.tallymart.source.raw_orders.table": "some_orders"}):
+        for last in (2, 3):
+            orders = spark.read.parquet(f"{source_dir}/raw_orders.parquet")
+            orders.where(f"id <= {last}").createOrReplaceTempView("some_orders")
+            assert job.update(source_dir).read().count() == last
+
+
+def test_every_refresh_ends_where_a_full_build_does(warehouse, tmp_path, monkeypatch):
+    source_dir, versions = write_sources(tmp_path / "raw"), set()
+    stops = [["order_analytics"], ["order_analytics", "fct_orders"], ["dim_customers_stored"]]
+    for number, tables in enumerate(stops):
+        deliver_third(source_dir, number)
+        for table in tables:
+            with stopping_at_commit(monkeypatch, table), pytest.raises(Stopped):
+                Marts(warehouse).refresh(source_dir)
+        marts = Marts(warehouse)
+        assert_matches_sql(marts.refresh(source_dir).read(), source_dir, PUBLISHED_REPORT_SQL)
+        assert_matches_sql(marts.facts.table.read(), source_dir, ORDER_FACTS_SQL)
+        assert_matches_sql(marts.customers.table.read(), source_dir, CUSTOMER_DIMENSION_SQL)
+        both = bag(marts.report.read()) + bag(marts.quarantine.read())
+        assert both == bag(run_sql(source_dir, REPORT_ROWS_SQL))
+        versions |= {table.location for table in marts.tables}
+
+    written = files_of(*marts.tables)
+    marts.refresh(source_dir)
+    assert files_of(*marts.tables) == written
+    assert len(versions) == len(marts.tables), "a table was rebuilt"
 
 
-def as_of(spark, source_dir, name, cutoff):
-    return split_at(read_source(spark, source_dir, name), SOURCES[name].load_time, cutoff).old
+def test_a_backfill_between_two_updates_doubles_nothing(spark, odd_dir, warehouse):
+    job = OrderFacts(warehouse)
+    everything = [read_source(spark, odd_dir, name) for name in job.sources]
+    job.update(odd_dir, CUTOFFS[1])
+    backfill_facts(job.table, *everything, date(2023, 1, 1), date(2023, 12, 1))
+    assert_matches_sql(job.update(odd_dir).read(), odd_dir, ORDER_FACTS_SQL)
 
 
-def both_as_of(spark, source_dir, cutoff):
-    return [as_of(spark, source_dir, name, cutoff) for name in ("raw_orders", "raw_payment")]
+def test_a_repeated_backfill_gives_the_same_rows(spark, odd_dir, tmp_path):
+    fct_orders_backfill(spark, odd_dir, str(tmp_path), last=date(2023, 12, 8))
+    backfilled = fct_orders_backfill(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(backfilled, odd_dir, BACKFILLED_FACTS_SQL)
 
 
-def test_facts_survive_a_stop_and_ignore_a_repeat(spark, odd_dir, warehouse, monkeypatch):
-    table = growing_fact_table(warehouse, "facts")
-    for cutoff in CUTOFFS[:-1]:
-        update_facts(table, *both_as_of(spark, odd_dir, cutoff))
-    everything, before = both_as_of(spark, odd_dir, CUTOFFS[-1]), table.folders
-    with stopping_at_commit(monkeypatch, "facts"), pytest.raises(Stopped):
-        update_facts(table, *everything)
-    assert table.folders == before
+def test_a_backfill_after_a_normal_build_rewrites_one_month(spark, odd_dir, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).table("fct_orders")
+    build_all_models(spark, odd_dir, str(tmp_path))
+    before = files_of(table)
+    assert_matches_sql(fct_orders_backfill(spark, odd_dir, str(tmp_path)), odd_dir, ORDER_FACTS_SQL)
+    months = {partition.split("/")[0] for partition in partitions_with(before ^ files_of(table))}
+    assert months == {"month_of_order_date=2023-12-01"}
 
-    after = update_facts(table, *everything).folders
-    assert {folder for folder in before if folder.endswith("=false")} < set(after)
-    assert update_facts(table, *everything).folders == after
-    assert_matches_sql(table.read(), odd_dir, ORDER_FACTS_SQL)
 
+def test_a_merge_costs_what_it_changes(spark, warehouse):
+    def upsert(*rows):
+        with settings(spark, {RANGE_SETTING: "10"}):
+            return upsert_orders(warehouse, small_frame(spark, rows, SOURCES["raw_orders"].schema))
 
-def test_a_backfill_between_two_updates_doubles_nothing(spark, odd_dir, warehouse):
-    table = growing_fact_table(warehouse, "facts")
-    everything = both_as_of(spark, odd_dir, CUTOFFS[-1])
-    update_facts(table, *both_as_of(spark, odd_dir, CUTOFFS[1]))
-    backfill_facts(table, *everything, date(2023, 1, 1), date(2023, 12, 1))
-    assert_matches_sql(update_facts(table, *everything).read(), odd_dir, ORDER_FACTS_SQL)
-
-
-def test_a_repeated_backfill_rewrites_one_month_to_the_same_rows(spark, odd_dir, tmp_path):
-    table = Warehouse(spark, str(tmp_path)).table("fct_orders")
-    fct_orders_backfill(spark, odd_dir, str(tmp_path), last=date(2023, 12, 8))
-    before = set(table.folders)
-    backfilled = fct_orders_backfill(spark, odd_dir, str(tmp_path))
-    assert_matches_sql(backfilled, odd_dir, BACKFILLED_FACTS_SQL)
-    assert [folder.split("=")[1] for folder in before - set(table.folders)] == ["2023-12-01"]
+    orders = [(n, 1, DAY, "placed", LOADED) for n in range(40)]
+    before = files_of(upsert(*orders))
+    assert files_of(upsert(*orders, (5, 1, DAY, "stale", None))) == before
+    with unreadable(file for file in before if "_id=2/" not in file):
+        table = upsert((25, 1, DAY, "shipped", datetime(2024, 1, 7)))
+    assert partitions_with(before ^ files_of(table)) == {"range_of_order_id=2"}
+    assert bag(spark.read.parquet(table.path).select("state")) == {("placed",): 39, ("shipped",): 1}
 
 
 def test_upserts_ignore_the_order_and_repetition_of_loads(spark, odd_dir, warehouse):
@@ -88,22 +208,3 @@ def test_only_a_newer_row_restores_a_deleted_entry(spark, warehouse):
     assert sync(3, True) == []
     assert sync(2, False) == []
     assert sync(4, None) == [(4,)]
-
-
-def test_the_dimension_counts_each_order_once(spark, odd_dir, warehouse, monkeypatch):
-    customers = read_source(spark, odd_dir, "raw_customers")
-    loads = [as_of(spark, odd_dir, "raw_orders", cutoff) for cutoff in CUTOFFS]
-    for orders in loads[:2]:
-        update_dimension(warehouse, customers.limit(0), orders)
-    with stopping_at_commit(monkeypatch, "dim_customers"), pytest.raises(Stopped):
-        update_dimension(warehouse, customers, loads[-1])
-    dimension = update_dimension(warehouse, customers, loads[-1])
-    assert_matches_sql(dimension.read(), odd_dir, CUSTOMER_DIMENSION_SQL)
-
-
-def test_history_does_not_depend_on_where_it_is_split(spark, odd_dir, warehouse):
-    table = warehouse.dated_table("history", "valid_from")
-    for cutoff in [*CUTOFFS, CUTOFFS[-1]]:
-        orders = stage_orders(as_of(spark, odd_dir, "raw_orders", cutoff), "valid_from")
-        update_history(table, orders, "order_id")
-    assert_matches_sql(table.read(), odd_dir, ORDER_HISTORY_SQL)

@@ -10,7 +10,7 @@ from tallymart.identity import addresses, collisions
 from tallymart.identity import sql as identity_sql
 from tallymart.incremental import current, dimension, facts, history
 from tallymart.incremental import sql as incremental_sql
-from tallymart.plans import build, publish
+from tallymart.plans import build, described, publish
 from tallymart.plans import sql as plans_sql
 from tallymart.quality import feeds, freshness, loads, profile, suite
 from tallymart.quality import sql as quality_sql
@@ -32,6 +32,7 @@ EXPECTED = {
     build.downstream_orders: plans_sql.ORDER_NOTICES_COPY_SQL,
     build.revenue_passthrough: plans_sql.REVENUE_COPY_SQL,
     build.rebuild_fresher_sources: plans_sql.FRESHER_MODELS_SQL,
+    described.warehouse_catalog: plans_sql.CATALOG_COLUMNS_SQL,
     publish.publish_order_analytics: plans_sql.PUBLISHED_REPORT_SQL,
     publish.audited_daily_publish: plans_sql.DAILY_AUDIT_SQL,
     publish.order_analytics_export: plans_sql.REPORT_ROWS_SQL,

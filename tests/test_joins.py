@@ -1,15 +1,21 @@
-"""Salted joins and prefilters give the rows of plain joins, spread over many tasks."""
+"""Salted joins give the rows of plain joins, spread over many tasks."""
 
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallymart.operators import hot_keys
-from tallymart.operators.hot_keys import SLICE_ROWS_SETTING
-from tallymart.operators.joins import beside_least, lookup, skew_join
-from tallymart.operators.prefilter import FILTER_BYTES_SETTING, prefilter
-from tallymart.operators.sizes import fits_broadcast
+from tallymart.operators.hot_keys import SLICE_ROWS_SETTING, find_hot_keys
+from tallymart.operators.joins import (
+    beside_least,
+    distinct_keys,
+    lookup,
+    matching,
+    not_matching,
+    skew_join,
+)
+from tallymart.operators.sizes import fits_broadcast, input_bytes
+from tallymart.scratch import materialize
 from tallymart.session import settings, small_frame
 from tests.support import bag, largest_task_share, tuples
 
@@ -41,9 +47,10 @@ def test_lookups_equal_plain_joins(spark, at_either_size, how):
     assert bag(lookup(rows, table, "key", how)) == bag(rows.join(table, "key", how))
 
 
-def test_hot_keys_beyond_the_broadcast_bound_lose_no_rows(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 1)
-    left, right = keyed(spark, "a", {1: 60, 2: 50, 3: 1}), keyed(spark, "b", {1: 1, 2: 2, 3: 55})
+def test_hot_keys_are_few_however_many_are_large_and_no_row_is_lost(spark, as_if_large):
+    left = keyed(spark, "a", dict.fromkeys(range(100), 20) | {-1: 900})
+    right = keyed(spark, "b", {-1: 1, 2: 2, 3: 15})
+    assert tuples(find_hot_keys(["key"], {"slices": left}).select("key")) == [(-1,)]
     assert bag(skew_join(left, right, "key", "left")) == bag(left.join(right, "key", "left"))
 
 
@@ -89,32 +96,18 @@ def test_rows_beside_the_least_of_their_group(spark, at_either_size):
     assert bag(found) == bag([(1, n, 5) for n in range(6, 60)] + [(2, 7, 3)])
 
 
-def test_a_prefilter_keeps_every_match_and_little_else(spark, as_if_large):
-    table = spark.range(20_000).select(F.nullif("id", F.lit(7)).alias("key"))
-    wanted = {None, *range(0, 20_000, 20)}
-    keys = small_frame(spark, [(key,) for key in wanted], "key bigint")
-    once, twice = (bag(rows) for rows in prefilter(keys, table, table.union(table)))
-    assert wanted <= {key for (key,) in once} and len(once) < 1.3 * len(wanted)
-    assert twice == once + once
-
-
-@pytest.mark.parametrize(
-    "wanted", [[], [7], [-(2**63), -3, *range(5000, 6000), 2**63 - 1], [*range(0, 9000, 300)]]
-)
-def test_ranges_alone_cover_keys_that_are_too_many_for_the_filter(spark, as_if_large, wanted):
-    keys = small_frame(spark, [(key,) for key in wanted], "id bigint")
-    with settings(spark, {FILTER_BYTES_SETTING: "0"}):
-        [kept] = prefilter(keys, spark.range(-10_000, 10_000).union(keys))
-    assert set(wanted) <= {key for (key,) in tuples(kept)} and kept.count() < 5000
-
-
-def test_scattered_keys_that_are_too_many_leave_the_table_whole(spark, as_if_large):
-    with settings(spark, {FILTER_BYTES_SETTING: "100"}):
-        [kept] = prefilter(spark.range(0, 10**8, 5000), spark.range(-500, 500))
-    assert kept.count() == 1000
+@pytest.mark.parametrize("wanted", [[], [None], [-(2**63), 3, None, *range(0, 900, 30)]])
+def test_rows_are_parted_by_a_set_of_keys_with_nulls_equal(spark, at_either_size, wanted):
+    table = spark.range(2000).select(F.nullif(F.col("id") % 1000, F.lit(7)).alias("key"))
+    keys = distinct_keys(small_frame(spark, [(key,) for key in wanted * 2], "key bigint"), "key")
+    assert bag(matching(table, keys)) == {(key,): 2 for key in wanted if key != -(2**63)}
+    assert bag(matching(table, keys)) + bag(not_matching(table, keys)) == bag(table)
 
 
-@pytest.mark.parametrize(("limit", "fits"), [("-1", False), ("7999b", False), ("8KB", True)])
-def test_the_sessions_broadcast_limit_is_respected(spark, limit, fits):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        assert fits_broadcast(spark.range(1000)) == fits
+def test_the_sessions_broadcast_limit_is_respected(spark):
+    stored = materialize(spark.range(1000, numPartitions=1))
+    size = input_bytes(stored)
+    for limit, fits in [("-1", False), (f"{size - 1}b", False), (size, True), ("8KB", True)]:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            assert fits_broadcast(stored) == fits
+    assert not fits_broadcast(spark.range(10**12))

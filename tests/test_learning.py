@@ -21,7 +21,7 @@ from tallymart.learning.risks import (
     score_orders,
 )
 from tallymart.plans.staging import current_orders, current_payments, read_orders, read_payments
-from tallymart.sinks.tables import Warehouse
+from tallymart.sinks.warehouse import Warehouse
 from tallymart.sources.catalog import read_source
 from tests.support import run_sql, tuples, write_sources
 

@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.session import SPARK_ERRORS, small_frame
-from tallymart.sources.bulk_load import catalog_sources, run_loads, target_table, verify_targets
+from tallymart.sources.bulk_load import (
+    append_to_catalog,
+    catalog_sources,
+    run_loads,
+    target_table,
+    verify_targets,
+)
 from tallymart.sources.catalog import SOURCES
 from tallymart.sources.landing import ingest_payment_lines, parse_lines
 from tests.support import Stopped, bag, failing, stopping_at_commit, tuples
@@ -88,6 +94,23 @@ def test_sources_can_come_from_the_catalog(spark, tables):
     assert tuples(catalog_sources(spark)("global_temp", "c")) == [(5, 6)]
 
 
+@pytest.mark.parametrize("bad", [("b_narrow", "t"), ("b_failing", "t"), ("c", "t_missing")])
+def test_existing_catalog_tables_keep_their_rows_and_names(spark, tables, tmp_path, bad):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS core")
+    for name in "tu":
+        tables["c"].write.saveAsTable(f"core.{name}", mode="overwrite", path=str(tmp_path / name))
+    tables["b_failing"] = tables["a"].union(failing(tables["a"]))
+    rows = control(spark, ("B", "T"), ("b", "t"), bad, ("a", "u"))
+    assert append_to_catalog(rows, lambda _, name: tables[name]).count() == 4
+    report = append_to_catalog(rows, lambda _, name: tables[name], dry_run=False)
+
+    outcomes = [("loaded", 2), ("loaded", 3), ("failed", None), ("not_run", None)]
+    assert tuples(report.select("status", "target_rows")) == outcomes
+    loaded = spark.newSession().table("core.t")
+    assert (loaded.columns, bag(loaded)) == (["x", "y"], {(5, 6): 1, (3, 4): 2})
+    assert spark.table("core.u").count() == 1 and not spark.catalog.tableExists("core.t_missing")
+
+
 # Made up for the test: deliberately corrupted payment lines, each with why it is refused.
 BAD_LINES = {
     None: "not a JSON object",
@@ -130,6 +153,15 @@ def test_a_good_line_may_be_reordered_escaped_and_padded(spark):
     assert tuples(parse(spark, [line])) == [(line, *expected, None)]
 
 
+def test_repeated_keys_among_further_fields_do_not_matter(spark, warehouse):
+    payloads = ['{"id":1,"memo":"a","memo":"b"}', '{"id":2,"x":{"a":1,"a":2}}']
+    rows = [(n, "mon", payload) for n, payload in enumerate(payloads)]
+    payments, quarantine = warehouse.table("payments"), warehouse.table("quarantine")
+    lines = small_frame(spark, rows, SOURCES["payment_landing"].schema)
+    ingest_payment_lines(lines, payments, quarantine)
+    assert bag(payments.read().select("id")) == bag([(1,), (2,)]) and quarantine.read().isEmpty()
+
+
 def test_no_file_is_ingested_twice_even_after_a_stop(spark, warehouse, monkeypatch):
     rows = [(1, "mon", '{"id": 1}'), (2, "mon", "?"), (3, "tue", "?"), (4, "wed", '{"id": 1}')]
     lines = small_frame(spark, rows, SOURCES["payment_landing"].schema)

@@ -7,20 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.plans import build, publish
-from tallymart.plans.marts import REPORT_CONTRACT, report_rows
-from tallymart.plans.models import Project, trigger_rows
+from tallymart.plans.described import publish_models
+from tallymart.plans.marts import REPORT_CONTRACT, report_rows, report_table
+from tallymart.plans.models import MODELS, Project, trigger_rows
 from tallymart.plans.sql import REPORT_ROWS_SQL
 from tallymart.plans.staging import read_shop
 from tallymart.quality import suite
+from tallymart.quality.audit import STORED_STATE_CHECK, audit_report
 from tallymart.quality.contracts import NullViolation, SchemaMismatch
 from tallymart.quality.declared import not_null, run_checks, unique
 from tallymart.quality.freshness import freshness
 from tallymart.session import settings, small_frame
-from tallymart.sinks.tables import Warehouse
+from tallymart.sinks.warehouse import Warehouse
 from tallymart.sources.catalog import SOURCES, read_source
 from tests.support import (
     Stopped,
     bag,
+    files_of,
     run_sql,
     stopping_at_commit,
     tuples,
@@ -134,8 +137,8 @@ def test_only_models_with_fresher_sources_are_rebuilt(spark, tmp_path, shop_dir,
 
     facts = Warehouse(spark, output_dir).table("fct_orders")
     assert "stg_orders" in rebuilt(shop_dir)
-    first_build = facts.folders
-    assert rebuilt(shop_dir) == set() and facts.folders == first_build
+    first_build = files_of(facts)
+    assert rebuilt(shop_dir) == set() and files_of(facts) == first_build
 
     late = (105, 10, "coupon", "completed", 5, MAR_1, LOADED + timedelta(microseconds=1))
     fresher = shop(tmp_path / "fresher", payments=[*PAYMENTS, late])
@@ -224,6 +227,38 @@ def test_a_stopped_publish_keeps_the_old_table(spark, shop_dir, odd_dir, output_
     with stopping_at_commit(monkeypatch, "order_analytics"), pytest.raises(Stopped):
         publish.publish_order_analytics(spark, odd_dir, output_dir)
     assert bag(Warehouse(spark, output_dir).table("order_analytics").read()) == before
+    assert Warehouse(spark, output_dir).table("order_analytics_quarantine").read().isEmpty()
+
+
+def test_other_sessions_find_every_model_by_name(spark, shop_dir, odd_dir, output_dir, monkeypatch):
+    project = Project(spark, odd_dir, output_dir, catalog_schema="named")
+    publish_models(project)
+    for name in MODELS:
+        found, built = spark.newSession().table(f"named.{name}"), project.read(name)
+        assert (found.dtypes, bag(found)) == (built.dtypes, bag(built))
+
+    published = bag(project.read("order_analytics"))
+    with stopping_at_commit(monkeypatch, "order_analytics"), pytest.raises(Stopped):
+        publish_models(Project(spark, shop_dir, output_dir, catalog_schema="named"))
+    assert bag(spark.newSession().table("named.order_analytics")) == published
+
+
+def test_a_spoilt_published_table_fails_its_checks(spark, tmp_path, output_dir):
+    def failed(results):
+        return dict(tuples(results.where("status = 'fail'").select("column_name", "failures")))
+
+    sound, warehouse = shop(tmp_path, ORDERS[:3], PAYMENTS[:3]), Warehouse(spark, output_dir)
+    published = publish.publish_order_analytics(spark, sound, output_dir)
+    assert failed(audit_report(published, warehouse)) == {}
+    spoilt = published.withColumns({"amount": -F.col("amount"), "state": F.upper("state")})
+    table = report_table(warehouse).replace(spoilt)
+
+    found = {"amount": 2, "state": 3}
+    assert failed(suite.dq_suite(spark, sound, output_dir)) == {"surr_col": 1}
+    assert failed(suite.dq_suite(spark, sound, output_dir, stored=True)) == {"surr_col": 1} | found
+    assert failed(audit_report(table.read(), warehouse)) == found
+    states = STORED_STATE_CHECK.failure_table(warehouse).read()
+    assert bag(states) == bag([("COMPLETED", 2), ("RETURNED", 1), ("PLACED", 1)])
 
 
 @pytest.mark.parametrize(

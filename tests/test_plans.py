@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallymart import defaults
 from tallymart.analytics.charges import duplicate_charges, failed_payment_recovery
 from tallymart.analytics.customers import customer_cohort_retention
 from tallymart.analytics.daily import active_customers_rolling, daily_orders, orders_by_state_daily
@@ -15,13 +16,13 @@ from tallymart.claims.statistics import claim_provider_stats
 from tallymart.identity.addresses import address_near_duplicates, address_steps, order_address_as_of
 from tallymart.incremental.facts import fct_orders_build_diff
 from tallymart.incremental.history import versions
-from tallymart.incremental.progress import next_increment
+from tallymart.incremental.merge import Change
+from tallymart.incremental.progress import Intake
 from tallymart.operators.joins import lookup, skew_join
-from tallymart.operators.prefilter import prefilter
 from tallymart.operators.sizes import input_bytes
 from tallymart.plans.build import dim_customers, order_analytics
 from tallymart.plans.marts import report_rows
-from tallymart.plans.staging import current_payments, read_payments, read_shop, stage_orders
+from tallymart.plans.staging import current_payments, read_shop, stage_orders
 from tallymart.session import settings, small_frame
 from tallymart.sources.catalog import read_source
 
@@ -80,15 +81,16 @@ def test_summed_reports_read_only_the_columns_they_use(spark, sample_dir, plan_o
 
 def test_an_increment_is_taken_from_its_source_only_once(spark, sample_dir, as_if_large, warehouse):
     orders = read_source(spark, sample_dir, "raw_orders")
-    table = warehouse.table("t").replace(orders.limit(0))
-    increment, _ = next_increment(table, orders, "_etl_loaded_at")
-    assert set(increment.new.inputFiles()).isdisjoint(orders.inputFiles())
+    intake = Intake(warehouse, "job", ["raw_orders"])
+    list(intake.batches(sample_dir, until=defaults.FIRST_BUILD_CUTOFF))
+    [increment] = intake.batches(sample_dir)
+    assert set(increment.rows["raw_orders"].inputFiles()).isdisjoint(orders.inputFiles())
 
 
-def test_the_keys_of_an_increment_reach_the_scan_as_ranges(spark, sample_dir, as_if_large, plan_of):
-    changed = small_frame(spark, [(20_000_500,)], "order_id bigint")
-    [payments] = prefilter(changed, read_payments(spark, sample_dir))
-    assert "GreaterThanOrEqual(order_id,20000500)" in plan_of(payments)
+def test_unchanged_rows_pass_through_a_merge_without_a_shuffle(spark, sample_dir, plan_of):
+    stored = read_source(spark, sample_dir, "raw_orders")
+    plan = plan_of(Change(stored.limit(1), stored.limit(0)).kept(stored))
+    assert "Broadcast" in plan and not re.findall(r"\bExchange|Sort", plan)
 
 
 def test_current_rows_are_thinned_before_the_shuffle(spark, sample_dir, plan_of):

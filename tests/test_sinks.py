@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tallymart.folders import Folder
 from tallymart.operators.hot_keys import SLICE_ROWS_SETTING
 from tallymart.scratch import checkpoint_dir, materialize, short_lived_results
 from tallymart.session import (
@@ -18,9 +19,10 @@ from tallymart.session import (
     side_session,
     small_frame,
 )
-from tallymart.sinks.exports import export_csv, export_text, read_csv
-from tallymart.sinks.tables import PERIOD_SETTING, Table
-from tests.support import bag, failing, tuples
+from tallymart.sinks.exports import current_delivery, export_csv, export_text, read_csv
+from tallymart.sinks.tables import Table
+from tallymart.sinks.warehouse import PERIOD_SETTING, Warehouse, compact, rewrite
+from tests.support import Stopped, bag, failing, files_of, partitions_with, tuples
 
 JANUARY, FEBRUARY = date(2024, 1, 9), date(2024, 2, 9)
 
@@ -36,8 +38,8 @@ def test_a_missing_table_cannot_be_read(warehouse):
 
 
 def test_writes_and_progress_are_seen_by_a_later_run(spark, warehouse):
-    table = warehouse.table("t").replace(dated(spark, (0, None)), source="a")
-    table.replace(dated(spark, (1, JANUARY)))
+    table = warehouse.table("t").replace(dated(spark, (0, None)), superseded=True)
+    table.replace(dated(spark, (1, JANUARY)), source="a")
     for step in range(2, 6):
         table.append(dated(spark, (step, None)), step=step)
     reopened = warehouse.table("t")
@@ -51,7 +53,7 @@ def test_a_failed_write_changes_nothing_and_leaves_no_files(spark, warehouse, wr
     with pytest.raises(SPARK_ERRORS):
         write(table, failing(table.read()), step=2)
     assert (tuples(table.read()), table.progress) == ([(1, JANUARY)], {"step": 1})
-    assert len(list(Path(table.path, "data").iterdir())) == 1
+    assert [entry.name for entry in Path(table.path).iterdir()] == ["version=1"]
 
 
 def test_a_reader_is_not_disturbed_by_a_replacement(spark, warehouse):
@@ -70,11 +72,11 @@ def test_rows_of_another_schema_cannot_be_appended(spark, warehouse):
 def test_an_update_rewrites_only_its_partitions(spark, warehouse):
     table = warehouse.dated_table("t", "day")
     table.replace(dated(spark, (1, JANUARY), (2, FEBRUARY), (3, None)))
-    before = set(table.folders)
+    before = files_of(table)
     touched = table.partitions_of(dated(spark, (0, FEBRUARY), (0, None)))
-    table.update(touched, lambda stored: stored.withColumn("id", -F.col("id")))
+    table.update(touched, lambda stored: stored.withColumn("id", -F.col("id")), dated(spark))
     assert bag(table.read()) == bag([(1, JANUARY), (-2, FEBRUARY), (-3, None)])
-    assert [Path(kept).name for kept in before & set(table.folders)] == ["month_of_day=2024-01-01"]
+    assert partitions_with(before & files_of(table)) == {"month_of_day=2024-01-01"}
 
 
 def test_an_update_also_reaches_rows_that_were_partitioned_otherwise(spark, warehouse):
@@ -83,20 +85,65 @@ def test_an_update_also_reaches_rows_that_were_partitioned_otherwise(spark, ware
     warehouse.dated_table("t", "day").append(rows)
     with settings(spark, {PERIOD_SETTING: "day"}):
         table = warehouse.dated_table("t", "day").append(rows)
-    table.update({str(FEBRUARY)}, lambda stored: stored.where(F.col("day") != FEBRUARY))
+    touched = table.partitions_of(dated(spark, (0, FEBRUARY)))
+    table.update(touched, lambda stored: stored.where(F.col("day") != FEBRUARY), dated(spark))
     assert bag(table.read()) == {(1, JANUARY): 3}
 
 
-def test_compaction_merges_only_what_is_new_since_the_last(spark, warehouse):
-    table = warehouse.table("t")
+def test_compaction_merges_only_the_partitions_with_many_files(spark, warehouse):
+    table = warehouse.dated_table("t", "day").replace(dated(spark, (9, JANUARY)))
+    january = files_of(table)
     for step in range(3):
         table.append(dated(spark, (step, None)), step=step)
-    [first] = table.compact().folders
-    for step in range(3, 5):
-        table.append(dated(spark, (step, None)), step=step)
-    kept, _ = table.compact().folders
-    assert (kept, table.progress, len(table.read().inputFiles())) == (first, {"step": 4}, 2)
-    assert bag(table.read()) == bag([(step, None) for step in range(5)])
+    assert len(files_of(compact(table)) - january) == 1 and january < files_of(table)
+    assert bag(table.read()) == bag([(9, JANUARY), (0, None), (1, None), (2, None)])
+    assert table.progress == {"step": 2}
+
+
+def test_plain_spark_reads_exactly_the_current_rows_by_path_and_by_name(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path / "it's here"), "plain").dated_table("t", "day")
+    table.replace(dated(spark, (0, None))).replace(dated(spark, (1, JANUARY), (2, FEBRUARY)))
+    rewrite(table, dated(spark, (3, FEBRUARY)), table.partitions_of(dated(spark, (0, FEBRUARY))))
+    table.append(dated(spark, (4, None)))
+    reader, expected = spark.newSession(), bag([(1, JANUARY), (3, FEBRUARY), (4, None)])
+    assert bag(reader.table("plain.t")) == expected
+    assert bag(reader.read.parquet(table.location).drop("month_of_day")) == expected
+
+    table.replace(dated(spark, (5, None)).withColumn("more", F.lit(1)))
+    assert tuples(spark.newSession().table("plain.t")) == [(5, None, 1)]
+
+
+def test_a_catalog_name_that_others_use_is_left_to_them(spark, tmp_path):
+    spark.range(3).write.saveAsTable("default.theirs", path=str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError, match="not published by"):
+        Warehouse(spark, str(tmp_path / "ours"), "default").table("theirs").replace(spark.range(1))
+    assert spark.table("default.theirs").count() == 3
+
+
+@pytest.mark.parametrize("moves", range(1, 5))
+def test_an_update_stopped_among_its_moves_is_finished(spark, warehouse, monkeypatch, moves):
+    def move_or_stop(folder, *names, done=[], move=Folder.move):
+        if len(done) == moves:
+            raise Stopped()
+        done.append(move(folder, *names))
+
+    warehouse.table("t").replace(dated(spark, (1, JANUARY)), step=1)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "move", move_or_stop)
+        rewrite(warehouse.table("t"), dated(spark, (2, None)), step=2)
+    table = warehouse.table("t")
+    assert (tuples(table.read()), table.progress) == ([(2, None)], {"step": 2})
+
+
+def test_a_run_removes_the_superseded_files_that_it_wrote_and_no_others(spark, warehouse):
+    def names_on_disk():
+        return {file.name for file in Path(warehouse.path("t")).rglob("*.parquet")}
+
+    warehouse.table("t").replace(dated(spark, (0, None)))
+    of_earlier_run, table = names_on_disk(), warehouse.table("t")
+    for step in range(1, 4):
+        rewrite(table, dated(spark, (step, None)))
+    assert names_on_disk() == of_earlier_run | {Path(file).name for file in files_of(table)}
 
 
 @pytest.mark.parametrize("flags", [[True, False, None], [True], [False], []])
@@ -124,7 +171,9 @@ def test_a_failed_delivery_leaves_the_previous_one(spark, tmp_path):
     folder = export_text(records, str(tmp_path))
     with pytest.raises(SPARK_ERRORS):
         export_text(failing(records), str(tmp_path))
+    assert current_delivery(spark, str(tmp_path)) == folder
     assert tuples(spark.read.text(folder)) == [("first",)]
+    assert export_text(records, str(tmp_path)) == current_delivery(spark, str(tmp_path)) != folder
 
 
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,8 @@ from tallymart import defaults
 from tallymart.claims.sql import PROVIDER_TOTALS_SQL
 from tallymart.plans.sql import ORDER_FACTS_SQL, STAGED_PAYMENTS_SQL
 from tallymart.session import settings, shuffle_partitions
-from tallymart.sources.catalog import read_source
+from tallymart.sinks.warehouse import RANGE_SETTING, Warehouse
+from tallymart.sources.catalog import BATCH_BYTES_SETTING, read_source
 from tallymart.sources.sql import CURRENT_PAYMENTS_SQL
 from tallymart.streaming import sql
 from tallymart.streaming.monitors import LoadSessions, PaymentChecks
@@ -20,16 +22,27 @@ from tallymart.streaming.payments import CurrentPayments, FirstDeliveries, Stage
 from tallymart.streaming.provider_totals import ProviderTotals
 from tallymart.streaming.replay import replay
 from tests.odd_tables import odd_tables
-from tests.support import Stopped, assert_matches_sql, bag, stopping_at_commit, tuples, write_file
+from tests.support import (
+    Stopped,
+    add_files,
+    assert_matches_sql,
+    bag,
+    files_of,
+    stopping_at_commit,
+    tuples,
+    unreadable,
+    write_file,
+    write_sources,
+)
 
 # Each job with its expected result, and the endings of the tables that it writes in a batch.
 JOBS = {
     StagedPayments: (STAGED_PAYMENTS_SQL, [""]),
     FirstDeliveries: (sql.DISTINCT_PAYMENTS_SQL, [""]),
     CurrentPayments: (CURRENT_PAYMENTS_SQL, [""]),
-    DailyOrderCounts: (sql.DAILY_STATE_COUNTS_SQL, ["_seen", ""]),
-    LiveOrderFacts: (ORDER_FACTS_SQL, ["_raw_payment", ""]),
-    UnpaidOrders: (sql.UNPAID_ORDERS_SQL, [""]),
+    DailyOrderCounts: (sql.DAILY_STATE_COUNTS_SQL, ["", "_seen"]),
+    LiveOrderFacts: (ORDER_FACTS_SQL, ["", "_payments"]),
+    UnpaidOrders: (sql.UNPAID_ORDERS_SQL, ["", "_charge_days"]),
     ProviderTotals: (PROVIDER_TOTALS_SQL, [""]),
     PaymentChecks: (sql.PAYMENT_CHECK_WINDOWS_SQL, [""]),
     LoadSessions: (sql.LOAD_SESSIONS_SQL, [""]),
@@ -87,7 +100,7 @@ def test_a_replay_seeds_a_table_that_then_follows_an_inbox(spark, odd_dir, wareh
     history = bag(replay(StagedPayments(warehouse), odd_dir))
     job = StagedPayments(warehouse)
     assert bag(replay(job, odd_dir)) == history
-    query = job.start(deliver(tmp_path, 0, raw_payment=[(-1, *[None] * 6)]), every="1 second")
+    query = job.follow(deliver(tmp_path, 0, raw_payment=[(-1, *[None] * 6)]), every="1 second")
     query.processAllAvailable()
     query.stop()
     assert bag(job.result()) == history + bag([(-1, *[None] * 5, 0)])
@@ -95,8 +108,7 @@ def test_a_replay_seeds_a_table_that_then_follows_an_inbox(spark, odd_dir, wareh
 
 def test_a_monitor_keeps_little_state_and_leaves_the_session_as_it_was(spark, warehouse, tmp_path):
     payments = [(n, 1, "coupon", "pending", 5, None, datetime(2024, 1, 1, n)) for n in range(24)]
-    query = PaymentChecks(warehouse).start(deliver(tmp_path, 0, raw_payment=payments))
-    query.awaitTermination()
+    query = PaymentChecks(warehouse).catch_up(deliver(tmp_path, 0, raw_payment=payments))
     [state] = query.lastProgress.stateOperators
     assert (state.numRowsTotal, state.numShufflePartitions, shuffle_partitions(spark)) == (4, 2, 8)
 
@@ -105,7 +117,7 @@ def test_a_backlog_is_taken_in_bounded_batches(spark, warehouse, tmp_path):
     for number in range(3):
         inbox = deliver(tmp_path, number, raw_payment=[(number, 1, "", "", 5, None, None)])
     job = StagedPayments(warehouse)
-    with settings(spark, {"spark.tallymart.streamBatchBytes": "1"}):
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
         job.catch_up(inbox)
     assert (job.result().count(), job.table.progress["batch_id"]) == (3, 2)
 
@@ -148,3 +160,65 @@ def test_a_closed_day_never_changes_and_its_late_rows_are_kept(warehouse, tmp_pa
             (None, "undated", 0, 0, 1),
         ]
     )
+
+
+@pytest.mark.parametrize("batch_bytes", ["1", str(2**40)])
+def test_closed_days_and_late_rows_do_not_depend_on_the_batches(spark, tmp_path, batch_bytes):
+    first, tenth = date(2024, 1, 1), date(2024, 1, 10)
+    # The third row is loaded after its day's grace. The fourth is loaded in time, but lies behind.
+    loads = [(first, 1), (tenth, 10), (first, 11), (first, 2)]
+    for number, (day, loaded) in enumerate(loads):
+        order = (number, 1, day, "placed", datetime(2024, 1, loaded))
+        inbox = deliver(tmp_path / "inbox", number, raw_orders=[order])
+    deliver(tmp_path / "inbox", 4, raw_orders=[(4, 1, None, "placed", datetime(2024, 6, 1))])
+    job = DailyClose(Warehouse(spark, str(tmp_path)), present=datetime(2024, 1, 12))
+    with settings(spark, {BATCH_BYTES_SETTING: batch_bytes}):
+        job.catch_up(inbox)
+    expected = [(first, "closed", 2, 2, 1), (tenth, "open", 1, 1, 0), (None, "undated", 0, 0, 1)]
+    assert bag(job.result()) == bag(expected)
+
+
+def test_a_later_replay_takes_in_what_the_source_has_gained(warehouse, tmp_path):
+    def replayed():
+        return sorted(n for n, *_ in tuples(replay(StagedPayments(warehouse), str(tmp_path))))
+
+    one, two, three = ((n, *[None] * 6) for n in (1, 2, 3))
+    write_sources(tmp_path, raw_payment=[one])
+    assert replayed() == [1]
+    add_files(tmp_path, "more", raw_payment=[two, one])
+    assert replayed() == [1, 1, 2]
+    write_sources(tmp_path, raw_payment=[three, one])
+    assert replayed() == [1, 1, 2, 3]
+
+
+@pytest.mark.parametrize(
+    "kind", [FirstDeliveries, CurrentPayments, DailyOrderCounts, UnpaidOrders, ProviderTotals]
+)
+def test_a_batch_of_one_key_leaves_other_keys_unread(spark, odd_dir, warehouse, tmp_path, kind):
+    def rows(ids, loaded):
+        day = date(2024, 1, 1)
+        return {
+            "raw_orders": [(n, 1, day, "placed", loaded) for n in ids],
+            "raw_payment": [(n, n, "", "completed", n % 2, day, loaded) for n in ids],
+            "claims": [(n, 1, n, None, loaded) for n in ids],
+        }
+
+    with settings(spark, {RANGE_SETTING: "10"}):
+        job = kind(warehouse, *[read_source(spark, odd_dir, name) for name in kind.static_sources])
+    job.catch_up(deliver(tmp_path, 0, **rows(range(40), datetime(2024, 1, 1))))
+    # The daily counts are as few as the calendar's days, and are not partitioned.
+    growing = job.tables[1:] if kind is DailyOrderCounts else job.tables
+    others = {file for file in files_of(*growing) if "id=2/" not in file}
+    with unreadable(others):
+        job.catch_up(deliver(tmp_path, 1, **rows([25], datetime(2024, 1, 2))))
+    assert others and others <= files_of(*growing)
+
+
+def test_a_long_stream_keeps_few_files_and_no_superseded_ones(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymart.streaming.job.BATCHES_PER_COMPACTION", 3)
+    job, day = LiveOrderFacts(warehouse), date(2024, 1, 1)
+    for n in range(4):
+        order, payment = (n, 1, day, "placed", None), (n, n - 1, "coupon", "", 5, day, None)
+        job.catch_up(deliver(tmp_path, n, raw_orders=[order], raw_payment=[payment]))
+    on_disk = [len(list(Path(table.path).rglob("*.parquet"))) for table in job.tables]
+    assert (job.result().count(), on_disk) == (4, [2, 1, 1])
