@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.functions.addresses import place_key, standardize_address, without_postcode
 from tallymart.functions.keys import surrogate_key
 from tallymart.identity.addresses import find_typos, link_by_value, residences
 from tallymart.operators.components import connected_components
@@ -89,6 +90,48 @@ def customer_entity_resolution(
     return resolve_customers(customers, addresses, min_probability)
 
 
+def match_app_accounts(
+    app_accounts: DataFrame,
+    raw_customers: DataFrame,
+    addresses: DataFrame,
+    min_probability: float = MIN_PROBABILITY,
+) -> DataFrame:
+    """One row per app account id, with the shop customer who opened it, if it is one.
+
+    ``entity_id`` is the smallest id of the person in either system, so their app accounts share it.
+    ``customer_id`` is their smallest id in the shop, and null for someone who is new. People retype
+    an address with other punctuation and often without its postcode, so neither is compared.
+    """
+    typed = app_accounts.select(F.col("id").alias("customer_id"), "address")
+    everywhere = addresses.select(*typed.columns).union(typed)
+    street = without_postcode(standardize_address("address"))
+    places = everywhere.withColumn("address", place_key(street))
+    people = resolve_customers(
+        raw_customers.union(app_accounts.select(*raw_customers.columns)),
+        places.withColumn("id", F.xxhash64("address")),
+        min_probability,
+    )
+    accounts = people.select("customer_id", "entity_id", "match_probability")
+    accounts = materialize(accounts.distinct())
+
+    def accounts_in(system: DataFrame) -> DataFrame:
+        ids = system.select(F.col("id").alias("customer_id")).distinct()
+        return accounts.join(ids, "customer_id", "left_semi")
+
+    shop_ids = accounts_in(raw_customers).groupBy("entity_id").agg(F.min("customer_id"))
+    opened = accounts_in(app_accounts).withColumnRenamed("customer_id", "account_id")
+    matched = lookup(opened, shop_ids.toDF("entity_id", "customer_id"), "entity_id", probe=accounts)
+    return matched.select("account_id", "entity_id", "customer_id", "match_probability")
+
+
+def app_account_matches(
+    spark: SparkSession, source_dir: str, min_probability: float = MIN_PROBABILITY
+) -> DataFrame:
+    """Find the app accounts that belong to known customers, or to one and the same person."""
+    names = ("app_accounts", "raw_customers", "addresses")
+    return match_app_accounts(*[read_source(spark, source_dir, n) for n in names], min_probability)
+
+
 def _names(raw_customers: DataFrame) -> DataFrame:
     """Each account's fullest name, reduced to its lower-case letters."""
     first, last = F.col("first"), F.col("last")

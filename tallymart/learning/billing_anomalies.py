@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallymart.claims.providers import with_specialty
 from tallymart.functions.dates import day_of
 from tallymart.operators.joins import lookup
-from tallymart.operators.rows import latest_rows, with_values
+from tallymart.operators.rows import latest_rows, union_all, values_of, with_values
 from tallymart.scratch import materialize
 from tallymart.sources.catalog import read_source
 
@@ -30,11 +30,14 @@ _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
 
 def measure_providers(claims: DataFrame, patients: DataFrame) -> DataFrame:
-    """One row per provider id, with its number of current ``claims`` and every signal."""
+    """One row per provider id, with its number of current ``claims`` and every signal.
+
+    A claim without an id cannot be amended, so each distinct such row is a claim.
+    """
     known = patients.select("patient_id", F.lit(True).alias("known")).distinct()
-    current = materialize(
-        with_values(latest_rows(claims, "claim_id", "loaded_at"), "provider_id").drop("claim_id")
-    )
+    nameless = claims.where(F.col("claim_id").isNull()).distinct()
+    current = latest_rows(claims, "claim_id", "loaded_at").union(nameless)
+    current = materialize(with_values(current, "provider_id").drop("claim_id"))
     size, claims_in_group = F.log("claim_amount"), F.col("count")
 
     def share(condition: Column) -> Column:
@@ -73,12 +76,15 @@ def measure_providers(claims: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def score_providers(claims: DataFrame, providers: DataFrame, patients: DataFrame) -> DataFrame:
-    """Score each provider id that has claims, in standard deviations from its specialty's norm.
+    """Score each listed or billing provider id, in standard deviations from its specialty's norm.
 
     The amount, timing and patient mix scores are each the largest deviation among their signals.
     ``anomaly_score`` is their root mean square, and ``main_signal`` names the largest of all.
+    A provider without claims departs from nothing: its scores are 0, and it has no main signal.
     """
     signals = materialize(measure_providers(claims, patients))
+    listed = values_of(providers, "provider_id").distinct()
+    idle = listed.join(signals, "provider_id", "left_anti").withColumn("claims", F.lit(0))
     profiles = with_specialty(signals, providers)
     provider = ["provider_id", "specialty", "claims"]
     names = [name for family in SIGNALS.values() for name in family]
@@ -94,7 +100,6 @@ def score_providers(claims: DataFrame, providers: DataFrame, patients: DataFrame
             ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_SIGMAS).alias("scatter"),
             F.avg(value).alias("mean"),
             F.percentile_approx("spread", 0.5).alias("usual_spread"),
-            F.percentile_approx(n, 0.5).alias("usual_claims"),
         )
     )
     # A rare event is given at least the variance of one occurrence, so one claim is no anomaly.
@@ -108,7 +113,7 @@ def score_providers(claims: DataFrame, providers: DataFrame, patients: DataFrame
         for score, family in SIGNALS.items()
     }
     mean_square = sum(figure**2 for figure in families.values()) / len(families)
-    return (
+    scores = (
         lookup(readings, norms, ["specialty", "signal"])
         .groupBy(*provider)
         .agg(
@@ -117,6 +122,8 @@ def score_providers(claims: DataFrame, providers: DataFrame, patients: DataFrame
             F.max_by("signal", F.struct(deviation, "signal")).alias("main_signal"),
         )
     )
+    everyone = union_all([scores, with_specialty(idle, providers)])
+    return everyone.fillna(0.0, [*SIGNALS, "anomaly_score"])
 
 
 def claim_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,3 +131,10 @@ def claim_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_providers(
         *[read_source(spark, source_dir, name) for name in ("claims", "providers", "patients")]
     )
+
+
+def portal_claim_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score the providers who bill through the portal against their peers there."""
+    names = ("portal_claims", "providers", "patients")
+    scores = score_providers(*[read_source(spark, source_dir, name) for name in names])
+    return scores.where(F.col("claims") > 0)
