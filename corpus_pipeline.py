@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.llm import bpe, jaccard, mixing, queries, secrets
+from tallymart.llm import jaccard, mixing, queries, secrets
+from tallymart.llm.byte_level import Vocabulary
 from tallymart.scratch import materialize
 
 
@@ -52,7 +53,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is empty, and has no tokens.
     """
-    return queries.round_trip(docs, bpe.Vocabulary.load())
+    return queries.round_trip(docs, Vocabulary.load(), with_ids=True)
 
 
 STAGES = [

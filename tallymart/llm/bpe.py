@@ -9,65 +9,22 @@ trie and hands these states down the branches, so a prefix that many words share
 
 from __future__ import annotations
 
-import json
-import os
 import sys
-import unicodedata
-from array import array
-from collections.abc import Collection, Iterable, Iterator
-from dataclasses import dataclass
-from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
-from tokenizers.pre_tokenizers import ByteLevel
 
-from tallymart.llm.tasks import lists, row_function
-
-DEFAULT_FILE = "byte_bpe_50k.json"
-
-# How a byte-level tokenizer cuts text into words, given its classes of letters and numbers.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
+from tallymart.llm.byte_level import END_OF_TEXT, Vocabulary
+from tallymart.llm.tasks import BATCH_BYTES, CHUNK_BYTES, chunks, lists, row_function, utf8
+from tallymart.llm.words import ranges
 
 # A task forgets what it has worked out once it remembers this many words, or pairs of tokens.
-_REMEMBERED = 400_000
-
-# A node of the trie: the prefix that it stands for, and its children by their next byte.
-_Node = tuple[bytes, dict]
-
+_REMEMBERED = 500_000
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The bytes of each token id, the merges in order as (left, right, merged) ids, and the ids of
-    the special tokens. ``unclassified`` holds letters and numbers too new for the tokenizer."""
-
-    tokens: list[bytes]
-    merges: list[tuple[int, int, int]]
-    special: dict[str, int]
-    unclassified: str = ""
-
-    @classmethod
-    def load(cls, path: str | None = None) -> Vocabulary:
-        """Read a byte-level BPE file of the tokenizers library; by default from $TOKENIZER_DIR."""
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-        described = json.loads(Path(path).read_text(encoding="utf-8"))
-        if not _is_plain_byte_level(described):
-            raise ValueError(f"{path} does not describe a plain byte-level BPE tokenizer.")
-        ids, added = described["model"]["vocab"], described["added_tokens"]
-        special = {token["content"]: token["id"] for token in added}
-        to_bytes = _byte_alphabet()
-        tokens = [b""] * (max([*ids.values(), *special.values()]) + 1)
-        for token, number in (ids | special).items():
-            if token in special:
-                tokens[number] = token.encode()
-            else:
-                tokens[number] = token.translate(to_bytes).encode("latin-1")
-        pairs = [m.split(" ") if isinstance(m, str) else m for m in described["model"]["merges"]]
-        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        return cls(tokens, merges, special, _unclassified_characters())
+_CHUNK_IDS = 256 * 1024
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -76,16 +33,9 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     The ids equal those of the tokenizers library: a special token's string becomes its id, and
     nothing is added, cut off or padded. A row's result depends on no other row or column.
     """
-    encoders = []
-
-    def compute(texts: pa.Array) -> dict:
-        if not encoders:
-            encoders.append(TrieEncoder(vocabulary))
-        packed = encoders[0].encode_texts(texts.fill_null("").to_pylist())
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return {"ids": lists(ids, np.array([len(text) // ids.itemsize for text in packed]))}
-
-    return row_function(compute, "ids array<int>")(text)["ids"]
+    codec = Codec(vocabulary)
+    encoded = row_function(lambda rows: {"ids": codec.encode(rows)}, "ids array<int>", BATCH_BYTES)
+    return encoded(text)["ids"]
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -93,24 +43,78 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Null gives null. Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
+    codec = Codec(vocabulary)
+    return row_function(lambda rows: {"text": codec.decode(rows)}, "text string")(ids)["text"]
 
-    def compute(rows: pa.ListArray) -> dict:
-        flat = rows.flatten().fill_null(-1).to_numpy()
-        known = np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens) - 1)
-        pieces = lists(tokens.take(known), rows.value_lengths().fill_null(0).to_numpy())
+
+class Codec:
+    """What ``encode`` and ``decode`` do to each chunk, for a task that needs both in one worker."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary, self._encoder = vocabulary, None
+        self._tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text."""
+        self._encoder = self._encoder or TrieEncoder(self._vocabulary)
+        return self._encoder.encode_texts(texts)
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        return pa.concat_arrays([self._decode(rows[chunk]) for chunk in chunks(rows, _CHUNK_IDS)])
+
+    def _decode(self, rows: pa.ListArray) -> pa.Array:
+        ids, skipped = rows.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
+        tokens = self._tokens.take(np.where((ids >= 0) & (ids < skipped), ids, skipped))
+        pieces = lists(tokens, rows.value_lengths().fill_null(0).to_numpy())
         joined = pc.binary_join(pieces, pa.scalar(b"", tokens.type)).to_pylist()
         texts = pa.array([data.decode(errors="replace") for data in joined], pa.string())
-        return {"text": pc.if_else(rows.is_valid(), texts, None)}
+        return pc.if_else(rows.is_valid(), texts, None)
 
-    return row_function(compute, "text string")(ids)["text"]
+
+class Trie(NamedTuple):
+    """A trie of distinct words, as its branches in depth-first order.
+
+    Words are inserted in sorted order, so each adds one branch to the path of the word before it.
+    Branch ``i`` leaves that path at ``depths[i]``, spells ``labels[i]``, and ends the word whose
+    number is ``words[i]``.
+    """
+
+    depths: list[int]
+    labels: list[bytes]
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array) -> Trie:
+        """Insert distinct, non-empty ``words``."""
+        order = pc.sort_indices(words).to_numpy()
+        data, offsets = utf8(words.take(order), END_OF_TEXT)
+        depths, on_path = np.zeros(len(order), np.int64), np.arange(1, len(order))
+        while len(on_path):
+            new, old = offsets[on_path] + depths[on_path], offsets[on_path - 1] + depths[on_path]
+            on_path = on_path[data[new] == data[old]]
+            depths[on_path] += 1
+        spelt, bounds = data.tobytes(), zip((offsets[:-1] + depths).tolist(), offsets[1:].tolist())
+        return cls(depths.tolist(), [spelt[start : end - 1] for start, end in bounds], order)
+
+
+class _Tail(NamedTuple):
+    """The longest end of a prefix that begins some token.
+
+    ``endings`` has the tokens that end there, longest first, each with its length and with what is
+    known about the tokens it can follow. ``after`` has the tails that further bytes lead to.
+    """
+
+    endings: list[tuple[int, int, dict[int, bool]]]
+    after: dict[int, _Tail]
+    spelt: bytes
 
 
 class TrieEncoder:
-    """Encodes texts within one task. Encodings are packed as native 32-bit integers."""
+    """Encodes texts within one task, and remembers a bounded number of their words."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._lengths = [len(token) for token in vocabulary.tokens]
+        self._vocabulary, self._lengths = vocabulary, [len(token) for token in vocabulary.tokens]
         self._ranks = {(left, right): n for n, (left, right, _) in enumerate(vocabulary.merges)}
         # Per token that an encoding can hold: the rank of its merge, and its two parts.
         self._origins = {
@@ -122,60 +126,73 @@ class TrieEncoder:
             if left in self._origins and right in self._origins and self._stay(left, right, rank):
                 self._origins[merged] = rank, left, right
         self._ids = {vocabulary.tokens[number]: number for number in self._origins}
-        self._beginnings = {t[:end] for t in self._ids for end in range(1, len(t) + 1)}
-        self._splitter = _Splitter(vocabulary)
-        self._special = {text: array("i", [n]).tobytes() for text, n in vocabulary.special.items()}
-        self._words, self._steps, self._pairs = dict(self._special), {}, {}
-
-    def encode_texts(self, texts: Iterable[str]) -> list[bytes]:
-        """The encoding of each text."""
-        if max(len(self._words), len(self._steps), len(self._pairs)) > _REMEMBERED:
-            self._words, self._steps, self._pairs = dict(self._special), {}, {}
-        split = [self._splitter.words(text) for text in texts]
-        new = {word.encode(): word for word in set().union(*split) if word not in self._words}
-        self._words.update((new[word], ids) for word, ids in self.encode_words(new))
-        return [b"".join(map(self._words.__getitem__, words)) for words in split]
-
-    def encode_words(self, words: Collection[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Each of the distinct ``words`` with its encoding, in depth-first order of their trie."""
-        # By depth along the current branch: the last token, and the longest tail that begins one.
-        last, tails = [-1], [b""]
-        pending = [(0, child) for child in _trie(words).values()]
-        while pending:
-            depth, (prefix, children) = pending.pop()
+        self._beginnings = {token[:end] for token in self._ids for end in range(len(token) + 1)}
+        self._forget()
+
+    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text. Only words that are new to the task enter the trie."""
+        if max(len(self._known), self._pairs_tried) > _REMEMBERED:
+            self._forget()
+        split = [self._vocabulary.words(texts[chunk]) for chunk in chunks(texts, CHUNK_BYTES)]
+        numbered = pa.concat_arrays([self._known, *split]).dictionary_encode()
+        words, new = numbered.indices[len(self._known) :], numbered.dictionary[len(self._known) :]
+        self._known = numbered.dictionary
+        self._encodings = pa.concat_arrays([self._encodings, self.encode_trie(Trie.of(new))])
+        encoded = self._encodings.take(words)
+        text_ends = encoded.offsets.to_numpy()[np.flatnonzero(words.to_numpy() == 0)]
+        return lists(encoded.values, np.diff(text_ends, prepend=0))
+
+    def encode_trie(self, trie: Trie) -> pa.ListArray:
+        """The token ids of each word, from one step per node."""
+        # By depth along the current path: the last token of the prefix's encoding, and its tail.
+        last, tails, lengths = [-1], [self._tail(b"")], self._lengths
+        backwards, ends = [], [0]
+        for depth, label in zip(trie.depths, trie.labels):
             del last[depth + 1 :], tails[depth + 1 :]
-            for end in range(depth, len(prefix)):
-                extended = tails[-1] + prefix[end : end + 1]
-                tail, endings = self._steps.get(extended) or self._step(extended)
+            tail = tails[-1]
+            for byte in label:
+                tail = tail.after.get(byte) or self._tail_after(tail, byte)
+                for token, length, follows in tail.endings:
+                    fits = follows.get(last[-length])
+                    if fits or fits is None and self._can_follow(last[-length], token):
+                        break
+                else:
+                    raise ValueError("The merges are not in the order in which their parts arise.")
+                last.append(token)
                 tails.append(tail)
-                last.append(self._last_token(endings, last))
-            if prefix in words:
-                yield prefix, self._read_back(last)
-            pending.extend((len(prefix), child) for child in children.values())
-
-    def _step(self, extended: bytes) -> tuple[bytes, list[int]]:
-        """The longest tail that begins a token, and the tokens that end here, longest first."""
-        tails = [extended[start:] for start in range(len(extended))]
-        longest = next(tail for tail in tails if tail in self._beginnings)
-        self._steps[extended] = longest, [self._ids[tail] for tail in tails if tail in self._ids]
-        return self._steps[extended]
-
-    def _last_token(self, endings: list[int], last: list[int]) -> int:
-        for token in endings:
-            pair = last[-self._lengths[token]], token
-            if (fits := self._pairs.get(pair)) is None:
-                fits = self._pairs[pair] = pair[0] < 0 or self._stay(*pair)
-            if fits:
-                return token
-        raise ValueError("The merges are not in the order in which their parts are made.")
-
-    def _read_back(self, last: list[int]) -> bytes:
-        ids, end = array("i"), len(last) - 1
-        while end:
-            ids.append(last[end])
-            end -= self._lengths[last[end]]
-        ids.reverse()
-        return ids.tobytes()
+            depth += len(label)
+            while depth:
+                backwards.append(last[depth])
+                depth -= lengths[last[depth]]
+            ends.append(len(backwards))
+
+        branches, ends = np.argsort(trie.words), np.array(ends)
+        counts = np.diff(ends)[branches]
+        _, places = ranges(len(backwards) - ends[branches + 1], counts)
+        return lists(np.array(backwards, np.int32)[::-1][places], counts)
+
+    def _forget(self) -> None:
+        special = self._vocabulary.special
+        self._known = pa.array([END_OF_TEXT, *map(str.encode, special)], pa.large_binary())
+        self._encodings = pa.array([[], *[[n] for n in special.values()]], pa.list_(pa.int32()))
+        self._tails, self._follows, self._pairs_tried = {}, {}, 0
+
+    def _tail(self, text: bytes) -> _Tail:
+        ends = [text[start:] for start in range(len(text) + 1) if text[start:] in self._beginnings]
+        if ends[0] not in self._tails:
+            tokens = [self._ids[end] for end in ends if end in self._ids]
+            endings = [(t, self._lengths[t], self._follows.setdefault(t, {})) for t in tokens]
+            self._tails[ends[0]] = _Tail(endings, {}, ends[0])
+        return self._tails[ends[0]]
+
+    def _tail_after(self, tail: _Tail, byte: int) -> _Tail:
+        tail.after[byte] = self._tail(tail.spelt + bytes([byte]))
+        return tail.after[byte]
+
+    def _can_follow(self, before: int, token: int) -> bool:
+        self._pairs_tried += 1
+        fits = self._follows[token][before] = before < 0 or self._stay(before, token)
+        return fits
 
     def _stay(self, left: int, right: int, until: int = sys.maxsize) -> bool:
         """Whether the merges ranked below ``until`` leave these two tokens side by side.
@@ -195,67 +212,3 @@ class TrieEncoder:
             else:
                 return True
         return False
-
-
-class _Splitter:
-    """Cuts a text into special tokens and words."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        special = sorted(vocabulary.special, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, special)) or '(?!)'})")
-        self._usual = regex.compile(_WORD_PATTERN.format(L=r"\p{L}", N=r"\p{N}"))
-        self._unclassified = vocabulary.unclassified
-        self._is_classified = frozenset(vocabulary.unclassified).isdisjoint
-
-    def words(self, text: str) -> list[str]:
-        pattern = self._usual
-        if not text.isascii() and not self._is_classified(text):
-            classes = {name: rf"[\p{{{name}}}--[{self._unclassified}]]" for name in "LN"}
-            pattern = regex.compile(_WORD_PATTERN.format(**classes), regex.V1)
-        words = []
-        for place, piece in enumerate(self._special.split(text)):
-            words += [piece] if place % 2 else pattern.findall(piece)
-        return words
-
-
-def _trie(words: Iterable[bytes]) -> dict[int, _Node]:
-    """The children of the root. Paths without branches are one edge, so long words cost little."""
-    root = {}
-    for word in words:
-        children, depth = root, 0
-        while depth < len(word):
-            prefix, below = node = children.setdefault(word[depth], (word, {}))
-            if not word.startswith(prefix):
-                shared = depth + 1
-                while shared < len(word) and word[shared] == prefix[shared]:
-                    shared += 1
-                prefix, below = children[word[depth]] = word[:shared], {prefix[shared]: node}
-            children, depth = below, len(prefix)
-    return root
-
-
-def _is_plain_byte_level(described: dict) -> bool:
-    model, splitter = described["model"], described["pre_tokenizer"] or {}
-    model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    token_options = ("single_word", "lstrip", "rstrip")
-    return (
-        (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
-        and splitter.get("use_regex", True)
-        and not (described["normalizer"] or splitter["add_prefix_space"])
-        and not any(map(model.get, model_options))
-        and not any(token[name] for token in described["added_tokens"] for name in token_options)
-    )
-
-
-def _byte_alphabet() -> dict[int, int]:
-    """Vocabulary files spell the bytes that do not print as the characters from U+0100 on."""
-    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-    return {0x100 + place: byte for place, byte in enumerate(hidden)}
-
-
-def _unclassified_characters() -> str:
-    """The letters and numbers of ``regex`` that the tokenizers library's older Unicode lacks."""
-    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    recent = [c for c in regex.findall(r"[\p{L}\p{N}]", every) if unicodedata.category(c) == "Cn"]
-    splitter = ByteLevel(add_prefix_space=False)
-    return "".join(c for c in recent if len(splitter.pre_tokenize_str(f"!{c}")) == 1)

@@ -6,20 +6,21 @@ two runs. Call the operator itself for the texts.
 
 from __future__ import annotations
 
-import hashlib
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.llm import bit_sliced, bpe, chat, fingerprints, mixing, secrets
+from tallymart.llm.byte_level import Vocabulary
 from tallymart.llm.corpus import text_or_empty
 from tallymart.llm.de_bruijn import remove_repeated_paths
 from tallymart.llm.jaccard import jaccard_join
 from tallymart.llm.language import LanguageModel, fit_language_model
 from tallymart.llm.neighbours import with_predecessor
 from tallymart.llm.suffix_array import remove_repeated_passages
-from tallymart.llm.tasks import row_function
+from tallymart.llm.tasks import BATCH_BYTES, row_function
 from tallymart.scratch import materialize
 
 # Each source, language and topic is weighed by this power of its tokens, which lifts the rare ones.
@@ -144,23 +145,26 @@ def suffix_array_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document with the ``tokenizer`` file, and report digests of both."""
-    return round_trip(read_table(spark, source_dir), bpe.Vocabulary.load(tokenizer)).drop("ids")
-
-
-def round_trip(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, digests of the ids and their decoded text, and ``ids``."""
-
-    def digests(rows: pa.ListArray) -> dict:
-        packed = (row.values.to_numpy().astype("<u4") for row in rows)
-        return {"digest": [hashlib.sha256(ids).hexdigest() for ids in packed]}
-
-    return docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        row_function(digests, "digest string")("ids")["digest"].alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-        "ids",
-    )
+    return round_trip(read_table(spark, source_dir), Vocabulary.load(tokenizer))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, with_ids: bool = False) -> DataFrame:
+    """Each row's id, token count, digests of its ids and of their text, and perhaps the ids."""
+    codec = bpe.Codec(vocabulary)
+
+    def compute(texts: pa.Array) -> dict:
+        ids = codec.encode(texts)
+        packed = (row.values.to_numpy().astype("<u4") for row in ids)
+        return {
+            "n_tokens": ids.value_lengths(),
+            "ids_sha256": [sha256(row).hexdigest() for row in packed],
+            "decoded_sha256": [sha256(t.as_buffer()).hexdigest() for t in codec.decode(ids)],
+            "ids": ids,
+        }
+
+    schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    trip = row_function(compute, f"{schema}, ids array<int>" if with_ids else schema, BATCH_BYTES)
+    return docs.select("doc_id", trip("text").alias("trip")).select("doc_id", "trip.*")
 
 
 def language_id(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 import os
 import random
-from array import array
+import unicodedata
 
+import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallymart.llm.bpe import DEFAULT_FILE, TrieEncoder, Vocabulary, decode, encode
+from tallymart.llm.bpe import Trie, TrieEncoder, decode, encode
+from tallymart.llm.byte_level import DEFAULT_FILE, Vocabulary
 from tallymart.session import small_frame
 from tests.llm.support import ODD_TEXTS, documents, made_up_text
 from tests.support import tuples
@@ -32,11 +35,11 @@ def library():
 
 def assert_same_ids(encoder, library, texts):
     expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
-    assert [array("i", packed).tolist() for packed in encoder.encode_texts(texts)] == expected
+    assert encoder.encode_texts(pa.array(texts, pa.string())).to_pylist() == expected
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text() | st.text("aeinst '\n\t.-01") | st.just("<|endoftext|>"), max_size=6))
+@given(st.lists(st.text() | st.text("elrst '\n\t.-01") | st.just("<|endoftext|>"), max_size=6))
 def test_any_text_gets_the_library_ids(encoder, library, pieces):
     assert_same_ids(encoder, library, [*pieces, "".join(pieces)])
 
@@ -49,22 +52,24 @@ def test_runs_and_glued_tokens_get_the_library_ids(encoder, library, vocabulary)
     assert_same_ids(encoder, library, texts)
 
 
-def test_every_character_is_split_as_the_library_splits_it(encoder, library, vocabulary):
-    characters = [*map(chr, range(0, 0xD800, 7)), *vocabulary.unclassified[::50]]
+def test_every_character_is_split_as_the_library_splits_it(encoder, library):
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x34000))))
+    newest = [c for c in letters if unicodedata.category(c) == "Cn"]
+    characters = [*map(chr, [*range(0x3100), *range(0x3100, 0xD800, 7)]), *newest]
     assert_same_ids(encoder, library, [f"a{c}'s 1{c} {c}!" for c in characters])
 
 
-def test_a_shared_prefix_is_encoded_once(vocabulary):
-    class Counting(TrieEncoder):
-        states = 0
+def test_a_shared_prefix_is_encoded_once(encoder, library):
+    words = ["internet", "inter", "internal", "interned"]
+    trie = Trie.of(pa.array(words))
+    assert (trie.depths, trie.labels) == ([0, 5, 6, 7], [b"inter", b"nal", b"ed", b"t"])
+    assert encoder.encode_trie(trie).to_pylist() == [library.encode(word).ids for word in words]
 
-        def _last_token(self, endings, last):
-            self.states += 1
-            return super()._last_token(endings, last)
 
-    encoder, words = Counting(vocabulary), {b"inter", b"internal", b"internet", b"interned"}
-    assert dict(encoder.encode_words(words)).keys() == words
-    assert encoder.states == len({word[:end] for word in words for end in range(1, len(word) + 1)})
+def test_forgetting_changes_no_id(encoder, library, monkeypatch):
+    monkeypatch.setattr("tallymart.llm.bpe._REMEMBERED", 3)
+    for seed in range(3):
+        assert_same_ids(encoder, library, [made_up_text(seed, 30), "it's <|endoftext|>'ll"])
 
 
 def test_odd_long_and_repeated_rows_make_the_round_trip(spark, vocabulary, library):
