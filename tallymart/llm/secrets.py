@@ -62,7 +62,7 @@ COMMON_IDENTIFIERS = tuple(
     """.split()
 )
 
-# A candidate is measured in pieces too short for entropy coding, so that a byte that matches nothing
+# A candidate is measured in pieces too short for entropy coding, so a byte that matches nothing
 # costs one byte in any alphabet. A tail follows each piece, because zstandard seeks no match in the
 # last bytes of a block, and stores a block as it is unless it shrinks.
 _PIECE_BYTES = 48
