@@ -112,7 +112,8 @@ class SecretScanner:
     def findings(self, text: Column | str) -> Column:
         """The secrets in a whole text, by start and then kind. Null and empty texts have none.
 
-        Each is a struct of ``kind``, ``start``, ``end`` and ``novelty``. Kinds may overlap.
+        Each is a struct of ``kind``, ``start``, ``end`` and ``novelty``. Kinds may overlap: an
+        assignment that is also novel is a real key, and one that is not is likely a placeholder.
         """
         schema = f"findings {_FINDINGS}"
         return row_function(lambda texts: {"findings": self._scan(texts)}, schema)(text)["findings"]
@@ -133,10 +134,8 @@ class SecretScanner:
         compressor, found = self._compressor(), [[] for _ in range(len(texts))]
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, any_pattern)).to_pylist():
             text = texts[row].as_py()
-            shaped = list(_shaped(text))
-            known = {(finding.start, finding.end) for finding in shaped}
-            novel = [f for f in self._novel(text, compressor) if (f.start, f.end) not in known]
-            found[row] = sorted(shaped + novel, key=lambda f: (f.start, KINDS.index(f.kind)))
+            both = [*_shaped(text), *self._novel(text, compressor)]
+            found[row] = sorted(both, key=lambda f: (f.start, KINDS.index(f.kind)))
         return found
 
     def _compressor(self) -> zstandard.ZstdCompressor:
