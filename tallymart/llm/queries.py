@@ -21,16 +21,26 @@ from tallymart.llm.language import LanguageModel, fit_language_model
 from tallymart.llm.neighbours import with_predecessor
 from tallymart.llm.suffix_array import remove_repeated_passages
 from tallymart.llm.tasks import BATCH_BYTES, row_function
+from tallymart.operators.sizes import input_bytes
 from tallymart.scratch import materialize
 
 # Each source, language and topic is weighed by this power of its tokens, which lifts the rare ones.
 MIXING_EXPONENT = 0.5
 MIXING_KEEP_SHARE = 0.5
 
+_SMALL_TABLE_BYTES, _BYTES_PER_TASK = 128 * 1024 * 1024, 1024 * 1024
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``<source_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.parquet(f"{source_dir}/{name}.parquet")
+    """Read ``<source_dir>/<name>.parquet``, which may be a file or a folder.
+
+    A small single file is dealt over the cores, since it would leave all work to one of them.
+    """
+    rows = spark.read.parquet(f"{source_dir}/{name}.parquet")
+    size = input_bytes(rows, enough=_SMALL_TABLE_BYTES)
+    if not 2 * _BYTES_PER_TASK <= size <= _SMALL_TABLE_BYTES or len(rows.inputFiles()) > 1:
+        return rows
+    return rows.repartition(min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK))
 
 
 def edit_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
