@@ -119,6 +119,8 @@ def source_query(spark: SparkSession, source_dir: str, name: str) -> str:
 def source_files(spark: SparkSession, source_dir: str, name: str) -> list[int] | None:
     """An id for each file of a source; None for a view or a table that is not made of files."""
     table, _ = _locate(spark, source_dir, name)
+    if table:
+        spark.catalog.refreshTable(table)
     files = read_source(spark, source_dir, name).inputFiles()
     if table and not (files and spark.catalog.getTable(table).tableType in ("MANAGED", "EXTERNAL")):
         return None

@@ -44,6 +44,8 @@ class LiveOrderFacts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         rows = {name: with_values(batch, name).select(f"{name}.*") for name in self.sources}
+        if batch_id:
+            rows = {name: materialize(new) for name, new in rows.items()}
         self.facts.take(Batch(batch_id, rows, starts_over=batch_id == 0))
 
 

@@ -129,6 +129,17 @@ def test_a_rewritten_source_or_a_view_is_taken_in_anew(spark, warehouse, tmp_pat
             assert job.update(source_dir).read().count() == last
 
 
+def test_a_catalog_table_is_followed_by_its_files(spark, warehouse, tmp_path):
+    job, source_dir = OrderHistory(warehouse), str(tmp_path)
+    with settings(spark, {"spark.tallymart.source.raw_orders.table": "default.synced_orders"}):
+        for number in (1, 2):
+            order = (number, 1, DAY, "placed", LOADED)
+            rows = small_frame(spark.newSession(), [order], SOURCES["raw_orders"].schema)
+            rows.write.saveAsTable("default.synced_orders", mode="append")
+            assert job.update(source_dir).read().count() == number
+    assert job.table.location.endswith("version=1")
+
+
 def test_every_refresh_ends_where_a_full_build_does(warehouse, tmp_path, monkeypatch):
     source_dir, versions = write_sources(tmp_path / "raw"), set()
     stops = [["order_analytics"], ["order_analytics", "fct_orders"], ["dim_customers_stored"]]
