@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import month_of
 from tallymart.functions.money import TOTAL_TYPE, ratio, total
 from tallymart.operators.rows import with_values
+from tallymart.operators.sizes import extracted
 from tallymart.operators.subtotals import subtotals
 from tallymart.plans.marts import report_totals
 from tallymart.plans.staging import Shop, read_shop
@@ -105,7 +106,7 @@ def rank_customers(shop: Shop, top: int) -> DataFrame:
 
     Every task keeps its own leaders of a month, and only those are shuffled.
     """
-    amounts = with_values(_customer_months(shop), "amount")
+    amounts = extracted(with_values(_customer_months(shop), "amount"))
     month_totals = amounts.groupBy("order_month").agg(F.sum("amount").alias("month_total"))
     highest_first = Window.partitionBy("order_month").orderBy(F.desc("amount"), "customer_id")
     return (

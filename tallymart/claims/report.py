@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.claims.statistics import claim_provider_stats
-from tallymart.scratch import materialize
 from tallymart.sinks.exports import export_text
 from tallymart.sinks.warehouse import Warehouse
 
@@ -34,7 +33,7 @@ def format_records(claims: DataFrame) -> DataFrame:
 
 
 def claim_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Deliver the report as text files under ``claim_report``, and return the records written."""
-    records = format_records(materialize(claim_provider_stats(spark, source_dir)))
+    """Deliver the report as text files under ``claim_report``, and return its records."""
+    records = format_records(claim_provider_stats(spark, source_dir))
     export_text(records, Warehouse(spark, output_dir).path("claim_report"))
     return records
