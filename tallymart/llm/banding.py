@@ -7,7 +7,9 @@ Two texts are candidates if they have the same hash in some band. No pair ever b
    leader of its buckets, so near copies that agree on most bands still meet only once or twice.
 3. A leader's group is cut into blocks of bounded size, and each pair of blocks is one tile. A task
    verifies a tile's candidates, each pair only in the group of the first band that it shares.
-4. A tile returns one row per linked text: its number of links and a text that it is connected to.
+4. Tiles grow with the square of a group, so crowds are first sorted out in one pass: into cliques,
+   whose members are sure to be linked and never meet, loners, who cannot be linked, and the rest.
+5. A tile returns one row per linked text: its number of links and a text that it is connected to.
    Connected components over those rows give the classes.
 """
 
@@ -30,6 +32,9 @@ from tallymart.session import shuffle_partitions
 BLOCK_ROWS = 512
 _BYTES_PER_ROW = 4096
 
+# A group of more blocks than this is a crowd.
+_CROWD_BLOCKS = 4
+
 # The bands that a text shares with a leader are noted as the bits of one integer.
 MOST_BANDS = 64
 
@@ -38,11 +43,17 @@ _TILE = ["leader", "low", "high"]
 # Made from a tile's texts; tells which of the given partners one of them is linked to.
 Verifier = Callable[[int, np.ndarray], np.ndarray]
 
+# Takes the ``doc_id``, ``text`` and ``crowd`` of all texts in crowds, and returns ``doc_id``,
+# ``in_clique`` and ``is_loner``. The texts in a crowd's clique must all be linked to each other
+# or, if links are not counted, connected. A loner must be linked to no text of any crowd.
+CrowdSorter = Callable[[DataFrame], DataFrame]
+
 
 def link_classes(
     docs: DataFrame,
     bands: Callable[[Column], Column],
     verifier: Callable[[pa.Array], Verifier],
+    sort_out: CrowdSorter,
     *,
     count_links: bool,
     block_rows: int = BLOCK_ROWS,
@@ -63,14 +74,17 @@ def link_classes(
         .select("digest", "first.*", "copies")
     )
 
-    seated = attach(texts, _seats(distinct, block_rows), TEXT_KEY)
-    if not documents.where("n_rows > 1").isEmpty():
-        seated = seated.dropDuplicates(["doc_id"])
-    linked = materialize(
-        _tiles(seated).mapInArrow(
-            _verify_tiles(verifier, count_links), "doc_id bigint, root bigint, links bigint"
-        )
+    has_repeated_ids = not documents.where("n_rows > 1").isEmpty()
+
+    def with_text(found: DataFrame) -> DataFrame:
+        joined = attach(texts, found, TEXT_KEY)
+        return joined.dropDuplicates(["doc_id"]) if has_repeated_ids else joined
+
+    seats = _sorted_out(_seats(distinct), lambda found: sort_out(with_text(found)), block_rows)
+    verified = _tiles(with_text(_with_blocks(seats, block_rows))).mapInArrow(
+        _verify_tiles(verifier, count_links), "doc_id bigint, root bigint, links bigint"
     )
+    linked = materialize(verified.union(_links_within_cliques(seats)))
 
     components = connected_components(linked.where("doc_id != root").select("doc_id", "root"))
     links = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -121,8 +135,8 @@ def _sign(texts: DataFrame, bands: Callable[[Column], Column]) -> DataFrame:
     )
 
 
-def _seats(distinct: DataFrame, block_rows: int) -> DataFrame:
-    """Per text that has candidates: its leaders, each with its bands and its number of blocks."""
+def _seats(distinct: DataFrame) -> DataFrame:
+    """One row per text and leader of a bucket that it shares, with those buckets' ``bands``."""
     entries = distinct.select(
         *TEXT_KEY, "copies", "weight", F.posexplode("bands").alias("band", "bucket")
     )
@@ -132,21 +146,65 @@ def _seats(distinct: DataFrame, block_rows: int) -> DataFrame:
         .where("members > 1")
         .drop("members")
     )
-    seats = materialize(
+    return materialize(
         attach(entries, buckets, ["band", "bucket"])
         .groupBy(*TEXT_KEY, "copies", "weight", "leader")
         .agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands"))
     )
-    crowded = (
-        seats.groupBy("leader")
-        .agg(F.least(F.ceil(F.sum("weight") / block_rows), F.count("*")).alias("blocks"))
-        .where("blocks > 1")
+
+
+def _sorted_out(seats: DataFrame, sort_out: CrowdSorter, block_rows: int) -> DataFrame:
+    """Add each text's ``clique``, if it has one, and take the loners out of the crowds."""
+    sizes = seats.groupBy("leader").agg(F.sum("weight").alias("crowd_weight"))
+    crowds = materialize(sizes.where(F.col("crowd_weight") > _CROWD_BLOCKS * block_rows))
+    if crowds.isEmpty():
+        return seats.withColumn("clique", F.lit(None).cast("bigint"))
+    marked, in_crowd = attach(seats, crowds, ["leader"], "left"), F.col("crowd_weight").isNotNull()
+    members = marked.where(in_crowd).groupBy(*TEXT_KEY).agg(F.min("leader").alias("crowd"))
+    members = materialize(members)
+    verdicts = sort_out(members).where("in_clique OR is_loner").join(members, "doc_id")
+    return materialize(
+        attach(marked, verdicts, TEXT_KEY, "left")
+        .where(~(in_crowd & F.col("is_loner").eqNullSafe(True)))
+        .select(*seats.columns, F.when(F.col("in_clique"), F.col("crowd")).alias("clique"))
+    )
+
+
+def _links_within_cliques(seats: DataFrame) -> DataFrame:
+    members = seats.where("clique IS NOT NULL").select("doc_id", "copies", "clique").distinct()
+    cliques = members.groupBy("clique").agg(F.min("doc_id"), F.sum("copies"))
+    beside = attach(members, cliques.toDF("clique", "root", "total"), ["clique"])
+    return beside.selectExpr("doc_id", "root", "total - copies AS links")
+
+
+def _with_blocks(seats: DataFrame, block_rows: int) -> DataFrame:
+    """Per text, its ``seats``: in each group its own block, and how many blocks that one meets.
+
+    The members of a group's largest clique fill its last blocks, which meet only the others.
+    """
+    weight = F.sum(F.least("weight", F.lit(block_rows))).alias("weight")
+    parts = seats.groupBy("leader", "clique").agg(weight)
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
+    inside = F.zeroifnull(largest["weight"])
+    layouts = parts.groupBy("leader").agg(
+        largest["clique"].alias("main_clique"),
+        F.ceil(inside / block_rows).alias("inner"),
+        F.ceil((F.sum("weight") - inside) / block_rows).alias("outer"),
+    )
+    unusual = layouts.where((F.col("inner") > 0) | (F.col("outer") > 1))
+    inner, outer = F.zeroifnull("inner"), F.coalesce("outer", F.lit(1))
+    lot, is_inside = F.xxhash64("doc_id"), F.col("clique") == F.col("main_clique")
+    seat = F.struct(
+        "leader",
+        "bands",
+        F.when(is_inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("block"),
+        F.when(is_inside, outer).otherwise(outer + inner).alias("meets"),
     )
-    seat = F.struct("leader", "bands", F.coalesce("blocks", F.lit(1)).alias("blocks"))
     return (
-        attach(seats, crowded, ["leader"], "left")
-        .groupBy(*TEXT_KEY, "copies")
+        attach(seats, unusual, ["leader"], "left")
+        .groupBy(*TEXT_KEY, "copies", "clique")
         .agg(F.collect_list(seat).alias("seats"))
+        .where(F.array_max("seats.meets") > 0)
     )
 
 
@@ -154,13 +212,13 @@ def _tiles(seated: DataFrame) -> DataFrame:
     """Each text once per tile that it belongs to, with the rows of a tile next to each other."""
     return (
         seated.withColumn("seat", F.explode("seats"))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "seat.blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("seat.blocks") - 1)))
+        .where("seat.meets > 0")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("seat.meets") - 1)))
         .select(
             "seat.leader",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            *["block", "doc_id", "copies", "seats", "text"],
+            F.least("seat.block", "other").alias("low"),
+            F.greatest("seat.block", "other").alias("high"),
+            *["seat.block", "doc_id", "copies", "clique", "seats", "text"],
         )
         .repartition(shuffle_partitions(seated.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, "block")
@@ -196,12 +254,16 @@ def _verify_tile(
     leader, low, high = (tile[name][0].as_py() for name in _TILE)
     leaders, is_linked = _leaders_by_band(ids, tile["seats"]), verifier(tile["text"])
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    in_clique = tile["clique"].is_valid().to_numpy(zero_copy_only=False)
+    cliques = tile["clique"].fill_null(0).to_numpy()
     low_end, high_start = np.searchsorted(blocks, [low + 1, high])
 
     for row in range(low_end):
         start = max(row + 1, high_start)
         same = leaders[start:] == leaders[row]
         is_partner = same.any(axis=1) & (leaders[row][same.argmax(axis=1)] == leader)
+        if in_clique[row]:
+            is_partner &= ~(in_clique[start:] & (cliques[start:] == cliques[row]))
         if not count_links:
             is_partner &= roots[start:] != roots[row]
         partners = start + np.flatnonzero(is_partner)

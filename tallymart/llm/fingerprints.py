@@ -25,8 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.banding import BLOCK_ROWS, MOST_BANDS, Verifier, link_classes
+from tallymart.llm.corpus import attach
 from tallymart.llm.tasks import BATCH_BYTES, lists, row_function
 from tallymart.llm.words import chain, random_bits
+from tallymart.scratch import materialize
 
 _SAMPLE_BITS, _SAMPLES_PER_BAND = 16, 4
 _CONTEXT_CHARACTERS = 8
@@ -107,8 +109,9 @@ def edit_classes(
     columns are ignored. No rows give no rows.
     """
     bands, verifier = partial(fingerprint, embedding=embedding), partial(_verifier, max_edits)
-    classes = link_classes(docs, bands, verifier, count_links=False, block_rows=block_rows)
-    return classes.select("doc_id", "class_id")
+    sort_out = partial(_sort_out, max_edits)
+    found = link_classes(docs, bands, verifier, sort_out, count_links=False, block_rows=block_rows)
+    return found.select("doc_id", "class_id")
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
@@ -138,6 +141,15 @@ def _slide(first: str, second: str, row: int, shift: int) -> int:
     return row
 
 
+def _sort_out(max_edits: int, members: DataFrame) -> DataFrame:
+    """The texts within the edit limit of their crowd's first are connected through it."""
+    members = materialize(members)
+    firsts = members.groupBy("crowd").agg(F.min_by("text", "doc_id").alias("first"))
+    is_close = F.levenshtein("text", "first", max_edits) >= 0
+    beside_first = attach(members, firsts, ["crowd"])
+    return beside_first.select("doc_id", is_close.alias("in_clique"), F.expr("false AS is_loner"))
+
+
 def _verifier(max_edits: int, texts: pa.Array) -> Verifier:
     texts = texts.to_pylist()
     profiles = np.array([_pair_counts(_code_points(text)) for text in texts])

@@ -14,7 +14,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallymart.llm.banding import (
     BLOCK_ROWS,
@@ -23,12 +24,17 @@ from tallymart.llm.banding import (
     first_of_each_class,
     link_classes,
 )
+from tallymart.llm.corpus import attach
 from tallymart.llm.tasks import lists, row_function
 from tallymart.llm.words import Words, chain, random_bits, ranges, run_hashes
+from tallymart.scratch import materialize
 
 # Keeps the hashes of a chunk in the processor's cache while every permutation passes over them.
 _CHUNK_BYTES = 512 * 1024
 
+# So many texts of a crowd vote on its centre.
+_CENTRE_SAMPLE = 31
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -99,7 +105,8 @@ def band_hashes(text: Column | str, similarity: Similarity = Similarity()) -> Co
 
 def _classes(docs: DataFrame, similarity: Similarity, **options: int) -> DataFrame:
     bands = partial(band_hashes, similarity=similarity)
-    return link_classes(docs, bands, partial(_verifier, similarity), **options)
+    verifier, sort_out = partial(_verifier, similarity), partial(_sort_out, similarity)
+    return link_classes(docs, bands, verifier, sort_out, **options)
 
 
 def _ngrams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,12 +116,62 @@ def _ngrams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return owners, run_hashes(words.hashes(), size)[starts]
 
 
-def _verifier(similarity: Similarity, texts: pa.Array) -> Verifier:
-    owners, ngrams = _ngrams(texts, similarity.ngram)
+def _ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All distinct n-grams, each text's as places among them, and the bounds between the texts."""
+    owners, ngrams = _ngrams(texts, size)
     vocabulary, codes = np.unique(ngrams, return_inverse=True)
     entries = np.sort(owners * len(vocabulary) + codes)
     owners, codes = np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(vocabulary))
-    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+    return vocabulary, codes, np.searchsorted(owners, np.arange(len(texts) + 1))
+
+
+def _sort_out(similarity: Similarity, members: DataFrame) -> DataFrame:
+    """Find the cliques and loners of crowds, both by exact bounds.
+
+    One minus the similarity is a distance. So all texts within half the allowed distance of one
+    set, here the n-grams that most of a crowd's sample has, are linked. And a text cannot be linked
+    if more than the allowed share of its n-grams occurs in no other, as when it only shares a
+    notice with them. The sample decides how much work is saved, and adds no false link.
+    """
+
+    def compute(texts: pa.Array) -> dict:
+        vocabulary, codes, bounds = _ngram_sets(texts, similarity.ngram)
+        return {"ngrams": lists(vocabulary[codes].view(np.int64), np.diff(bounds))}
+
+    ngrams = row_function(compute, "ngrams array<bigint>")("text")["ngrams"]
+    sets = materialize(members.select("doc_id", "crowd", ngrams.alias("ngrams")))
+    each_ngram, size = F.explode("ngrams").alias("ngram"), F.size("ngrams")
+
+    drawn = F.row_number().over(Window.partitionBy("crowd").orderBy(F.xxhash64("doc_id")))
+    centres = (
+        sets.withColumn("drawn", drawn)
+        .where(F.col("drawn") <= _CENTRE_SAMPLE)
+        .select("crowd", each_ngram)
+        .groupBy("crowd", "ngram")
+        .count()
+        .where(F.col("count") > _CENTRE_SAMPLE // 2)
+        .groupBy("crowd")
+        .agg(F.collect_list("ngram").alias("centre"))
+    )
+    unshared = (
+        sets.select("doc_id", each_ngram)
+        .groupBy("ngram")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("texts"))
+        .where("texts = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("unshared"))
+    )
+    common = F.size(F.array_intersect("ngrams", "centre"))
+    closeness = common / (size + F.size("centre") - common)
+    return attach(attach(sets, centres, ["crowd"], "left"), unshared, ["doc_id"], "left").select(
+        "doc_id",
+        (closeness > (1 + similarity.threshold) / 2).alias("in_clique"),
+        ((size - F.col("unshared")) / size < similarity.threshold).alias("is_loner"),
+    )
+
+
+def _verifier(similarity: Similarity, texts: pa.Array) -> Verifier:
+    vocabulary, codes, bounds = _ngram_sets(texts, similarity.ngram)
     sizes = np.diff(bounds)
 
     def is_linked(row: int, partners: np.ndarray) -> np.ndarray:

@@ -87,6 +87,14 @@ def test_classes_hold_the_texts_within_the_edit_limit(spark):
     assert bag(edit_classes(documents(spark, rows), max_edits=8, block_rows=3)) == bag(expected)
 
 
+def test_a_crowd_is_connected_through_its_first_text_and_beyond(spark):
+    text = made_up_text(1, 300)
+    rows = [(n, with_typos(text, min(n, 2), n)) for n in range(60)]
+    rows += [(60, f"{text}1234"), (61, f"{text}12345678"), (62, f"{text} ends otherwise")]
+    expected = [(n, 0) for n in range(62)] + [(62, 62)]
+    assert bag(edit_classes(documents(spark, rows), max_edits=4, block_rows=4)) == bag(expected)
+
+
 def test_no_rows_give_no_classes(spark):
     assert edit_classes(documents(spark, [])).isEmpty()
 

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from tallymart.llm import banding
 from tallymart.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from tests.llm.support import ODD_TEXTS, documents, made_up_text, made_up_words, split
 from tests.support import bag, tuples
@@ -51,6 +52,21 @@ def test_a_crowd_of_near_copies_is_tiled_without_losing_a_link(spark, as_if_larg
     assert bag(jaccard_join(documents(spark, rows), block_rows=16)) == bag(brute_force(rows))
 
 
+def test_cliques_and_texts_that_only_share_a_notice_need_few_tiles(spark, monkeypatch):
+    def counted(seated, tiles=banding._tiles):
+        tile_rows.append(tiles(seated).count())
+        return tiles(seated)
+
+    generator, base, notice = random.Random(3), made_up_words(8, 300), made_up_text(9, 100)
+    texts = [edited(base, generator, 2) for _ in range(400)] + [edited(base, generator, 5)]
+    texts += [f"{notice} {made_up_text(100 + n, 35)}" for n in range(400)]
+    texts += [texts[0], f"{texts[-1]} again"]
+    rows, tile_rows = list(enumerate(texts)), []
+    monkeypatch.setattr(banding, "_tiles", counted)
+    assert bag(jaccard_join(documents(spark, rows), block_rows=8)) == bag(brute_force(rows))
+    assert tile_rows[0] < 8 * len(rows)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, other = made_up_text(1, 200), made_up_text(2, 200)
     rows = [(1, text), (1, text), (2, f"{text} more"), (None, text), (3, other), (4, None), (5, "")]
