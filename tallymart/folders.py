@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from typing import Literal
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 Lifetime = Literal["block", "exit"] | None
@@ -40,7 +41,8 @@ class Folder:
 
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the entries that are called ``<prefix><number>``, highest first."""
-        endings = [name[len(prefix) :] for name in self.names_in("") if name.startswith(prefix)]
+        parent, _, stem = prefix.rpartition("/")
+        endings = [name[len(stem) :] for name in self.names_in(parent) if name.startswith(stem)]
         return sorted((int(ending) for ending in endings if ending.isdigit()), reverse=True)
 
     def data_files(self, name: str) -> list[str]:
@@ -81,6 +83,15 @@ class Folder:
         if not self._files.rename(self._locate(name), target):
             raise OSError(f"Cannot move {self.path(name)} to {into.path(new_name)}.")
 
+    def move_unless_gone(self, name: str, new_name: str) -> None:
+        """Rename an entry, unless that has been done already or is being done by someone else."""
+        try:
+            if self.exists(name):
+                self.move(name, new_name)
+        except (OSError, Py4JJavaError):
+            if self.exists(name):
+                raise
+
     def remove_own(self, name: str) -> None:
         """Remove an entry. Callers pass only what they have written themselves, in this run."""
         self._files.delete(self._locate(name), True)

@@ -33,7 +33,10 @@ Partitioning = Mapping[str, str]
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_VERSION, _STATE, _SWITCH = "version=", "_table.json", "_switch.json"
+_VERSION = "version="
+
+# A version's numbered state file, before and after the moves that it lists have been made.
+_PLANNED, _DONE = "_state/planned-", "_state/done-"
 
 
 class Draft(NamedTuple):
@@ -129,12 +132,12 @@ class Table:
         return self.register()
 
     def replace_with(self, draft: Draft, other: Table, others: Draft, **progress: Any) -> Table:
-        """Replace this table and an ``other`` by one switch: the other's version waits for ours."""
-        token = f"_with-{uuid.uuid4().hex}"
+        """Replace this table and an ``other`` beside it in one step. Its version waits for ours."""
+        name, token = self.path.rpartition("/")[2], f"_with-{uuid.uuid4().hex}"
         self._folder.create_text(f"{draft.folder}/{token}", other.path)
-        other._add_version(others, progress, waits_for=[self.path, self._next_version(), token])
+        other._add_version(others, progress, waits_for=[name, self._next_version(), token])
         self._add_version(draft, progress)
-        other.register()
+        other.note()
         return self.register()
 
     def append(self, rows: DataFrame | Draft, **progress: Any) -> Table:
@@ -200,58 +203,67 @@ class Table:
         return f"{_VERSION}{max(self._folder.numbers(_VERSION), default=0) + 1}"
 
     def _add_version(self, draft: Draft, progress: dict[str, Any], **more: Any) -> None:
-        state = {"schema": draft.schema.jsonValue(), "partitioning": dict(draft.partitioning)}
-        state, version = state | {"progress": progress} | more, self._next_version()
+        version = self._next_version()
         if self._folder.exists(draft.folder):
             self._folder.move(draft.folder, version)
-        self._own_files = {f"{version}/{file}" for file in self._folder.data_files(version)}
-        self._folder.create_text(f"{version}/{_STATE}", json.dumps(state))
+        files = [*self._folder.data_files(version), f"{_DONE}0"]
+        layout = {"schema": draft.schema.jsonValue(), "partitioning": dict(draft.partitioning)}
+        state = json.dumps({"number": 0, **layout, "progress": progress, **more})
+        self._folder.create_text(f"{version}/{_DONE}0", state)
+        self._own_files = {f"{version}/{file}" for file in files}
 
     def _switch(self, draft: Draft | None, retired: list[str], progress: dict[str, Any]) -> Table:
         version, state = self._opened()
-        arriving = {}
+        state.pop("waits_for", None)
+        number, arriving = state["number"] + 1, {}
         if draft:
             stored = StructType.fromJson(state["schema"]).simpleString(), state["partitioning"]
             if (offered := (draft.schema.simpleString(), draft.partitioning)) != stored:
                 raise ValueError(f"{self.path} holds {stored}, not {offered}.")
             files = self._folder.data_files(draft.folder)
             arriving = {f"{draft.folder}/{file}": f"{version}/{file}" for file in files}
-        state.update(progress=state["progress"] | progress, arriving=arriving, retired=retired)
-        self._folder.create_text(f"{version}/{_SWITCH}", json.dumps(state))
-        self._finish_switch(version)
-        self._own_files |= {*arriving.values(), f"{version}/{_STATE}"}
+        state.update(number=number, progress=state["progress"] | progress, arriving=arriving)
+        state["retired"] = [*retired, f"{version}/{_DONE}{number - 1}"]
+        self._folder.create_text(f"{version}/{_PLANNED}{number}", json.dumps(state))
+        self._finish_switch(version, state)
+        self._own_files |= {*arriving.values(), f"{version}/{_DONE}{number}"}
         if draft:
             self._folder.remove_own(draft.folder)
         return self.register()
 
-    def _finish_switch(self, version: str) -> None:
-        switch = json.loads(self._folder.read_text(f"{version}/{_SWITCH}"))
-        for staged in filter(self._folder.exists, switch["arriving"]):
-            self._folder.move(staged, switch["arriving"][staged])
-        aside = f"_superseded/{uuid.uuid4().hex}"
-        for file in filter(self._folder.exists, [*switch["retired"], f"{version}/{_STATE}"]):
+    def _finish_switch(self, version: str, state: dict[str, Any]) -> None:
+        """Make the moves of a switch. Every name is unique, so several openers can share them."""
+        for staged, placed in state["arriving"].items():
+            self._folder.move_unless_gone(staged, placed)
+        for file in state["retired"]:
             if file in self._own_files:
                 self._folder.remove_own(file)
                 self._own_files.remove(file)
             else:
-                self._folder.move(file, f"{aside}/{file}")
-        self._folder.move(f"{version}/{_SWITCH}", f"{version}/{_STATE}")
+                self._folder.move_unless_gone(file, f"_superseded/{file}")
+        planned, done = (f"{version}/{name}{state['number']}" for name in (_PLANNED, _DONE))
+        self._folder.move_unless_gone(planned, done)
 
     def _current(self) -> tuple[str, dict[str, Any]] | None:
         """The newest complete version and its state."""
         for version in (f"{_VERSION}{number}" for number in self._folder.numbers(_VERSION)):
-            if self._folder.exists(f"{version}/{_SWITCH}"):
-                self._finish_switch(version)
-            if self._folder.exists(f"{version}/{_STATE}"):
-                state = json.loads(self._folder.read_text(f"{version}/{_STATE}"))
-                if "waits_for" not in state or self._has_switched(*state["waits_for"]):
-                    return version, state
+            if state := _read_state(self._folder, f"{version}/{_PLANNED}"):
+                self._finish_switch(version, state)
+            state = state or _read_state(self._folder, f"{version}/{_DONE}")
+            if state and ("waits_for" not in state or self._has_switched(*state["waits_for"])):
+                return version, state
         return None
 
-    def _has_switched(self, path: str, version: str, token: str) -> bool:
-        return all(Folder(self.spark, path).exists(f"{version}/{name}") for name in (token, _STATE))
+    def _has_switched(self, sibling: str, version: str, token: str) -> bool:
+        folder = Folder(self.spark, f"{self.path.rpartition('/')[0]}/{sibling}/{version}")
+        return folder.exists(token) and bool(folder.numbers(_PLANNED) or folder.numbers(_DONE))
 
     def _opened(self) -> tuple[str, dict[str, Any]]:
         if current := self._current():
             return current
         raise FileNotFoundError(f"No table has been stored in {self.path}.")
+
+
+def _read_state(folder: Folder, prefix: str) -> dict[str, Any] | None:
+    numbers = folder.numbers(prefix)
+    return json.loads(folder.read_text(f"{prefix}{numbers[0]}")) if numbers else None

@@ -7,6 +7,7 @@ import pytest
 
 from tallymart.claims.report import claim_report
 from tallymart.claims.statistics import claim_provider_stats
+from tallymart.sinks.exports import current_delivery
 from tests.support import bag, tuples, write_sources
 
 
@@ -38,7 +39,7 @@ def test_statistics_pool_by_name_and_include_unknown_patients(spark, claims_dir)
 def test_the_report_files_hold_whole_records_of_the_last_run(spark, odd_dir, claims_dir, tmp_path):
     claim_report(spark, odd_dir, str(tmp_path))
     records = [record for (record,) in tuples(claim_report(spark, claims_dir, str(tmp_path)))]
-    files = Path(tmp_path, "claim_report", "current").glob("part-*")
+    files = Path(current_delivery(spark, f"{tmp_path}/claim_report")).glob("part-*")
     lines = [line for path in files for line in path.read_text("utf-8").splitlines()]
     assert sorted("\n".join(lines[n : n + 9]) for n in range(0, len(lines), 9)) == sorted(records)
     assert [

@@ -1,6 +1,7 @@
 """Tables, deliveries and scratch space."""
 
 from datetime import date
+from itertools import count
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -135,6 +136,19 @@ def test_an_update_stopped_among_its_moves_is_finished(spark, warehouse, monkeyp
     assert (tuples(table.read()), table.progress) == ([(2, None)], {"step": 2})
 
 
+@pytest.mark.parametrize("moves", range(4))
+def test_a_reader_in_the_middle_of_an_update_does_no_harm(spark, warehouse, monkeypatch, moves):
+    def move_or_read(folder, *names, move=Folder.move_unless_gone):
+        if next(turns) == moves:
+            seen.extend(tuples(warehouse.table("t").read()))
+        move(folder, *names)
+
+    table, turns, seen = warehouse.table("t").replace(dated(spark, (1, JANUARY))), count(), []
+    monkeypatch.setattr(Folder, "move_unless_gone", move_or_read)
+    rewrite(warehouse.table("t"), dated(spark, (2, None)))
+    assert seen == tuples(table.read()) == [(2, None)]
+
+
 def test_a_run_removes_the_superseded_files_that_it_wrote_and_no_others(spark, warehouse):
     def names_on_disk():
         return {file.name for file in Path(warehouse.path("t")).rglob("*.parquet")}
