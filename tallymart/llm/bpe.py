@@ -18,11 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from tallymart.llm.byte_level import END_OF_TEXT, Vocabulary
-from tallymart.llm.tasks import BATCH_BYTES, CHUNK_BYTES, chunks, lists, row_function, utf8
+from tallymart.llm.tasks import CHUNK_BYTES, chunks, lists, row_function, utf8
 from tallymart.llm.words import ranges
 
+# The new words of about this much text go into one trie.
+TRIE_BYTES = 2 * 1024 * 1024
+
 # A task forgets what it has worked out once it remembers this many words, or pairs of tokens.
-_REMEMBERED = 500_000
+_REMEMBERED = 230_000
 
 _CHUNK_IDS = 256 * 1024
 
@@ -34,7 +37,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     nothing is added, cut off or padded. A row's result depends on no other row or column.
     """
     codec = Codec(vocabulary)
-    encoded = row_function(lambda rows: {"ids": codec.encode(rows)}, "ids array<int>", BATCH_BYTES)
+    encoded = row_function(lambda rows: {"ids": codec.encode(rows)}, "ids array<int>", TRIE_BYTES)
     return encoded(text)["ids"]
 
 

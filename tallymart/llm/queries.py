@@ -20,7 +20,7 @@ from tallymart.llm.jaccard import jaccard_join
 from tallymart.llm.language import LanguageModel, fit_language_model
 from tallymart.llm.neighbours import with_predecessor
 from tallymart.llm.suffix_array import remove_repeated_passages
-from tallymart.llm.tasks import BATCH_BYTES, row_function
+from tallymart.llm.tasks import row_function
 from tallymart.operators.sizes import input_bytes
 from tallymart.scratch import materialize
 
@@ -173,7 +173,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, with_ids: bool = False)
         }
 
     schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    trip = row_function(compute, f"{schema}, ids array<int>" if with_ids else schema, BATCH_BYTES)
+    trip = row_function(compute, schema + (", ids array<int>" if with_ids else ""), bpe.TRIE_BYTES)
     return docs.select("doc_id", trip("text").alias("trip")).select("doc_id", "trip.*")
 
 

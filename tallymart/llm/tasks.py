@@ -19,7 +19,7 @@ CHUNK_BYTES = 1024 * 1024
 # Spark's default of 64 MB per Arrow batch suits narrow rows. With texts, and results several times
 # their size, it makes each Python worker hold hundreds of megabytes.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 
 Columns = Mapping[str, object]
 
@@ -41,6 +41,7 @@ def row_function(
             _batch(compute(*(array[chunk] for array in arrays)), fields).to_struct_array()
             for chunk in chunks(arrays[0], chunk_bytes)
         ]
+        _return_free_memory()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(apply, struct)
@@ -58,6 +59,7 @@ def map_chunks(
         for batch in batches:
             for chunk in chunks(batch[by], CHUNK_BYTES):
                 yield _batch(compute(batch[chunk]), fields)
+        _return_free_memory()
 
     return rows.mapInArrow(apply, struct)
 
@@ -94,6 +96,12 @@ def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(dict(columns), fields)
 
 
+def _return_free_memory() -> None:
+    """Spark reuses its Python workers, which would each keep the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _bound_batches(spark: SparkSession) -> None:
     """Lower the session's Arrow batch size, unless its user has chosen one."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
