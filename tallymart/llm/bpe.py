@@ -10,6 +10,8 @@ trie and hands these states down the branches, so a prefix that many words share
 from __future__ import annotations
 
 import sys
+import weakref
+from bisect import bisect_left
 from typing import NamedTuple
 
 import numpy as np
@@ -18,16 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from tallymart.llm.byte_level import END_OF_TEXT, Vocabulary
-from tallymart.llm.tasks import CHUNK_BYTES, chunks, lists, row_function, utf8
+from tallymart.llm.tasks import chunks, lists, row_function, utf8
 from tallymart.llm.words import ranges
 
 # The new words of about this much text go into one trie.
-TRIE_BYTES = 2 * 1024 * 1024
+TRIE_BYTES = 1024 * 1024
 
 # A task forgets what it has worked out once it remembers this many words, or pairs of tokens.
 _REMEMBERED = 230_000
 
-_CHUNK_IDS = 256 * 1024
+# Splitting and decoding need some twenty times their input, so they take it in smaller pieces.
+_SPLIT_BYTES, _CHUNK_IDS = 128 * 1024, 64 * 1024
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -113,36 +116,42 @@ class _Tail(NamedTuple):
     spelt: bytes
 
 
+def _unlink(tails: dict[bytes, _Tail]) -> None:
+    """Free ``tails`` now. They refer to each other, and would outlast their task in the worker."""
+    for tail in tails.values():
+        tail.after.clear()
+    tails.clear()
+
+
 class TrieEncoder:
     """Encodes texts within one task, and remembers a bounded number of their words."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary, self._lengths = vocabulary, [len(token) for token in vocabulary.tokens]
-        self._ranks = {(left, right): n for n, (left, right, _) in enumerate(vocabulary.merges)}
+        lefts, rights, results = vocabulary.merges.T.tolist()
+        self._ranks = {left << 32 | right: n for n, (left, right) in enumerate(zip(lefts, rights))}
         # Per token that an encoding can hold: the rank of its merge, and its two parts.
-        self._origins = {
-            number: (-1, number, number)
-            for number, length in enumerate(self._lengths)
-            if length == 1 and number not in vocabulary.special.values()
-        }
-        for rank, (left, right, merged) in enumerate(vocabulary.merges):
-            if left in self._origins and right in self._origins and self._stay(left, right, rank):
+        self._origins = [
+            (-1, n, n) if length == 1 and n not in vocabulary.special.values() else None
+            for n, length in enumerate(self._lengths)
+        ]
+        for rank, (left, right, merged) in enumerate(zip(lefts, rights, results)):
+            if self._origins[left] and self._origins[right] and self._stay(left, right, rank):
                 self._origins[merged] = rank, left, right
-        self._ids = {vocabulary.tokens[number]: number for number in self._origins}
-        self._beginnings = {token[:end] for token in self._ids for end in range(len(token) + 1)}
+        self._ids = {token: n for n, token in enumerate(vocabulary.tokens) if self._origins[n]}
+        self._in_order, self._tails = sorted(self._ids), {}
+        weakref.finalize(self, _unlink, self._tails)
         self._forget()
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Only words that are new to the task enter the trie."""
         if max(len(self._known), self._pairs_tried) > _REMEMBERED:
             self._forget()
-        split = [self._vocabulary.words(texts[chunk]) for chunk in chunks(texts, CHUNK_BYTES)]
-        numbered = pa.concat_arrays([self._known, *split]).dictionary_encode()
-        words, new = numbered.indices[len(self._known) :], numbered.dictionary[len(self._known) :]
-        self._known = numbered.dictionary
-        self._encodings = pa.concat_arrays([self._encodings, self.encode_trie(Trie.of(new))])
+        split = [self._vocabulary.words(texts[chunk]) for chunk in chunks(texts, _SPLIT_BYTES)]
+        numbered = pa.concat_arrays(split).dictionary_encode()
+        words = self._remember(numbered.dictionary)[numbered.indices.to_numpy()]
         encoded = self._encodings.take(words)
-        text_ends = encoded.offsets.to_numpy()[np.flatnonzero(words.to_numpy() == 0)]
+        text_ends = encoded.offsets.to_numpy()[np.flatnonzero(words == 0)]
         return lists(encoded.values, np.diff(text_ends, prepend=0))
 
     def encode_trie(self, trie: Trie) -> pa.ListArray:
@@ -174,14 +183,31 @@ class TrieEncoder:
         _, places = ranges(len(backwards) - ends[branches + 1], counts)
         return lists(np.array(backwards, np.int32)[::-1][places], counts)
 
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word among the known ones, which the new ones are encoded to join."""
+        matches = pc.index_in(self._known, distinct)
+        places = np.full(len(distinct), -1, np.int32)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        is_new = places < 0
+        new = distinct.filter(is_new)
+        places[is_new] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._encodings = pa.concat_arrays([self._encodings, self.encode_trie(Trie.of(new))])
+        return places
+
     def _forget(self) -> None:
         special = self._vocabulary.special
         self._known = pa.array([END_OF_TEXT, *map(str.encode, special)], pa.large_binary())
         self._encodings = pa.array([[], *[[n] for n in special.values()]], pa.list_(pa.int32()))
-        self._tails, self._follows, self._pairs_tried = {}, {}, 0
+        self._follows, self._pairs_tried = {}, 0
+        _unlink(self._tails)
+
+    def _begins_token(self, text: bytes) -> bool:
+        place = bisect_left(self._in_order, text)
+        return place < len(self._in_order) and self._in_order[place].startswith(text)
 
     def _tail(self, text: bytes) -> _Tail:
-        ends = [text[start:] for start in range(len(text) + 1) if text[start:] in self._beginnings]
+        ends = list(filter(self._begins_token, (text[start:] for start in range(len(text) + 1))))
         if ends[0] not in self._tails:
             tokens = [self._ids[end] for end in ends if end in self._ids]
             endings = [(t, self._lengths[t], self._follows.setdefault(t, {})) for t in tokens]
@@ -203,7 +229,7 @@ class TrieEncoder:
         Their own merges are undone, latest first, to see if one across the seam would have come
         sooner. Among equal merges the leftmost comes first.
         """
-        while self._ranks.get((left, right), until) >= until:
+        while self._ranks.get(left << 32 | right, until) >= until:
             (left_rank, _, inner_left), (right_rank, inner_right, _) = (
                 self._origins[left],
                 self._origins[right],

@@ -36,11 +36,11 @@ _OTHER, _LETTER, _NUMBER, _SPACE, _BREAK = range(5)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token id, the merges in order as (left, right, merged) ids, the ids of the
-    special tokens, and the kind of each code point."""
+    """The bytes of each token id, the merges in order as rows of left, right and merged id, the ids
+    of the special tokens, and the kind of each code point."""
 
     tokens: list[bytes]
-    merges: list[tuple[int, int, int]]
+    merges: np.ndarray
     special: dict[str, int]
     kinds: np.ndarray
 
@@ -62,7 +62,7 @@ class Vocabulary:
                 tokens[number] = token.translate(to_bytes).encode("latin-1")
         pairs = [m.split(" ") if isinstance(m, str) else m for m in described["model"]["merges"]]
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        return cls(tokens, merges, special, _character_kinds())
+        return cls(tokens, np.array(merges, np.int32).reshape(-1, 3), special, _character_kinds())
 
     def words(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """The words and special tokens of ``texts`` in order, with ``END_OF_TEXT`` after each."""

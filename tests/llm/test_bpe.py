@@ -1,5 +1,6 @@
 """Trie-based byte-pair encoding, against the tokenizers library."""
 
+import gc
 import os
 import random
 import unicodedata
@@ -72,6 +73,14 @@ def test_forgetting_changes_no_id(encoder, library, monkeypatch):
         assert_same_ids(encoder, library, [made_up_text(seed, 30), "it's <|endoftext|>'ll"])
 
 
+def test_a_finished_encoder_leaves_no_cycles_behind(vocabulary):
+    encoder = TrieEncoder(vocabulary)
+    encoder.encode_texts(pa.array([made_up_text(0, 3000), "a" * 99, "ab" * 99]))
+    gc.collect()
+    del encoder
+    assert gc.collect() == 0
+
+
 def test_odd_long_and_repeated_rows_make_the_round_trip(spark, vocabulary, library):
     texts = [*ODD_TEXTS, *ODD_TEXTS, made_up_text(1, 250_000), "a<|endoftext|> b"]
     docs = documents(spark, [(None, text) for text in texts])
