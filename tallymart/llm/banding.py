@@ -7,8 +7,9 @@ Two texts are candidates if they have the same hash in some band. No pair ever b
    leader of its buckets, so near copies that agree on most bands still meet only once or twice.
 3. A leader's group is cut into blocks of bounded size, and each pair of blocks is one tile. A task
    verifies a tile's candidates, each pair only in the group of the first band that it shares.
-4. Tiles grow with the square of a group, so crowds are first sorted out in one pass: into cliques,
-   whose members are sure to be linked and never meet, loners, who cannot be linked, and the rest.
+4. Tiles grow with the square of a group, so crowds are first thinned in one pass. Twins, who have
+   the same links within all crowds, send one proxy there. Loners, who have none, leave. Members of
+   a clique are sure to be linked, and never meet.
 5. A tile returns one row per linked text: its number of links and a text that it is connected to.
    Connected components over those rows give the classes.
 """
@@ -40,12 +41,21 @@ MOST_BANDS = 64
 
 _TILE = ["leader", "low", "high"]
 
+# A text's own links, and those that it has as a proxy, which hold for each of its twins too.
+_LINKS = "doc_id bigint, root bigint, links bigint, proxy_links bigint"
+
+# How many documents a text stands for if it is in no crowd. A twin with a proxy stands for none.
+_OUTSIDE = -1
+
 # Made from a tile's texts; tells which of the given partners one of them is linked to.
 Verifier = Callable[[int, np.ndarray], np.ndarray]
 
-# Takes the ``doc_id``, ``text`` and ``crowd`` of all texts in crowds, and returns ``doc_id``,
-# ``in_clique`` and ``is_loner``. The texts in a crowd's clique must all be linked to each other
-# or, if links are not counted, connected. A loner must be linked to no text of any crowd.
+# Takes the ``doc_id``, ``text`` and ``crowd`` of all texts in crowds, and returns ``doc_id`` with:
+# - ``in_clique``: such texts of a crowd are all linked to each other or, if links are not counted,
+#   each is or is linked to the same one text of that crowd.
+# - ``is_loner``: it is linked to no text of any crowd.
+# - ``form``: texts of one form are twins. Any other text of a crowd is linked to all or to none.
+# - ``linked_to_twins``: whether the texts of its form are linked to each other.
 CrowdSorter = Callable[[DataFrame], DataFrame]
 
 
@@ -80,11 +90,11 @@ def link_classes(
         joined = attach(texts, found, TEXT_KEY)
         return joined.dropDuplicates(["doc_id"]) if has_repeated_ids else joined
 
-    seats = _sorted_out(_seats(distinct), lambda found: sort_out(with_text(found)), block_rows)
-    verified = _tiles(with_text(_with_blocks(seats, block_rows))).mapInArrow(
-        _verify_tiles(verifier, count_links), "doc_id bigint, root bigint, links bigint"
-    )
-    linked = materialize(verified.union(_links_within_cliques(seats)))
+    def verify(seats: DataFrame) -> DataFrame:
+        tiles = _tiles(with_text(_with_blocks(seats, block_rows)))
+        return tiles.mapInArrow(_verify_tiles(verifier, count_links), _LINKS)
+
+    linked = _links(_seats(distinct), lambda found: sort_out(with_text(found)), verify, block_rows)
 
     components = connected_components(linked.where("doc_id != root").select("doc_id", "root"))
     links = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -153,28 +163,72 @@ def _seats(distinct: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_out(seats: DataFrame, sort_out: CrowdSorter, block_rows: int) -> DataFrame:
-    """Add each text's ``clique``, if it has one, and take the loners out of the crowds."""
+def _links(
+    seats: DataFrame,
+    sort_out: CrowdSorter,
+    verify: Callable[[DataFrame], DataFrame],
+    block_rows: int,
+) -> DataFrame:
+    """Rows of a ``doc_id``, a ``root`` that it is connected to, and a part of its ``links``."""
     sizes = seats.groupBy("leader").agg(F.sum("weight").alias("crowd_weight"))
     crowds = materialize(sizes.where(F.col("crowd_weight") > _CROWD_BLOCKS * block_rows))
     if crowds.isEmpty():
-        return seats.withColumn("clique", F.lit(None).cast("bigint"))
+        roles = {"clique": F.lit(None).cast("bigint"), "stands_for": F.lit(_OUTSIDE)}
+        return materialize(verify(seats.withColumns(roles)).drop("proxy_links"))
+
     marked, in_crowd = attach(seats, crowds, ["leader"], "left"), F.col("crowd_weight").isNotNull()
-    members = marked.where(in_crowd).groupBy(*TEXT_KEY).agg(F.min("leader").alias("crowd"))
-    members = materialize(members)
-    verdicts = sort_out(members).where("in_clique OR is_loner").join(members, "doc_id")
-    return materialize(
-        attach(marked, verdicts, TEXT_KEY, "left")
-        .where(~(in_crowd & F.col("is_loner").eqNullSafe(True)))
-        .select(*seats.columns, F.when(F.col("in_clique"), F.col("crowd")).alias("clique"))
+    members = _crowd_members(marked.where(in_crowd), sort_out)
+    is_proxy = F.col("doc_id") == F.col("proxy")
+    roles = members.select(
+        *TEXT_KEY,
+        (is_proxy & ~F.col("is_loner").eqNullSafe(True)).alias("stays"),
+        F.when(is_proxy & F.col("in_clique"), F.col("crowd")).alias("clique"),
+        F.when(is_proxy, F.col("of_form")).otherwise(0).alias("stands_for"),
     )
+    thinned = materialize(
+        attach(marked, roles, TEXT_KEY, "left")
+        .where(~in_crowd | F.col("stays"))
+        .select(*seats.columns, "clique", "stands_for")
+        .fillna(_OUTSIDE, ["stands_for"])
+    )
+    found = materialize(verify(thinned).union(_links_within_cliques(roles)))
+    return found.drop("proxy_links").union(_links_by_proxy(members, found))
+
+
+def _crowd_members(seats: DataFrame, sort_out: CrowdSorter) -> DataFrame:
+    """Each text in a crowd, sorted out, with its ``proxy`` and the documents ``of_form``."""
+    members = _with_crowd(seats)
+    members = materialize(sort_out(members).join(members, "doc_id"))
+    forms = members.groupBy("form").agg(F.min("doc_id"), F.sum("copies"))
+    return attach(members, forms.toDF("form", "proxy", "of_form"), ["form"])
 
 
-def _links_within_cliques(seats: DataFrame) -> DataFrame:
-    members = seats.where("clique IS NOT NULL").select("doc_id", "copies", "clique").distinct()
-    cliques = members.groupBy("clique").agg(F.min("doc_id"), F.sum("copies"))
+def _with_crowd(seats: DataFrame) -> DataFrame:
+    """Give each text one ``crowd``: the first leader of most texts in its own first group.
+
+    Loose copies have different leaders in different bands, and this brings those groups together.
+    """
+    led = seats.groupBy(*TEXT_KEY, "copies").agg(F.collect_list("leader").alias("leaders"))
+    led = materialize(led.withColumn("first", F.array_min("leaders")))
+    votes = led.select(F.explode("leaders").alias("leader"), "first").groupBy("leader", "first")
+    crowds = votes.count().groupBy("leader").agg(F.max_by("first", F.struct("count", "first")))
+    return attach(led, crowds.toDF("first", "crowd"), ["first"]).drop("first", "leaders")
+
+
+def _links_within_cliques(roles: DataFrame) -> DataFrame:
+    members = roles.where("clique IS NOT NULL")
+    cliques = members.groupBy("clique").agg(F.min("doc_id"), F.sum("stands_for"))
     beside = attach(members, cliques.toDF("clique", "root", "total"), ["clique"])
-    return beside.selectExpr("doc_id", "root", "total - copies AS links")
+    return beside.selectExpr("doc_id", "root", "0L AS links", "total - stands_for AS proxy_links")
+
+
+def _links_by_proxy(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Each member's links within the crowds: those that its proxy ``found``, and its twins."""
+    totals = found.where("proxy_links > 0").groupBy("doc_id").agg(F.sum("proxy_links"))
+    twins = F.when(F.col("linked_to_twins"), F.col("of_form") - F.col("copies")).otherwise(0)
+    links = (F.zeroifnull("total") + twins).alias("links")
+    beside = attach(members, totals.toDF("proxy", "total"), ["proxy"], "left")
+    return beside.select("doc_id", F.col("proxy").alias("root"), links).where("links > 0")
 
 
 def _with_blocks(seats: DataFrame, block_rows: int) -> DataFrame:
@@ -202,7 +256,7 @@ def _with_blocks(seats: DataFrame, block_rows: int) -> DataFrame:
     )
     return (
         attach(seats, unusual, ["leader"], "left")
-        .groupBy(*TEXT_KEY, "copies", "clique")
+        .groupBy(*TEXT_KEY, "copies", "clique", "stands_for")
         .agg(F.collect_list(seat).alias("seats"))
         .where(F.array_max("seats.meets") > 0)
     )
@@ -218,7 +272,7 @@ def _tiles(seated: DataFrame) -> DataFrame:
             "seat.leader",
             F.least("seat.block", "other").alias("low"),
             F.greatest("seat.block", "other").alias("high"),
-            *["seat.block", "doc_id", "copies", "clique", "seats", "text"],
+            *["seat.block", "doc_id", "copies", "clique", "stands_for", "seats", "text"],
         )
         .repartition(shuffle_partitions(seated.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, "block")
@@ -254,6 +308,8 @@ def _verify_tile(
     leader, low, high = (tile[name][0].as_py() for name in _TILE)
     leaders, is_linked = _leaders_by_band(ids, tile["seats"]), verifier(tile["text"])
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    stands_for, proxy_links = tile["stands_for"].to_numpy(), np.zeros(len(ids), np.int64)
+    in_crowd, has_twins = stands_for != _OUTSIDE, stands_for > copies
     in_clique = tile["clique"].is_valid().to_numpy(zero_copy_only=False)
     cliques = tile["clique"].fill_null(0).to_numpy()
     low_end, high_start = np.searchsorted(blocks, [low + 1, high])
@@ -264,18 +320,26 @@ def _verify_tile(
         is_partner = same.any(axis=1) & (leaders[row][same.argmax(axis=1)] == leader)
         if in_clique[row]:
             is_partner &= ~(in_clique[start:] & (cliques[start:] == cliques[row]))
+        by_proxy = in_crowd & in_crowd[row]
+        is_partner &= ~by_proxy[start:] | (np.minimum(stands_for[start:], stands_for[row]) > 0)
         if not count_links:
-            is_partner &= roots[start:] != roots[row]
+            # Twins follow their proxy only over a link to another proxy, not over a detour.
+            waits = has_twins & (proxy_links == 0)
+            is_partner &= ((roots != roots[row]) | by_proxy & (waits | waits[row]))[start:]
         partners = start + np.flatnonzero(is_partner)
         if len(partners):
             partners = partners[is_linked(row, partners)]
-            links[row] += copies[partners].sum()
-            links[partners] += copies[row]
+            proxies, others = partners[by_proxy[partners]], partners[~by_proxy[partners]]
+            links[row] += copies[others].sum()
+            links[others] += copies[row]
+            proxy_links[row] += stands_for[proxies].sum()
+            proxy_links[proxies] += stands_for[row]
             joined = np.zeros(len(ids), bool)
             joined[roots[partners]] = True
             roots[joined[roots]] = roots[row]
-    found = links > 0
-    return pa.record_batch({"doc_id": ids[found], "root": ids[roots[found]], "links": links[found]})
+    found = {"doc_id": ids, "root": ids[roots], "links": links, "proxy_links": proxy_links}
+    is_found = links + proxy_links > 0
+    return pa.record_batch({name: values[is_found] for name, values in found.items()})
 
 
 def _leaders_by_band(ids: np.ndarray, seats: pa.ListArray) -> np.ndarray:

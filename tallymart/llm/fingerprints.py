@@ -146,8 +146,13 @@ def _sort_out(max_edits: int, members: DataFrame) -> DataFrame:
     members = materialize(members)
     firsts = members.groupBy("crowd").agg(F.min_by("text", "doc_id").alias("first"))
     is_close = F.levenshtein("text", "first", max_edits) >= 0
-    beside_first = attach(members, firsts, ["crowd"])
-    return beside_first.select("doc_id", is_close.alias("in_clique"), F.expr("false AS is_loner"))
+    return attach(members, firsts, ["crowd"]).select(
+        "doc_id",
+        is_close.alias("in_clique"),
+        F.lit(False).alias("is_loner"),
+        F.col("doc_id").alias("form"),
+        F.lit(False).alias("linked_to_twins"),
+    )
 
 
 def _verifier(max_edits: int, texts: pa.Array) -> Verifier:

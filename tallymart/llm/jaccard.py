@@ -103,10 +103,17 @@ def band_hashes(text: Column | str, similarity: Similarity = Similarity()) -> Co
     return row_function(compute, "bands array<bigint>", _CHUNK_BYTES)(text)["bands"]
 
 
-def _classes(docs: DataFrame, similarity: Similarity, **options: int) -> DataFrame:
-    bands = partial(band_hashes, similarity=similarity)
-    verifier, sort_out = partial(_verifier, similarity), partial(_sort_out, similarity)
-    return link_classes(docs, bands, verifier, sort_out, **options)
+def _classes(
+    docs: DataFrame, similarity: Similarity, count_links: bool, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    return link_classes(
+        docs,
+        partial(band_hashes, similarity=similarity),
+        partial(_verifier, similarity),
+        partial(_sort_out, similarity, count_links),
+        count_links=count_links,
+        block_rows=block_rows,
+    )
 
 
 def _ngrams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,48 +132,71 @@ def _ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.
     return vocabulary, codes, np.searchsorted(owners, np.arange(len(texts) + 1))
 
 
-def _sort_out(similarity: Similarity, members: DataFrame) -> DataFrame:
-    """Find the cliques and loners of crowds, both by exact bounds.
+def _sort_out(similarity: Similarity, count_links: bool, members: DataFrame) -> DataFrame:
+    """Find the cliques, loners and twins of crowds, all by exact rules.
 
     One minus the similarity is a distance. So all texts within half the allowed distance of one
-    set, here the n-grams that most of a crowd's sample has, are linked. And a text cannot be linked
-    if more than the allowed share of its n-grams occurs in no other, as when it only shares a
-    notice with them. The sample decides how much work is saved, and adds no false link.
+    set, a crowd's centre, are linked. To be merely connected, it is enough that they are linked to
+    the text nearest to the centre.
+
+    N-grams that occur in no other text count only by their number. A text with more than the
+    allowed share of them cannot be linked, as when it only shares a notice. Texts with equally many
+    of them and otherwise the same n-grams are twins, as when they fill in the same template.
     """
 
     def compute(texts: pa.Array) -> dict:
         vocabulary, codes, bounds = _ngram_sets(texts, similarity.ngram)
-        return {"ngrams": lists(vocabulary[codes].view(np.int64), np.diff(bounds))}
+        ngrams = vocabulary[codes].view(np.int64)
+        checksums = np.bitwise_xor.reduceat(ngrams, bounds[:-1])
+        return {"ngrams": lists(ngrams, np.diff(bounds)), "checksum": checksums}
+
+    found = row_function(compute, "ngrams array<bigint>, checksum bigint")("text")
+    sets = materialize(members.withColumn("found", found).select("doc_id", "crowd", "found.*"))
+    size, common = F.size("ngrams"), F.size(F.array_intersect("ngrams", "centre"))
+    closeness = common / (size + F.size("centre") - common)
+
+    centred = attach(sets, _centres(sets), ["crowd"], "left")
+    in_clique = closeness > (1 + similarity.threshold) / 2
+    if not count_links:
+        nearest = F.max_by("ngrams", F.struct(closeness, "doc_id")).alias("centre")
+        centred = attach(sets, centred.groupBy("crowd").agg(nearest), ["crowd"])
+        in_clique = closeness >= similarity.threshold
+
+    unshared = F.zeroifnull("unshared")
+    shared_checksum = F.col("checksum").bitwiseXOR(F.zeroifnull("unshared_checksum"))
+    return attach(centred, _unshared(sets), ["doc_id"], "left").select(
+        "doc_id",
+        in_clique.alias("in_clique"),
+        ((size - unshared) / size < similarity.threshold).alias("is_loner"),
+        F.struct(shared_checksum, size, unshared).alias("form"),
+        ((size - unshared) / (size + unshared) >= similarity.threshold).alias("linked_to_twins"),
+    )
 
-    ngrams = row_function(compute, "ngrams array<bigint>")("text")["ngrams"]
-    sets = materialize(members.select("doc_id", "crowd", ngrams.alias("ngrams")))
-    each_ngram, size = F.explode("ngrams").alias("ngram"), F.size("ngrams")
 
+def _centres(sets: DataFrame) -> DataFrame:
+    """The n-grams that most of a crowd's sample has. They decide only how much work is saved."""
     drawn = F.row_number().over(Window.partitionBy("crowd").orderBy(F.xxhash64("doc_id")))
-    centres = (
+    return (
         sets.withColumn("drawn", drawn)
         .where(F.col("drawn") <= _CENTRE_SAMPLE)
-        .select("crowd", each_ngram)
+        .select("crowd", F.explode("ngrams").alias("ngram"))
         .groupBy("crowd", "ngram")
         .count()
         .where(F.col("count") > _CENTRE_SAMPLE // 2)
         .groupBy("crowd")
         .agg(F.collect_list("ngram").alias("centre"))
     )
-    unshared = (
-        sets.select("doc_id", each_ngram)
+
+
+def _unshared(sets: DataFrame) -> DataFrame:
+    """Per text, the number and the checksum of its n-grams that no other of the ``sets`` has."""
+    return (
+        sets.select("doc_id", F.explode("ngrams").alias("ngram"))
         .groupBy("ngram")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("texts"))
         .where("texts = 1")
         .groupBy("doc_id")
-        .agg(F.count("*").alias("unshared"))
-    )
-    common = F.size(F.array_intersect("ngrams", "centre"))
-    closeness = common / (size + F.size("centre") - common)
-    return attach(attach(sets, centres, ["crowd"], "left"), unshared, ["doc_id"], "left").select(
-        "doc_id",
-        (closeness > (1 + similarity.threshold) / 2).alias("in_clique"),
-        ((size - F.col("unshared")) / size < similarity.threshold).alias("is_loner"),
+        .agg(F.count("*").alias("unshared"), F.bit_xor("ngram").alias("unshared_checksum"))
     )
 
 

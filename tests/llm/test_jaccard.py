@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from tallymart.llm import banding
+from tallymart.llm import banding, jaccard
 from tallymart.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from tests.llm.support import ODD_TEXTS, documents, made_up_text, made_up_words, split
 from tests.support import bag, tuples
@@ -52,21 +52,58 @@ def test_a_crowd_of_near_copies_is_tiled_without_losing_a_link(spark, as_if_larg
     assert bag(jaccard_join(documents(spark, rows), block_rows=16)) == bag(brute_force(rows))
 
 
-def test_cliques_and_texts_that_only_share_a_notice_need_few_tiles(spark, monkeypatch):
-    def counted(seated, tiles=banding._tiles):
-        tile_rows.append(tiles(seated).count())
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows each join sends to its tiles."""
+    counts, tiles = [], banding._tiles
+
+    def counted(seated):
+        counts.append(tiles(seated).count())
         return tiles(seated)
 
+    monkeypatch.setattr(banding, "_tiles", counted)
+    return counts
+
+
+def classes_without_links(spark, rows, block_rows):
+    found = jaccard._classes(documents(spark, rows), Similarity(), False, block_rows)
+    return bag(found.select("doc_id", "class_id"))
+
+
+def test_cliques_and_texts_that_only_share_a_notice_need_few_tiles(spark, tile_rows):
     generator, base, notice = random.Random(3), made_up_words(8, 300), made_up_text(9, 100)
     texts = [edited(base, generator, 2) for _ in range(400)] + [edited(base, generator, 5)]
     texts += [f"{notice} {made_up_text(100 + n, 35)}" for n in range(400)]
-    texts += [texts[0], f"{texts[-1]} again"]
-    rows, tile_rows = list(enumerate(texts)), []
-    monkeypatch.setattr(banding, "_tiles", counted)
+    rows = list(enumerate([*texts, texts[0], f"{texts[-1]} again"]))
     assert bag(jaccard_join(documents(spark, rows), block_rows=8)) == bag(brute_force(rows))
     assert tile_rows[0] < 8 * len(rows)
 
 
+def test_filled_in_templates_meet_by_proxy_and_keep_all_their_links(spark, tile_rows):
+    def filled(template, slots, number):
+        return " ".join(f"id{number}" if n in slots else word for n, word in enumerate(template))
+
+    short, long = made_up_words(10, 60), made_up_words(11, 70)
+    # Slots near the ends spoil fewer n-grams, so some forms are linked in themselves or to others.
+    forms = [(short, {30}), (short, {2}), (short, {31}), (short, {10, 40}), (short, {0, 59})]
+    forms += [(long, {20, 24}), (long, {20, 50})]
+    texts = [filled(*forms[number % len(forms)], number) for number in range(1400)]
+    texts += [*texts[:20], " ".join(long), f"{texts[3]} again", f"again {texts[6]}"]
+    rows = list(zip(random.Random(4).sample(range(9000), len(texts)), texts))
+    expected = brute_force(rows)
+    assert bag(jaccard_join(documents(spark, rows), block_rows=8)) == bag(expected)
+    assert classes_without_links(spark, rows, 8) == bag([row[:2] for row in expected])
+    assert max(tile_rows) < len(rows)
+
+
+def test_a_loose_crowd_is_connected_through_its_original_without_tiles(spark, tile_rows):
+    generator, base = random.Random(5), made_up_words(12, 180)
+    texts = [edited(base, generator, 3) for _ in range(600)]
+    rows = list(enumerate([*texts, " ".join(base), edited(base, generator, 12)]))
+    assert classes_without_links(spark, rows, 8) == bag([row[:2] for row in brute_force(rows)])
+    assert tile_rows[0] < 4 * len(rows)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, other = made_up_text(1, 200), made_up_text(2, 200)
     rows = [(1, text), (1, text), (2, f"{text} more"), (None, text), (3, other), (4, None), (5, "")]
