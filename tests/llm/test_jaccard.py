@@ -22,7 +22,8 @@ def brute_force(rows, threshold=0.8):
         if common / (len(sets[a]) + len(sets[b]) - common) >= threshold:
             links[a], links[b] = links[a] + 1, links[b] + 1
             low, high = sorted([classes[a], classes[b]])
-            classes = {doc_id: low if c == high else c for doc_id, c in classes.items()}
+            if low != high:
+                classes = {doc_id: low if c == high else c for doc_id, c in classes.items()}
     return [(doc_id, classes[doc_id], links[doc_id]) for doc_id in sets]
 
 
