@@ -5,19 +5,23 @@ it stands on, and moves on if a coin, drawn for that output position and charact
 texts share the coins. After an edit two walks are out of step, drift at random, and stay together
 once they meet again, so few edits leave most output positions equal.
 
-A fingerprint samples positions from several such walks. As in the join of Zhang and Zhang (2017),
-samples are grouped into bands, texts that share a band are candidates, and their true edit
-distance decides. Two details let one fingerprint size serve texts of every length:
+A fingerprint samples positions from several such walks. Two details let one fingerprint size serve
+texts of every length:
 
 - A sample's position is uniform over the whole walk, yet the same for most walks of similar length.
 - A sample is a 16-bit hash of the character with the few before it, since single characters agree
   by chance too often.
+
+As in the join of Zhang and Zhang (2017), texts that share a band are candidates, and their true
+edit distance decides. There a band is one sample with a longer context. It is about as selective as
+several short ones, but needs two walks to be in step only once, which is rare after many edits.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,9 @@ from tallymart.scratch import materialize
 _SAMPLE_BITS, _SAMPLES_PER_BAND = 16, 4
 _CONTEXT_CHARACTERS = 8
 
+# Equal stretches of this many characters pin a quick alignment of two texts.
+_ANCHOR_CHARACTERS = 16
+
 # Coins repeat after this many positions, so positions within a block of steps fit 16 bits.
 _PERIOD = 2**16
 _MOST_BLOCK_STEPS, _BLOCK_CELLS = 1024, 2**21
@@ -40,6 +47,9 @@ _MOST_BLOCK_STEPS, _BLOCK_CELLS = 1024, 2**21
 # Enough candidate positions per sample to pass the length of any text.
 _POSITION_JUMPS = 80
 
+# Candidates must share enough runs of this many characters before their distance is computed.
+_RUN_CHARACTERS = 5
+
 
 @dataclass(frozen=True)
 class Embedding:
@@ -62,6 +72,22 @@ class Embedding:
         return self.walks * self.bands_per_walk
 
 
+@dataclass(frozen=True)
+class EditLimit:
+    """Allows so many ``edits``, or ``rate`` edits per character of the longer text if more."""
+
+    edits: int
+    rate: float = 0.0
+
+    def __post_init__(self) -> None:
+        if self.edits < 0 or not 0 <= self.rate < 1:
+            raise ValueError("An edit limit is not negative, and its rate is below 1.")
+
+    def at(self, lengths: np.ndarray | int) -> np.ndarray:
+        """The edits allowed at each of these lengths."""
+        return np.maximum(self.edits, np.floor(self.rate * lengths)).astype(np.int64)
+
+
 def fingerprint(text: Column | str, embedding: Embedding = Embedding()) -> Column:
     """The fingerprint of a whole text, one bigint per band. Null is the empty text.
 
@@ -95,26 +121,75 @@ def as_hex(bands: Column | str) -> Column:
 def edit_classes(
     docs: DataFrame,
     max_edits: int = 32,
-    embedding: Embedding = Embedding(),
+    embedding: Embedding = Embedding(walks=32),
     block_rows: int = BLOCK_ROWS,
+    *,
+    edit_rate: float = 0.0,
+    context: int = 16,
 ) -> DataFrame:
-    """Group ``docs`` (``doc_id``, ``text``) whose texts are a few edits apart.
+    """Group ``docs`` (``doc_id``, ``text``) whose texts are near copies by edit distance.
 
-    Texts are linked if they share a band and at most ``max_edits`` insertions, deletions and
-    substitutions of characters turn one into the other. A pair is likely to share a band while
-    the square of its edit distance stays below its length.
+    Texts are linked if they share a band and few enough insertions, deletions and substitutions of
+    characters turn one into the other: ``max_edits``, or ``edit_rate`` times the longer one's
+    length if that is more. No link is false, but a pair may share no band, above all if its edits
+    are scattered and either fill a short text or far outnumber the square root of its length.
 
     Returns ``doc_id`` and ``class_id``, the smallest id reachable over links. Null is the empty
     text, rows without an id take no part, rows that share an id are one document, and other
     columns are ignored. No rows give no rows.
     """
-    bands, verifier = partial(fingerprint, embedding=embedding), partial(_verifier, max_edits)
-    sort_out = partial(_sort_out, max_edits)
+    limit = EditLimit(max_edits, edit_rate)
+    bands = partial(_bands, embedding, context)
+    verifier, sort_out = partial(_verifier, limit), partial(_sort_out, limit)
     found = link_classes(docs, bands, verifier, sort_out, count_links=False, block_rows=block_rows)
     return found.select("doc_id", "class_id")
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
+    """Whether the edit distance is at most ``limit``."""
+    if abs(len(first) - len(second)) > limit:
+        return False
+    # Diagonals cost the square of the edits, so they are the quicker way only for a few.
+    few = min(limit, max(isqrt(len(first)) // 2, len(first) // 100))
+    if few == limit:
+        return _within_few_edits(first, second, limit)
+    return (
+        _anchored_edits(first, second, limit) <= limit
+        or _within_few_edits(first, second, few)
+        or _edit_distance(first, second) <= limit
+    )
+
+
+def _anchored_edits(first: str, second: str, drift: int) -> int:
+    """An upper bound of the edit distance: the edits between stretches that both texts have."""
+    edits = row = column = 0
+    for end in range(_ANCHOR_CHARACTERS, len(first) + 1, _ANCHOR_CHARACTERS):
+        start = end - _ANCHOR_CHARACTERS
+        found = second.find(first[start:end], column, column + end - row + drift)
+        if found >= 0:
+            if (start, found) != (row, column):
+                edits += _edit_distance(first[row:start], second[column:found])
+            row, column = end, found + _ANCHOR_CHARACTERS
+    return edits + _edit_distance(first[row:], second[column:])
+
+
+def _edit_distance(first: str, second: str) -> int:
+    """By the method of Myers (1999): a column of the table is the bits of its rises and falls."""
+    places: dict[str, int] = {}
+    for place, character in enumerate(first):
+        places[character] = places.get(character, 0) | 1 << place
+    column = (1 << len(first)) - 1
+    rises, falls = column, 0
+    for character in second:
+        equal = places.get(character, 0)
+        free = (((equal & rises) + rises) ^ rises) | equal | falls
+        grows = (falls | (column ^ (free | rises))) << 1 | 1
+        rises = ((free & rises) << 1 | (column ^ (free | grows))) & column
+        falls = free & grows & column
+    return len(second) + rises.bit_count() - falls.bit_count()
+
+
+def _within_few_edits(first: str, second: str, limit: int) -> bool:
     """Whether the edit distance is at most ``limit``, by furthest reaches along the diagonals."""
     goal = len(second) - len(first)
     reach = {0: _slide(first, second, 0, 0)}
@@ -141,11 +216,21 @@ def _slide(first: str, second: str, row: int, shift: int) -> int:
     return row
 
 
-def _sort_out(max_edits: int, members: DataFrame) -> DataFrame:
+def _bands(embedding: Embedding, context: int, text: Column) -> Column:
+    def compute(texts: pa.Array) -> dict:
+        bands = _band_hashes(texts.fill_null("").to_pylist(), embedding, context)
+        return {"bands": lists(bands.ravel(), np.full(len(texts), embedding.bands))}
+
+    return row_function(compute, "bands array<bigint>")(text)["bands"]
+
+
+def _sort_out(limit: EditLimit, members: DataFrame) -> DataFrame:
     """The texts within the edit limit of their crowd's first are connected through it."""
     members = materialize(members)
     firsts = members.groupBy("crowd").agg(F.min_by("text", "doc_id").alias("first"))
-    is_close = F.levenshtein("text", "first", max_edits) >= 0
+    longer = F.greatest(F.length("text"), F.length("first"))
+    allowed = F.greatest(F.lit(limit.edits), F.floor(longer * limit.rate)).cast("int")
+    is_close = F.call_function("levenshtein", F.col("text"), F.col("first"), allowed) >= 0
     return attach(members, firsts, ["crowd"]).select(
         "doc_id",
         is_close.alias("in_clique"),
@@ -155,20 +240,40 @@ def _sort_out(max_edits: int, members: DataFrame) -> DataFrame:
     )
 
 
-def _verifier(max_edits: int, texts: pa.Array) -> Verifier:
+def _verifier(limit: EditLimit, texts: pa.Array) -> Verifier:
     texts = texts.to_pylist()
+    lengths = np.array([len(text) for text in texts])
     profiles = np.array([_pair_counts(_code_points(text)) for text in texts])
+    runs = cache(lambda row: _numbered_runs(_code_points(texts[row])))
+
+    def is_close(row: int, other: int, edits: int) -> bool:
+        # An edit spoils only the runs that it lies in.
+        shared = len(np.intersect1d(runs(row), runs(other), assume_unique=True))
+        spoilt = max(len(runs(row)), len(runs(other))) - shared
+        return spoilt <= _RUN_CHARACTERS * edits and within_edits(texts[row], texts[other], edits)
 
     def is_linked(row: int, partners: np.ndarray) -> np.ndarray:
+        allowed = limit.at(np.maximum(lengths[partners], lengths[row]))
+        possible = np.abs(lengths[partners] - lengths[row]) <= allowed
         # An edit removes at most two pairs of neighbouring characters, and adds at most two.
-        possible = np.abs(profiles[partners] - profiles[row]).sum(axis=1) <= 4 * max_edits
-        close = [within_edits(texts[row], texts[other], max_edits) for other in partners[possible]]
-        possible[possible] = close
+        unshared = np.abs(profiles[partners[possible]] - profiles[row]).sum(axis=1)
+        possible[possible] = unshared <= 4 * allowed[possible]
+        remaining = zip(partners[possible].tolist(), allowed[possible].tolist())
+        possible[possible] = [is_close(row, other, edits) for other, edits in remaining]
         return possible
 
     return is_linked
 
 
+def _numbered_runs(characters: np.ndarray) -> np.ndarray:
+    """A hash of each run of characters, made distinct by the number of equal ones before it."""
+    hashes = np.zeros(max(len(characters) - _RUN_CHARACTERS + 1, 0), np.uint32)
+    for ahead in range(_RUN_CHARACTERS):
+        hashes = hashes * np.uint32(1_000_003) + characters[ahead : ahead + len(hashes)]
+    hashes.sort()
+    return (np.arange(len(hashes)) - np.searchsorted(hashes, hashes)) << 32 | hashes
+
+
 def _pair_counts(characters: np.ndarray) -> np.ndarray:
     pairs = (characters[:-1] * np.uint32(31) + characters[1:]) % 512
     return np.bincount(pairs, minlength=512).astype(np.int32)
@@ -180,16 +285,35 @@ def _code_points(text: str) -> np.ndarray:
 
 def _samples(texts: list[str], embedding: Embedding) -> np.ndarray:
     """The 16-bit samples of all texts, text by text and walk by walk."""
+    return _hashes(texts, embedding, _CONTEXT_CHARACTERS).astype("<u2").ravel()
+
+
+def _band_hashes(texts: list[str], embedding: Embedding, context: int) -> np.ndarray:
+    """One 64-bit sample of ``context`` characters, by text and band."""
+    # With less than the whole context, a band would gather all texts of one first letter.
+    hashes = _hashes(texts, embedding, context, every=_SAMPLES_PER_BAND, least=context)
+    return hashes.reshape(len(texts), embedding.bands).astype(np.int64)
+
+
+def _hashes(
+    texts: list[str], embedding: Embedding, context: int, every: int = 1, least: int = 0
+) -> np.ndarray:
+    """Hashes of the last ``context`` characters that the walks saw, at ``every`` n-th sample.
+
+    A walk that has seen fewer than ``least`` characters by then first goes on that far.
+    """
     lengths = np.array([len(text) for text in texts])
     starts = np.cumsum(lengths) - lengths
     characters = _code_points("".join([*texts, " "]))
-    places = _walk(characters, starts, lengths, _positions(lengths, embedding), embedding)
+    positions = _positions(lengths, embedding)[:, :, ::every]
+    places = _walk(characters, starts, lengths, positions, embedding)
+    places = np.maximum(places, np.minimum(lengths, least)[:, None, None] - 1)
 
     hashes = random_bits(4 * embedding.seed, *places.shape[1:])
-    for back in range(_CONTEXT_CHARACTERS):
+    for back in range(context):
         seen = characters.take(starts[:, None, None] + places - back, mode="clip")
         hashes = chain(hashes, np.where(places >= back, seen + np.uint64(1), np.uint64(0)))
-    return hashes.astype("<u2").ravel()
+    return hashes
 
 
 def _positions(lengths: np.ndarray, embedding: Embedding) -> np.ndarray:

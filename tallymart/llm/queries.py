@@ -28,6 +28,9 @@ from tallymart.scratch import materialize
 MIXING_EXPONENT = 0.5
 MIXING_KEEP_SHARE = 0.5
 
+# Near copies differ in up to so many characters or, if that is more, in this share of them.
+NEAR_COPY_EDITS, NEAR_COPY_EDIT_RATE = 32, 0.1
+
 _SMALL_TABLE_BYTES, _BYTES_PER_TASK = 128 * 1024 * 1024, 1024 * 1024
 
 
@@ -77,8 +80,9 @@ def edit_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def edit_distance_classes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group the documents that are a few character edits apart, by their fingerprints' bands."""
-    return fingerprints.edit_classes(read_table(spark, source_dir))
+    """Group the documents that are few character edits apart for their length."""
+    docs = read_table(spark, source_dir)
+    return fingerprints.edit_classes(docs, NEAR_COPY_EDITS, edit_rate=NEAR_COPY_EDIT_RATE)
 
 
 def chat_perspectives(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallymart.llm import fingerprints
+from tallymart.llm import fingerprints, queries
 from tallymart.llm.fingerprints import Embedding, edit_classes, fingerprint, likeness, within_edits
 from tallymart.llm.neighbours import with_predecessor
 from tallymart.llm.words import chain, random_bits
@@ -39,6 +39,15 @@ def test_the_bounded_edit_distance_is_exact(first, second, limit):
     assert within_edits(first, second, limit) == (edit_distance(first, second) <= limit)
 
 
+def test_the_bounded_edit_distance_is_exact_after_many_edits():
+    # The texts and their typos are made up for the test.
+    for seed in range(40):
+        text = made_up_text(seed, 60, vocabulary=[2, 5000][seed % 2])
+        copy = with_typos(text, 1 + seed, seed)
+        distance = edit_distance(text, copy)
+        assert within_edits(text, copy, distance) and not within_edits(text, copy, distance - 1)
+
+
 def test_the_batched_walks_equal_walks_that_toss_one_coin_at_a_time():
     embedding, texts = Embedding(walks=3), ["a", made_up_text(1, 20), made_up_text(2, 7000)]
     lengths = np.array([len(text) for text in texts])
@@ -95,6 +104,31 @@ def test_a_crowd_is_connected_through_its_first_text_and_beyond(spark):
     assert bag(edit_classes(documents(spark, rows), max_edits=4, block_rows=4)) == bag(expected)
 
 
+def classes_of_the_job(spark, folder, rows):
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    return dict(tuples(queries.edit_distance_classes(spark, str(folder))))
+
+
+def test_the_edit_limit_grows_with_the_length(spark, tmp_path):
+    # The texts and their typos are made up for the test.
+    rows, expected = [], {}
+    for family, words in [(0, 400), (10, 1000), (20, 4000)]:
+        text = made_up_text(family, words)
+        most = len(text) // 9
+        copies = [text, with_typos(text, len(text) // 30, family), text + "!" * most]
+        rows += enumerate([*copies, text + "?" * (most + 2)], family)
+        expected |= {family + n: family for n in range(3)} | {family + 3: family + 3}
+    assert classes_of_the_job(spark, tmp_path, rows) == expected
+
+
+def test_a_crowd_is_sorted_out_by_the_limit_for_its_length(spark):
+    text = made_up_text(1, 300)[:900]
+    rows = [(0, text), *[(n, text + chr(200 + n) * 100) for n in range(1, 30)]]
+    docs = documents(spark, [*rows, (30, text + "?" * 101)])
+    expected = [(n, 0) for n in range(30)] + [(30, 30)]
+    assert bag(edit_classes(docs, edit_rate=0.1, block_rows=4)) == bag(expected)
+
+
 def test_no_rows_give_no_classes(spark):
     assert edit_classes(documents(spark, [])).isEmpty()
 
