@@ -15,6 +15,8 @@ texts of every length:
 As in the join of Zhang and Zhang (2017), texts that share a band are candidates, and their true
 edit distance decides. There a band is one sample with a longer context. It is about as selective as
 several short ones, but needs two walks to be in step only once, which is rare after many edits.
+Each band sorts texts into classes of similar length, and gives a class the longest context with
+which a pair at its edit limit is still found as often as wanted.
 """
 
 from __future__ import annotations
@@ -50,6 +52,12 @@ _POSITION_JUMPS = 80
 # Candidates must share enough runs of this many characters before their distance is computed.
 _RUN_CHARACTERS = 5
 
+# A class of lengths is this many edit limits wide. Its bounds differ from band to band.
+_LIMITS_PER_CLASS = 4
+
+# A band's least context grows with the length, in this range. Unrelated texts share shorter ones.
+_LEAST_CONTEXT, _MOST_CONTEXT = (8, 12), 24
+
 
 @dataclass(frozen=True)
 class Embedding:
@@ -87,6 +95,22 @@ class EditLimit:
         """The edits allowed at each of these lengths."""
         return np.maximum(self.edits, np.floor(self.rate * lengths)).astype(np.int64)
 
+    def steps_to(self, lengths: np.ndarray) -> np.ndarray:
+        """How many times over the allowed edits lie between the empty text and each length."""
+        edits = max(self.edits, 1)
+        if not self.rate:
+            return lengths / edits
+        turn = edits / self.rate
+        return np.minimum(lengths, turn) / edits + np.log(np.maximum(lengths / turn, 1)) / self.rate
+
+    def length_after(self, steps: np.ndarray) -> np.ndarray:
+        """The inverse of ``steps_to``."""
+        edits = max(self.edits, 1)
+        if not self.rate:
+            return steps * edits
+        even = np.minimum(steps, 1 / self.rate)
+        return even * edits * np.exp((steps - even) * self.rate)
+
 
 def fingerprint(text: Column | str, embedding: Embedding = Embedding()) -> Column:
     """The fingerprint of a whole text, one bigint per band. Null is the empty text.
@@ -125,21 +149,24 @@ def edit_classes(
     block_rows: int = BLOCK_ROWS,
     *,
     edit_rate: float = 0.0,
-    context: int = 16,
+    recall: float = 0.99,
 ) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) whose texts are near copies by edit distance.
 
     Texts are linked if they share a band and few enough insertions, deletions and substitutions of
     characters turn one into the other: ``max_edits``, or ``edit_rate`` times the longer one's
-    length if that is more. No link is false, but a pair may share no band, above all if its edits
-    are scattered and either fill a short text or far outnumber the square root of its length.
+    length if that is more. No link is false. The bands aim to find the share ``recall`` of pairs
+    with that many scattered edits. They fall short where those are over a sixth of a text that is
+    longer than ``max_edits``, or over four times the square root of its length.
 
     Returns ``doc_id`` and ``class_id``, the smallest id reachable over links. Null is the empty
     text, rows without an id take no part, rows that share an id are one document, and other
     columns are ignored. No rows give no rows.
     """
+    if not 0 < recall < 1:
+        raise ValueError("The recall to aim for lies between 0 and 1.")
     limit = EditLimit(max_edits, edit_rate)
-    bands = partial(_bands, embedding, context)
+    bands = partial(_bands, embedding, limit, recall)
     verifier, sort_out = partial(_verifier, limit), partial(_sort_out, limit)
     found = link_classes(docs, bands, verifier, sort_out, count_links=False, block_rows=block_rows)
     return found.select("doc_id", "class_id")
@@ -216,9 +243,9 @@ def _slide(first: str, second: str, row: int, shift: int) -> int:
     return row
 
 
-def _bands(embedding: Embedding, context: int, text: Column) -> Column:
+def _bands(embedding: Embedding, limit: EditLimit, recall: float, text: Column) -> Column:
     def compute(texts: pa.Array) -> dict:
-        bands = _band_hashes(texts.fill_null("").to_pylist(), embedding, context)
+        bands = _band_hashes(texts.fill_null("").to_pylist(), embedding, limit, recall)
         return {"bands": lists(bands.ravel(), np.full(len(texts), embedding.bands))}
 
     return row_function(compute, "bands array<bigint>")(text)["bands"]
@@ -253,13 +280,15 @@ def _verifier(limit: EditLimit, texts: pa.Array) -> Verifier:
         return spoilt <= _RUN_CHARACTERS * edits and within_edits(texts[row], texts[other], edits)
 
     def is_linked(row: int, partners: np.ndarray) -> np.ndarray:
-        allowed = limit.at(np.maximum(lengths[partners], lengths[row]))
+        longer = np.maximum(lengths[partners], lengths[row])
+        allowed = limit.at(longer)
         possible = np.abs(lengths[partners] - lengths[row]) <= allowed
         # An edit removes at most two pairs of neighbouring characters, and adds at most two.
         unshared = np.abs(profiles[partners[possible]] - profiles[row]).sum(axis=1)
         possible[possible] = unshared <= 4 * allowed[possible]
-        remaining = zip(partners[possible].tolist(), allowed[possible].tolist())
-        possible[possible] = [is_close(row, other, edits) for other, edits in remaining]
+        in_doubt = possible & (longer > allowed)
+        remaining = zip(partners[in_doubt].tolist(), allowed[in_doubt].tolist())
+        possible[in_doubt] = [is_close(row, other, edits) for other, edits in remaining]
         return possible
 
     return is_linked
@@ -285,35 +314,59 @@ def _code_points(text: str) -> np.ndarray:
 
 def _samples(texts: list[str], embedding: Embedding) -> np.ndarray:
     """The 16-bit samples of all texts, text by text and walk by walk."""
-    return _hashes(texts, embedding, _CONTEXT_CHARACTERS).astype("<u2").ravel()
-
+    lengths = np.array([len(text) for text in texts])
+    starts = np.cumsum(lengths) - lengths
+    characters = _code_points("".join([*texts, " "]))
+    places = _walk(characters, starts, lengths, _positions(lengths, embedding), embedding)
 
-def _band_hashes(texts: list[str], embedding: Embedding, context: int) -> np.ndarray:
-    """One 64-bit sample of ``context`` characters, by text and band."""
-    # With less than the whole context, a band would gather all texts of one first letter.
-    hashes = _hashes(texts, embedding, context, every=_SAMPLES_PER_BAND, least=context)
-    return hashes.reshape(len(texts), embedding.bands).astype(np.int64)
+    hashes = random_bits(4 * embedding.seed, *places.shape[1:])
+    for back in range(_CONTEXT_CHARACTERS):
+        seen = characters.take(starts[:, None, None] + places - back, mode="clip")
+        hashes = chain(hashes, np.where(places >= back, seen + np.uint64(1), np.uint64(0)))
+    return hashes.astype("<u2").ravel()
 
 
-def _hashes(
-    texts: list[str], embedding: Embedding, context: int, every: int = 1, least: int = 0
+def _band_hashes(
+    texts: list[str], embedding: Embedding, limit: EditLimit, recall: float
 ) -> np.ndarray:
-    """Hashes of the last ``context`` characters that the walks saw, at ``every`` n-th sample.
-
-    A walk that has seen fewer than ``least`` characters by then first goes on that far.
-    """
+    """By text and band, a hash of the text's class of lengths and of one sample in its context."""
     lengths = np.array([len(text) for text in texts])
     starts = np.cumsum(lengths) - lengths
     characters = _code_points("".join([*texts, " "]))
-    positions = _positions(lengths, embedding)[:, :, ::every]
-    places = _walk(characters, starts, lengths, positions, embedding)
-    places = np.maximum(places, np.minimum(lengths, least)[:, None, None] - 1)
+    positions = _positions(lengths, embedding)[:, :, ::_SAMPLES_PER_BAND]
+    places = _walk(characters, starts, lengths, positions, embedding).reshape(len(texts), -1)
 
-    hashes = random_bits(4 * embedding.seed, *places.shape[1:])
-    for back in range(context):
-        seen = characters.take(starts[:, None, None] + places - back, mode="clip")
-        hashes = chain(hashes, np.where(places >= back, seen + np.uint64(1), np.uint64(0)))
-    return hashes
+    shifts = np.arange(embedding.bands) / embedding.bands
+    classes = np.floor(limit.steps_to(lengths)[:, None] / _LIMITS_PER_CLASS + shifts)
+    middles = limit.length_after((classes + 0.5 - shifts) * _LIMITS_PER_CLASS)
+    contexts = _contexts(np.maximum(middles, 1), embedding, limit, recall)
+    # With less than the whole context, a band would gather all texts of one first letter.
+    places = np.maximum(places, np.minimum(lengths[:, None], contexts) - 1)
+
+    hashes = chain(random_bits(4 * embedding.seed, embedding.bands), classes.astype(np.uint64))
+    for back in range(contexts.max()):
+        seen = characters.take(starts[:, None] + places - back, mode="clip")
+        counts = (places >= back) & (contexts > back)
+        hashes = np.where(counts, chain(hashes, seen + np.uint64(1)), hashes)
+    # Texts no longer than the limit are all within it, even with no character in common.
+    hashes[lengths <= limit.edits, -1] = 0
+    return hashes.astype(np.int64)
+
+
+def _contexts(
+    lengths: np.ndarray, embedding: Embedding, limit: EditLimit, recall: float
+) -> np.ndarray:
+    """The longest contexts that find the share ``recall`` of pairs at the limit of each length.
+
+    After k scattered edits in n characters, two walks are in step at about 1 / (1 + k / sqrt(n))
+    of their positions, and a context of c characters is intact with probability (1 - k / n) ** c.
+    """
+    edits = limit.at(lengths)
+    needed = 1 - (1 - recall) ** (1 / embedding.bands)
+    in_step, intact = 1 / (1 + edits / np.sqrt(lengths)), 1 - edits / lengths
+    longest = np.log(needed / in_step) / np.log(np.clip(intact, 1e-9, 1 - 1e-9))
+    least = np.clip(np.ceil(np.log2(lengths)), *_LEAST_CONTEXT)
+    return np.clip(longest, least, _MOST_CONTEXT).astype(np.int64)
 
 
 def _positions(lengths: np.ndarray, embedding: Embedding) -> np.ndarray:

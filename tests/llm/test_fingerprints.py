@@ -129,6 +129,19 @@ def test_a_crowd_is_sorted_out_by_the_limit_for_its_length(spark):
     assert bag(edit_classes(docs, edit_rate=0.1, block_rows=4)) == bag(expected)
 
 
+def test_short_texts_are_linked_up_to_the_limit_of_the_job(spark, tmp_path):
+    # The texts and their typos are made up for the test.
+    texts = [made_up_text(n, 200)[: 300 + 4 * n] for n in range(60)]
+    pairs = [(text, with_typos(text, 32 if n % 6 else 90, n)) for n, text in enumerate(texts)]
+    pairs.append(("abc", "z" * 32))
+    rows = [(2 * n + side, text) for n, pair in enumerate(pairs) for side, text in enumerate(pair)]
+    classes = classes_of_the_job(spark, tmp_path, rows)
+    limits = [max(32, len(a) // 10, len(b) // 10) for a, b in pairs]
+    close = {n for n, pair in enumerate(pairs) if edit_distance(*pair) <= limits[n]}
+    linked = {n for n in range(len(pairs)) if classes[2 * n] == classes[2 * n + 1]}
+    assert linked <= close and len(linked) >= 0.98 * len(close) and 60 in linked
+
+
 def test_no_rows_give_no_classes(spark):
     assert edit_classes(documents(spark, [])).isEmpty()
 
