@@ -40,12 +40,23 @@ _SENSITIVE = (
     r"(?i:auth|bearer|cookie|credential|key|pass|private|pwd|salt|secret|session|signature|token)"
     r"|://[^\s/:@]+:"
 )
-# How far before a candidate, on its line, such a word counts.
+# How far before a candidate such a word counts. White space, with any line breaks, counts as one.
 _REACH = 48
 
 # A candidate is a run of printable characters without quotes, brackets or separators.
 _CANDIDATE = r"[A-Za-z0-9+/_][A-Za-z0-9+/_.~!#$%^*-]{14,}[A-Za-z0-9+/_-]=*"
 
+# What lies between two lines of one value: a real or escaped line break, quotes and line markers.
+_LINE_BREAK = r"""[ \t"',+\\]*(?:\r?\n|(?:\\r)?\\n)"""
+_NEXT_LINE = re.compile(rf"""{_LINE_BREAK}(?:[\s"',>#*-]|\+(?=[\s"'])|//\x20)*""")
+
+# The last line of a wrapped value may be too short for a candidate.
+_LAST_LINE = re.compile(rf"""=?[A-Za-z0-9+/_-]{{1,15}}=*(?={_LINE_BREAK}|["']|\s*\Z)""")
+
+# The first line of an armoured key, with the headers that may part it from its body, and the last.
+_ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]*KEY(?: BLOCK)?-----(?:\s*[A-Za-z-]+: [^\n]*)*\s*")
+_ARMOUR_END = re.compile(rf"{_NEXT_LINE.pattern}(?:=\S{{4}}\s+)?-----END ")
+
 # Words that the names, paths and placeholders of source code are commonly made of.
 COMMON_IDENTIFIERS = tuple(
     """
@@ -186,14 +197,39 @@ def _shaped(text: str) -> Iterator[Finding]:
 
 
 def _candidates(text: str) -> Iterator[Finding]:
-    """The long strings after a sensitive word, but for those that are spelt like one word."""
-    sensitive = re.compile(_SENSITIVE, re.ASCII)
-    for match in re.finditer(_CANDIDATE, text):
-        start, value = match.start(), match[0]
-        if value.isalpha() and (value[1:].islower() or value.isupper()):
+    """The long strings after a sensitive word, and all the lines on which they go on.
+
+    Strings that are spelt like one word are left out.
+    """
+    sensitive, candidate = re.compile(_SENSITIVE, re.ASCII), re.compile(_CANDIDATE)
+    bodies, next_line = {armour.end() for armour in _ARMOUR.finditer(text)}, -1
+    for match in candidate.finditer(text):
+        is_wrapped = match.start() <= next_line or match.start() in bodies
+        if not is_wrapped and not sensitive.search(_within_reach(text, match.start())):
             continue
-        if sensitive.search(text[max(0, start - _REACH) : start].rpartition("\n")[2]):
+        if not _is_word(match[0]):
             yield Finding(NOVEL, *match.span())
+        if gap := _NEXT_LINE.match(text, match.end()):
+            next_line = gap.end()
+            # After an escaped line break, a candidate starts at its letter n.
+            is_long = candidate.match(text, next_line - 1) or candidate.match(text, next_line)
+            if not is_long and (last := _LAST_LINE.match(text, next_line)):
+                closes = last[0].endswith("=") or _ARMOUR_END.match(text, last.end())
+                if closes or is_wrapped and not _is_word(last[0]):
+                    yield Finding(NOVEL, *last.span())
+
+
+def _within_reach(text: str, place: int) -> str:
+    """The characters before ``place`` among which a sensitive word counts."""
+    seen, width = "", 0
+    while len(seen) < _REACH and width < place:
+        width = 2 * max(width, _REACH)
+        seen = re.sub(r"\s\s+", " ", text[max(0, place - width) : place], flags=re.ASCII)
+    return seen[-_REACH:]
+
+
+def _is_word(value: str) -> bool:
+    return value.isalpha() and (value[1:].islower() or value.isupper())
 
 
 def _redact(text: str, findings: Sequence[Finding], marker: str) -> str:
