@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallymart.llm import fingerprints, queries
+from tallymart.llm import banding, fingerprints, queries
 from tallymart.llm.fingerprints import Embedding, edit_classes, fingerprint, likeness, within_edits
 from tallymart.llm.neighbours import with_predecessor
 from tallymart.llm.words import chain, random_bits
@@ -142,6 +143,70 @@ def test_short_texts_are_linked_up_to_the_limit_of_the_job(spark, tmp_path):
     assert linked <= close and len(linked) >= 0.98 * len(close) and 60 in linked
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows are sent to be verified pair by pair."""
+    counts, tiles = [], banding._tiles
+
+    def counted(seated):
+        counts.append(tiles(seated).count())
+        return tiles(seated)
+
+    monkeypatch.setattr(banding, "_tiles", counted)
+    return counts
+
+
+def test_unrelated_texts_that_share_a_band_do_not_meet(spark, tile_rows):
+    # The texts and their typos are made up for the test.
+    notice = made_up_text(999, 40)[:120]
+    texts = [notice + random.Random(n).randbytes(500).hex() for n in range(200)]
+    rows = [*enumerate(texts), (200, with_typos(texts[7], 40, 1))]
+    bands = fingerprints._band_hashes(texts, Embedding(32), fingerprints.EditLimit(32, 0.1), 0.99)
+    assert (bands == bands[0]).all(axis=0).any()
+
+    found = edit_classes(documents(spark, rows), edit_rate=0.1)
+    assert bag(found) == bag([(n, n) for n in range(200)] + [(200, 7)])
+    assert tile_rows == [0]
+
+
+@pytest.mark.parametrize("block_rows", [2, 512])
+def test_copies_that_are_linked_to_their_original_do_not_meet(spark, tile_rows, block_rows):
+    # The copies are made up for the test. Each is 60 edits from the text and 120 from most others.
+    text = made_up_text(1, 400)[:1000]
+    rows = [(n, text[: 9 * n] + chr(300 + n) * 60 + text[9 * n + 60 :]) for n in range(40, 100)]
+    docs = documents(spark, [*rows, (100, text)])
+    found = edit_classes(docs, edit_rate=0.1, block_rows=block_rows)
+    assert bag(found) == bag([(n, 40) for n in range(40, 101)]) and tile_rows == [0]
+
+
+def test_sketches_let_pairs_at_the_edit_limit_through():
+    # The texts and their typos are made up for the test.
+    limit = fingerprints.EditLimit(32, 0.1)
+    texts = [made_up_text(n, 10 + 2 * n) for n in range(300)]
+    copies = [with_typos(text, limit.at(len(text)), n) for n, text in enumerate(texts)]
+    sketches, rows = fingerprints._sketches([*texts, "", *copies, "z" * 32], limit), np.arange(301)
+    assert fingerprints._may_link(sketches, rows, rows + 301).all()
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.text("a é", max_size=40), st.lists(st.text("a é", max_size=40), min_size=1, max_size=5))
+def test_distances_to_many_texts_at_once_are_exact(text, others):
+    distances = [edit_distance(text, other) for other in others]
+    assert fingerprints._edit_distances(text, others).tolist() == distances
+    assert not any(fingerprints._plainly_beyond(text, *pair) for pair in zip(others, distances))
+
+
+def test_leaving_out_the_rows_beyond_reach_keeps_the_distance(monkeypatch):
+    # The texts and their typos are made up for the test.
+    monkeypatch.setattr(fingerprints, "_BLOCK_CHARACTERS", 7)
+    for seed in range(60):
+        text = made_up_text(seed, 40, vocabulary=[2, 5000][seed % 2])
+        copy = with_typos(text, seed % 7, seed)[seed % 20 :] + "!" * (seed % 23)
+        distance = edit_distance(text, copy)
+        for pair in [(text, copy), (copy, text)]:
+            assert fingerprints._banded_distance(*pair, distance) == distance
+
+
 def test_no_rows_give_no_classes(spark):
     assert edit_classes(documents(spark, [])).isEmpty()
 
