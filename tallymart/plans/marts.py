@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.money import REPORTING_FACTOR, reported_amount
 from tallymart.operators.joins import lookup, skew_join
-from tallymart.operators.sizes import fits_broadcast, measured, spread
+from tallymart.operators.sizes import fits_broadcast, is_large, measured, spread, tasks_for
+from tallymart.operators.sums import sums_by
 from tallymart.plans.staging import Shop
 from tallymart.quality.contracts import Contract
 from tallymart.sinks.tables import Table
@@ -121,19 +122,23 @@ def report_totals(shop: Shop, by: Sequence[str] = ()) -> DataFrame:
 
     ``report_rows`` counts the rows summed, ``amount`` adds up their reported amounts and
     ``charged`` the positive ones. Reports that only count and sum start from here: payments are
-    aggregated before they are shuffled, and of the customers only repeated ids are joined.
+    aggregated before they are joined, and of the customers only repeated ids are joined.
     """
     amount = F.col("amount")
-    paid = shop.payments.groupBy("order_id", *by).agg(
-        F.count("*").alias("payments"),
-        F.sum(amount).alias("amount"),
-        F.sum(F.when(amount > 0, amount)).alias("charged"),
+    tasks = tasks_for(shop.orders, shop.payments) if is_large(shop.payments) else None
+    payments = shop.payments.select(
+        "order_id",
+        *by,
+        F.lit(1).alias("payments"),
+        amount,
+        F.when(amount > 0, amount).alias("charged"),
     )
+    paid = sums_by(payments, ["order_id", *by], tasks)
     repeated = shop.customers.groupBy("customer_id").count().where(F.col("count") > 1)
     copies = F.coalesce("count", F.lit(1))
     reported = copies * REPORTING_FACTOR
     orders = lookup(shop.orders, measured(repeated), "customer_id")
-    return lookup(orders, paid, "order_id", probe=shop.orders).select(
+    return lookup(orders, paid, "order_id", probe=shop.orders, tasks=tasks).select(
         *shop.orders.columns,
         *by,
         (copies * F.coalesce("payments", F.lit(1))).alias("report_rows"),
