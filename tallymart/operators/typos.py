@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymart.operators.hot_keys import find_hot_keys
 from tallymart.operators.joins import lookup
 from tallymart.operators.rows import union_all
+from tallymart.operators.sizes import tasks_for
 from tallymart.scratch import materialize
 
 MAX_EDITS = 2
 
+# An entry is looked up under at most this many segments.
+_MOST_SEGMENTS = 5
+
+_COMPARED = ("id", "block", "text", "rest")
+
 
 def typo_pairs(texts: DataFrame, crowd: int = 64) -> DataFrame:
     """All pairs of rows in the same ``block`` whose ``text`` is at most two edits apart.
@@ -22,39 +29,84 @@ def typo_pairs(texts: DataFrame, crowd: int = 64) -> DataFrame:
     are compared (Li et al., "Pass-Join", 2011). Where more than ``crowd`` texts share one, it is
     cut out of them all and the same argument is applied to what remains. Thus no pair is lost,
     and a common street or town does not make the work quadratic.
+
+    The texts of a bucket go to one task, and are cut into segments only there. Segments are
+    shuffled only if their bucket is too large for that.
     """
+    growth = F.col("growth")
     entries = texts.select(
-        "id",
-        "block",
-        "text",
-        F.xxhash64("block").alias("bucket"),
-        F.col("text").alias("rest"),
-        F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))).alias("growth"),
-    ).withColumn("is_base", F.col("growth") == 0)
+        "id", "block", "text", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))).alias("growth")
+    ).withColumns(
+        {
+            "bucket": F.xxhash64("block", F.length("text") - growth),
+            "rest": F.col("text"),
+            "is_base": growth == 0,
+        }
+    )
     found = []
     while True:
-        entries = _by_shared_segment(entries)
-        # Most segments are a text's own, which the bucket numbers alone reveal.
-        shared = materialize(
-            entries.groupBy("bucket")
-            .agg(
-                (F.bool_or("is_base") & (F.count("*") > 1)).alias("is_shared"),
-                (F.count_if(F.col("is_base") & F.col("shortened")) > crowd).alias("is_crowded"),
-            )
-            .where("is_shared")
-        )
-        entries = materialize(lookup(entries, shared, "bucket", "inner"))
-        found.append(_candidates(entries.where(~F.col("is_crowded"))))
-        if shared.where("is_crowded").isEmpty():
+        if (hot := find_hot_keys(["bucket"], {"_slices": entries})) is None:
+            parts = [_meet_within_tasks(entries, crowd)]
+        else:
+            parts = [
+                _meet_within_tasks(entries.join(hot, "bucket", "left_anti"), crowd),
+                _meet_across_tasks(entries.join(hot, "bucket", "left_semi"), crowd),
+            ]
+        found += [pairs for pairs, _ in parts]
+        crowded = union_all(rows for _, rows in parts).select(*entries.columns)
+        if crowded.isEmpty():
             return _verified(union_all(found))
-        entries = _without_common_ends(entries.where("is_crowded"))
+        entries = _without_common_ends(crowded)
+
+
+def _meet_within_tasks(entries: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Entries beside each ``base`` that is a likely partner, and those whose segment is crowded."""
+    dealt = entries.repartition(tasks_for(entries, growth=_MOST_SEGMENTS), "bucket")
+    bucket, is_crowded = Window.partitionBy("origin", "bucket"), F.col("is_crowded")
+    bases = F.collect_list(F.when(F.col("is_base") & ~is_crowded, F.struct(*_COMPARED)))
+    met = materialize(
+        _by_shared_segment(dealt)
+        .withColumns({name: count.over(bucket) for name, count in _bucket_counts().items()})
+        .transform(_shared, crowd)
+        .withColumn("bases", bases.over(bucket))
+        .withColumn("base", F.explode_outer("bases"))
+        .where(is_crowded | _is_likely_pair())
+        .drop("origin", "bases")
+    )
+    return met.where(~is_crowded), met.where(is_crowded)
+
+
+def _meet_across_tasks(entries: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """The same for buckets of any size, by joins."""
+    entries, is_crowded = _by_shared_segment(entries).drop("origin"), F.col("is_crowded")
+    counts = [count.alias(name) for name, count in _bucket_counts().items()]
+    # Most segments are a text's own, which the bucket numbers alone reveal.
+    shared = materialize(_shared(entries.groupBy("bucket").agg(*counts), crowd))
+    entries = materialize(lookup(entries, shared, "bucket", "inner"))
+    few = entries.where(~is_crowded)
+    bases = few.where("is_base").select("bucket", F.struct(*_COMPARED).alias("base"))
+    return lookup(few, bases, "bucket", "inner").where(_is_likely_pair()), entries.where(is_crowded)
+
+
+def _bucket_counts() -> dict[str, Column]:
+    return {
+        "n_entries": F.count("*"),
+        "n_bases": F.count_if("is_base"),
+        "n_shortened": F.count_if(F.col("is_base") & F.col("shortened")),
+    }
+
+
+def _shared(counted: DataFrame, crowd: int) -> DataFrame:
+    """The rows of the buckets that can hold a pair, with ``is_crowded`` in place of the counts."""
+    shared = counted.where("n_bases > 0 AND n_entries > 1")
+    return shared.withColumn("is_crowded", F.col("n_shortened") > crowd).drop(*_bucket_counts())
 
 
 def _by_shared_segment(entries: DataFrame) -> DataFrame:
     """Bucket each entry by every segment it could share with a text ``growth`` characters shorter.
 
     The segment is cut out of ``rest``. ``is_base`` stays true where it is one of the text's own
-    three, so that the row can stand for the shorter text of a pair.
+    three, so that the row can stand for the shorter text of a pair. ``origin`` is its old bucket.
     """
     rest, growth, segment, shift = map(F.col, ("rest", "growth", "segment", "shift"))
     start, width = F.col("start"), F.col("width")
@@ -79,6 +131,7 @@ def _by_shared_segment(entries: DataFrame) -> DataFrame:
             "block",
             "text",
             "growth",
+            F.col("bucket").alias("origin"),
             F.xxhash64("bucket", base_length, segment, shared).alias("bucket"),
             F.overlay(rest, F.lit(""), start + 1, width).alias("rest"),
             (F.col("is_base") & (shift == 0)).alias("is_base"),
@@ -102,7 +155,8 @@ def _without_common_ends(entries: DataFrame) -> DataFrame:
         "bucket", "head", _common_start("backward", F.col("shortest") - F.col("head")).alias("tail")
     )
     middle = rest.substr(F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
-    return lookup(entries, materialize(ends), "bucket", "inner").withColumn("rest", middle)
+    trimmed = lookup(entries, materialize(ends), "bucket", "inner").withColumn("rest", middle)
+    return trimmed.drop("head", "tail")
 
 
 def _common_start(pair: str, most: Column) -> Column:
@@ -115,28 +169,24 @@ def _common_start(pair: str, most: Column) -> Column:
     return F.aggregate(F.lit([2**n for n in reversed(range(31))]), F.lit(0), widened)
 
 
-def _candidates(entries: DataFrame) -> DataFrame:
-    """The likely pairs among the entries, given that each bucket has few base rows."""
-    base = F.struct("id", "block", "text", "rest").alias("base")
+def _is_likely_pair() -> Column:
+    """Whether an entry and a ``base`` row of its bucket are worth comparing as whole texts."""
     # Two bases meet in both directions, and one is enough.
     is_new_pair = (F.col("id") > F.col("base.id")) | (
         (F.col("id") < F.col("base.id")) & ~F.col("is_base")
     )
     # What remains of a true pair is as close as the pair itself, and much cheaper to compare.
     rests_are_close = F.levenshtein("rest", "base.rest", MAX_EDITS) >= 0
-    return (
-        lookup(entries, entries.where("is_base").select("bucket", base), "bucket", "inner")
-        .where(is_new_pair & (F.col("block") == F.col("base.block")) & rests_are_close)
-        .select(
-            F.least("id", "base.id").alias("id_a"),
-            F.greatest("id", "base.id").alias("id_b"),
-            F.array("text", "base.text").alias("texts"),
-        )
-    )
+    return is_new_pair & (F.col("block") == F.col("base.block")) & rests_are_close
 
 
-def _verified(candidates: DataFrame) -> DataFrame:
+def _verified(likely: DataFrame) -> DataFrame:
     """The true pairs, comparing the whole texts once however many buckets proposed them."""
+    candidates = likely.select(
+        F.least("id", "base.id").alias("id_a"),
+        F.greatest("id", "base.id").alias("id_b"),
+        F.array("text", "base.text").alias("texts"),
+    )
     texts = F.first("texts")
     distance = F.levenshtein(texts[0], texts[1], MAX_EDITS).alias("distance")
     return candidates.groupBy("id_a", "id_b").agg(distance).where(F.col("distance") >= 0)
