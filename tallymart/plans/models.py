@@ -30,6 +30,7 @@ class Model:
 
     A model without inputs is given the session instead. ``keys_from`` names the table whose values
     fill the contract's required columns, so that a null is found there before any join is paid for.
+    ``dates_from`` likewise names the model that tells which periods a dated table will have.
     """
 
     materialized: str
@@ -39,6 +40,7 @@ class Model:
     contract: Contract | None = None
     keys_from: str | None = None
     stored_in: Callable[[Warehouse, str], Table] = Warehouse.table
+    dates_from: str | None = None
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,7 @@ MODELS = {
         marts.order_facts,
         models=("stg_orders", "stg_payments"),
         stored_in=marts.fact_table,
+        dates_from="stg_orders",
     ),
     "order_analytics": Model(
         "table",
@@ -86,6 +89,7 @@ MODELS = {
         contract=marts.REPORT_CONTRACT,
         keys_from="fct_orders",
         stored_in=marts.report_table,
+        dates_from="fct_orders",
     ),
 }
 
@@ -145,15 +149,16 @@ class Project:
         a source gets no name in the session, since it would hide that source.
         """
         model = MODELS[name]
+        probe = self.read(model.dates_from) if model.dates_from else None
         if model.contract and quarantine:
             judged = self.define(name).withColumn("fit", model.contract.is_met())
             rejects = model.stored_in(self.warehouse, f"{name}_quarantine")
-            model.contract.publish_apart(judged, self.table(name), rejects)
+            model.contract.publish_apart(judged, self.table(name), rejects, probe)
         elif model.contract:
             model.contract.require_filled(self.read(model.keys_from))
-            model.contract.publish(self.define(name), self.table(name))
+            model.contract.publish(self.define(name), self.table(name), probe)
         elif model.materialized == "table":
-            self.table(name).replace(self.define(name))
+            self.table(name).replace(self.define(name), probe)
         elif self.warehouse.catalog_schema:
             self._register_view(name)
         rows = self.read(name)

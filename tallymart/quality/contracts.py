@@ -62,24 +62,30 @@ class Contract:
         for row in rows.where(~self.is_met()).select(self._null_complaint()).take(1):
             raise NullViolation(row[0])
 
-    def publish(self, rows: DataFrame, table: Table) -> Table:
+    def publish(self, rows: DataFrame, table: Table, probe: DataFrame | None = None) -> Table:
         """Replace ``table`` with ``rows``, or raise a ``ContractError`` and leave it as it was.
 
         Nulls are caught by the write itself, so the rows are computed only once.
         """
         with _nulls_as_violations():
-            return table.replace(self._guarded(self.conform(rows), F.lit(True)))
+            return table.replace(self._guarded(self.conform(rows), F.lit(True)), probe)
 
     def publish_apart(
-        self, rows: DataFrame, table: Table, rejects: Table, **progress: Any
+        self,
+        rows: DataFrame,
+        table: Table,
+        rejects: Table,
+        probe: DataFrame | None = None,
+        **progress: Any,
     ) -> Table:
         """Publish the rows whose extra column ``fit`` is true; the others replace ``rejects``.
 
-        Both tables change together or not at all.
+        Both tables change together or not at all. ``probe`` is as for any write of a ``Table``.
         """
         rows = rows.select(*self.conform(rows.drop("fit")).columns, "fit")
+        guarded = self._guarded(rows, F.col("fit"))
         with _nulls_as_violations():
-            published, rejected = table.write_apart(self._guarded(rows, F.col("fit")), rejects)
+            published, rejected = table.write_apart(guarded, rejects, probe)
         return table.replace_with(published, rejects, rejected, **progress)
 
     def _guarded(self, rows: DataFrame, applies: Column) -> DataFrame:

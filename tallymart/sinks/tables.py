@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.folders import Folder
+from tallymart.operators.sizes import is_large
 from tallymart.session import small_frame
 from tallymart.sinks.registry import register_table
 
@@ -33,6 +34,9 @@ Partitioning = Mapping[str, str]
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task of a large write may leave a file in each of so many partitions of the first level.
+_FEW_PARTITIONS = 64
+
 _VERSION = "version="
 
 # A version's numbered state file, before and after the moves that it lists have been made.
@@ -56,6 +60,10 @@ class Table:
 
     ``partitioning`` applies when the table is replaced; later changes keep the layout they find.
     Keyword arguments of a write become part of ``progress``.
+
+    A write shuffles each partition's rows together, to keep the files few. It can be given a
+    ``probe``, a cheap scan with the same partitions at the first level. If that is large and has
+    few of them, every task writes its rows where they are, in more files but without the shuffle.
     """
 
     def __init__(
@@ -111,24 +119,29 @@ class Table:
         ]
         return {name for (name,) in rows.select(F.concat_ws("/", *levels)).distinct().collect()}
 
-    def write_draft(self, rows: DataFrame) -> Draft:
+    def write_draft(self, rows: DataFrame, probe: DataFrame | None = None) -> Draft:
         """Write ``rows`` now, for a later ``replace`` or ``append`` to make visible."""
-        return self._write(rows, self.partitioning)
+        return self._write(rows, self.partitioning, probe=probe)
 
-    def write_apart(self, rows: DataFrame, rejects: Table) -> tuple[Draft, Draft]:
+    def write_apart(
+        self, rows: DataFrame, rejects: Table, probe: DataFrame | None = None
+    ) -> tuple[Draft, Draft]:
         """In one pass, write a draft for this table and another for ``rejects``.
 
         The boolean column ``fit``, which is not stored, is true for the rows that belong here.
         """
-        both = self._write(rows, self.partitioning, apart_by={"fit": "fit <=> true"})
+        both = self._write(rows, self.partitioning, apart_by={"fit": "fit <=> true"}, probe=probe)
         if self._folder.exists(f"{both.folder}/fit=false"):
             self._folder.move(f"{both.folder}/fit=false", both.folder, into=rejects._folder)
         rejected = both._replace(schema=rows.drop("fit").schema)
         return rejected._replace(folder=f"{both.folder}/fit=true"), rejected
 
-    def replace(self, rows: DataFrame | Draft, **progress: Any) -> Table:
+    def replace(
+        self, rows: DataFrame | Draft, probe: DataFrame | None = None, **progress: Any
+    ) -> Table:
         """Make ``rows`` the table's whole content, and forget earlier progress."""
-        self._add_version(rows if isinstance(rows, Draft) else self.write_draft(rows), progress)
+        draft = rows if isinstance(rows, Draft) else self.write_draft(rows, probe)
+        self._add_version(draft, progress)
         return self.register()
 
     def replace_with(self, draft: Draft, other: Table, others: Draft, **progress: Any) -> Table:
@@ -187,10 +200,11 @@ class Table:
         partitioning: Partitioning,
         in_place: DataFrame | None = None,
         apart_by: Partitioning | None = None,
+        probe: DataFrame | None = None,
     ) -> Draft:
         levels = {name: F.expr(sql) for name, sql in {**(apart_by or {}), **partitioning}.items()}
         written = rows.withColumns(levels)
-        if partitioning:
+        if partitioning and (probe is None or not _fills_few_partitions(probe, partitioning)):
             # Unlike a repartition, a rebalance splits a partition that holds too many rows.
             written = written.hint("rebalance", *levels)
         if in_place is not None:
@@ -264,6 +278,11 @@ class Table:
         raise FileNotFoundError(f"No table has been stored in {self.path}.")
 
 
+def _fills_few_partitions(rows: DataFrame, partitioning: Partitioning) -> bool:
+    first_level, *_ = partitioning.values()
+    return is_large(rows) and rows.selectExpr(first_level).distinct().count() <= _FEW_PARTITIONS
+
+
 def _read_state(folder: Folder, prefix: str) -> dict[str, Any] | None:
     numbers = folder.numbers(prefix)
     return json.loads(folder.read_text(f"{prefix}{numbers[0]}")) if numbers else None
