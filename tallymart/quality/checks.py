@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.money import TOTAL_TYPE
 from tallymart.operators.rows import with_values
+from tallymart.operators.sizes import is_large, tasks_for
+from tallymart.operators.sums import sums_by
 
 
 def value_counts(rows: DataFrame, column: str, weight: str | None = None) -> DataFrame:
@@ -37,8 +39,11 @@ def unlisted_values(
 
 def dangling_values(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """The non-null values that no row of ``parent`` has as its key."""
-    known = parent.select(F.col(parent_key).alias("value")).distinct()
-    return value_counts(rows, column).join(known, "value", "left_anti")
+    referring = rows.select(column, F.lit(1), F.lit(0)).toDF("value", "n_records", "parents")
+    both = with_values(referring.union(parent.select(parent_key, F.lit(0), F.lit(1))), "value")
+    counts = sums_by(both, ["value"], tasks_for(rows, parent) if is_large(both) else None)
+    value = F.col("value").cast(referring.schema["value"].dataType)
+    return counts.where(F.col("parents") == 0).select(value, "n_records")
 
 
 def null_rows(rows: DataFrame, *columns: str) -> DataFrame:
