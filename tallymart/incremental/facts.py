@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart import defaults
-from tallymart.incremental.merge import rows_of
 from tallymart.incremental.progress import Batch, Increment, Intake, split_at
 from tallymart.operators.calendar import date_spine
-from tallymart.operators.joins import distinct_keys, matching, not_matching
+from tallymart.operators.id_sets import IdSet
+from tallymart.operators.joins import distinct_keys, matching
 from tallymart.operators.rows import row_differences, union_all, with_values
 from tallymart.operators.sizes import extracted
 from tallymart.plans.marts import FACT_COLUMNS, fact_table, order_facts, with_payments
@@ -30,10 +30,11 @@ class FactChanges(NamedTuple):
 
     added: DataFrame
     withdrawn: DataFrame
+    newly_paid: IdSet
 
     def kept(self, rows: DataFrame) -> DataFrame:
         """Stored fact or report ``rows`` without those of the orders that get a first payment."""
-        return not_matching(rows, distinct_keys(self.withdrawn, "order_id"))
+        return self.newly_paid.outside(rows)
 
 
 class OrderFacts:
@@ -62,21 +63,22 @@ class OrderFacts:
     def take(self, batch: Batch, changes: FactChanges | None = None) -> None:
         """Take in one batch, whose ``changes`` the caller may have worked out already."""
         orders, payments = _staged(batch)
-        writes = {self.orders: orders, self.payments: payments}
-        writes = {table: with_values(rows, "order_id") for table, rows in writes.items()}
+        copies = {self.orders: orders, self.payments: payments}
+        writes = [(table, with_values(rows, "order_id"), rows) for table, rows in copies.items()]
         if batch.starts_over:
-            writes[self.table] = order_facts(orders, payments)
+            writes.append((self.table, order_facts(orders, payments), orders))
         elif batch.is_due(self.table):
             changes = changes or self.changes(batch)
             partitions = self.table.partitions_of(changes.withdrawn)
             self.table.update(partitions, changes.kept, changes.added, batch_id=batch.number)
-        in_parallel(self.table.spark, [partial(batch.add_to, *write) for write in writes.items()])
+        in_parallel(self.table.spark, [partial(batch.add_to, *write) for write in writes])
 
     def changes(self, batch: Batch) -> FactChanges:
         """What a batch that has not been taken in yet changes."""
 
         def earlier(table: Table, partners: DataFrame) -> DataFrame:
-            return materialize(rows_of(table, distinct_keys(partners, "order_id")))
+            nearby = table.read(table.partitions_of(partners))
+            return materialize(IdSet(partners, "order_id").inside(nearby))
 
         def with_age(old: DataFrame, new: DataFrame, is_new: str) -> DataFrame:
             return union_all([old, new.withColumn(is_new, F.lit(True))])
@@ -91,8 +93,8 @@ class OrderFacts:
 
         as_if_unpaid = old_orders.withColumn("discount_percent", F.lit(None))
         waiting = self.table.read(self.table.partitions_of(as_if_unpaid))
-        withdrawn = matching(waiting, distinct_keys(old_orders, "order_id"))
-        return FactChanges(added.select(*FACT_COLUMNS), materialize(withdrawn))
+        withdrawn = materialize(matching(waiting, distinct_keys(old_orders, "order_id")))
+        return FactChanges(added.select(*FACT_COLUMNS), withdrawn, IdSet(withdrawn, "order_id"))
 
 
 def backfill_facts(

@@ -56,10 +56,12 @@ class Batch(NamedTuple):
         """Whether ``table`` has yet to take in this batch."""
         return self.starts_over or is_due(table, self.number)
 
-    def add_to(self, table: Table, rows: DataFrame) -> None:
+    def add_to(self, table: Table, rows: DataFrame, probe: DataFrame | None = None) -> None:
         """Let ``table`` gain ``rows`` once or, when starting over, hold nothing else."""
-        if self.is_due(table):
-            (table.replace if self.starts_over else table.append)(rows, batch_id=self.number)
+        if self.starts_over:
+            table.replace(rows, probe, batch_id=self.number)
+        elif self.is_due(table):
+            table.append(rows, batch_id=self.number)
 
 
 def is_due(table: Table, batch_id: int) -> bool:

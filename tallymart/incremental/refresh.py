@@ -9,7 +9,8 @@ from tallymart.incremental.dimension import CustomerDimension
 from tallymart.incremental.facts import FactChanges, OrderFacts
 from tallymart.incremental.merge import Change, rows_of
 from tallymart.incremental.progress import Batch, Intake
-from tallymart.operators.joins import distinct_keys, matching, not_matching
+from tallymart.operators.id_sets import IdSet
+from tallymart.operators.joins import distinct_keys
 from tallymart.operators.rows import with_values
 from tallymart.plans.marts import REPORT_CONTRACT, report_from_marts, report_table
 from tallymart.scratch import materialize, short_lived_results
@@ -44,10 +45,12 @@ class Marts:
     def _build(self, batch: Batch) -> None:
         self.facts.take(batch)
         self.customers.take(batch)
-        dimension = self.customers.table.read()
-        rows = report_from_marts(self.facts.table.read(), dimension, dimension)
+        facts, dimension = self.facts.table.read(), self.customers.table.read()
+        rows = report_from_marts(facts, dimension, dimension)
         judged = rows.withColumn("fit", REPORT_CONTRACT.is_met())
-        REPORT_CONTRACT.publish_apart(judged, self.report, self.quarantine, batch_id=batch.number)
+        REPORT_CONTRACT.publish_apart(
+            judged, self.report, self.quarantine, probe=facts, batch_id=batch.number
+        )
 
     def _extend(self, batch: Batch) -> None:
         of_facts = of_customers = None
@@ -59,8 +62,9 @@ class Marts:
         self.customers.take(batch, of_customers)
 
     def _update_report(self, batch: Batch, facts: FactChanges, dimension: Change) -> None:
-        changed = _visibly_changed(dimension)
-        restated = materialize(facts.kept(self._stored_facts_of(changed)))
+        ids = _visibly_changed(dimension)
+        changed = IdSet(ids, "customer_id")
+        restated = materialize(facts.kept(changed.inside(self._facts_in_time_of(ids))))
         fresh, stale = restated.union(facts.added), restated.union(facts.withdrawn)
         stored = rows_of(self.customers.table, distinct_keys(fresh, "customer_id"))
         customers = materialize(dimension.kept(stored).union(dimension.added))
@@ -71,17 +75,16 @@ class Marts:
             if batch.is_due(table):
                 table.update(
                     table.partitions_of(stale.where(belongs)),
-                    lambda published: not_matching(facts.kept(published), changed),
+                    lambda published: changed.outside(facts.kept(published)),
                     rows.where(belongs),
                     batch_id=batch.number,
                 )
 
-    def _stored_facts_of(self, customer_ids: DataFrame) -> DataFrame:
-        """The facts of some customers, sought only between their first and last order dates."""
+    def _facts_in_time_of(self, customer_ids: DataFrame) -> DataFrame:
+        """The facts that are undated, or between the first and last orders of some customers."""
         activity, day = rows_of(self.customers.activity, customer_ids), F.col("order_date")
         dates = activity.agg(F.min("first_order_date"), F.max("most_recent_order_date")).first()
-        possible = self.facts.table.read().where(day.isNull() | day.between(*dates))
-        return matching(possible, customer_ids)
+        return self.facts.table.read().where(day.isNull() | day.between(*dates))
 
 
 def refresh_marts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
